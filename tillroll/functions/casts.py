@@ -50,7 +50,13 @@ def round_to_cents(amount: str) -> Column:
 
 def round_to_whole(number: str) -> Column:
     """Round a double to bigint; null for NaN and for anything out of range."""
-    return F.expr(f"CASE WHEN {number} < {2.0**63:.16E} THEN try_cast(round({number}) AS BIGINT) END")
+    # Spark rounds a double by way of its text, so the usual whole number is spared the detour.
+    whole = f"IF(rint({number}) = {number}, {number}, round({number}))"
+    return F.expr(f"CASE WHEN {number} < {2.0**63:.16E} THEN try_cast({whole} AS BIGINT) END")
+
+
+def widen(number: str) -> Column:
+    return F.expr(f"CAST({number} AS BIGINT)")
 
 
 def _numeral_as(text: str, decimal_type: str) -> str:

@@ -5,24 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Only the first entry of the metrics array describes the item.
-METRICS_PATH = "$.menu_item_health_metrics[0]"
 
+def health_metrics(document: str) -> Column:
+    """The first entry of the document's metrics array, which alone describes the item, as a variant."""
+    # The parser stops after the first value. Nested in an object, trailing rubbish is an error too.
+    nested = f"""'{{"document":' || {document} || ',"complete":true}}'"""
+    parsed = F.expr(f"try_parse_json({nested})")
+    return F.when(
+        F.try_variant_get(parsed, "$.complete", "boolean"),
+        F.try_variant_get(parsed, "$.document.menu_item_health_metrics[0]", "variant"),
+    )
 
-def dietary_flag(document: str, flag: str) -> Column:
+
+def dietary_flag(metrics: str, flag: str) -> Column:
     """True exactly if the flag is the string 'Y'; never null."""
-    return F.expr(f"{_metric(document, flag, 'STRING')} <=> 'Y'")
+    return F.expr(f"try_variant_get({metrics}, '$.{flag}', 'STRING') <=> 'Y'")
 
 
-def ingredient_list(document: str) -> Column:
+def ingredient_list(metrics: str) -> Column:
     """The ingredients as listed, null entries included; null if there is no list."""
-    return F.expr(_metric(document, "ingredients", "ARRAY<STRING>"))
+    return F.expr(f"try_variant_get({metrics}, '$.ingredients', 'ARRAY<STRING>')")
 
 
-def ingredient_text(document: str) -> Column:
+def ingredient_text(metrics: str) -> Column:
     """The ingredients joined by ', ', with a null entry as empty text."""
-    return F.array_join(ingredient_list(document), ", ", "")
-
-
-def _metric(document: str, name: str, sql_type: str) -> str:
-    return f"try_variant_get(try_parse_json({document}), '{METRICS_PATH}.{name}', '{sql_type}')"
+    return F.array_join(ingredient_list(metrics), ", ", "")

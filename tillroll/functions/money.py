@@ -23,8 +23,13 @@ def total_or_zero(amount: str) -> Column:
 
 def ratio(part: str, whole: str, per: int = 1) -> Column:
     """`per` times `part` over `whole`, rounded half away from zero to two decimals; null over zero."""
-    numerator = f"CAST({part} AS DECIMAL(21, 2)) * {per}"
-    return F.expr(f"try_cast(try_divide({numerator}, CAST({whole} AS DECIMAL(21, 2))) AS DECIMAL(20, 2))")
+    return F.expr(ratio_sql(part, whole, per))
+
+
+def ratio_sql(part: str, whole: str, per: int = 1) -> str:
+    # Decimal division rounds by itself. Cutting the quotient to thousandths leaves just one rounding.
+    thousandths = f"CAST({part} AS DECIMAL(21, 2)) * {per * 1000} DIV CAST(nullif({whole}, 0) AS DECIMAL(21, 2))"
+    return f"CAST(({thousandths}) * 0.001 AS DECIMAL(20, 2))"
 
 
 def percent(part: str, whole: str) -> Column:

@@ -7,6 +7,9 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The end of a version that is still current.
+END_OF_TIME = datetime(9999, 12, 31)
+
 
 def time_sql(moment: datetime | None) -> str:
     """Write a time as a SQL literal. `F.lit` would bind it to the machine's time zone."""

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from tillroll.model.table import BIGINT, DATE, DOUBLE, INT, SOURCE_MONEY, TEXT, TIMESTAMP, Table, column
 
 # raw_menu and raw_customer_loyalty carry no delivery time; this is when they were extracted.
 FIRST_DELIVERY_TIME = datetime(2022, 1, 1)
 
+# The last month that the first extract covers. A job that is given no run time runs at its end.
+LATEST_MONTH = date(2023, 1, 1)
+DEFAULT_RUN_TIME = datetime(2023, 2, 1)
+
 LOAD_TS = column("load_ts", TIMESTAMP, "When the row was delivered; equal values form one delivery")
 
 RAW_COUNTRY = Table(
@@ -202,3 +206,6 @@ RAW_ORDER_DETAIL_UPDATES = Table(
 SALES_SOURCES = (RAW_COUNTRY, RAW_LOCATION, RAW_MENU, RAW_CUSTOMER_LOYALTY, RAW_ORDER_HEADER, RAW_ORDER_DETAIL)
 
 ALL_SOURCES = (*SALES_SOURCES, RAW_FRANCHISE, RAW_TRUCK, RAW_TRUCK_REVIEWS)
+
+# The source delivers these whole, so new files replace their rows. To all other tables new files add.
+FULL_DELIVERIES = (RAW_COUNTRY, RAW_LOCATION, RAW_MENU, RAW_CUSTOMER_LOYALTY, RAW_FRANCHISE, RAW_TRUCK)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from tillroll.functions.money import ratio_sql
 from tillroll.model.star import DIM_DATE, DIM_LOCATION, DIM_MENU
-from tillroll.model.table import BIGINT, TEXT, TIMESTAMP, TOTAL, Table, View, column
+from tillroll.model.table import BIGINT, BOOLEAN, TEXT, TIMESTAMP, TOTAL, Table, View, column
 from tillroll.model.tags import SALES_TAGS
 
 DEFAULT_REPORT_YEAR = 2022
@@ -12,20 +13,20 @@ PLACE_LABELS = ("city", "country")
 ITEM_LABELS = ("menu_item_name", "item_category", "item_subcategory", "truck_brand_name")
 
 # Matching the month as well as the day lets a filter on the calendar skip months of the fact.
-MONTHLY_MENU_SALES_SQL = """
+MONTHLY_MENU_SALES_SQL = f"""
 SELECT *,
        CAST(total_revenue - total_cogs AS DECIMAL(20, 2)) AS total_margin,
-       try_cast(try_divide((total_revenue - total_cogs) * 100, total_revenue) AS DECIMAL(20, 2)) AS margin_pct
+       {ratio_sql("total_revenue - total_cogs", "total_revenue", per=100)} AS margin_pct
 FROM (
     SELECT day.year, day.quarter, day.month_name, day.month_start_date, place.city, place.country,
            item.menu_item_name, item.item_category, item.item_subcategory, item.truck_brand_name,
            sum(line.quantity) AS total_quantity_sold,
            sum(line.line_price) AS total_revenue,
            sum(line.cogs_amount) AS total_cogs
-    FROM {fact_order_line} line
-    JOIN {dim_location} place USING (dim_location_sk)
-    JOIN {dim_menu} item USING (dim_menu_sk)
-    JOIN {dim_date} day ON day.dim_date_sk = line.dim_date_sk AND day.month_start_date = line.order_month
+    FROM {{fact_order_line}} line
+    JOIN {{dim_location}} place USING (dim_location_sk)
+    JOIN {{dim_menu}} item USING (dim_menu_sk)
+    JOIN {{dim_date}} day ON day.dim_date_sk = line.dim_date_sk AND day.month_start_date = line.order_month
     GROUP BY ALL
 )
 """
@@ -72,12 +73,22 @@ LOAD_RUNS = Table(
     ],
 )
 
+TABLE_INVENTORY = Table(
+    "table_inventory",
+    "The tables of the daily job as its latest run left them",
+    [
+        column("table_name", TEXT, "A table that the job is expected to fill"),
+        column("is_present", BOOLEAN, "True if the table exists"),
+        column("row_count", BIGINT, "Rows that the table holds; null if it does not exist"),
+    ],
+)
+
 CHECK_RESULTS = Table(
     "check_results",
     "One row for every check of every validation",
     [
         column("validation_number", BIGINT, "Counts the validations of this warehouse from 1"),
-        column("kind", TEXT, "object, schema, comment, tag or data"),
+        column("kind", TEXT, "object, load, schema, comment, tag or data"),
         column("check_name", TEXT, "What was checked"),
         column("status", TEXT, "PASS or FAIL"),
         column("observed", TOTAL, "Measured value of a data check"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql.types import StructField
 
@@ -23,9 +23,6 @@ from tillroll.model.tags import CUSTOMER_TAGS, PRODUCT_TAGS, SALES_TAGS
 CALENDAR_START = date(2019, 1, 1)
 CALENDAR_END = date(2025, 12, 31)
 
-# The valid_to of a version that is still current.
-END_OF_TIME = datetime(9999, 12, 31)
-
 AUDIT_FIELDS = (
     column("_dw_load_ts", TIMESTAMP, "When the row was inserted"),
     column("_dw_update_ts", TIMESTAMP, "When the row was last written"),
@@ -165,6 +162,29 @@ FACT_COLUMNS = FACT_ORDER_LINE.columns[: FACT_ORDER_LINE.columns.index("_dw_upda
 
 FACT_SURROGATE_KEYS = ("dim_menu_sk", "dim_customer_sk", "dim_location_sk", "dim_date_sk")
 
+FACT_FROZEN_COST = Table(
+    "fact_frozen_cost",
+    "Sales, one row per order line, costed once and for all by the load that first saw the line",
+    [
+        *FACT_ORDER_LINE.pick("order_detail_id", "dim_menu_sk"),
+        *STG_ORDER_DETAIL.pick("menu_item_id"),
+        *FACT_ORDER_LINE.pick("quantity", "line_price", "cogs_amount", "_dw_load_ts"),
+    ],
+    key="order_detail_id",
+    tags=SALES_TAGS,
+)
+
+FACT_BACKFILLS = Table(
+    "fact_backfills",
+    "Order lines that gained a menu or member key in the latest backfill",
+    [
+        *FACT_ORDER_LINE.pick("order_detail_id"),
+        column("menu_filled", BOOLEAN, "True if the line gained its menu key"),
+        column("customer_filled", BOOLEAN, "True if the line gained its member key"),
+        *FACT_ORDER_LINE.pick("menu_item_id", "customer_id", "cogs_amount", "_dw_update_ts"),
+    ],
+)
+
 
 def rejects_table(name: str, fields: Sequence[StructField], key: str) -> Table:
     """Declare where a load keeps the rows that it cannot use. Personal-data tags carry over."""

@@ -64,6 +64,10 @@ class Table:
         """The columns that describe the business; bookkeeping columns start with an underscore."""
         return [declared for declared in self.fields if not declared.name.startswith("_")]
 
+    @property
+    def business_schema(self) -> T.StructType:
+        return T.StructType(self.business_fields)
+
     @property
     def business_columns(self) -> list[str]:
         return [declared.name for declared in self.business_fields]

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import reduce
 from typing import TypeVar
 
 import pyarrow as pa
@@ -21,11 +22,10 @@ Save = Callable[[DataFrame], DataFrame]
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The library returns the same rows without these settings; they only save time or storage.
+# The library returns the same rows without these settings; they only save time.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -47,9 +47,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tillroll-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -58,10 +57,9 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tillroll/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, for results that outlive the calling function."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def keep(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into the shared folder, for a result that outlives the calling function."""
+    return _write_and_read(rows, fresh_folder(rows.sparkSession, "kept"))
 
 
 @contextmanager
@@ -72,15 +70,9 @@ def scratch(spark: SparkSession) -> Iterator[Save]:
     join planning. All of them are removed on leaving the block.
     """
     folder = Folder(spark, fresh_folder(spark, "scratch"))
-
-    def save(rows: DataFrame) -> DataFrame:
-        path = folder.path(uuid.uuid4().hex)
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
-
     folder.create()
     try:
-        yield save
+        yield lambda rows: _write_and_read(rows, folder.path(uuid.uuid4().hex))
     finally:
         folder.remove_if_created()
 
@@ -102,7 +94,10 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType
     return spark.createDataFrame(pa.table(dict(zip(schema.names, map(list, zip(*listed))))), schema)
 
 
-def is_broadcastable(rows: DataFrame) -> bool:
-    """Tell whether Spark's own size estimate for `rows` is within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -28,6 +28,14 @@ CSV_OPTIONS = {
 # Naming the encoding makes the reader replace invalid bytes by U+FFFD instead of failing.
 JSON_OPTIONS = {"multiLine": True, "encoding": "UTF-8", "mode": "FAILFAST"}
 
+# What Spark's errors say when the data is at fault rather than the cluster.
+MALFORMED_INPUT_SIGNS = ("MALFORMED_RECORD_IN_PARSING", "TextParsingException", "malformed value in")
+
+
+def is_malformed_input(error: Exception) -> bool:
+    described = f"{error} {getattr(error, '_stackTrace', '')}"
+    return any(sign in described for sign in MALFORMED_INPUT_SIGNS)
+
 
 def landed_files(landing: Folder, table: Table, extension: str) -> list[str]:
     """List the names of a table's files: `<table>[_<digit>...].<extension>[.gz]`.
@@ -35,6 +43,8 @@ def landed_files(landing: Folder, table: Table, extension: str) -> list[str]:
     A suffix must start with a digit, so raw_truck takes raw_truck_2023-02-01.csv and leaves
     raw_truck_reviews.csv alone.
     """
+    if not landing.exists():
+        raise FileNotFoundError(landing.root)
     pattern = re.compile(rf"{re.escape(table.name)}([-_][0-9][^/]*)?\.{extension}(\.gz)?")
     return [name for name in landing.names(f"{table.name}*") if pattern.fullmatch(name)]
 

@@ -15,10 +15,10 @@ Each table takes one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date
 from string import Formatter
 from typing import Any
 
@@ -31,7 +31,10 @@ from tillroll.model.tags import COST_CENTER, DEFAULT_COST_CENTER, check_tag
 from tillroll.session import fresh_folder, local_rows
 from tillroll.sources.folder import Folder
 
+logger = logging.getLogger(__name__)
+
 Notes = Mapping[str, Any]
+Partitions = Collection[str | None]
 
 WRITE_COLUMN = "write"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -66,10 +69,9 @@ class Version:
         return StructType.fromJson({"type": "struct", "fields": self.fields})
 
 
-def partition_of(folder: str) -> date | None:
-    """Return the partition value that a folder of a partitioned table holds."""
-    value = folder.rpartition("=")[2]
-    return None if value == NULL_PARTITION else date.fromisoformat(value)
+def partitions_in(rows: DataFrame, table: Table) -> set[str | None]:
+    """Name the partitions of `table` that `rows` fall into, by their value as text."""
+    return {value for (value,) in rows.select(F.col(table.partition_by).cast("string")).distinct().collect()}
 
 
 class Warehouse:
@@ -78,7 +80,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None, cost_center: str = DEFAULT_COST_CENTER):
         self.spark = spark
         self.cost_center = cost_center
-        self.folder = Folder(spark, root or fresh_folder(spark, "warehouse"))
+        self.root = str(root or fresh_folder(spark, "warehouse"))
+        self.folder = Folder(spark, self.root)
 
     def table_names(self) -> list[str]:
         return [name for name in self.folder.names("*") if self.exists(name)]
@@ -86,26 +89,28 @@ class Warehouse:
     def exists(self, table: Table | str) -> bool:
         return self._version_count(table) > 0
 
+    def has_rows(self, table: Table) -> bool:
+        return bool(self.latest(table).folders)
+
     def latest(self, table: Table | str) -> Version:
         """Return the current version; its number is 0 if the table has never been written."""
         number = self._version_count(table)
         return self._version(table, number) if number else Version()
 
-    def history(self, table: Table | str) -> Iterator[Version]:
-        return (self._version(table, number + 1) for number in range(self._version_count(table)))
+    def history(self, table: Table | str, after: int = 0) -> Iterator[Version]:
+        return (self._version(table, number + 1) for number in range(after, self._version_count(table)))
 
-    def read(
-        self, table: Table | str, partitions: Collection[date | None] | None = None, version: Version | None = None
-    ) -> DataFrame:
+    def read(self, table: Table | str, partitions: Partitions | None = None) -> DataFrame:
         """Return a table or view, unmasked. Later writes do not change the returned rows."""
-        version = version or self.latest(table)
+        version = self.latest(table)
         if not version.number:
-            raise MissingTableError(f"{_name(table)} does not exist in {self.folder.root}")
+            raise MissingTableError(f"{_name(table)} does not exist in {self.root}")
         if version.sql:
             inputs = {name: self.read(name) for _, name, _, _ in Formatter().parse(version.sql) if name}
             return self.spark.sql(version.sql, **inputs).to(version.schema)
         base = self.folder.path(_name(table))
-        paths = [f"{base}/{name}" for name in version.folders if partitions is None or partition_of(name) in partitions]
+        wanted = (name for name in version.folders if partitions is None or _partition_of(name) in partitions)
+        paths = [f"{base}/{name}" for name in wanted]
         if not paths:
             return local_rows(self.spark, [], version.schema)
         reader = self.spark.read.schema(version.schema)
@@ -118,7 +123,7 @@ class Warehouse:
         table: Table,
         rows: DataFrame,
         *,
-        partitions: Collection[date | None] | None = None,
+        partitions: Partitions | None = None,
         progress: Notes | None = None,
         details: Notes | None = None,
     ) -> Version:
@@ -126,9 +131,9 @@ class Warehouse:
         before = self.latest(table)
         folders, count = self._write(table, rows, before)
         if partitions is not None:
-            if strays := {partition_of(name) for name in folders} - set(partitions):
+            if strays := {_partition_of(name) for name in folders} - set(partitions):
                 raise ValueError(f"{table.name}: rows fall outside the partitions being replaced: {strays}")
-            folders += [name for name in before.folders if partition_of(name) not in partitions]
+            folders += [name for name in before.folders if _partition_of(name) not in partitions]
         return self._publish(table, before, folders, count, progress, details)
 
     def append(
@@ -138,28 +143,21 @@ class Warehouse:
         folders, count = self._write(table, rows, before)
         return self._publish(table, before, before.folders + folders, count, progress, details)
 
-    def bookmark(self, table: Table, progress: Notes, details: Notes | None = None) -> Version:
-        """Record progress that changed no rows; a table that does not exist yet starts out empty."""
+    def create(self, table: Table) -> Version:
+        """Store a view, or an empty table, with its comments and tags. Rows that exist already stay."""
         before = self.latest(table)
-        return self._publish(table, before, before.folders, 0, progress, details)
-
-    def publish_view(self, view: View) -> Version:
-        """Store a view's query, comments and tags, unless exactly these are stored already."""
-        before = self.latest(view)
-        unchanged = self._describe(view, before) == before
-        return before if unchanged else self._publish(view, before, [], 0, None, None)
+        unchanged = self._describe(table, before) == before
+        return before if unchanged else self._publish(table, before, before.folders, 0, None, None)
 
     def annotate(
         self, table: Table, column: str = "", *, comment: str | None = None, tags: Mapping[str, str] | None = None
     ) -> Version:
-        """Set the comment or tags of a stored table, view or column. They outlast reloads."""
+        """Set the comment or tags of a table, view or column, even ahead of its first load. They outlast reloads."""
         for name, value in (tags or {}).items():
             check_tag(name, value)
         if column and column not in table.columns:
             raise ValueError(f"{table.name} has no column {column!r}")
         before = self.latest(table)
-        if not before.number:
-            raise MissingTableError(f"{table.name} does not exist in {self.folder.root}")
         notes = {**before.annotations.get(column, {}), **(tags or {}), **({"comment": comment} if comment else {})}
         annotated = replace(before, annotations={**before.annotations, column: notes})
         return self._publish(table, annotated, before.folders, 0, None, None)
@@ -188,6 +186,7 @@ class Warehouse:
         writer = rows.observe(counter, F.expr("count(*) AS written")).write
         writer.parquet(self.folder.path(f"{table.name}/{name}"), partitionBy=table.partition_by)
         count = counter.get["written"]
+        logger.info("%s: %d rows loaded", table.name, count)
         if not table.partition_by:
             return [name] if count else [], count
         return [f"{name}/{leaf}" for leaf in self.folder.names(f"{table.name}/{name}/*=*")], count
@@ -242,3 +241,8 @@ def _name(table: Table | str) -> str:
 
 def _version_file(table: Table | str, number: int) -> str:
     return f"{_name(table)}/_versions/{number:06d}.json"
+
+
+def _partition_of(folder: str) -> str | None:
+    value = folder.rpartition("=")[2]
+    return None if value == NULL_PARTITION else value
