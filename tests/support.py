@@ -1,25 +1,39 @@
-"""Helpers for comparing results with DuckDB."""
+"""Helpers for reading results, comparing them with DuckDB and interrupting loads."""
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
+from tillroll.crosscheck import expected_sql
+from tillroll.model.table import Table
+from tillroll.sources.folder import Folder
+
 DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
 
 def connect(source: str | Path) -> duckdb.DuckDBPyConnection:
     """Return an in-process DuckDB connection with a view for each raw table of an extract folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for path in Path(source).glob("raw_*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
         connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 
+def assert_matches_sql(actual: DataFrame, source: str | Path, statement: str) -> None:
+    """Require the result of the named SQL statement over the same extract."""
+    assert_same_rows(actual, connect(source).sql(expected_sql(statement)))
+
+
 def assert_same_rows(actual: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
     """Require the same columns, types and rows, in any order of rows. Doubles agree to twelve digits."""
     types = [(name, DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in actual.dtypes]
@@ -30,5 +44,42 @@ def assert_same_rows(actual: DataFrame, expected: duckdb.DuckDBPyRelation) -> No
     assert not surplus and not missing, f"{len(surplus)} surplus {surplus[:3]}, {len(missing)} missing {missing[:3]}"
 
 
+def values(rows: DataFrame, *columns: str) -> list:
+    """Return rows as sorted tuples with nulls last, or as plain values if one column or expression is named."""
+    found = (rows.selectExpr(*columns) if columns else rows).collect()
+    ordered = sorted(map(tuple, found), key=lambda row: [(value is None, value) for value in row])
+    return [row[0] for row in ordered] if len(columns) == 1 else ordered
+
+
+@contextmanager
+def stopped_before(table: Table, after_writes: int = 0) -> Iterator[None]:
+    """Expect the block to fail: it is stopped once it has written files for `table`, before it publishes them."""
+    publish, allowed = Folder.publish_text, iter(range(after_writes))
+
+    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+        if name.startswith(f"{table.name}/") and next(allowed, None) is None:
+            raise InterruptedError("stopped by the test")
+        publish(folder, name, text)
+
+    with patch.object(Folder, "publish_text", publish_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[str, Future]]:
+    """Start `run` with the parameters of each selected test that uses this fixture; yield the futures by test id.
+
+    Jobs over a few rows leave most cores idle, so running several at once makes the suite much faster.
+    """
+    tests = [
+        test
+        for test in request.session.items
+        if test.module is request.module and request.fixturename in test.fixturenames
+    ]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {test.nodeid: pool.submit(run, **test.callspec.params) for test in tests}
+        pool.shutdown(cancel_futures=True)
+
+
 def _tally(rows: list) -> Counter:
     return Counter(tuple(f"{value:.12g}" if isinstance(value, float) else value for value in row) for row in rows)

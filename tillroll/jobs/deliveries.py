@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -13,6 +14,8 @@ from tillroll.functions.times import time_sql
 from tillroll.model.table import Table
 from tillroll.sources.warehouse import Notes, Warehouse
 
+logger = logging.getLogger(__name__)
+
 # A backlog is worked off this many deliveries at a time: the table is rewritten once for all of them,
 # and no key has more than this many rows in one merge.
 DELIVERIES_PER_WRITE = 16
@@ -43,8 +46,10 @@ def pending_deliveries(
 ) -> Iterator[Pending]:
     """Yield the deliveries that the table has not seen; one older than its latest only if `accept_late`."""
     seen = {datetime.fromisoformat(text) for text in warehouse.latest(table).progress.get("deliveries", ())}
-    latest = max(seen, default=None)
-    new = [moment for moment in times if moment not in seen and (accept_late or not seen or moment > latest)]
+    new, latest = set(times) - seen, max(seen, default=datetime.min)
+    if not accept_late and (late := {moment for moment in new if moment < latest}):
+        logger.warning("%s: ignoring %d deliveries older than that of %s", table.name, len(late), latest)
+        new -= late
     for chunk in batched(sorted(new), per_write):
         seen.update(chunk)
         yield Pending(chunk, {"deliveries": [moment.isoformat() for moment in sorted(seen)]})

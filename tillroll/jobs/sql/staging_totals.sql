@@ -1,26 +1,17 @@
--- Rows and null values of the six staged tables.
-WITH nulls_per_row AS (
-    SELECT 'stg_country' AS table_name, list_sum([UNPACK(CAST(COLUMNS(*) IS NULL AS INT))]) AS nulls
-    FROM staged_countries
+-- Rows and null values of the six staged tables. `counts` lists the rows, then each column's values.
+WITH counted (table_name, counts) AS (
+    SELECT 'stg_country', [UNPACK(COLUMNS(*))] FROM (SELECT count(*), count(COLUMNS(*)) FROM staged_countries)
     UNION ALL
-    SELECT 'stg_location' AS table_name, list_sum([UNPACK(CAST(COLUMNS(*) IS NULL AS INT))]) AS nulls
-    FROM staged_places
+    SELECT 'stg_location', [UNPACK(COLUMNS(*))] FROM (SELECT count(*), count(COLUMNS(*)) FROM staged_places)
     UNION ALL
-    SELECT 'stg_menu' AS table_name, list_sum([UNPACK(CAST(COLUMNS(*) IS NULL AS INT))]) AS nulls
-    FROM staged_items
+    SELECT 'stg_menu', [UNPACK(COLUMNS(*))] FROM (SELECT count(*), count(COLUMNS(*)) FROM staged_items)
     UNION ALL
-    SELECT 'stg_order_header' AS table_name, list_sum([UNPACK(CAST(COLUMNS(*) IS NULL AS INT))]) AS nulls
-    FROM staged_headers
+    SELECT 'stg_order_header', [UNPACK(COLUMNS(*))] FROM (SELECT count(*), count(COLUMNS(*)) FROM staged_headers)
     UNION ALL
-    SELECT 'stg_order_detail' AS table_name, list_sum([UNPACK(CAST(COLUMNS(*) IS NULL AS INT))]) AS nulls
-    FROM staged_lines
+    SELECT 'stg_order_detail', [UNPACK(COLUMNS(*))] FROM (SELECT count(*), count(COLUMNS(*)) FROM staged_lines)
     UNION ALL
-    SELECT 'stg_customer_loyalty' AS table_name, list_sum([UNPACK(CAST(COLUMNS(*) IS NULL AS INT))]) AS nulls
-    FROM staged_members
+    SELECT 'stg_customer_loyalty', [UNPACK(COLUMNS(*))] FROM (SELECT count(*), count(COLUMNS(*)) FROM staged_members)
 )
-SELECT table_name, 'SUCCEEDED' AS state, count(nulls) AS row_count, coalesce(sum(nulls), 0)::BIGINT AS null_cells
-FROM unnest(
-    ['stg_country', 'stg_location', 'stg_menu', 'stg_order_header', 'stg_order_detail', 'stg_customer_loyalty']
-) names (table_name)
-LEFT JOIN nulls_per_row USING (table_name)
-GROUP BY table_name
+SELECT table_name, 'SUCCEEDED' AS state, counts[1] AS row_count,
+    CAST(counts[1] * len(counts) - list_sum(counts) AS BIGINT) AS null_cells
+FROM counted

@@ -37,18 +37,18 @@ def link(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     return named.join(splittable(dimension, key), F.expr(f"source_{key} = {key}"), "left")
 
 
-def lookup_as_of(rows: DataFrame, versions: DataFrame, key: str, moment: str) -> DataFrame:
+def lookup_as_of(rows: DataFrame, versions: DataFrame, key: str, moment: str, reach_back: bool = False) -> DataFrame:
     """Add the columns of the key's latest version whose `valid_from` is at or before `moment`.
 
-    The first version also covers all earlier times. A null moment or an unknown key gives nulls.
+    A null moment or an unknown key gives nulls. So does a moment before the key's first version,
+    unless that version is to `reach_back`.
     """
     in_order = Window.partitionBy(key).orderBy("valid_from")
-    spans = versions.withColumns(
-        {"is_first": F.row_number().over(in_order) == 1, "next_from": F.lead("valid_from").over(in_order)}
-    )
+    reaches_back = (F.row_number().over(in_order) == 1) & reach_back
+    spans = versions.withColumns({"reaches_back": reaches_back, "next_from": F.lead("valid_from").over(in_order)})
     covers = F.expr(
         f"""given.{key} = span.{key} AND given.{moment} IS NOT NULL
-            AND (span.is_first OR span.valid_from <= given.{moment})
+            AND (span.reaches_back OR span.valid_from <= given.{moment})
             AND (span.next_from IS NULL OR given.{moment} < span.next_from)"""
     )
     added = [f"span.{name}" for name in versions.columns if name != key]

@@ -58,7 +58,8 @@ class Sales(ABC):
         """Return the lines with the version of their item that was valid when they were sold, and its cost."""
         lines = self.lines().select(LINE_KEY, "order_ts", "menu_item_id", "quantity", "line_price")
         versions = self.menu_versions().selectExpr("menu_item_id", "valid_from", *ITEM_ATTRIBUTES)
-        return lookup_as_of(lines, versions, "menu_item_id", "order_ts").withColumn("cogs_amount", cost_of_goods())
+        linked = lookup_as_of(lines, versions, "menu_item_id", "order_ts", reach_back=True)
+        return linked.withColumn("cogs_amount", cost_of_goods())
 
     @abstractmethod
     def lines(self, *, items: bool = False, places: bool = False, members: bool = False) -> DataFrame:
@@ -69,7 +70,7 @@ class Sales(ABC):
 
     @abstractmethod
     def orders(self, *split_by: str, items: bool = False, places: bool = False, members: bool = False) -> DataFrame:
-        """Return `lines` summed per order and `split_by`, which names columns of the line or its item.
+        """Return `lines` summed per order and `split_by`, which names columns of the linked item.
 
         The sums are `line_count`, `quantity`, `line_price` and, with `items`, `cogs_amount`.
         """
@@ -110,11 +111,10 @@ class DerivedSales(Sales):
         return self._link_items(sold) if items else sold
 
     def orders(self, *split_by: str, items: bool = False, places: bool = False, members: bool = False) -> DataFrame:
-        # Summing before the join shrinks even the largest order to a few rows.
+        # Summing first shrinks even the largest order to at most a row per item, so the join has no hot key.
         lines = line_measures(self.usable(STG_ORDER_DETAIL))
         sums = (self._link_items(lines) if items else lines).groupBy(ORDER_KEY, *split_by).agg(*_line_sums(items))
-        headers = self._link_headers(self.usable(STG_ORDER_HEADER), places, members)
-        return lookup(sums, headers, ORDER_KEY, "inner") if split_by else sums.join(headers, ORDER_KEY)
+        return sums.join(self._link_headers(self.usable(STG_ORDER_HEADER), places, members), ORDER_KEY)
 
     def items(self) -> DataFrame:
         return self.usable(STG_MENU)

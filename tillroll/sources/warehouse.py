@@ -180,8 +180,10 @@ class Warehouse:
         name = f"{WRITE_COLUMN}=v{before.number + 1:06d}-{uuid.uuid4().hex[:8]}"
         rows = rows.to(table.schema)
         if table.partition_by:
-            # Gathers each partition into few files, and splits a large one over several tasks.
-            rows = rows.hint("rebalance", table.partition_by)
+            # Gathers each partition into few files and splits a large one over several tasks. Sorted
+            # by key, the files let a later search for some keys skip most of their pages.
+            in_order = filter(None, (table.partition_by, table.key))
+            rows = rows.hint("rebalance", table.partition_by).sortWithinPartitions(*in_order)
         counter = Observation()
         writer = rows.observe(counter, F.expr("count(*) AS written")).write
         writer.parquet(self.folder.path(f"{table.name}/{name}"), partitionBy=table.partition_by)
