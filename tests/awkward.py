@@ -13,7 +13,7 @@ from pathlib import Path
 from tests.rows import TABLES, add_files, delivery, metrics
 from tillroll.model.table import BIGINT, DATE, SOURCE_MONEY, TEXT
 
-TEXTS = ("a", "A", " a ", "a\t", " a", "", "  ", "NULL", 'say "hi", \\', "two\nlines", "～", "🌮", "007")
+TEXTS = ("a", "A", " a ", "a\t", "\xa0a", "", "  ", "NULL", 'say "hi", \\', "two\nlines", "～", "🌮", "007")
 NUMERALS = ("1", " 1.005 ", "-1.005", "2.5", "-1", "+.5", "5.", "1e2", "1E-2", "99999999.995", "1e30", "0.00")
 NON_NUMERALS = ("1,25", "$0.80", "N/A", "", " ", "\t1", "1\n", "NaN", "Infinity", "0x10", "1_000", "٣", "1d")
 AMOUNTS = tuple(map(Decimal, ("0", "1.005", "1.0049", "-1.005", "3.5", "12", "99999999.99", "99999999.995")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import json
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -108,7 +109,23 @@ def write_extract(folder: Path, **tables: Sequence[dict]) -> str:
     return add_files(folder, **{**dict.fromkeys(TABLES, ()), **tables})
 
 
-def write_shop(folder: Path, **tables: Sequence[dict]) -> str:
-    """Write an extract that has one sale and all that it refers to, except for the tables that are named."""
+def shop(**tables: Sequence[dict]) -> dict[str, Sequence[dict]]:
+    """Return one sale and all that it refers to, except for the tables that are named."""
     usual = {"cities": [city()], "places": [place()], "items": [item()], "members": [member()]}
-    return write_extract(folder, **{**usual, "headers": [header()], "lines": [line()], **tables})
+    return {**usual, "headers": [header()], "lines": [line()], **tables}
+
+
+def write_shop(folder: Path, **tables: Sequence[dict]) -> str:
+    return write_extract(folder, **shop(**tables))
+
+
+def land_csv(folder: Path, **tables: Sequence[dict]) -> str:
+    """Add one CSV file for each of the named tables to a landing folder, and return its path."""
+    folder.mkdir(exist_ok=True)
+    for name, rows in tables.items():
+        path = folder / f"{TABLES[name].name}_{len(list(folder.iterdir())):03d}.csv"
+        with path.open("w", newline="", encoding="utf-8") as file:
+            writer = csv.DictWriter(file, TABLES[name].columns, lineterminator="\n")
+            writer.writeheader()
+            writer.writerows(rows)
+    return str(folder)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -11,7 +11,7 @@ from unittest.mock import patch
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.crosscheck import expected_sql
 from tillroll.model.table import Table
@@ -51,6 +51,18 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in ordered] if len(columns) == 1 else ordered
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def stopped_before(table: Table, after_writes: int = 0) -> Iterator[None]:
     """Expect the block to fail: it is stopped once it has written files for `table`, before it publishes them."""

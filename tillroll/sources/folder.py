@@ -33,9 +33,12 @@ class Folder:
         return sorted(status.getPath().getName() for status in found)
 
     def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
+    def read_bytes(self, name: str = "", limit: int | None = None) -> bytes:
         stream = self._file_system.open(self._locate(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
         finally:
             stream.close()
 

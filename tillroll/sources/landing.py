@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
+import zlib
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, StructField, StructType
+from pyspark.sql.types import FractionalType, StructType
 
-from tillroll.model.table import Table
+from tillroll.model.table import TEXT, Table
+from tillroll.session import union_all
 from tillroll.sources.folder import Folder
 
 # A header line, fields optionally in double quotes, inner quotes doubled, no trimming.
@@ -17,6 +20,7 @@ CSV_OPTIONS = {
     "header": True,
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": True,
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,
@@ -25,6 +29,9 @@ CSV_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+# More than any table's header line takes.
+HEADER_BYTES = 8192
+
 # Naming the encoding makes the reader replace invalid bytes by U+FFFD instead of failing.
 JSON_OPTIONS = {"multiLine": True, "encoding": "UTF-8", "mode": "FAILFAST"}
 
@@ -38,30 +45,30 @@ def is_malformed_input(error: Exception) -> bool:
 
 
 def landed_files(landing: Folder, table: Table, extension: str) -> list[str]:
-    """List the names of a table's files: `<table>[_<digit>...].<extension>[.gz]`.
+    """List the names of a table's files: `[raw_]<table>[_<digit>...].<extension>[.gz]`.
 
-    A suffix must start with a digit, so raw_truck takes raw_truck_2023-02-01.csv and leaves
-    raw_truck_reviews.csv alone.
+    A suffix must start with a digit, so raw_truck takes truck.csv and raw_truck_2023-02-01.csv, and
+    leaves truck_reviews.csv alone.
     """
     if not landing.exists():
         raise FileNotFoundError(landing.root)
-    pattern = re.compile(rf"{re.escape(table.name)}([-_][0-9][^/]*)?\.{extension}(\.gz)?")
-    return [name for name in landing.names(f"{table.name}*") if pattern.fullmatch(name)]
+    subject = table.name.removeprefix("raw_")
+    pattern = re.compile(rf"(raw_)?{re.escape(subject)}([-_][0-9].*)?\.{extension}(\.gz)?")
+    return [name for name in landing.names(f"*{subject}*") if pattern.fullmatch(name)]
 
 
-def read_csv(spark: SparkSession, paths: Sequence[str], table: Table, line_separator: str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, paths: Sequence[str], table: Table) -> DataFrame:
     """Read CSV files by column position; empty fields are null and any malformed row fails the job.
 
     Fields may span lines, so each file is read by one task: deliver large tables as many files.
-    Line ends are detected per file. Name "\\r\\n" as `line_separator` to keep it inside the quoted
-    fields of such files, where it would otherwise become "\\n".
     """
-    # The CSV reader drops commas from decimals and would load "1,25" as 125, so they are read as text.
-    decimals = {field.name: field.dataType for field in table.fields if isinstance(field.dataType, DecimalType)}
-    schema = StructType(
-        [StructField(field.name, StringType()) if field.name in decimals else field for field in table.fields]
+    # The CSV reader would load "1,25" as 125 and knows one spelling of infinity, so these are read as text.
+    numbers = {each.name: each.dataType for each in table.fields if isinstance(each.dataType, FractionalType)}
+    schema = StructType(table.retyped(**dict.fromkeys(numbers, TEXT)))
+    rows = union_all(
+        spark.read.schema(schema).options(**CSV_OPTIONS).csv(files, lineSep=line_end)
+        for line_end, files in _by_line_end(spark, paths).items()
     )
-    rows = spark.read.schema(schema).options(**CSV_OPTIONS).csv(list(paths), lineSep=line_separator)
     return rows.withColumns(
         {
             name: F.expr(
@@ -69,7 +76,7 @@ def read_csv(spark: SparkSession, paths: Sequence[str], table: Table, line_separ
                         try_cast(`{name}` AS {declared.simpleString()}),
                         raise_error('malformed value in {table.name}.{name}: ' || `{name}`)) END"""
             )
-            for name, declared in decimals.items()
+            for name, declared in numbers.items()
         }
     )
 
@@ -77,3 +84,24 @@ def read_csv(spark: SparkSession, paths: Sequence[str], table: Table, line_separ
 def read_json_arrays(spark: SparkSession, paths: Sequence[str], table: Table) -> DataFrame:
     """Read JSON files, gzipped or not, that each hold one outer array: one row per element."""
     return spark.read.schema(table.schema).options(**JSON_OPTIONS).json(list(paths))
+
+
+def _by_line_end(spark: SparkSession, paths: Sequence[str]) -> dict[str | None, list[str]]:
+    """Group files by the line end to name to the reader, or None to let it detect them.
+
+    Having detected CR LF, the reader also turns that into LF inside quoted fields, unless it was named.
+    One system writes a table's files, so the others' header lines are looked at only if the first has CR LF.
+    """
+
+    def line_end(path: str) -> str | None:
+        start = Folder(spark, path).read_bytes(limit=HEADER_BYTES)
+        if path.endswith(".gz"):
+            start = zlib.decompressobj(zlib.MAX_WBITS | 16).decompress(start, HEADER_BYTES)
+        return "\r\n" if re.match(rb"[^\r\n]*\r\n", start) else None
+
+    if not line_end(paths[0]):
+        return {None: list(paths)}
+    groups = defaultdict(list)
+    for path in paths:
+        groups[line_end(path)].append(path)
+    return groups
