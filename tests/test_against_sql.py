@@ -9,7 +9,7 @@ from tillroll.governance import serving
 from tillroll.jobs import corrections, dimensions, fact, layers, periods, relinking, report, staging
 from tillroll.members import activity
 from tillroll.model.star import FACT_SURROGATE_KEYS
-from tillroll.quality import acceptance, defects, deliveries, profiles, reconciliation
+from tillroll.quality import acceptance, defects, deliveries, loads, profiles, reconciliation
 from tillroll.reports import baskets, cities, currency, fleet, menu, monthly, reviews
 from tillroll.streaming import deliveries as delivery_streams
 from tillroll.streaming import fact as fact_stream
@@ -29,6 +29,7 @@ STATEMENTS = {
     dimensions.load_dim_customer_history: "member_history",
     dimensions.assign_surrogate_keys: "member_keys",
     corrections.upsert_fact_corrections: "corrected_fact_lines",
+    corrections.fact_correction_counts: "correction_outcomes",
     relinking.reload_fact_after_dim_changes: "relinked_fact_lines",
     relinking.backfill_missing_fact_keys: "backfilled_fact_lines",
     relinking.load_fact_frozen_cost: "frozen_cost_lines",
@@ -46,6 +47,9 @@ STATEMENTS = {
     reconciliation.explain_revenue_gap: "revenue_by_fate",
     reconciliation.reconcile_order_totals: "unreconciled_orders",
     reconciliation.check_fact_cogs: "cost_drift",
+    loads.layer_row_counts: "rows_per_layer",
+    loads.count_rejected_rows: "rejected_row_counts",
+    loads.find_unmatched_keys: "unmatched_keys",
     defects.find_bad_casts: "bad_casts",
     defects.find_duplicate_keys: "duplicate_keys",
     defects.find_orphan_references: "orphan_references",
@@ -64,6 +68,7 @@ STATEMENTS = {
     menu.dietary_sales_mix: "dietary_mix",
     menu.ingredient_demand: "ingredient_servings",
     menu.menu_version_sales: "version_sales",
+    menu.margin_by_cost_basis: "margins_then_and_now",
     menu.discount_code_usage: "discount_usage",
     baskets.item_pair_affinity: "item_pairs",
     baskets.frequent_item_sets: "frequent_sets",

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructType
 
 from tillroll.model.table import DATE, TEXT
 from tillroll.model.tags import PII, check_tag
@@ -19,8 +18,8 @@ GRANTS = {ADMIN: (ENGINEER,), ENGINEER: (ANALYST,), ANALYST: ()}
 
 PRIVILEGED_ROLES = frozenset({ADMIN, ENGINEER})
 
-# What personal data reads as, by column type. Any other type reads as null.
-MASKS = {TEXT: "**MASKED**", DATE: date(1900, 1, 1)}
+# What personal data reads as, in SQL, by column type. Any other type reads as null.
+MASKS = {TEXT: "'**MASKED**'", DATE: "DATE '1900-01-01'"}
 
 
 def roles_held(role: str, grants: Mapping[str, Collection[str]] = GRANTS) -> set[str]:
@@ -33,17 +32,20 @@ def roles_held(role: str, grants: Mapping[str, Collection[str]] = GRANTS) -> set
     return held
 
 
+def masks_for(schema: StructType, role: str, grants: Mapping[str, Collection[str]] = GRANTS) -> dict[str, str]:
+    """Return the SQL that stands in for each column that `role` may not see; an unknown role has no privileges."""
+    personal = [field for field in schema if PII in field.metadata]
+    for field in personal:
+        check_tag(PII, field.metadata[PII])
+    if roles_held(role, grants) & PRIVILEGED_ROLES:
+        return {}
+    return {each.name: MASKS.get(each.dataType, f"CAST(NULL AS {each.dataType.simpleString()})") for each in personal}
+
+
 def mask(rows: DataFrame, role: str, grants: Mapping[str, Collection[str]] = GRANTS) -> DataFrame:
-    """Return `rows` as `role` may see them; an unknown role has no privileges.
+    """Return `rows` as `role` may see them.
 
     Every column tagged as personal data is masked on every row, so that a missing value is hidden too.
     Mask a table as it is read: a column that is computed from a tagged one carries no tag.
     """
-    if roles_held(role, grants) & PRIVILEGED_ROLES:
-        return rows
-    return rows.withColumns({field.name: _masked(field) for field in rows.schema if PII in field.metadata})
-
-
-def _masked(field: StructField) -> Column:
-    check_tag(PII, field.metadata[PII])
-    return F.lit(MASKS.get(field.dataType)).cast(field.dataType)
+    return rows.withColumns({name: F.expr(value) for name, value in masks_for(rows.schema, role, grants).items()})

@@ -29,14 +29,6 @@ MEMBER_CARD = (
 )
 
 
-def register_views(warehouse: Warehouse, role: str = ANALYST) -> list[str]:
-    """Make every stored table and view available to `spark.sql` by name, as it is now and as `role` sees it."""
-    names = warehouse.table_names()
-    for name in names:
-        mask(warehouse.read(name), role).createOrReplaceTempView(name)
-    return names
-
-
 def mask_customers_for_analyst(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Stage the members and return them as an analyst sees them."""
     staged = load_stg_customer_loyalty(spark, source, target)

@@ -66,6 +66,15 @@ def upsert_fact_corrections(
     return warehouse.read(FACT_ORDER_LINE).selectExpr(*FACT_COLUMNS).drop(*FACT_SURROGATE_KEYS)
 
 
+def fact_correction_counts(
+    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Merge all deliveries of corrections, after a first load if need be; return what each did to the fact."""
+    warehouse = Warehouse(spark, target)
+    upsert_fact_corrections(spark, source, warehouse.root, run_time)
+    return correction_counts(warehouse)
+
+
 def _merge(warehouse: Warehouse, all_headers: DataFrame, lines: DataFrame, pending: Pending) -> None:
     spark = warehouse.spark
     with scratch(spark) as save:

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import total
 from tillroll.jobs.dimensions import dimension_loads
 from tillroll.jobs.fact import load_fact
-from tillroll.jobs.raw import csv_loads
+from tillroll.jobs.raw import copy_loads, csv_loads
 from tillroll.jobs.report import report_load
 from tillroll.jobs.runs import Load, in_layers, run_loads
 from tillroll.jobs.staging import staging_loads
 from tillroll.model import star
-from tillroll.model.raw import DEFAULT_RUN_TIME, FIRST_DELIVERY_TIME, SALES_SOURCES
+from tillroll.model.raw import ALL_SOURCES, DEFAULT_RUN_TIME, FIRST_DELIVERY_TIME, LATER_DELIVERIES, SALES_SOURCES
 from tillroll.model.reporting import RPT_MONTHLY_MENU_SALES, TABLE_INVENTORY
 from tillroll.model.staging import SALES_STAGING
 from tillroll.plans.dimensions import MEMBERS, MENU
@@ -57,6 +57,12 @@ def build_layers(warehouse: Warehouse, raw: Tables, run_time: datetime = DEFAULT
     run_loads(warehouse, in_layers(*layers_above_raw(warehouse, raw, run_time)), run_time)
 
 
+def reload_orders(warehouse: Warehouse, run_time: datetime) -> None:
+    """Reload staging from the warehouse's own raw tables and merge it into the fact; the dimensions stay."""
+    layers = staging_loads(warehouse, warehouse, run_time), [_fact_load(warehouse, warehouse, run_time)]
+    run_loads(warehouse, in_layers(*layers), run_time)
+
+
 def open_layers(spark: SparkSession, source: str, target: str | None = None) -> tuple[Tables, Warehouse]:
     """Return raw tables and the warehouse to inspect: the one at `source` or `target`, else one built now."""
     raw = open_tables(spark, source)
@@ -94,6 +100,15 @@ def run_warehouse(
     return log.selectExpr("load_name AS table_name", "state").join(measured, "table_name")
 
 
+def load_extract(
+    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Copy a folder of Parquet extracts into the raw layer and build the layers above; return how each load went."""
+    warehouse = Warehouse(spark, target)
+    copies = copy_loads(warehouse, open_tables(spark, source), (*ALL_SOURCES, *LATER_DELIVERIES))
+    return run_loads(warehouse, in_layers(copies, *layers_above_raw(warehouse, warehouse, run_time)), run_time)
+
+
 def run_all_layers(
     spark: SparkSession,
     landing: str,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import total_or_zero
 from tillroll.functions.times import date_sql
 from tillroll.jobs.fact import load_fact
-from tillroll.jobs.layers import build_layers, layers_above_raw
+from tillroll.jobs.layers import build_layers, layers_above_raw, reload_orders
 from tillroll.jobs.raw import copy_loads
 from tillroll.jobs.runs import in_layers, run_loads
 from tillroll.model.raw import DEFAULT_RUN_TIME, LATEST_MONTH, RAW_ORDER_DETAIL, RAW_ORDER_HEADER, SALES_SOURCES
@@ -53,13 +53,12 @@ def add_month_and_compare(
     month: date = LATEST_MONTH,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Load the warehouse's raw tables, add a month of raw orders, and load twice more.
+    """Load the warehouse's raw tables as of the start of `month`, add its raw orders, and load those twice.
 
     Returns what is stored after each run: BASELINE, AFTER and RERUN, of which the last two must agree.
     """
 
-    def load_and_measure(phase: str) -> DataFrame:
-        build_layers(warehouse, warehouse, run_time)
+    def measure(phase: str) -> DataFrame:
         report = warehouse.read(RPT_MONTHLY_MENU_SALES).agg(
             F.count_distinct("month_start_date").alias("report_months"),
             total_or_zero(f"IF(month_start_date = {date_sql(month)}, total_revenue, NULL)").alias("new_month_revenue"),
@@ -67,9 +66,13 @@ def add_month_and_compare(
         fact_rows = _row_count(warehouse.read(FACT_ORDER_LINE)).alias("fact_rows")
         return report.select(*_staging_figures(warehouse, phase), fact_rows, "*")
 
-    baseline = load_and_measure("BASELINE")
+    build_layers(warehouse, warehouse, datetime.combine(month, time.min))
+    phases = [measure("BASELINE")]
     append_orders(warehouse, headers, lines, month.isoformat())
-    return union_all([baseline, load_and_measure("AFTER"), load_and_measure("RERUN")])
+    for phase in ("AFTER", "RERUN"):
+        reload_orders(warehouse, run_time)
+        phases.append(measure(phase))
+    return union_all(phases)
 
 
 def cleanup_orders_and_rerun(
@@ -95,7 +98,7 @@ def cleanup_orders_and_rerun(
     run_loads(warehouse, in_layers(copies, *layers_above_raw(warehouse, warehouse, run_time)), run_time)
     before = measure("BEFORE")
     delete_orders(warehouse, F.expr(f"order_ts >= {date_sql(since)}"))
-    build_layers(warehouse, warehouse, run_time)
+    reload_orders(warehouse, run_time)
     rerun = measure("RERUN")
     load_fact(warehouse, warehouse, run_time, delete_missing=True)
     return union_all([before, rerun, measure("SYNCED")])

@@ -33,10 +33,8 @@ def segment_members(
             total_or_zero("line_price").alias("spend"),
         ).sortWithinPartitions("customer_id")
     )
-    count, *spreads = members.selectExpr(
-        "count(*)", *(f"struct(avg({feature}), stddev_pop({feature}))" for feature in FEATURES)
-    ).first()
-    if not count:
+    spreads = members.selectExpr(*(f"struct(avg({feature}), stddev_pop({feature}))" for feature in FEATURES)).first()
+    if not any(spread for _, spread in spreads):
         return members.withColumn("segment", F.lit(0))
 
     point = [

@@ -207,5 +207,7 @@ SALES_SOURCES = (RAW_COUNTRY, RAW_LOCATION, RAW_MENU, RAW_CUSTOMER_LOYALTY, RAW_
 
 ALL_SOURCES = (*SALES_SOURCES, RAW_FRANCHISE, RAW_TRUCK, RAW_TRUCK_REVIEWS)
 
+LATER_DELIVERIES = (RAW_MENU_RELOADS, RAW_CUSTOMER_RELOADS, RAW_ORDER_DETAIL_UPDATES)
+
 # The source delivers these whole, so new files replace their rows. To all other tables new files add.
 FULL_DELIVERIES = (RAW_COUNTRY, RAW_LOCATION, RAW_MENU, RAW_CUSTOMER_LOYALTY, RAW_FRANCHISE, RAW_TRUCK)

@@ -1,7 +1,8 @@
 """Joins from many rows to one, shaped so that a hot key never lands in a single task.
 
 None of them forces a broadcast: Spark broadcasts a side that it measures or estimates to be within
-the session's limit, and shuffles any other.
+the session's limit, and shuffles any other. A shuffled join is spread by a `Salt` where one is given,
+and in any case adaptive execution is free to split a partition that turns out too large.
 """
 
 from __future__ import annotations
@@ -9,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.salting import SALT, Salt
+
 # How many ranges of keys `rows_with_keys` hands to the Parquet reader.
 KEY_RANGES = 32
 
@@ -22,19 +25,21 @@ def splittable(side: DataFrame, key: str) -> DataFrame:
     return side.withColumn(key, F.expr(f"greatest({key}, {key})"))
 
 
-def lookup(rows: DataFrame, side: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, side: DataFrame, key: str, how: str = "left", salt: Salt | None = None) -> DataFrame:
     """Join `rows`, in which a key may be hot, to a side with one or few rows per key."""
+    if salt:
+        return salt.scatter(rows, key).join(salt.repeat(side, key), [key, SALT], how).drop(SALT)
     # Nor does Spark split a join if a later step counts on its output being grouped by the key.
     return splittable(rows.join(splittable(side, key), key, how), key)
 
 
-def link(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+def link(rows: DataFrame, dimension: DataFrame, key: str, salt: Salt | None = None) -> DataFrame:
     """Add a dimension's columns to every row.
 
     Without a match they are null, `key` among them; `source_<key>` keeps what the row named.
     """
-    named = rows.withColumnRenamed(key, f"source_{key}")
-    return named.join(splittable(dimension, key), F.expr(f"source_{key} = {key}"), "left")
+    named = f"source_{key}"
+    return lookup(rows.withColumnRenamed(key, named), dimension.selectExpr("*", f"{key} AS {named}"), named, salt=salt)
 
 
 def lookup_as_of(rows: DataFrame, versions: DataFrame, key: str, moment: str, reach_back: bool = False) -> DataFrame:
@@ -56,14 +61,19 @@ def lookup_as_of(rows: DataFrame, versions: DataFrame, key: str, moment: str, re
 
 
 def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Return the rows of a large table whose numeric `key` occurs in a smaller one.
+    """Return exactly the rows of a large table whose numeric `key` occurs in a smaller one."""
+    return lookup(rows_near_keys(rows, wanted, key), wanted.select(key).distinct(), key, "left_semi")
+
+
+def rows_near_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Return all rows of a large table whose numeric `key` occurs in a smaller one, and those in between.
 
-    Ids grow with time, so a batch's keys lie in a few narrow ranges. Filtering on those first lets
-    the reader skip the rest of the table by its row group statistics. `wanted` is read twice.
+    Ids grow with time, so a batch's keys lie in a few narrow ranges. Filtering on those lets the
+    reader skip the rest of the table by its row group statistics. `wanted` is read at once.
     """
     keys = wanted.select(key).where(f"{key} IS NOT NULL")
     low, high = keys.select(F.min(key)).scalar(), keys.select(F.max(key)).scalar()
     sliced = keys.select(key, F.width_bucket(key, low, high, KEY_RANGES).alias("slice"))
     ranges = sliced.groupBy("slice").agg(F.min(key), F.max(key)).collect()
     in_range = " OR ".join(f"({key} >= {first} AND {key} <= {last})" for _, first, last in ranges)
-    return lookup(rows.where(in_range or "false"), keys.distinct(), key, "left_semi")
+    return rows.where(in_range or "false")

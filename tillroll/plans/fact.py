@@ -11,6 +11,7 @@ from tillroll.functions.money import cost_of_goods
 from tillroll.functions.times import month_start, time_literal
 from tillroll.model.star import DIM_DATE, FACT_ORDER_LINE
 from tillroll.operators.joins import link, lookup
+from tillroll.operators.salting import Salt, salt_for
 from tillroll.operators.screening import REASON
 from tillroll.plans.dimensions import MEMBERS, MENU, PLACES, Dimension
 from tillroll.sources.warehouse import Notes, Partitions, Warehouse
@@ -39,6 +40,16 @@ def line_measures(lines: DataFrame) -> DataFrame:
     return lines.withColumnsRenamed({"price": "line_price", "order_item_discount_amount": "discount_amount"})
 
 
+def order_salt(lines: DataFrame) -> Salt | None:
+    """Find the orders whose lines are too many for one task."""
+    return salt_for(lines, ORDER_KEY, LINE_KEY)
+
+
+def with_orders(lines: DataFrame, orders: DataFrame, salt: Salt | None) -> DataFrame:
+    """Return the staged lines that have an order, with its columns."""
+    return lookup(line_measures(lines), orders, ORDER_KEY, "inner", salt)
+
+
 def with_items(lines: DataFrame, items: DataFrame) -> DataFrame:
     """Link lines to menu items and cost them."""
     return link(lines, items, "menu_item_id").withColumn("cogs_amount", cost_of_goods())
@@ -59,10 +70,11 @@ def fact_rows(
     """
     days = warehouse.read(DIM_DATE).selectExpr("date AS order_date", "dim_date_sk")
     orders = headers.selectExpr(*ORDER_COLUMNS, "CAST(order_ts AS DATE) AS order_date")
-    orders = link(orders, live_keys(warehouse, MEMBERS), "customer_id")
-    orders = link(orders, live_keys(warehouse, PLACES), "location_id")
+    for dimension in (MEMBERS, PLACES):
+        salt = salt_for(headers, dimension.key, ORDER_KEY)
+        orders = link(orders, live_keys(warehouse, dimension), dimension.key, salt)
     orders = link(orders, days, "order_date").withColumn("order_month", month_start("order_date"))
-    sold = lookup(line_measures(lines), orders, ORDER_KEY, "inner")
+    sold = with_orders(lines, orders, order_salt(lines))
     delivery = written_at if is_correction else time_literal(None)
     audit = {
         "_dw_load_ts": written_at,
@@ -76,7 +88,8 @@ def fact_rows(
 
 def lines_without_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Return the usable lines that cannot enter the fact because their order is missing or rejected."""
-    return lookup(lines, headers.select(ORDER_KEY), ORDER_KEY, "left_anti").withColumn(REASON, F.lit(NO_HEADER))
+    orphans = lookup(lines, headers.select(ORDER_KEY), ORDER_KEY, "left_anti", order_salt(lines))
+    return orphans.withColumn(REASON, F.lit(NO_HEADER))
 
 
 def touched_months(months: Partitions | None, moment: datetime) -> Notes:

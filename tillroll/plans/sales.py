@@ -26,9 +26,10 @@ from tillroll.model.staging import (
 )
 from tillroll.operators.changes import final_states, opened_versions
 from tillroll.operators.joins import link, lookup, lookup_as_of
+from tillroll.operators.salting import salt_for
 from tillroll.operators.screening import usable_rows
 from tillroll.plans.dimensions import MEMBERS, MENU, all_deliveries, changes_from, with_city_facts
-from tillroll.plans.fact import LINE_KEY, ORDER_COLUMNS, ORDER_KEY, line_measures, with_items
+from tillroll.plans.fact import LINE_KEY, ORDER_COLUMNS, ORDER_KEY, line_measures, order_salt, with_items, with_orders
 from tillroll.plans.report import IS_REPORTED, monthly_menu_sales
 from tillroll.plans.staging import staged_rows
 from tillroll.sources.extract import Tables, open_tables
@@ -100,21 +101,17 @@ class DerivedSales(Sales):
     """Sales as a first load would store them, worked out from raw or staged tables on each use."""
 
     def lines(self, *, items: bool = False, places: bool = False, members: bool = False) -> DataFrame:
-        lines, headers = self.usable(STG_ORDER_DETAIL), self.usable(STG_ORDER_HEADER)
-        return self.link_lines(lines, headers, items=items, places=places, members=members)
-
-    def link_lines(
-        self, lines: DataFrame, headers: DataFrame, *, items: bool = False, places: bool = False, members: bool = False
-    ) -> DataFrame:
-        """Like `lines`, for usable lines and headers of the caller's choice."""
-        sold = lookup(line_measures(lines), self._link_headers(headers, places, members), ORDER_KEY, "inner")
-        return self._link_items(sold) if items else sold
+        lines = staged_rows(self.tables, STG_ORDER_DETAIL)
+        orders = self.link_headers(staged_rows(self.tables, STG_ORDER_HEADER), places=places, members=members)
+        sold = with_orders(usable_rows(lines, LINE_KEY), orders, order_salt(lines))
+        return self.link_items(sold) if items else sold
 
     def orders(self, *split_by: str, items: bool = False, places: bool = False, members: bool = False) -> DataFrame:
         # Summing first shrinks even the largest order to at most a row per item, so the join has no hot key.
         lines = line_measures(self.usable(STG_ORDER_DETAIL))
-        sums = (self._link_items(lines) if items else lines).groupBy(ORDER_KEY, *split_by).agg(*_line_sums(items))
-        return sums.join(self._link_headers(self.usable(STG_ORDER_HEADER), places, members), ORDER_KEY)
+        sums = (self.link_items(lines) if items else lines).groupBy(ORDER_KEY, *split_by).agg(*_line_sums(items))
+        orders = self.link_headers(staged_rows(self.tables, STG_ORDER_HEADER), places=places, members=members)
+        return sums.join(orders, ORDER_KEY)
 
     def items(self) -> DataFrame:
         return self.usable(STG_MENU)
@@ -131,16 +128,19 @@ class DerivedSales(Sales):
     def members_ever(self) -> DataFrame:
         return final_states(changes_from(all_deliveries(self.tables, MEMBERS), MEMBERS))
 
-    def _link_items(self, lines: DataFrame) -> DataFrame:
+    def link_items(self, lines: DataFrame) -> DataFrame:
+        """Add each line's item attributes and cost."""
         return with_items(lines, self.items().selectExpr("menu_item_id", *ITEM_ATTRIBUTES))
 
-    def _link_headers(self, headers: DataFrame, places: bool, members: bool) -> DataFrame:
-        orders = headers.selectExpr(*ORDER_COLUMNS).withColumn("order_date", calendar_day("order_ts"))
-        if members:
-            orders = link(orders, self.usable(STG_CUSTOMER_LOYALTY).select("customer_id"), "customer_id")
-        if places:
-            orders = link(orders, self.usable(STG_LOCATION).select("location_id", *PLACE_LABELS), "location_id")
-        return orders.withColumn("month_start_date", month_start("order_date"))
+    def link_headers(self, staged: DataFrame, *, places: bool = False, members: bool = False) -> DataFrame:
+        """Return the usable ones among staged headers, with their dates and the links that are asked for."""
+        orders = usable_rows(staged, ORDER_KEY).selectExpr(*ORDER_COLUMNS)
+        for wanted, table, labels in ((members, STG_CUSTOMER_LOYALTY, ()), (places, STG_LOCATION, PLACE_LABELS)):
+            if wanted:
+                known = self.usable(table).selectExpr(table.key, *labels)
+                orders = link(orders, known, table.key, salt_for(staged, table.key, ORDER_KEY))
+        dated = orders.withColumn("order_date", calendar_day("order_ts"))
+        return dated.withColumn("month_start_date", month_start("order_date"))
 
 
 class StoredSales(Sales):
@@ -153,7 +153,8 @@ class StoredSales(Sales):
     def lines(self, *, items: bool = False, places: bool = False, members: bool = False) -> DataFrame:
         lines = self.tables.read(star.FACT_ORDER_LINE).withColumnRenamed("order_month", "month_start_date")
         if places:
-            lines = lookup(lines, self.places().select("dim_location_sk", *PLACE_LABELS), "dim_location_sk")
+            labels = self.places().select("dim_location_sk", *PLACE_LABELS)
+            lines = lookup(lines, labels, "dim_location_sk", salt=salt_for(lines, "dim_location_sk", LINE_KEY))
         if items:
             lines = lookup(lines, self.menu_versions().select("dim_menu_sk", *ITEM_ATTRIBUTES), "dim_menu_sk")
         unlinked = [key for key, linked in (("menu_item_id", items), ("customer_id", members)) if not linked]
@@ -161,7 +162,8 @@ class StoredSales(Sales):
 
     def orders(self, *split_by: str, items: bool = False, places: bool = False, members: bool = False) -> DataFrame:
         order = (*ORDER_COLUMNS, "order_date", "month_start_date", *(PLACE_LABELS if places else ()))
-        return self.lines(items=items, places=places).groupBy(*order, *split_by).agg(*_line_sums(items))
+        lines = self.lines(items=items, places=places, members=members)
+        return lines.groupBy(*order, *split_by).agg(*_line_sums(items))
 
     def items(self) -> DataFrame:
         return self.menu_versions().where(MENU.live)

@@ -76,7 +76,7 @@ def validate_warehouse(
             {
                 "staged_members": "count(*)",
                 "staged_member_ids": "count(DISTINCT customer_id)",
-                "unmasked_names": f"count_if(first_name IS DISTINCT FROM '{MASKS[TEXT]}')",
+                "unmasked_names": f"count_if(first_name IS DISTINCT FROM {MASKS[TEXT]})",
             },
         ),
         Scan(partial(warehouse.read, staging.STG_ORDER_DETAIL), {"staged_lines": "count(*)"}),

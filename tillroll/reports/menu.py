@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.health import health_metrics, ingredient_list
-from tillroll.functions.money import as_total, percent, total, total_or_zero
-from tillroll.functions.times import week_start
+from tillroll.functions.money import as_total, cost_of_goods, percent, total, total_or_zero
+from tillroll.functions.times import month_start, week_start
 from tillroll.model.raw import RAW_MENU
 from tillroll.model.reporting import PLACE_LABELS
 from tillroll.model.staging import DIETARY_FLAGS, HEALTH_METRICS_COLUMN
@@ -70,6 +70,30 @@ def menu_version_sales(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def margin_by_cost_basis(spark: SparkSession, source: str) -> DataFrame:
+    """Return each month's margin at the costs that held at the moment of sale, and at today's.
+
+    A full merge recosts every line by today's menu. `restatement` is what that does to the month's margin.
+    """
+    sales = open_sales(spark, source)
+    current = sales.menu_versions().where("is_current").selectExpr("menu_item_id", "cost_of_goods_usd AS cost_today")
+    lines = lookup(sales.lines_as_of_sale().where("order_ts IS NOT NULL"), current, "menu_item_id", "inner")
+    recosted = lines.withColumn("cogs_today", cost_of_goods("cost_today"))
+    months = recosted.groupBy(month_start("order_ts").alias("month_start_date")).agg(
+        F.count("*").alias("line_count"),
+        total_or_zero("line_price").alias("revenue"),
+        total_or_zero("cogs_amount").alias("cogs_as_sold"),
+        total_or_zero("cogs_today").alias("cogs_today"),
+    )
+    return months.withColumns(
+        {
+            "margin_pct_as_sold": percent("revenue - cogs_as_sold", "revenue"),
+            "margin_pct_today": percent("revenue - cogs_today", "revenue"),
+            "restatement": as_total("cogs_as_sold - cogs_today"),
+        }
+    )
+
+
 def discount_code_usage(spark: SparkSession, source: str) -> DataFrame:
     """Return what each line discount code cost per month, and the margin that was left after it."""
     lines = open_sales(spark, source).lines(items=True).where("order_date IS NOT NULL")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import percent
 from tillroll.functions.sentiment import sentiment
 from tillroll.model.staging import STG_TRUCK_REVIEWS
-from tillroll.operators.joins import lookup
 from tillroll.plans.sales import Sales, open_sales
 
 
@@ -38,18 +37,25 @@ def review_sentiment_by_brand(spark: SparkSession, source: str) -> DataFrame:
     """
     sales = open_sales(spark, source)
     scored = sales.usable(STG_TRUCK_REVIEWS).select("order_id", sentiment("review").alias("score"))
-    brands = _by_brand(scored, sales).groupBy("truck_brand_name", "month_start_date")
+    per_order = scored.groupBy("order_id").agg(
+        F.count("*").alias("reviews"),
+        F.expr("count_if(score > 0) AS praises"),
+        F.expr("count_if(score < 0) AS complaints"),
+        F.expr("count(score) AS scores"),
+        F.expr("sum(CAST(score AS DECIMAL(7, 6))) AS score_sum"),
+    )
+    brands = _by_brand(per_order, sales).groupBy("truck_brand_name", "month_start_date")
     counted = brands.agg(
-        F.count("*").alias("review_count"),
-        F.expr("count_if(score > 0) AS praise_count"),
-        F.expr("count_if(score < 0) AS complaint_count"),
-        F.expr("count_if(coalesce(score, 0) = 0) AS neutral_count"),
-        F.expr("CAST(avg(CAST(score AS DECIMAL(7, 6))) AS DECIMAL(5, 4)) AS mean_score"),
+        F.sum("reviews").alias("review_count"),
+        F.sum("praises").alias("praise_count"),
+        F.sum("complaints").alias("complaint_count"),
+        F.expr("sum(reviews - praises - complaints) AS neutral_count"),
+        F.expr("CAST(try_divide(sum(score_sum), sum(scores)) AS DECIMAL(5, 4)) AS mean_score"),
     )
     return counted.withColumn("net_praise_pct", percent("praise_count - complaint_count", "review_count"))
 
 
-def _by_brand(reviews: DataFrame, sales: Sales) -> DataFrame:
-    """Repeat each row for every brand of its order; brand and month are null if the order has none."""
+def _by_brand(per_order: DataFrame, sales: Sales) -> DataFrame:
+    """Repeat sums per order for every brand of the order; brand and month are null if it has none."""
     brands = sales.orders("truck_brand_name", items=True).where("truck_brand_name IS NOT NULL")
-    return lookup(reviews, brands.select("order_id", "truck_brand_name", "month_start_date"), "order_id")
+    return per_order.join(brands.select("order_id", "truck_brand_name", "month_start_date"), "order_id", "left")

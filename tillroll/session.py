@@ -78,6 +78,18 @@ def scratch(spark: SparkSession) -> Iterator[Save]:
         folder.remove_if_created()
 
 
+@contextmanager
+def cached(*tables: DataFrame) -> Iterator[None]:
+    """Keep fixed tables on the executors during the block, so that a stream works them out only once."""
+    for table in tables:
+        table.persist()
+    try:
+        yield
+    finally:
+        for table in tables:
+            table.unpersist()
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side; wait for all, then raise the first failure."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

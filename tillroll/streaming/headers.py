@@ -14,7 +14,7 @@ from tillroll.model.streams import ARRIVED_TRUCK_ORDERS, DAILY_ORDER_QUALITY, TR
 from tillroll.operators.joins import link
 from tillroll.plans.sales import DerivedSales
 from tillroll.plans.staging import clean, stage
-from tillroll.session import scratch
+from tillroll.session import cached, scratch
 from tillroll.sources.extract import Extract
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming.batches import DRAIN, Batch, Pace, run_stream
@@ -50,7 +50,10 @@ def stream_truck_hourly_sales(
         arrived = batch.remember(ARRIVED_TRUCK_ORDERS, rows)
         with scratch(spark) as save:
             earlier = batch.recall(ARRIVED_TRUCK_ORDERS, arrived, "order_id", save)
-            amounts = arrived.subtract(earlier.select(arrived.columns)).select(
+            # Grouping rather than joining shrinks a flood of resends before the shuffle.
+            both = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+            distinct_orders = both.groupBy(arrived.columns).agg(F.every("is_new").alias("is_new"))
+            amounts = distinct_orders.where("is_new").select(
                 "truck_id",
                 hour_start("order_ts").alias("hour_start"),
                 month_start("order_ts").alias("order_month"),
@@ -66,7 +69,8 @@ def stream_truck_hourly_sales(
 def stream_order_quality(spark: SparkSession, source: str, target: str | None = None, pace: Pace = DRAIN) -> DataFrame:
     """Keep and return, per day of ordering, the headers with unreadable values or unknown references."""
     extract, warehouse = Extract(spark, source), Warehouse(spark, target)
-    known = DerivedSales(extract)
+    sales = DerivedSales(extract)
+    known = {table.key: sales.usable(table).select(table.key) for table in (STG_CUSTOMER_LOYALTY, STG_LOCATION)}
 
     def is_unreadable(name: str) -> str:
         return f"(sent.{name} IS NOT NULL AND {name} IS NULL)"
@@ -86,8 +90,8 @@ def stream_order_quality(spark: SparkSession, source: str, target: str | None =
     )
 
     def count_defects(rows: DataFrame, batch: Batch) -> None:
-        for table in (STG_CUSTOMER_LOYALTY, STG_LOCATION):
-            rows = link(rows, known.usable(table).select(table.key), table.key)
+        for key, usable_keys in known.items():
+            rows = link(rows, usable_keys, key)
         amounts = rows.selectExpr(
             "order_date",
             *defects,
@@ -96,5 +100,6 @@ def stream_order_quality(spark: SparkSession, source: str, target: str | None =
         )
         batch.add_to_totals(DAILY_ORDER_QUALITY, amounts, ["order_date"])
 
-    run_stream("order_quality", headers, count_defects, warehouse, [DAILY_ORDER_QUALITY], pace)
+    with cached(*known.values()):
+        run_stream("order_quality", headers, count_defects, warehouse, [DAILY_ORDER_QUALITY], pace)
     return warehouse.read(DAILY_ORDER_QUALITY)

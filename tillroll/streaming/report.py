@@ -13,9 +13,9 @@ from tillroll.model.raw import RAW_ORDER_DETAIL
 from tillroll.model.reporting import RPT_MONTHLY_MENU_SALES
 from tillroll.model.staging import STG_ORDER_DETAIL, STG_ORDER_HEADER
 from tillroll.model.streams import ARRIVED_REPORT_LINES, LIVE_MONTHLY_MENU_SALES
-from tillroll.operators.joins import rows_with_keys
+from tillroll.operators.joins import rows_near_keys
 from tillroll.operators.screening import usable_rows
-from tillroll.plans.fact import LINE_KEY, ORDER_KEY
+from tillroll.plans.fact import LINE_KEY, ORDER_KEY, order_salt, with_orders
 from tillroll.plans.report import IS_REPORTED, REPORT_GRAIN, with_margin_and_calendar
 from tillroll.plans.sales import DerivedSales
 from tillroll.plans.staging import clean, staged_rows
@@ -54,8 +54,9 @@ def _net_amounts(sales: DerivedSales, before: DataFrame, after: DataFrame) -> Da
     """Return the report lines among the rows `after` a batch, and those `before` it with their signs turned."""
     added = usable_rows(after, LINE_KEY).withColumn("sign", F.lit(1))
     signed = added.unionByName(usable_rows(before, LINE_KEY).withColumn("sign", F.lit(-1)))
-    headers = usable_rows(rows_with_keys(staged_rows(sales.tables, STG_ORDER_HEADER), after, ORDER_KEY), ORDER_KEY)
-    lines = sales.link_lines(signed, headers, items=True, places=True).where(IS_REPORTED)
+    headers = rows_near_keys(staged_rows(sales.tables, STG_ORDER_HEADER), after, ORDER_KEY)
+    sold = with_orders(signed, sales.link_headers(headers, places=True), order_salt(after))
+    lines = sales.link_items(sold).where(IS_REPORTED)
     return lines.selectExpr(
         *REPORT_GRAIN,
         "sign AS _lines",
