@@ -77,7 +77,7 @@ def test_a_table_takes_its_own_files_only(spark, tmp_path):
 def test_one_bad_row_aborts_the_whole_load(warehouse, source, bad_row):
     landing = land_csv(source, lines=[line(1), line(2)])
     (source / "raw_order_detail_9.csv").write_text(f"{','.join(RAW_ORDER_DETAIL.columns)}\n{bad_row}\n")
-    with pytest.raises(LoadAbortedError):
+    with pytest.raises(LoadAbortedError, match=r"malformed data in \S*raw_order_detail(_9\.csv|\.unit_price)$"):
         load_csv(warehouse, RAW_ORDER_DETAIL, landing)
     assert not warehouse.exists(RAW_ORDER_DETAIL)
 

@@ -7,7 +7,8 @@ and stored lines that they name are looked up, and only those months are rewritt
 from __future__ import annotations
 
 import logging
-from collections import Counter, defaultdict
+from collections import Counter
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,16 +35,23 @@ OUTCOMES = ("inserted", "updated", "superseded")
 
 
 def merge_corrections(
-    warehouse: Warehouse, tables: Tables, raw_lines: DataFrame, per_write: int = DELIVERIES_PER_WRITE
+    warehouse: Warehouse,
+    tables: Tables,
+    raw_lines: DataFrame,
+    per_write: int = DELIVERIES_PER_WRITE,
+    after_write: Callable[[Warehouse], object] | None = None,
 ) -> None:
     """Merge the deliveries among `raw_lines` that the fact has not seen; `tables` supplies the headers.
 
     A line ends with the values of its newest delivery, and with the order id and load time of its
-    first appearance, so the result is the same in whatever order the deliveries are merged.
+    first appearance, so the result is the same in whatever order the deliveries are merged, and however
+    many of them share one write of the fact.
     """
     lines = clean(raw_lines, STG_ORDER_DETAIL)
     for pending in pending_deliveries(warehouse, FACT_ORDER_LINE, delivery_times(lines), per_write, accept_late=True):
         _merge(warehouse, staged_rows(tables, STG_ORDER_HEADER), pending.among(lines), pending)
+        if after_write:
+            after_write(warehouse)
 
 
 def correction_counts(warehouse: Warehouse) -> DataFrame:
@@ -57,12 +65,16 @@ def correction_counts(warehouse: Warehouse) -> DataFrame:
 
 
 def upsert_fact_corrections(
-    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    per_write: int = DELIVERIES_PER_WRITE,
 ) -> DataFrame:
     """Merge all deliveries of corrections, after a first load if need be; return the fact by natural keys."""
     tables = open_tables(spark, source)
     warehouse = open_star(tables, target, run_time)
-    merge_corrections(warehouse, tables, tables.read(RAW_ORDER_DETAIL_UPDATES))
+    merge_corrections(warehouse, tables, tables.read(RAW_ORDER_DETAIL_UPDATES), per_write)
     return warehouse.read(FACT_ORDER_LINE).selectExpr(*FACT_COLUMNS).drop(*FACT_SURROGATE_KEYS)
 
 
@@ -90,7 +102,7 @@ def _merge(warehouse: Warehouse, all_headers: DataFrame, lines: DataFrame, pendi
             lambda: save(_writes_in_order(stored, delivered)),
             lambda: _set_aside(warehouse, ScreenedOrders(headers, screened_lines), pending),
         )
-        outcomes, touched = _summarise(writes)
+        outcomes, touched = _summarise(writes, pending)
         rows = replace_rows(warehouse.read(FACT_ORDER_LINE, touched), writes.where("is_result"), LINE_KEY)
         details = {"outcomes": outcomes, "touched": {month: moment for month, moment in touched.items() if month}}
         warehouse.replace(FACT_ORDER_LINE, rows, partitions=touched, progress=pending.progress, details=details)
@@ -119,7 +131,7 @@ def _writes_in_order(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
-def _summarise(writes: DataFrame) -> tuple[dict[str, dict[str, int]], dict[str | None, str]]:
+def _summarise(writes: DataFrame, pending: Pending) -> tuple[dict[str, dict[str, int]], dict[str | None, str]]:
     """Return the outcomes per delivery, and for every month affected the latest delivery that touched it.
 
     One row is collected for each delivery, outcome and pair of calendar months.
@@ -128,7 +140,7 @@ def _summarise(writes: DataFrame) -> tuple[dict[str, dict[str, int]], dict[str |
     moves = writes.where("NOT is_stored").selectExpr(
         "_updated_by_delivery", "outcome", "CAST(order_month AS STRING)", f"CAST({other_month} AS STRING) AS other"
     )
-    outcomes, touched = defaultdict(Counter), {}
+    outcomes, touched = {moment.isoformat(): Counter() for moment in pending.times}, {}
     for moment, outcome, *months, count in moves.groupBy(moves.columns).count().collect():
         delivery = moment.isoformat()
         outcomes[delivery][outcome] += count

@@ -16,7 +16,7 @@ from tillroll.model.table import Table
 from tillroll.session import union_all
 from tillroll.sources.extract import Tables
 from tillroll.sources.folder import Folder
-from tillroll.sources.landing import is_malformed_input, landed_files, read_csv, read_json_arrays
+from tillroll.sources.landing import describe_malformed_input, landed_files, read_csv, read_json_arrays
 from tillroll.sources.warehouse import Warehouse
 
 Reader = Callable[[SparkSession, Sequence[str], Table], DataFrame]
@@ -95,6 +95,6 @@ def _load_new_files(warehouse: Warehouse, table: Table, landings: Sequence[str],
     try:
         return write(table, rows, details={"files": new}).rows_written
     except (PySparkException, Py4JJavaError) as error:
-        if is_malformed_input(error):
-            raise LoadAbortedError(f"{table.name} was not loaded: {error}") from error
+        if defect := describe_malformed_input(error):
+            raise LoadAbortedError(f"{table.name} was not loaded: {defect}") from error
         raise

@@ -21,6 +21,7 @@ from tillroll.model.raw import DEFAULT_RUN_TIME
 from tillroll.model.star import DIM_MENU, FACT_BACKFILLS, FACT_FROZEN_COST, FACT_ORDER_LINE
 from tillroll.operators.joins import lookup, lookup_as_of
 from tillroll.operators.merge import replace_rows
+from tillroll.operators.salting import salt_for
 from tillroll.plans.dimensions import MEMBERS, MENU
 from tillroll.plans.fact import LINE_KEY, live_keys, touched_months
 from tillroll.plans.sales import DerivedSales, open_sales
@@ -70,7 +71,8 @@ def backfill_keys(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     lacks_item = "dim_menu_sk IS NULL AND source_menu_item_id IS NOT NULL"
     lacks_member = "dim_customer_sk IS NULL AND source_customer_id IS NOT NULL"
     gaps = warehouse.read(FACT_ORDER_LINE).where(f"{lacks_item} OR {lacks_member}")
-    found = lookup(lookup(gaps, items, "source_menu_item_id"), members, "source_customer_id").selectExpr(
+    salt = salt_for(gaps, "source_customer_id", LINE_KEY)
+    found = lookup(lookup(gaps, items, "source_menu_item_id"), members, "source_customer_id", salt=salt).selectExpr(
         "*",
         "dim_menu_sk IS NULL AND item_sk IS NOT NULL AS menu_filled",
         "dim_customer_sk IS NULL AND member_sk IS NOT NULL AS customer_filled",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.jobs.corrections import merge_corrections
+from tillroll.jobs.deliveries import DELIVERIES_PER_WRITE
 from tillroll.jobs.fact import load_star, open_star
 from tillroll.jobs.runs import Load
 from tillroll.model.raw import DEFAULT_RUN_TIME, RAW_ORDER_DETAIL_UPDATES
@@ -59,12 +60,15 @@ def rpt_monthly_menu_sales(
 
 
 def refresh_report_months(
-    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    per_write: int = DELIVERIES_PER_WRITE,
 ) -> DataFrame:
-    """Store the report, merge the corrections, refresh the months they touch and return the stored copy."""
+    """Store the report, refresh the touched months after each merge of corrections, and return the copy."""
     tables = open_tables(spark, source)
     warehouse = open_star(tables, target, run_time)
     refresh_stored_report(warehouse)
-    merge_corrections(warehouse, tables, tables.read(RAW_ORDER_DETAIL_UPDATES))
-    refresh_stored_report(warehouse)
+    merge_corrections(warehouse, tables, tables.read(RAW_ORDER_DETAIL_UPDATES), per_write, refresh_stored_report)
     return warehouse.read(STORED_MONTHLY_MENU_SALES).selectExpr(*RPT_MONTHLY_MENU_SALES.columns, "refreshed_ts")

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from datetime import datetime
 
 from pyspark import inheritable_thread_target
@@ -35,6 +36,7 @@ class Outcome:
     state: str
     row_count: int | None = None
     error: str | None = None
+    seconds: float | None = None
 
 
 class RunFailedError(RuntimeError):
@@ -67,7 +69,7 @@ def run_loads(warehouse: Warehouse, loads: Sequence[Load], run_time: datetime) -
     outcomes = [future.result() for future in running.values()]
 
     run_number = warehouse.latest(LOAD_RUNS).progress.get("runs", 0) + 1
-    entries = [(run_number, run_time, each.name, each.state, each.row_count, each.error) for each in outcomes]
+    entries = [(run_number, run_time, *astuple(each)) for each in outcomes]
     log = local_rows(warehouse.spark, entries, LOAD_RUNS.schema)
     warehouse.append(LOAD_RUNS, log.coalesce(1), progress={"runs": run_number})
     if any(each.state == FAILED for each in outcomes):
@@ -79,8 +81,10 @@ def _attempt(load: Load, prerequisites: Sequence[Future[Outcome]]) -> Outcome:
     unmet = [future.result().name for future in prerequisites if future.result().state != SUCCEEDED]
     if unmet:
         return Outcome(load.name, SKIPPED, error=f"{', '.join(unmet)} did not succeed")
+    start = time.monotonic()
     try:
-        return Outcome(load.name, SUCCEEDED, load.action())
+        outcome = Outcome(load.name, SUCCEEDED, load.action())
     except Exception as error:
         logger.exception("%s failed", load.name)
-        return Outcome(load.name, FAILED, error=f"{type(error).__name__}: {error}")
+        outcome = Outcome(load.name, FAILED, error=f"{type(error).__name__}: {error}")
+    return replace(outcome, seconds=round(time.monotonic() - start, 3))

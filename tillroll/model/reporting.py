@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tillroll.functions.money import ratio_sql
 from tillroll.model.star import DIM_DATE, DIM_LOCATION, DIM_MENU
-from tillroll.model.table import BIGINT, BOOLEAN, TEXT, TIMESTAMP, TOTAL, Table, View, column
+from tillroll.model.table import BIGINT, BOOLEAN, DOUBLE, TEXT, TIMESTAMP, TOTAL, Table, View, column
 from tillroll.model.tags import SALES_TAGS
 
 DEFAULT_REPORT_YEAR = 2022
@@ -70,6 +70,7 @@ LOAD_RUNS = Table(
         column("state", TEXT, "SUCCEEDED, FAILED or SKIPPED"),
         column("row_count", BIGINT, "Rows that the load wrote"),
         column("error", TEXT, "Why the load failed or was skipped"),
+        column("seconds", DOUBLE, "How long the load ran"),
     ],
 )
 

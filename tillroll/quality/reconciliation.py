@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import as_total, total, total_or_zero
 from tillroll.model.staging import STG_LOCATION, STG_MENU, STG_ORDER_DETAIL, STG_ORDER_HEADER
 from tillroll.operators.joins import link, lookup
+from tillroll.operators.salting import salt_for
 from tillroll.operators.screening import CONFLICT, NULL_KEY, REASON, judge_keys
-from tillroll.plans.fact import LINE_KEY, ORDER_KEY
+from tillroll.plans.fact import LINE_KEY, ORDER_KEY, order_salt
 from tillroll.plans.sales import calendar_day, open_sales
 from tillroll.plans.staging import staged_rows
 from tillroll.session import local_rows, union_all
@@ -47,16 +48,17 @@ def revenue_tieback(spark: SparkSession, source: str) -> DataFrame:
 def explain_revenue_gap(spark: SparkSession, source: str) -> DataFrame:
     """Return the staged lines and revenue by why they do or do not reach the report; they add up to staging."""
     sales = open_sales(spark, source)
-    headers = judge_keys(staged_rows(sales.tables, STG_ORDER_HEADER), ORDER_KEY).select(
+    headers, lines = staged_rows(sales.tables, STG_ORDER_HEADER), staged_rows(sales.tables, STG_ORDER_DETAIL)
+    orders = judge_keys(headers, ORDER_KEY).select(
         ORDER_KEY,
         F.col(REASON).isNull().alias("header_is_usable"),
         calendar_day("order_ts").alias("order_date"),
         "location_id",
     )
-    orders = link(headers, sales.usable(STG_LOCATION).select("location_id"), "location_id")
-    sums = {"staged_rows": F.count("*"), "staged_price": total("price")}
-    ids = judge_keys(staged_rows(sales.tables, STG_ORDER_DETAIL), LINE_KEY, measures=sums)
-    linked = link(lookup(ids, orders, ORDER_KEY), sales.usable(STG_MENU).select("menu_item_id"), "menu_item_id")
+    places, items = (sales.usable(table).select(table.key) for table in (STG_LOCATION, STG_MENU))
+    placed = link(orders, places, "location_id", salt_for(headers, "location_id", ORDER_KEY))
+    ids = judge_keys(lines, LINE_KEY, measures={"staged_rows": F.count("*"), "staged_price": total("price")})
+    linked = link(lookup(ids, placed, ORDER_KEY, salt=order_salt(lines)), items, "menu_item_id")
 
     # All rows of a rejected id share its fate. Of a usable id one row does, and the others are copies.
     fate = F.expr(f"CASE {' '.join(f"WHEN {holds} THEN '{name}'" for name, holds in FATES.items())} END AS fate")

@@ -79,15 +79,13 @@ def scratch(spark: SparkSession) -> Iterator[Save]:
 
 
 @contextmanager
-def cached(*tables: DataFrame) -> Iterator[None]:
-    """Keep fixed tables on the executors during the block, so that a stream works them out only once."""
-    for table in tables:
-        table.persist()
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep fixed rows on the executors during the block, so that a stream works them out only once."""
+    rows.persist()
     try:
         yield
     finally:
-        for table in tables:
-            table.unpersist()
+        rows.unpersist()
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -39,9 +39,13 @@ JSON_OPTIONS = {"multiLine": True, "encoding": "UTF-8", "mode": "FAILFAST"}
 MALFORMED_INPUT_SIGNS = ("MALFORMED_RECORD_IN_PARSING", "TextParsingException", "malformed value in")
 
 
-def is_malformed_input(error: Exception) -> bool:
+def describe_malformed_input(error: Exception) -> str | None:
+    """Say where the input is malformed, if that is the error, without quoting what may be personal data."""
     described = f"{error} {getattr(error, '_stackTrace', '')}"
-    return any(sign in described for sign in MALFORMED_INPUT_SIGNS)
+    if not any(sign in described for sign in MALFORMED_INPUT_SIGNS):
+        return None
+    place = re.search(r"(?:malformed value in|while reading file) (\S+)[.:] ", described)
+    return f"malformed data in {place[1] if place else 'a landed file'}"
 
 
 def landed_files(landing: Folder, table: Table, extension: str) -> list[str]:

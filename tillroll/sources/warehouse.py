@@ -82,6 +82,7 @@ class Warehouse:
         self.cost_center = cost_center
         self.root = str(root or fresh_folder(spark, "warehouse"))
         self.folder = Folder(spark, self.root)
+        self._versions_seen: dict[str, int] = {}
 
     def table_names(self) -> list[str]:
         return [name for name in self.folder.names("*") if self.exists(name)]
@@ -231,7 +232,13 @@ class Warehouse:
         return version
 
     def _version_count(self, table: Table | str) -> int:
-        return self.folder.count(f"{_name(table)}/_versions/*.json")
+        """List a table's versions once and then look only for newer ones, since a stream adds one per batch."""
+        name = _name(table)
+        count = self._versions_seen.get(name) or self.folder.count(f"{name}/_versions/*.json")
+        while self.folder.exists(_version_file(name, count + 1)):
+            count += 1
+        self._versions_seen[name] = count
+        return count
 
     def _version(self, table: Table | str, number: int) -> Version:
         return Version(**json.loads(self.folder.read_text(_version_file(table, number))))

@@ -11,14 +11,25 @@ from tillroll.functions.times import hour_start, month_start
 from tillroll.model.raw import DEFAULT_RUN_TIME, RAW_ORDER_HEADER
 from tillroll.model.staging import STG_CUSTOMER_LOYALTY, STG_LOCATION, STG_ORDER_HEADER
 from tillroll.model.streams import ARRIVED_TRUCK_ORDERS, DAILY_ORDER_QUALITY, TRUCK_HOURLY_SALES
-from tillroll.operators.joins import link
 from tillroll.plans.sales import DerivedSales
 from tillroll.plans.staging import clean, stage
-from tillroll.session import cached, scratch
+from tillroll.session import cached, scratch, union_all
 from tillroll.sources.extract import Extract
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming.batches import DRAIN, Batch, Pace, run_stream
 
+# The headers that each daily count takes in; `sent` is the header before cleaning.
+HEADER_COUNTS = {
+    "row_count": "true",
+    "null_ids": "order_id IS NULL",
+    "bad_served": "sent.served_ts IS NOT NULL AND served_ts IS NULL",
+    "bad_amounts": """sent.order_tax_amount IS NOT NULL AND order_tax_amount IS NULL
+                      OR sent.order_discount_amount IS NOT NULL AND order_discount_amount IS NULL""",
+}
+
+# The daily counts of unknown references, and the table that each is looked up in.
+REFERENCES = {"unknown_members": STG_CUSTOMER_LOYALTY, "unknown_locations": STG_LOCATION}
+
 
 def stream_stg_order_header(
     spark: SparkSession,
@@ -69,37 +80,34 @@ def stream_truck_hourly_sales(
 def stream_order_quality(spark: SparkSession, source: str, target: str | None = None, pace: Pace = DRAIN) -> DataFrame:
     """Keep and return, per day of ordering, the headers with unreadable values or unknown references."""
     extract, warehouse = Extract(spark, source), Warehouse(spark, target)
-    sales = DerivedSales(extract)
-    known = {table.key: sales.usable(table).select(table.key) for table in (STG_CUSTOMER_LOYALTY, STG_LOCATION)}
-
-    def is_unreadable(name: str) -> str:
-        return f"(sent.{name} IS NOT NULL AND {name} IS NULL)"
-
-    defects = {
-        "row_count": "true",
-        "null_ids": "order_id IS NULL",
-        "bad_served": is_unreadable("served_ts"),
-        "bad_amounts": f"{is_unreadable('order_tax_amount')} OR {is_unreadable('order_discount_amount')}",
-    }
+    known_keys = union_all(
+        DerivedSales(extract).usable(table).selectExpr(f"{link} AS link", f"{table.key} AS key", "true AS is_known")
+        for link, table in enumerate(REFERENCES.values())
+    )
+
+    def count_defects(rows: DataFrame, batch: Batch) -> None:
+        batch.add_to_totals(DAILY_ORDER_QUALITY, _defect_counts(rows, known_keys), ["order_date"])
+
     raw = extract.stream(RAW_ORDER_HEADER, pace.bytes_per_batch)
     headers = clean(raw.withColumn("sent", F.struct("*")), STG_ORDER_HEADER).selectExpr(
         "CAST(order_ts AS DATE) AS order_date",
-        "customer_id",
-        "location_id",
-        *(f"INT({holds}) AS {name}" for name, holds in defects.items()),
+        *(table.key for table in REFERENCES.values()),
+        *(f"{holds} AS {name}" for name, holds in HEADER_COUNTS.items()),
     )
-
-    def count_defects(rows: DataFrame, batch: Batch) -> None:
-        for key, usable_keys in known.items():
-            rows = link(rows, usable_keys, key)
-        amounts = rows.selectExpr(
-            "order_date",
-            *defects,
-            "INT(source_customer_id IS NOT NULL AND customer_id IS NULL) AS unknown_members",
-            "INT(source_location_id IS NOT NULL AND location_id IS NULL) AS unknown_locations",
-        )
-        batch.add_to_totals(DAILY_ORDER_QUALITY, amounts, ["order_date"])
-
-    with cached(*known.values()):
+    with cached(known_keys):
         run_stream("order_quality", headers, count_defects, warehouse, [DAILY_ORDER_QUALITY], pace)
     return warehouse.read(DAILY_ORDER_QUALITY)
+
+
+def _defect_counts(headers: DataFrame, known_keys: DataFrame) -> DataFrame:
+    """Count per day and key before looking keys up, so that even the busiest member is one row a day."""
+    keys = ", ".join(table.key for table in REFERENCES.values())
+    mentions = headers.selectExpr("*", f"posexplode(array({keys})) AS (link, key)")
+    counts = (F.count_if(name).alias(name) for name in HEADER_COUNTS)
+    counted = mentions.groupBy("order_date", "link", "key").agg(*counts)
+    is_unknown = "key IS NOT NULL AND is_known IS NULL"
+    return counted.join(known_keys, ["link", "key"], "left").selectExpr(
+        "order_date",
+        *(f"IF(link = 0, {name}, 0) AS {name}" for name in HEADER_COUNTS),
+        *(f"IF(link = {link} AND {is_unknown}, row_count, 0) AS {name}" for link, name in enumerate(REFERENCES)),
+    )
