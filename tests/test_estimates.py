@@ -68,7 +68,8 @@ def test_percentiles_are_real_waits_of_nearly_the_right_rank(spark, extract):
 
 def test_linked_members_are_those_that_comparing_all_pairs_links(spark, extract):
     groups: list[tuple[set, set]] = []
-    for key, address, number in exact(extract, "SELECT customer_id, e_mail, phone_number FROM usable_members").fetchall():
+    members = exact(extract, "SELECT customer_id, e_mail, phone_number FROM usable_members")
+    for key, address, number in members.fetchall():
         digits = re.sub("[^0-9]", "", number or "")
         ids, contacts = {key}, {digits} if len(digits) >= 7 else set()
         if "@" in (address or ""):

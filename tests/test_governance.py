@@ -68,7 +68,8 @@ def test_a_tag_set_by_hand_outlasts_reloads_and_reaches_the_dimension(spark, war
     assert values(seen, "city", "children_count", "country") == [("**MASKED**", None, "Norland")]
 
 
-def test_the_cost_center_is_a_parameter(loaded):
+def test_the_cost_center_is_a_parameter_that_later_writes_keep(spark, loaded):
+    Warehouse(spark, loaded.root).compact(STG_CUSTOMER_LOYALTY)
     assert values(tag_inventory(loaded).where("tag_name = 'COST_CENTER'"), "tag_value") == ["MARKETS"] * 8
 
 

@@ -14,7 +14,14 @@ from tests.awkward import awkward_tables
 from tests.rows import TABLES, item, land_csv, line
 from tests.support import stopped_before, values
 from tillroll.jobs.raw import LoadAbortedError, attempt_line_loads, load_csv, load_json_arrays, load_landing
-from tillroll.model.raw import ALL_SOURCES, RAW_MENU, RAW_ORDER_DETAIL, RAW_TRUCK, RAW_TRUCK_REVIEWS, RAW_TRUCK_TELEMETRY
+from tillroll.model.raw import (
+    ALL_SOURCES,
+    RAW_MENU,
+    RAW_ORDER_DETAIL,
+    RAW_TRUCK,
+    RAW_TRUCK_REVIEWS,
+    RAW_TRUCK_TELEMETRY,
+)
 from tillroll.quality.profiles import control_totals
 from tillroll.sources.folder import Folder
 from tillroll.sources.landing import landed_files
@@ -71,8 +78,13 @@ def test_a_table_takes_its_own_files_only(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "bad_row",
-    ["1,2,3", "1,2,3,,1,1,2.5,2.5,0,extra", "1,abc,3,,1,1,2.5,2.5,0", '1,2,3,,1,1,"1,25",2.5,0', '1,2,3,"a"b",1,1,1,1,0'],
-    ids=["short", "long", "text for an id", "decimal comma", "stray quote"],
+    [
+        pytest.param("1,2,3", id="short"),
+        pytest.param("1,2,3,,1,1,2.5,2.5,0,extra", id="long"),
+        pytest.param("1,abc,3,,1,1,2.5,2.5,0", id="text for an id"),
+        pytest.param('1,2,3,,1,1,"1,25",2.5,0', id="decimal comma"),
+        pytest.param('1,2,3,"a"b",1,1,1,1,0', id="stray quote"),
+    ],
 )
 def test_one_bad_row_aborts_the_whole_load(warehouse, source, bad_row):
     landing = land_csv(source, lines=[line(1), line(2)])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -13,7 +14,8 @@ from tillroll.operators.components import smallest_connected
 from tillroll.operators.joins import link, lookup_as_of, rows_with_keys
 from tillroll.operators.merge import replace_rows, upsert
 from tillroll.operators.numbering import number_rows
-from tillroll.operators.screening import Screening, judge_keys
+from tillroll.operators.repeats import suspect_keys
+from tillroll.operators.screening import Screening, judge_keys, usable_rows
 from tillroll.session import local_rows, scratch
 
 EXTREME_KEYS = [-(2**63), -1, 0, 2**53, 2**53 + 1, 2**63 - 1]
@@ -22,8 +24,10 @@ EXTREME_KEYS = [-(2**63), -1, 0, 2**53, 2**53 + 1, 2**63 - 1]
 def test_screening_keeps_one_of_equal_rows_and_sets_all_others_aside(spark):
     usable = [(1, "a", "b"), (2, None, None)]
     conflicts = [(3, "a", None), (3, None, "a"), (4, "", "b"), (4, None, "b"), (4, None, "b")]
+    conflicts += [(5, "a", "bc"), (5, "ab", "c")]
     keyless = [(None, "a", "b"), (None, "a", "b")]
     rows = local_rows(spark, [*usable, *usable, *conflicts, *keyless], "id long, x string, y string")
+    assert values(usable_rows(rows, "id")) == usable
     with scratch(spark) as save:
         screening = Screening(rows, "id", save)
         assert values(screening.usable) == usable
@@ -33,6 +37,17 @@ def test_screening_keeps_one_of_equal_rows_and_sets_all_others_aside(spark):
         ]
 
 
+def test_every_null_or_repeated_key_is_a_suspect_and_pairs_accuse_no_neighbours(spark):
+    draw = random.Random(1)
+    at_most_twice = {(key, 1): draw.choice([1, 1, 2]) for key in [*range(-200, 200), *EXTREME_KEYS]}
+    any_number = {(key, 2): draw.choice([*[1] * 60, 2, 3, 4, 5]) for key in range(-2000, 2000)}
+    copies = {**at_most_twice, **any_number, (EXTREME_KEYS[0], 2): 3, (EXTREME_KEYS[-1], 2): 2, (None, 2): 1}
+    rows = local_rows(spark, Counter(copies).elements(), "id long, delivery int").repartition(3)
+    suspects = set(values(suspect_keys(rows, "id", within=["delivery"])))
+    assert {row for row, count in copies.items() if count > 1} | {(None, 2)} <= suspects <= copies.keys()
+    assert suspects & at_most_twice.keys() == {row for row, count in at_most_twice.items() if count == 2}
+
+
 @pytest.mark.parametrize("in_key_order", [False, True])
 def test_numbers_are_gapless_follow_deliveries_and_ignore_partitioning(spark, in_key_order):
     pairs = [(1, key) for key in EXTREME_KEYS] + [(delivery, key**3) for delivery in (2, 3) for key in range(500)]

@@ -4,17 +4,22 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
-from tests.rows import header, item, land_csv, line, member, shop, write_shop
-from tests.support import stopped_before, values
+from tests.awkward import awkward_tables
+from tests.rows import header, item, land_csv, line, member, shop, write_extract, write_shop
+from tests.support import assert_matches_sql, stopped_before, values
 from tillroll.jobs.layers import run_all_layers, run_warehouse
+from tillroll.jobs.raw import load_csv
 from tillroll.jobs.runs import RunFailedError
-from tillroll.jobs.staging import stage_sales_tables
+from tillroll.jobs.staging import reload_staged, stage_new_rows, stage_sales_tables
+from tillroll.model.raw import DEFAULT_RUN_TIME
 from tillroll.model.reporting import LOAD_RUNS, TABLE_INVENTORY
 from tillroll.model.staging import STG_ORDER_DETAIL, STG_ORDER_HEADER
-from tillroll.model.star import DIM_CUSTOMER, DIM_MENU, FACT_ORDER_LINE
+from tillroll.model.star import DIM_CUSTOMER, DIM_MENU, FACT_ORDER_LINE, ORDER_LINE_REJECTS, SALE_COLUMNS
+from tillroll.quality.loads import count_rejected_rows
 
 
 def test_failed_headers_skip_the_lines_and_nothing_else(spark, warehouse, source):
@@ -64,3 +69,41 @@ def test_the_daily_job_takes_in_the_next_day_after_a_stop(spark, warehouse, sour
     assert values(report, "month_start_date", "quantity", "cogs") == expected
     assert values(warehouse.read(DIM_CUSTOMER), "dim_customer_sk", "is_deleted") == [(1, True), (2, False)]
     assert values(warehouse.read(FACT_ORDER_LINE), "day(_dw_load_ts)", "day(_dw_update_ts)") == [(1, 2), (2, 2)]
+
+
+def test_incremental_runs_add_up_to_one_load_of_everything(spark, warehouse, source, tmp_path):
+    # CSV cannot tell empty text from null.
+    tables = {
+        name: [{column: None if value == "" else value for column, value in row.items()} for row in rows]
+        for name, rows in awkward_tables().items()
+        if name in shop()
+    }
+    first, second, third = ({name: tables[name][part::3] for name in ("headers", "lines")} for part in range(3))
+    run_all_layers(spark, land_csv(source, **{**tables, **first}), warehouse.root, incremental=True)
+    with stopped_before(ORDER_LINE_REJECTS):
+        run_all_layers(spark, land_csv(source, **second), warehouse.root, incremental=True)
+    run_all_layers(spark, land_csv(source, **third), warehouse.root, incremental=True)
+
+    everything = write_extract(tmp_path / "everything", **tables)
+    assert_matches_sql(warehouse.read(STG_ORDER_DETAIL), everything, "staged_lines")
+    assert_matches_sql(warehouse.read(FACT_ORDER_LINE).select(SALE_COLUMNS), everything, "streamed_fact_lines")
+    assert_matches_sql(count_rejected_rows(spark, warehouse.root), everything, "rejected_row_counts")
+
+
+def test_an_incremental_run_leaves_earlier_files_and_costs_alone(spark, warehouse, source):
+    run_all_layers(spark, land_csv(source, **shop()), warehouse.root, datetime(2022, 4, 1), incremental=True)
+    files = {table: set(warehouse.read(table).inputFiles()) for table in (STG_ORDER_DETAIL, FACT_ORDER_LINE)}
+    landing = land_csv(source, items=[item(cost="2.00")], lines=[line(1), line(2)])
+    run_all_layers(spark, landing, warehouse.root, datetime(2022, 4, 2), incremental=True)
+    assert all(earlier < set(warehouse.read(table).inputFiles()) for table, earlier in files.items())
+    assert values(warehouse.read(FACT_ORDER_LINE), "order_detail_id", "cogs_amount") == [(1, 1), (2, 2)]
+
+
+def test_staging_doubles_nothing_when_full_and_incremental_loads_alternate(warehouse, source):
+    full = partial(reload_staged, warehouse, warehouse, STG_ORDER_DETAIL, DEFAULT_RUN_TIME)
+    incremental = partial(stage_new_rows, warehouse, STG_ORDER_DETAIL, DEFAULT_RUN_TIME)
+    for count, load in enumerate((incremental, full, incremental, incremental), start=1):
+        load_csv(warehouse, STG_ORDER_DETAIL.source, land_csv(source, lines=[line(count)]))
+        load()
+        assert warehouse.read(STG_ORDER_DETAIL).count() == count
+    assert incremental() == 0

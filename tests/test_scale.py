@@ -13,16 +13,21 @@ from tests.rows import header, line, member, place, write_shop
 from tests.support import assert_matches_sql, settings, values
 from tests.test_against_sql import STATEMENTS
 from tillroll.jobs.fact import load_fact_order_line
+from tillroll.jobs.relinking import reload_fact_after_dim_changes
 from tillroll.jobs.report import rpt_monthly_menu_sales
 from tillroll.members.activity import member_lifetime_value
 from tillroll.model.raw import DEFAULT_RUN_TIME, RAW_ORDER_HEADER
-from tillroll.model.staging import SALES_STAGING
+from tillroll.model.staging import SALES_STAGING, STG_CUSTOMER_LOYALTY, STG_ORDER_DETAIL, STG_ORDER_HEADER
 from tillroll.model.star import FACT_SURROGATE_KEYS
 from tillroll.operators.joins import lookup, rows_with_keys
+from tillroll.operators.repeats import split_off_repeats
 from tillroll.operators.salting import salt_for
 from tillroll.operators.screening import judge_keys, usable_rows
-from tillroll.plans.staging import stage
+from tillroll.plans.staging import stage, staged_rows
+from tillroll.quality.defects import find_duplicate_keys
+from tillroll.quality.deliveries import dimension_merge_counts
 from tillroll.quality.loads import count_rejected_rows
+from tillroll.quality.reconciliation import explain_revenue_gap
 from tillroll.reports.monthly import rpt_monthly_trend
 from tillroll.sources.extract import Extract
 from tillroll.streaming.batches import DRAIN, run_stream
@@ -76,6 +81,34 @@ def test_a_key_is_judged_partly_before_its_only_shuffle(spark, final_plan):
     assert "partial_min" in below_the_shuffle
 
 
+@pytest.mark.parametrize(("limit", "bypasses"), [("10m", False), ("4k", True), ("10b", False)])
+def test_unique_rows_bypass_the_shuffle_only_while_the_repeats_fit_a_broadcast(spark, limit, bypasses):
+    # The first block of ids holds the hot key, which casts doubt on its neighbours.
+    spared_rows = sum(key % 3 > 0 for key in range(64, 90_000)) if bypasses else 0
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        unique, doubtful = split_off_repeats(hot_rows(spark), "key")
+        assert (unique.count(), doubtful.count()) == (spared_rows, 90_000 - spared_rows)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        reload_fact_after_dim_changes,
+        count_rejected_rows,
+        dimension_merge_counts,
+        explain_revenue_gap,
+        find_duplicate_keys,
+        member_lifetime_value,
+    ],
+)
+def test_bypassing_the_shuffle_changes_no_result(spark, extracts, job):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "3k"}):
+        for table in (STG_ORDER_DETAIL, STG_ORDER_HEADER, STG_CUSTOMER_LOYALTY):
+            unique, _ = split_off_repeats(staged_rows(Extract(spark, extracts["sample"]), table), table.key)
+            assert not unique.isEmpty()
+        assert_matches_sql(job(spark, extracts["sample"]), extracts["sample"], STATEMENTS[job])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_large_partition_is_split_even_between_two_groupings_on_its_key(spark, final_plan, how):
     side = usable_rows(spark.range(0, 90_000, 2).selectExpr("id AS key", "-id AS other"), "key")

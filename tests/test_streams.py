@@ -26,7 +26,7 @@ FILE_BY_FILE = Pace(bytes_per_batch=1)
 AWKWARD = awkward_tables()
 
 
-def drain_with_a_stop(run: Callable[..., DataFrame], source: Path, arrivals: Sequence[dict], result: Table) -> DataFrame:
+def drain_with_a_stop(run: Callable, source: Path, arrivals: Sequence[dict], result: Table) -> DataFrame:
     """Stream the first of three arrivals, stop halfway through the second, and restart with the third waiting."""
     first, second, third = arrivals
     write_extract(source, **{**AWKWARD, **first})
@@ -101,6 +101,16 @@ def test_a_line_waits_for_its_header_and_leaves_when_that_is_contradicted(spark,
     assert values(warehouse.read(star.ORDER_HEADER_REJECTS), "reject_reason") == ["conflict"] * 2
 
 
+def test_a_replayed_batch_sets_rows_without_a_key_aside_only_once(spark, warehouse, source):
+    run = partial(stream_fact_order_line, spark, write_shop(source, lines=[line(), line(None)]), warehouse.root)
+    run()
+    add_files(source, lines=[line(None)])
+    with stopped_before(star.FACT_ORDER_LINE):
+        run()
+    run()
+    assert values(warehouse.read(star.ORDER_LINE_REJECTS), "reject_reason") == ["null_key"] * 2
+
+
 def test_a_withdrawn_line_takes_its_sums_out_of_the_live_report(spark, warehouse, source):
     def report_after(*lines: dict) -> list:
         report = stream_monthly_menu_sales(spark, add_files(source, lines=lines), warehouse.root)

@@ -46,7 +46,9 @@ def mask_members_by_role(
     return union_all(mask(members, role).select(F.lit(role).alias("role_name"), *MEMBER_CARD) for role in roles)
 
 
-def governance_tag_inventory(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def governance_tag_inventory(
+    spark: SparkSession, source: str, target: str | None = None, cost_center: str | None = None
+) -> DataFrame:
     """List the tags stored with the layers, built first if need be, and how much data each covers."""
-    _, warehouse = open_layers(spark, source, target)
+    _, warehouse = open_layers(spark, source, target, cost_center)
     return tag_inventory(warehouse)

@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.jobs.deliveries import DELIVERIES_PER_WRITE, Pending, delivery_times, pending_deliveries
+from tillroll.jobs.deliveries import DELIVERIES_PER_WRITE, Pending, delivery_times, pending_deliveries, set_aside
 from tillroll.jobs.fact import LASTING_COLUMNS, ScreenedOrders, open_star
 from tillroll.model.raw import DEFAULT_RUN_TIME, RAW_ORDER_DETAIL_UPDATES
 from tillroll.model.staging import STG_ORDER_DETAIL, STG_ORDER_HEADER
@@ -92,15 +92,16 @@ def _merge(warehouse: Warehouse, all_headers: DataFrame, lines: DataFrame, pendi
     with scratch(spark) as save:
         headers, screened_lines, stored = in_parallel(
             spark,
-            lambda: Screening(rows_with_keys(all_headers, lines, ORDER_KEY), ORDER_KEY, save),
+            lambda: Screening(save(rows_with_keys(all_headers, lines, ORDER_KEY)), ORDER_KEY, save),
             lambda: Screening(lines, LINE_KEY, save, within=["load_ts"]),
             lambda: save(rows_with_keys(warehouse.read(FACT_ORDER_LINE), lines, LINE_KEY)),
         )
         delivered = fact_rows(warehouse, screened_lines.usable, headers.usable, F.col("load_ts"), is_correction=True)
+        orders = ScreenedOrders(headers, screened_lines)
         writes, _ = in_parallel(
             spark,
             lambda: save(_writes_in_order(stored, delivered)),
-            lambda: _set_aside(warehouse, ScreenedOrders(headers, screened_lines), pending),
+            lambda: set_aside(warehouse, CORRECTION_REJECTS, orders.rejected_lines, pending),
         )
         outcomes, touched = _summarise(writes, pending)
         rows = replace_rows(warehouse.read(FACT_ORDER_LINE, touched), writes.where("is_result"), LINE_KEY)
@@ -146,8 +147,3 @@ def _summarise(writes: DataFrame, pending: Pending) -> tuple[dict[str, dict[str,
         outcomes[delivery][outcome] += count
         touched.update({month: max(delivery, touched.get(month, "")) for month in months})
     return {delivery: dict(counts) for delivery, counts in outcomes.items()}, touched
-
-
-def _set_aside(warehouse: Warehouse, orders: ScreenedOrders, merging: Pending) -> None:
-    for pending in pending_deliveries(warehouse, CORRECTION_REJECTS, merging.times, accept_late=True):
-        warehouse.append(CORRECTION_REJECTS, pending.among(orders.rejected_lines()), progress=pending.progress)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import batched
@@ -53,3 +53,9 @@ def pending_deliveries(
     for chunk in batched(sorted(new), per_write):
         seen.update(chunk)
         yield Pending(chunk, {"deliveries": [moment.isoformat() for moment in sorted(seen)]})
+
+
+def set_aside(warehouse: Warehouse, rejects: Table, rejected: Callable[[], DataFrame], merging: Pending) -> None:
+    """Keep the rows rejected from deliveries that are about to be merged, unless an earlier attempt has."""
+    for pending in pending_deliveries(warehouse, rejects, merging.times, len(merging.times), accept_late=True):
+        warehouse.append(rejects, pending.among(rejected()), progress=pending.progress)

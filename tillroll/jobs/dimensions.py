@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.times import END_OF_TIME, date_sql, time_literal, time_sql
 from tillroll.governance.tagging import inherit_personal_data_tags
-from tillroll.jobs.deliveries import DELIVERIES_PER_WRITE, Pending, delivery_times, pending_deliveries
+from tillroll.jobs.deliveries import DELIVERIES_PER_WRITE, Pending, delivery_times, pending_deliveries, set_aside
 from tillroll.jobs.runs import Load
 from tillroll.model.raw import DEFAULT_RUN_TIME, FIRST_DELIVERY_TIME, RAW_ORDER_HEADER
 from tillroll.model.star import CALENDAR_END, CALENDAR_START, CUSTOMER_KEY_MAP, DIM_DATE
 from tillroll.operators.changes import apply_type_1, apply_type_2, first_changes
 from tillroll.operators.numbering import highest_number, number_rows
-from tillroll.operators.screening import rejected_keys, rejected_rows
+from tillroll.operators.screening import Screening
 from tillroll.plans import dimensions as plans
 from tillroll.plans.dimensions import Dimension
 from tillroll.plans.staging import staged_rows
@@ -41,23 +41,13 @@ def merge_deliveries(
 
     Deliveries up to the latest one applied are ignored. Closed versions, their successors and the
     bookmark appear together, so a stop leaves the state before or after a delivery. Rejected rows go
-    to the dimension's rejects table, which keeps a bookmark of its own.
+    to the dimension's rejects table first, which keeps a bookmark of its own.
     """
     times = delivery_times(deliveries) if times is None else times
     for table in (dimension.table, dimension.rejects):
         inherit_personal_data_tags(warehouse, table, deliveries.schema)
-
-    def merge() -> int:
-        backlog = pending_deliveries(warehouse, dimension.table, times, per_write)
-        return sum(_merge(warehouse, dimension, pending.among(deliveries), pending) for pending in backlog)
-
-    def set_aside() -> None:
-        for pending in pending_deliveries(warehouse, dimension.rejects, times, per_write):
-            rows = pending.among(deliveries)
-            keys = rejected_keys(plans.judge_deliveries(rows, dimension), dimension.key, within=["load_ts"])
-            warehouse.append(dimension.rejects, rejected_rows(rows, keys), progress=pending.progress)
-
-    return in_parallel(warehouse.spark, merge, set_aside)[0]
+    backlog = pending_deliveries(warehouse, dimension.table, times, per_write)
+    return sum(_merge(warehouse, dimension, pending.among(deliveries), pending) for pending in backlog)
 
 
 def merge_staged(
@@ -200,11 +190,18 @@ def _merge(warehouse: Warehouse, dimension: Dimension, deliveries: DataFrame, pe
     stored = warehouse.read(dimension.table) if warehouse.has_rows(dimension.table) else None
     apply = apply_type_2 if dimension.keeps_history else apply_type_1
     with scratch(warehouse.spark) as save:
-        if stored is None and len(pending.times) == 1:
-            changes = first_changes(plans.judge_deliveries(deliveries, dimension))
-        else:
-            changes = save(plans.changes_from(deliveries, dimension, stored))
-        rows = apply(stored, changes, dimension.key, dimension.surrogate_key)
+        screening = Screening(deliveries, dimension.key, save, within=["load_ts"])
+        verdicts = plans.stored_part(screening.verdicts, dimension)
+
+        def merged() -> DataFrame:
+            if stored is None and len(pending.times) == 1:
+                changes = first_changes(verdicts)
+            else:
+                changes = save(plans.changes_from(verdicts, dimension, stored))
+            return apply(stored, changes, dimension.key, dimension.surrogate_key)
+
+        keep_rejects = partial(set_aside, warehouse, dimension.rejects, screening.rejected, pending)
+        rows, _ = in_parallel(warehouse.spark, merged, keep_rejects)
         return warehouse.replace(dimension.table, rows, progress=pending.progress).rows_written
 
 

@@ -14,8 +14,7 @@ from tillroll.model.staging import STG_ORDER_DETAIL, STG_ORDER_HEADER
 from tillroll.model.star import FACT_COLUMNS, FACT_ORDER_LINE, ORDER_HEADER_REJECTS, ORDER_LINE_REJECTS
 from tillroll.operators.merge import upsert
 from tillroll.operators.screening import Screening
-from tillroll.plans.dimensions import as_delivery
-from tillroll.plans.fact import LINE_KEY, ORDER_KEY, fact_rows, lines_without_header, touched_months
+from tillroll.plans.fact import LINE_KEY, ORDER_KEY, fact_rows, lines_without_header, stamp_rejects, touched_months
 from tillroll.plans.staging import staged_rows
 from tillroll.session import Save, in_parallel, scratch
 from tillroll.sources.extract import Tables, open_tables
@@ -25,6 +24,9 @@ from tillroll.sources.warehouse import Warehouse
 LASTING_COLUMNS = ("order_id", "_dw_load_ts", "_inserted_by_delivery")
 COST_COLUMNS = ("dim_menu_sk", "menu_item_id", "cogs_amount")
 
+# After a full merge, the next incremental run starts again from the first version of each staged table.
+NO_INCREMENTS = {STG_ORDER_HEADER.name: 0, STG_ORDER_DETAIL.name: 0}
+
 
 @dataclass(frozen=True)
 class ScreenedOrders:
@@ -69,7 +71,8 @@ def merge_orders(
             protected="stored._updated_by_delivery IS NOT NULL",
             delete_missing=delete_missing,
         )
-    return warehouse.replace(FACT_ORDER_LINE, rows, details=touched_months(None, run_time)).rows_written
+    details = touched_months(None, run_time)
+    return warehouse.replace(FACT_ORDER_LINE, rows, progress=NO_INCREMENTS, details=details).rows_written
 
 
 def store_orders(warehouse: Warehouse, orders: ScreenedOrders, run_time: datetime, **merge_options: bool) -> int:
@@ -77,8 +80,8 @@ def store_orders(warehouse: Warehouse, orders: ScreenedOrders, run_time: datetim
     return in_parallel(
         warehouse.spark,
         lambda: merge_orders(warehouse, orders, run_time, **merge_options),
-        lambda: warehouse.replace(ORDER_HEADER_REJECTS, as_delivery(orders.headers.rejected(), run_time)),
-        lambda: warehouse.replace(ORDER_LINE_REJECTS, as_delivery(orders.rejected_lines(), run_time)),
+        lambda: warehouse.replace(ORDER_HEADER_REJECTS, stamp_rejects(orders.headers.rejected(), run_time)),
+        lambda: warehouse.replace(ORDER_LINE_REJECTS, stamp_rejects(orders.rejected_lines(), run_time)),
     )[0]
 
 

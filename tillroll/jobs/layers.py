@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import total
 from tillroll.jobs.dimensions import dimension_loads
 from tillroll.jobs.fact import load_fact
+from tillroll.jobs.increments import merge_newly_staged
 from tillroll.jobs.raw import copy_loads, csv_loads
 from tillroll.jobs.report import report_load
 from tillroll.jobs.runs import Load, in_layers, run_loads
-from tillroll.jobs.staging import staging_loads
+from tillroll.jobs.staging import WAITS_FOR, stage_new_rows, staging_loads
 from tillroll.model import star
 from tillroll.model.raw import ALL_SOURCES, DEFAULT_RUN_TIME, FIRST_DELIVERY_TIME, LATER_DELIVERIES, SALES_SOURCES
 from tillroll.model.reporting import RPT_MONTHLY_MENU_SALES, TABLE_INVENTORY
@@ -52,6 +53,19 @@ def layers_above_raw(
     ]
 
 
+def incremental_layers(warehouse: Warehouse, run_time: datetime) -> list[list[Load]]:
+    """Like `layers_above_raw`, but staging and the fact take in only the rows that are new to them."""
+    return [
+        [
+            Load(table.name, partial(stage_new_rows, warehouse, table, run_time), WAITS_FOR.get(table.name, ()))
+            for table in SALES_STAGING
+        ],
+        dimension_loads(warehouse, warehouse, run_time, delivered_at=run_time),
+        [Load(star.FACT_ORDER_LINE.name, partial(merge_newly_staged, warehouse, run_time))],
+        [report_load(warehouse)],
+    ]
+
+
 def build_layers(warehouse: Warehouse, raw: Tables, run_time: datetime = DEFAULT_RUN_TIME) -> None:
     """Reload staging from `raw` and bring the star schema and the report up to date."""
     run_loads(warehouse, in_layers(*layers_above_raw(warehouse, raw, run_time)), run_time)
@@ -63,12 +77,14 @@ def reload_orders(warehouse: Warehouse, run_time: datetime) -> None:
     run_loads(warehouse, in_layers(*layers), run_time)
 
 
-def open_layers(spark: SparkSession, source: str, target: str | None = None) -> tuple[Tables, Warehouse]:
+def open_layers(
+    spark: SparkSession, source: str, target: str | None = None, cost_center: str | None = None
+) -> tuple[Tables, Warehouse]:
     """Return raw tables and the warehouse to inspect: the one at `source` or `target`, else one built now."""
     raw = open_tables(spark, source)
     if isinstance(raw, Warehouse) and target is None:
         return raw, raw
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse(spark, target, cost_center)
     if not warehouse.table_names():
         build_layers(warehouse, raw)
     return raw, warehouse
@@ -104,8 +120,9 @@ def load_extract(
     spark: SparkSession, source: str, target: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Copy a folder of Parquet extracts into the raw layer and build the layers above; return how each load went."""
-    warehouse = Warehouse(spark, target)
-    copies = copy_loads(warehouse, open_tables(spark, source), (*ALL_SOURCES, *LATER_DELIVERIES))
+    extract, warehouse = open_tables(spark, source), Warehouse(spark, target)
+    wanted = [table for table in (*ALL_SOURCES, *LATER_DELIVERIES) if table in SALES_SOURCES or extract.exists(table)]
+    copies = copy_loads(warehouse, extract, wanted)
     return run_loads(warehouse, in_layers(copies, *layers_above_raw(warehouse, warehouse, run_time)), run_time)
 
 
@@ -115,14 +132,20 @@ def run_all_layers(
     target: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     freeze_cost: bool = False,
+    incremental: bool = False,
+    cost_center: str | None = None,
 ) -> DataFrame:
     """The daily job, from new CSV files to the report; return the report by month, country and category.
 
     The menu and members count as delivered at `run_time`, so give each day's run a later one.
+    An `incremental` run stages and merges only the new orders, which also freezes earlier costs.
     load_runs records how each load went, and table_inventory what is stored afterwards.
     """
-    warehouse = Warehouse(spark, target)
-    upper_layers = layers_above_raw(warehouse, warehouse, run_time, delivered_at=run_time, freeze_cost=freeze_cost)
+    warehouse = Warehouse(spark, target, cost_center)
+    if incremental:
+        upper_layers = incremental_layers(warehouse, run_time)
+    else:
+        upper_layers = layers_above_raw(warehouse, warehouse, run_time, delivered_at=run_time, freeze_cost=freeze_cost)
     try:
         run_loads(warehouse, in_layers(csv_loads(warehouse, landing, SALES_SOURCES), *upper_layers), run_time)
     finally:

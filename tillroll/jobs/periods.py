@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import total_or_zero
 from tillroll.functions.times import date_sql
 from tillroll.jobs.fact import load_fact
-from tillroll.jobs.layers import build_layers, layers_above_raw, reload_orders
+from tillroll.jobs.layers import build_layers, incremental_layers, layers_above_raw, reload_orders
 from tillroll.jobs.raw import copy_loads
 from tillroll.jobs.runs import in_layers, run_loads
 from tillroll.model.raw import DEFAULT_RUN_TIME, LATEST_MONTH, RAW_ORDER_DETAIL, RAW_ORDER_HEADER, SALES_SOURCES
 from tillroll.model.reporting import RPT_MONTHLY_MENU_SALES
 from tillroll.model.staging import STG_ORDER_DETAIL, STG_ORDER_HEADER
-from tillroll.model.star import FACT_ORDER_LINE
+from tillroll.model.star import FACT_ORDER_LINE, SALE_COLUMNS
 from tillroll.model.table import Table
 from tillroll.operators.joins import lookup
 from tillroll.session import in_parallel, union_all
@@ -75,6 +75,21 @@ def add_month_and_compare(
     return union_all(phases)
 
 
+def add_month_incrementally(
+    warehouse: Warehouse,
+    headers: DataFrame,
+    lines: DataFrame,
+    month: date = LATEST_MONTH,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Load the warehouse's raw tables as of the start of `month`, then only that month's orders; return the fact."""
+    start = datetime.combine(month, time.min)
+    run_loads(warehouse, in_layers(*incremental_layers(warehouse, start)), start)
+    append_orders(warehouse, headers, lines, month.isoformat())
+    run_loads(warehouse, in_layers(*incremental_layers(warehouse, run_time)), run_time)
+    return warehouse.read(FACT_ORDER_LINE).selectExpr(*SALE_COLUMNS)
+
+
 def cleanup_orders_and_rerun(
     spark: SparkSession,
     source: str,

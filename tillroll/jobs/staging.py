@@ -1,4 +1,4 @@
-"""Reloading the staging layer. Each load replaces its whole table at once and needs no shuffle."""
+"""Reloading the staging layer. Each load changes its table all at once and needs no shuffle."""
 
 from __future__ import annotations
 
@@ -23,10 +23,24 @@ from tillroll.sources.warehouse import Warehouse
 # Lines wait for headers, so that staging never holds lines that are newer than their orders.
 WAITS_FOR = {staging.STG_ORDER_DETAIL.name: (staging.STG_ORDER_HEADER.name,)}
 
+# The bookmark that names the version of the raw table up to which rows are staged; 0 means unknown.
+STAGED_UP_TO = "raw_version"
+
 
 def reload_staged(warehouse: Warehouse, raw: Tables, table: StagedTable, run_time: datetime) -> int:
     """Replace a staged table by its cleaned raw table and return the rows loaded."""
-    return warehouse.replace(table, stage(raw.read(table.source), table, run_time)).rows_written
+    rows = stage(raw.read(table.source), table, run_time)
+    return warehouse.replace(table, rows, progress={STAGED_UP_TO: 0}).rows_written
+
+
+def stage_new_rows(warehouse: Warehouse, table: StagedTable, run_time: datetime) -> int:
+    """Stage the rows that the warehouse's raw table has gained, or all of them if it was rewritten."""
+    done, latest = warehouse.latest(table).progress.get(STAGED_UP_TO, 0), warehouse.latest(table.source).number
+    if done and done == latest:
+        return 0
+    new, earlier = warehouse.read_since(table.source, done)
+    write = warehouse.replace if earlier is None else warehouse.append
+    return write(table, stage(new, table, run_time), progress={STAGED_UP_TO: latest}).rows_written
 
 
 def staging_loads(

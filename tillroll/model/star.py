@@ -162,6 +162,9 @@ FACT_COLUMNS = FACT_ORDER_LINE.columns[: FACT_ORDER_LINE.columns.index("_dw_upda
 
 FACT_SURROGATE_KEYS = ("dim_menu_sk", "dim_customer_sk", "dim_location_sk", "dim_date_sk")
 
+# What a line says about the sale, whenever and under whichever surrogate keys it was loaded.
+SALE_COLUMNS = [name for name in FACT_COLUMNS if name not in FACT_SURROGATE_KEYS and not name.startswith("_")]
+
 FACT_FROZEN_COST = Table(
     "fact_frozen_cost",
     "Sales, one row per order line, costed once and for all by the load that first saw the line",
@@ -192,8 +195,10 @@ def rejects_table(name: str, fields: Sequence[StructField], key: str) -> Table:
     return Table(f"{name}_rejects", f"Rows set aside while loading {name}", [*fields, LOAD_TS, reason], key=key)
 
 
-ORDER_HEADER_REJECTS = rejects_table("order_header", STG_ORDER_HEADER.business_fields, "order_id")
-ORDER_LINE_REJECTS = rejects_table("order_line", STG_ORDER_DETAIL.business_fields, "order_detail_id")
+INCREMENT = column("_increment", BIGINT, "Increment that last judged the row; 0 for a load of all orders")
+
+ORDER_HEADER_REJECTS = rejects_table("order_header", [*STG_ORDER_HEADER.business_fields, INCREMENT], "order_id")
+ORDER_LINE_REJECTS = rejects_table("order_line", [*STG_ORDER_DETAIL.business_fields, INCREMENT], "order_detail_id")
 CORRECTION_REJECTS = rejects_table("line_correction", STG_ORDER_DETAIL.business_fields, "order_detail_id")
 
 STAR_TABLES = (DIM_DATE, DIM_LOCATION, DIM_MENU, DIM_CUSTOMER, FACT_ORDER_LINE)

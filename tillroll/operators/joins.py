@@ -60,6 +60,12 @@ def lookup_as_of(rows: DataFrame, versions: DataFrame, key: str, moment: str, re
     return rows.alias("given").join(splittable(spans, key).alias("span"), covers, "left").select("given.*", *added)
 
 
+def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Keep, or with "left_anti" drop, the rows that equal one of `keys` in all its columns; null equals null."""
+    same_key = F.expr(" AND ".join(f"{name} <=> listed_{name}" for name in keys.columns))
+    return rows.join(keys.toDF(*(f"listed_{name}" for name in keys.columns)), same_key, how)
+
+
 def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Return exactly the rows of a large table whose numeric `key` occurs in a smaller one."""
     return lookup(rows_near_keys(rows, wanted, key), wanted.select(key).distinct(), key, "left_semi")

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.sizes import fits_broadcast
+
 SALT = "_salt"
 
 SAMPLE_SHARE = 0.01
@@ -48,9 +50,9 @@ class Salt:
 def salt_for(rows: DataFrame, key: str, unique: str) -> Salt | None:
     """Find the values of a whole-number `key`, null included, that alone would overfill a shuffle partition.
 
-    One column of `rows` is read at once, so pass a stored table rather than the result of a shuffle.
+    Unless the rows are few, their key is read at once, so pass a table rather than the result of a shuffle.
     """
-    if _is_small(rows):
+    if fits_broadcast(rows):
         return None
     sample = rows.select(key).sample(SAMPLE_SHARE, seed=1)
     counts = sample.rollup(key).agg(F.count("*").alias("sampled"), F.grouping_id())
@@ -63,9 +65,3 @@ def salt_for(rows: DataFrame, key: str, unique: str) -> Salt | None:
         if not is_total and sampled > max(per_partition, MIN_SAMPLED_ROWS)
     }
     return Salt(slices, unique) if slices else None
-
-
-def _is_small(rows: DataFrame) -> bool:
-    """Tell whether Spark's estimate of the rows is within the size that it would hand to every task anyway."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -11,8 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import splittable
-from tillroll.session import Save
+from tillroll.operators.joins import filter_by_keys
+from tillroll.operators.repeats import split_off_repeats
+from tillroll.session import Save, keep
 
 REASON = "reject_reason"
 NULL_KEY = "null_key"
@@ -42,38 +43,35 @@ def judge_keys(
     return extremes.selectExpr(*groups, "lowest.*", *measures, reason)
 
 
+def judge_table(rows: DataFrame, key: str, within: Sequence[str] = (), save: Save = keep) -> DataFrame:
+    """Return what `judge_keys` would for a whole-number key, shuffling only the repeats where it can."""
+    unique, doubtful = split_off_repeats(rows, key, within, save)
+    return judge_keys(doubtful, key, within).unionByName(unique, allowMissingColumns=True)
+
+
 def accepted(verdicts: DataFrame) -> DataFrame:
     """Return the usable rows among the verdicts."""
     return verdicts.where(f"{REASON} IS NULL").drop(REASON)
 
 
-def usable_rows(rows: DataFrame, key: str) -> DataFrame:
+def usable_rows(rows: DataFrame, key: str, save: Save = keep) -> DataFrame:
     """Return one row for each key whose rows all agree."""
-    return accepted(judge_keys(rows.where(f"{key} IS NOT NULL"), key))
-
-
-def rejected_keys(verdicts: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
-    return verdicts.where(f"{REASON} IS NOT NULL").select(key, *within, REASON)
-
-
-def rejected_rows(rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Return every row of the `rejected_keys`, with the reason."""
-    groups = [name for name in rejected.columns if name != REASON]
-    same_key = F.expr(" AND ".join(f"given.{name} <=> verdict.{name}" for name in groups))
-    verdicts = splittable(rejected, groups[0]).alias("verdict")
-    return rows.alias("given").join(verdicts, same_key).select("given.*", REASON)
+    return accepted(judge_table(rows.where(f"{key} IS NOT NULL"), key, save=save))
 
 
 class Screening:
-    """A large table's verdicts, saved so that its usable and its rejected rows cost one shuffle together."""
+    """A table's verdicts for repeated use: whatever had to be shuffled to reach them is saved."""
 
     def __init__(self, rows: DataFrame, key: str, save: Save, within: Sequence[str] = ()):
-        verdicts = save(judge_keys(rows, key, within))
-        self.usable = accepted(verdicts)
-        self._rows = rows
-        self._rejected_keys = rejected_keys(verdicts, key, within)
-        self._save = save
+        unique, doubtful = split_off_repeats(rows, key, within, save)
+        judged = save(judge_keys(doubtful, key, within))
+        self.verdicts = judged.unionByName(unique, allowMissingColumns=True)
+        self.usable = accepted(self.verdicts)
+        self._rejected_keys = judged.where(f"{REASON} IS NOT NULL").select(key, *within)
+        self._rows, self._key, self._save = rows, key, save
 
     def rejected(self) -> DataFrame:
+        """Return every row of the rejected keys, with the reason."""
         # Saved, the keys have a known size, and while they are few the table need not be shuffled again.
-        return rejected_rows(self._rows, self._save(self._rejected_keys))
+        rows = filter_by_keys(self._rows, self._save(self._rejected_keys))
+        return rows.withColumn(REASON, F.expr(f"IF({self._key} IS NULL, '{NULL_KEY}', '{CONFLICT}')"))

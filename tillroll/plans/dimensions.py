@@ -15,7 +15,7 @@ from tillroll.model.staging import STG_COUNTRY, STG_CUSTOMER_LOYALTY, STG_LOCATI
 from tillroll.model.table import Table
 from tillroll.operators.changes import ChangeRules, find_changes
 from tillroll.operators.joins import splittable
-from tillroll.operators.screening import REASON, accepted, judge_keys
+from tillroll.operators.screening import REASON, accepted, judge_keys, judge_table
 from tillroll.plans.staging import clean, staged_rows
 from tillroll.sources.extract import Tables
 
@@ -129,26 +129,30 @@ def all_deliveries(tables: Tables, dimension: Dimension) -> DataFrame:
     return first.unionByName(later_deliveries(tables, dimension))
 
 
-def judge_deliveries(deliveries: DataFrame, dimension: Dimension) -> DataFrame:
-    """Judge each delivery's keys on all staged columns, and keep the columns that the dimension stores."""
-    stored = [name for name in deliveries.columns if name in dimension.table.columns]
-    return judge_keys(deliveries, dimension.key, within=["load_ts"]).select(*stored, "load_ts", REASON)
+def stored_part(verdicts: DataFrame, dimension: Dimension) -> DataFrame:
+    """Keep the columns that the dimension stores, once keys have been judged on all of them."""
+    stored = [name for name in verdicts.columns if name in dimension.table.columns]
+    return verdicts.selectExpr(*stored, "load_ts", REASON)
 
 
-def retiring_times(deliveries: DataFrame, dimension: Dimension) -> list[datetime]:
-    """List the deliveries that retire the keys they lack; one row per delivery is collected."""
-    if not dimension.rules.retire_absent:
-        return []
-    times = deliveries.groupBy("load_ts").agg(F.expr(f"any({dimension.key} IS NULL)"))
-    spares = dimension.rules.null_key_spares_absent
-    return sorted(moment for moment, has_null_key in times.collect() if not (spares and has_null_key))
+def judge_all_deliveries(tables: Tables, dimension: Dimension) -> DataFrame:
+    """Return a verdict for each key of each delivery."""
+    return stored_part(judge_table(all_deliveries(tables, dimension), dimension.key, within=["load_ts"]), dimension)
 
 
-def changes_from(deliveries: DataFrame, dimension: Dimension, stored: DataFrame | None = None) -> DataFrame:
-    """Return the changes that staged deliveries make to the `stored` dimension, or to an empty one."""
+def changes_from(verdicts: DataFrame, dimension: Dimension, stored: DataFrame | None = None) -> DataFrame:
+    """Return the changes that judged deliveries make to the `stored` dimension, or to an empty one."""
     current = None
     if stored is not None:
         latest = stored.where(dimension.live) if dimension.keeps_history else stored
         current = latest.withColumn("live", F.expr(dimension.live))
-    verdicts = judge_deliveries(deliveries, dimension)
-    return find_changes(verdicts, dimension.key, dimension.rules, retiring_times(deliveries, dimension), current)
+    return find_changes(verdicts, dimension.key, dimension.rules, _retiring_times(verdicts, dimension), current)
+
+
+def _retiring_times(verdicts: DataFrame, dimension: Dimension) -> list[datetime]:
+    """List the deliveries that retire the keys they lack; one row per delivery is collected."""
+    if not dimension.rules.retire_absent:
+        return []
+    times = verdicts.groupBy("load_ts").agg(F.expr(f"any({dimension.key} IS NULL)"))
+    spares = dimension.rules.null_key_spares_absent
+    return sorted(moment for moment, has_null_key in times.collect() if not (spares and has_null_key))

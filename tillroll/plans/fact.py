@@ -92,6 +92,10 @@ def lines_without_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return orphans.withColumn(REASON, F.lit(NO_HEADER))
 
 
+def stamp_rejects(rejected: DataFrame, run_time: datetime, increment: int = 0) -> DataFrame:
+    return rejected.withColumns({"load_ts": time_literal(run_time), "_increment": F.lit(increment)})
+
+
 def touched_months(months: Partitions | None, moment: datetime) -> Notes:
     """Return the note by which a write of the fact tells stored reports what to refresh; None is all months."""
     if months is None:

@@ -28,10 +28,11 @@ from tillroll.operators.changes import final_states, opened_versions
 from tillroll.operators.joins import link, lookup, lookup_as_of
 from tillroll.operators.salting import salt_for
 from tillroll.operators.screening import usable_rows
-from tillroll.plans.dimensions import MEMBERS, MENU, all_deliveries, changes_from, with_city_facts
+from tillroll.plans.dimensions import MEMBERS, MENU, changes_from, judge_all_deliveries, with_city_facts
 from tillroll.plans.fact import LINE_KEY, ORDER_COLUMNS, ORDER_KEY, line_measures, order_salt, with_items, with_orders
 from tillroll.plans.report import IS_REPORTED, monthly_menu_sales
 from tillroll.plans.staging import staged_rows
+from tillroll.session import Save, in_parallel, keep
 from tillroll.sources.extract import Tables, open_tables
 from tillroll.sources.warehouse import Warehouse
 
@@ -39,14 +40,15 @@ ITEM_ATTRIBUTES = (*ITEM_LABELS, *DIETARY_FLAGS, "cost_of_goods_usd", "sale_pric
 
 
 class Sales(ABC):
-    """The sales that have a usable line and a usable header."""
+    """The sales that have a usable line and a usable header. Small working tables go where `save` puts them."""
 
-    def __init__(self, tables: Tables):
+    def __init__(self, tables: Tables, save: Save = keep):
         self.tables = tables
+        self.save = save
 
     def usable(self, table: StagedTable) -> DataFrame:
         """Return one staged row for each key whose rows all agree."""
-        return usable_rows(staged_rows(self.tables, table), table.key)
+        return usable_rows(staged_rows(self.tables, table), table.key, self.save)
 
     def report_lines(self) -> DataFrame:
         """Return the lines that the monthly report counts, with their item's and place's attributes."""
@@ -101,17 +103,15 @@ class DerivedSales(Sales):
     """Sales as a first load would store them, worked out from raw or staged tables on each use."""
 
     def lines(self, *, items: bool = False, places: bool = False, members: bool = False) -> DataFrame:
-        lines = staged_rows(self.tables, STG_ORDER_DETAIL)
-        orders = self.link_headers(staged_rows(self.tables, STG_ORDER_HEADER), places=places, members=members)
-        sold = with_orders(usable_rows(lines, LINE_KEY), orders, order_salt(lines))
+        lines, orders = self._lines_and_headers(places, members)
+        sold = with_orders(lines, orders, order_salt(staged_rows(self.tables, STG_ORDER_DETAIL)))
         return self.link_items(sold) if items else sold
 
     def orders(self, *split_by: str, items: bool = False, places: bool = False, members: bool = False) -> DataFrame:
+        lines, orders = self._lines_and_headers(places, members)
+        measured = line_measures(self.link_items(lines) if items else lines)
         # Summing first shrinks even the largest order to at most a row per item, so the join has no hot key.
-        lines = line_measures(self.usable(STG_ORDER_DETAIL))
-        sums = (self.link_items(lines) if items else lines).groupBy(ORDER_KEY, *split_by).agg(*_line_sums(items))
-        orders = self.link_headers(staged_rows(self.tables, STG_ORDER_HEADER), places=places, members=members)
-        return sums.join(orders, ORDER_KEY)
+        return measured.groupBy(ORDER_KEY, *split_by).agg(*_line_sums(items)).join(orders, ORDER_KEY)
 
     def items(self) -> DataFrame:
         return self.usable(STG_MENU)
@@ -123,10 +123,10 @@ class DerivedSales(Sales):
         return with_city_facts(self.usable(STG_LOCATION), self.tables)
 
     def menu_versions(self) -> DataFrame:
-        return opened_versions(changes_from(all_deliveries(self.tables, MENU), MENU))
+        return opened_versions(changes_from(judge_all_deliveries(self.tables, MENU), MENU))
 
     def members_ever(self) -> DataFrame:
-        return final_states(changes_from(all_deliveries(self.tables, MEMBERS), MEMBERS))
+        return final_states(changes_from(judge_all_deliveries(self.tables, MEMBERS), MEMBERS))
 
     def link_items(self, lines: DataFrame) -> DataFrame:
         """Add each line's item attributes and cost."""
@@ -134,7 +134,7 @@ class DerivedSales(Sales):
 
     def link_headers(self, staged: DataFrame, *, places: bool = False, members: bool = False) -> DataFrame:
         """Return the usable ones among staged headers, with their dates and the links that are asked for."""
-        orders = usable_rows(staged, ORDER_KEY).selectExpr(*ORDER_COLUMNS)
+        orders = usable_rows(staged, ORDER_KEY, self.save).selectExpr(*ORDER_COLUMNS)
         for wanted, table, labels in ((members, STG_CUSTOMER_LOYALTY, ()), (places, STG_LOCATION, PLACE_LABELS)):
             if wanted:
                 known = self.usable(table).selectExpr(table.key, *labels)
@@ -142,6 +142,13 @@ class DerivedSales(Sales):
         dated = orders.withColumn("order_date", calendar_day("order_ts"))
         return dated.withColumn("month_start_date", month_start("order_date"))
 
+    def _lines_and_headers(self, places: bool, members: bool) -> list[DataFrame]:
+        return in_parallel(
+            self.tables.spark,
+            lambda: self.usable(STG_ORDER_DETAIL),
+            lambda: self.link_headers(staged_rows(self.tables, STG_ORDER_HEADER), places=places, members=members),
+        )
+
 
 class StoredSales(Sales):
     """Sales as the stored star schema has them, corrections and all."""

@@ -9,6 +9,7 @@ from tillroll.model import raw, staging
 from tillroll.model.staging import StagedTable
 from tillroll.model.table import DOUBLE, TEXT, Table
 from tillroll.operators.columns import rows_sql
+from tillroll.operators.repeats import split_off_repeats
 from tillroll.plans.staging import clean, repairs
 from tillroll.session import local_rows, union_all
 from tillroll.sources.extract import open_tables
@@ -52,7 +53,8 @@ def find_duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
     tables = open_tables(spark, source)
 
     def variants(table: Table) -> DataFrame:
-        counted = tables.read(table).groupBy(table.columns).count()
+        _, doubtful = split_off_repeats(tables.read(table), table.key)
+        counted = doubtful.groupBy(table.columns).count()
         return counted.selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS key_value", "count AS copies")
 
     keys = union_all(map(variants, raw.ALL_SOURCES)).groupBy("table_name", "key_value")

@@ -16,7 +16,7 @@ from tillroll.plans.dimensions import (
     Dimension,
     all_deliveries,
     changes_from,
-    judge_deliveries,
+    judge_all_deliveries,
 )
 from tillroll.session import local_rows, union_all
 from tillroll.sources.extract import open_tables
@@ -32,13 +32,14 @@ def dimension_merge_counts(spark: SparkSession, source: str) -> DataFrame:
     tables = open_tables(spark, source)
 
     def events(dimension: Dimension) -> DataFrame:
-        deliveries = all_deliveries(tables, dimension)
+        verdicts = judge_all_deliveries(tables, dimension)
+        keyed = verdicts.where(f"{dimension.key} IS NOT NULL")
         change = "CASE WHEN NOT live THEN 'deleted' WHEN changed_at = inserted_at THEN 'inserted' ELSE 'changed' END"
         kinds = (
             local_rows(spark, [(FIRST_DELIVERY_TIME, None)], "load_ts timestamp_ntz, event string"),
-            deliveries.selectExpr("load_ts", "'delivered' AS event"),
-            judge_deliveries(deliveries, dimension).selectExpr("load_ts", f"coalesce({REASON}, 'accepted') AS event"),
-            changes_from(deliveries, dimension).selectExpr("changed_at AS load_ts", f"{change} AS event"),
+            all_deliveries(tables, dimension).selectExpr("load_ts", "'delivered' AS event"),
+            keyed.selectExpr("load_ts", f"coalesce({REASON}, 'accepted') AS event"),
+            changes_from(verdicts, dimension).selectExpr("changed_at AS load_ts", f"{change} AS event"),
         )
         return union_all(kinds).withColumn("dimension", F.lit(dimension.table.name))
 
@@ -61,7 +62,7 @@ def diff_customer_deliveries(spark: SparkSession, source: str) -> DataFrame:
     steps = local_rows(
         spark, zip([FIRST_DELIVERY_TIME, *times], times), "previous_ts timestamp_ntz, load_ts timestamp_ntz"
     )
-    members = accepted(judge_deliveries(all_deliveries(tables, MEMBERS), MEMBERS))
+    members = accepted(judge_all_deliveries(tables, MEMBERS))
     before = F.expr("lag(struct(*)) OVER (PARTITION BY customer_id ORDER BY load_ts)")
     counts = (
         {

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import as_total, total, total_or_zero
 from tillroll.model.staging import STG_LOCATION, STG_MENU, STG_ORDER_DETAIL, STG_ORDER_HEADER
 from tillroll.operators.joins import link, lookup
+from tillroll.operators.repeats import split_off_repeats
 from tillroll.operators.salting import salt_for
-from tillroll.operators.screening import CONFLICT, NULL_KEY, REASON, judge_keys
+from tillroll.operators.screening import CONFLICT, NULL_KEY, REASON, judge_keys, judge_table
 from tillroll.plans.fact import LINE_KEY, ORDER_KEY, order_salt
-from tillroll.plans.sales import calendar_day, open_sales
+from tillroll.plans.report import IS_REPORTED
+from tillroll.plans.sales import StoredSales, calendar_day, open_sales
 from tillroll.plans.staging import staged_rows
 from tillroll.session import local_rows, union_all
 
@@ -34,22 +36,27 @@ FATES = {
 def revenue_tieback(spark: SparkSession, source: str) -> DataFrame:
     """Return total revenue in the report, the fact and staging. `explain_revenue_gap` says why they differ."""
     sales = open_sales(spark, source)
-    layers = {
-        "REPORTING_VIEW": (sales.monthly_report(), "total_revenue"),
-        "FACT_TABLE": (sales.lines(), "line_price"),
-        "STAGING": (staged_rows(sales.tables, STG_ORDER_DETAIL), "price"),
-    }
-    return union_all(
-        rows.select(F.lit(name).alias("source"), total(amount).alias("total_revenue"))
-        for name, (rows, amount) in layers.items()
-    )
+
+    def revenue(rows: DataFrame, **amounts: str) -> DataFrame:
+        sums = rows.agg(*(total(amount).alias(layer) for layer, amount in amounts.items()))
+        return sums.unpivot([], list(amounts), "source", "total_revenue")
+
+    layers = [revenue(staged_rows(sales.tables, STG_ORDER_DETAIL), STAGING="price")]
+    if isinstance(sales, StoredSales):
+        layers.append(revenue(sales.lines(), FACT_TABLE="line_price"))
+        layers.append(revenue(sales.monthly_report(), REPORTING_VIEW="total_revenue"))
+    else:
+        # With no stored layers to read, one pass derives the fact and the part of it that is reported.
+        lines, reported = sales.lines(items=True, places=True), f"IF({IS_REPORTED}, line_price, NULL)"
+        layers.append(revenue(lines, FACT_TABLE="line_price", REPORTING_VIEW=reported))
+    return union_all(layers)
 
 
 def explain_revenue_gap(spark: SparkSession, source: str) -> DataFrame:
     """Return the staged lines and revenue by why they do or do not reach the report; they add up to staging."""
     sales = open_sales(spark, source)
     headers, lines = staged_rows(sales.tables, STG_ORDER_HEADER), staged_rows(sales.tables, STG_ORDER_DETAIL)
-    orders = judge_keys(headers, ORDER_KEY).select(
+    orders = judge_table(headers, ORDER_KEY).select(
         ORDER_KEY,
         F.col(REASON).isNull().alias("header_is_usable"),
         calendar_day("order_ts").alias("order_date"),
@@ -57,7 +64,9 @@ def explain_revenue_gap(spark: SparkSession, source: str) -> DataFrame:
     )
     places, items = (sales.usable(table).select(table.key) for table in (STG_LOCATION, STG_MENU))
     placed = link(orders, places, "location_id", salt_for(headers, "location_id", ORDER_KEY))
-    ids = judge_keys(lines, LINE_KEY, measures={"staged_rows": F.count("*"), "staged_price": total("price")})
+    unique, doubtful = split_off_repeats(lines, LINE_KEY)
+    ids = judge_keys(doubtful, LINE_KEY, measures={"staged_rows": F.count("*"), "staged_price": total("price")})
+    ids = ids.unionByName(unique.selectExpr("*", "1 AS staged_rows", "price AS staged_price", f"NULL AS {REASON}"))
     linked = link(lookup(ids, placed, ORDER_KEY, salt=order_salt(lines)), items, "menu_item_id")
 
     # All rows of a rejected id share its fate. Of a usable id one row does, and the others are copies.

@@ -1,4 +1,4 @@
--- The staged rows that a first load cannot use, by reason.
+-- The staged rows that a first load cannot use, by reason. Copies of a line without a header count once.
 WITH unusable (table_name, key_value, lacks_header) AS (
     SELECT 'stg_location', location_id, false FROM staged_places ANTI JOIN usable_places USING (location_id)
     UNION ALL
@@ -13,7 +13,7 @@ WITH unusable (table_name, key_value, lacks_header) AS (
 )
 SELECT table_name, count(u.table_name) FILTER (key_value IS NULL) AS null_key_rows,
     count(key_value) FILTER (NOT lacks_header) AS conflict_rows,
-    count(key_value) FILTER (lacks_header) AS no_header_rows,
+    count(DISTINCT key_value) FILTER (lacks_header) AS no_header_rows,
     count(DISTINCT key_value) AS rejected_keys
 FROM unnest(
     ['stg_location', 'stg_menu', 'stg_customer_loyalty', 'stg_order_header', 'stg_order_detail']

@@ -16,6 +16,8 @@ class Tables(Protocol):
 
     spark: SparkSession
 
+    def exists(self, table: Table) -> bool: ...
+
     def read(self, table: Table) -> DataFrame: ...
 
 
@@ -26,6 +28,9 @@ class Extract:
         self.spark = spark
         self.root = str(root).rstrip("/")
 
+    def exists(self, table: Table) -> bool:
+        return Folder(self.spark, self.root).exists(f"{table.name}.parquet")
+
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(f"{self.root}/{table.name}.parquet")
 

@@ -75,9 +75,12 @@ def partitions_in(rows: DataFrame, table: Table) -> set[str | None]:
 
 
 class Warehouse:
-    """All stored tables of all layers. Without a `root` they go to a new folder in the shared folder."""
+    """All stored tables of all layers. Without a `root` they go to a new folder in the shared folder.
 
-    def __init__(self, spark: SparkSession, root: str | None = None, cost_center: str = DEFAULT_COST_CENTER):
+    Classified tables are tagged with the `cost_center` as they are written; without one they keep theirs.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, cost_center: str | None = None):
         self.spark = spark
         self.cost_center = cost_center
         self.root = str(root or fresh_folder(spark, "warehouse"))
@@ -109,15 +112,17 @@ class Warehouse:
         if version.sql:
             inputs = {name: self.read(name) for _, name, _, _ in Formatter().parse(version.sql) if name}
             return self.spark.sql(version.sql, **inputs).to(version.schema)
-        base = self.folder.path(_name(table))
-        wanted = (name for name in version.folders if partitions is None or _partition_of(name) in partitions)
-        paths = [f"{base}/{name}" for name in wanted]
-        if not paths:
-            return local_rows(self.spark, [], version.schema)
-        reader = self.spark.read.schema(version.schema)
-        if version.partition_by:
-            return reader.option("basePath", base).parquet(*paths).drop(WRITE_COLUMN)
-        return reader.parquet(*paths)
+        wanted = [name for name in version.folders if partitions is None or _partition_of(name) in partitions]
+        return self._read_folders(table, version, wanted)
+
+    def read_since(self, table: Table, number: int) -> tuple[DataFrame, DataFrame | None]:
+        """Return the rows appended after a version, and that version's rows. After a rewrite all rows are new."""
+        latest = self.latest(table)
+        earlier = set(self._version(table, number).folders if number else ())
+        if not earlier or not earlier.issubset(latest.folders):
+            return self.read(table), None
+        new = set(latest.folders) - earlier
+        return self._read_folders(table, latest, new), self._read_folders(table, latest, earlier)
 
     def replace(
         self,
@@ -150,6 +155,11 @@ class Warehouse:
         unchanged = self._describe(table, before) == before
         return before if unchanged else self._publish(table, before, before.folders, 0, None, None)
 
+    def bookmark(self, table: Table, progress: Notes) -> Version:
+        """Record progress without changing any rows."""
+        before = self.latest(table)
+        return self._publish(table, before, before.folders, 0, progress, None)
+
     def annotate(
         self, table: Table, column: str = "", *, comment: str | None = None, tags: Mapping[str, str] | None = None
     ) -> Version:
@@ -174,6 +184,15 @@ class Warehouse:
         written = self.folder.names(f"{_name(table)}/{WRITE_COLUMN}=*")
         return [self.folder.path(f"{_name(table)}/{name}") for name in written if name not in used]
 
+    def _read_folders(self, table: Table | str, version: Version, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return local_rows(self.spark, [], version.schema)
+        base, reader = self.folder.path(_name(table)), self.spark.read.schema(version.schema)
+        paths = [f"{base}/{name}" for name in sorted(folders)]
+        if version.partition_by:
+            return reader.option("basePath", base).parquet(*paths).drop(WRITE_COLUMN)
+        return reader.parquet(*paths)
+
     def _write(self, table: Table, rows: DataFrame, before: Version) -> tuple[list[str], int]:
         """Write rows to a new folder; return the data folders made and the row count."""
         if missing := set(table.columns) - set(rows.columns):
@@ -198,7 +217,8 @@ class Warehouse:
         """Combine the declaration with the comments and tags that were set by hand."""
         notes = before.annotations
         own = dict(notes.get("", {}))
-        cost_center = {COST_CENTER: self.cost_center} if table.tags else {}
+        payer = self.cost_center or before.tags.get(COST_CENTER, DEFAULT_COST_CENTER)
+        cost_center = {COST_CENTER: payer} if table.tags else {}
         return replace(
             before,
             comment=own.pop("comment", table.comment),

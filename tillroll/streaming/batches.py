@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.model.table import Table
-from tillroll.operators.joins import rows_with_keys
-from tillroll.session import Save, scratch
+from tillroll.operators.arrivals import Arrivals
+from tillroll.session import scratch
 from tillroll.sources.warehouse import Notes, Warehouse, partitions_in
 
 
@@ -49,17 +49,12 @@ class Batch:
         if self.is_due(table):
             self.warehouse.append(table, rows, progress=self.progress)
 
-    def remember(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table of arrivals, and return them as stored."""
+    def remember(self, table: Table, rows: DataFrame) -> Arrivals:
+        """Add rows to a table of arrivals; return them as stored, and those of earlier batches."""
         self.append(table, rows.withColumn("_batch", F.lit(self.number)))
-        return self.warehouse.read(table).where(f"_batch = {self.number}").drop("_batch")
-
-    def recall(self, table: Table, wanted: DataFrame, key: str, save: Save) -> DataFrame:
-        """Return the arrivals of earlier batches whose `key` occurs in `wanted`."""
-        if self.number == 0:
-            return self.warehouse.read(table).limit(0).drop("_batch")
-        earlier = self.warehouse.read(table).where(f"_batch < {self.number}").drop("_batch")
-        return save(rows_with_keys(earlier, wanted, key))
+        stored = self.warehouse.read(table)
+        earlier = stored.where(f"_batch < {self.number}") if self.number else None
+        return Arrivals(stored.where(f"_batch = {self.number}").drop("_batch"), earlier, self.number)
 
     def add_to_totals(
         self,

@@ -1,34 +1,27 @@
 """Building the fact from separate streams of headers and lines that arrive late, repeated and out of order.
 
-A batch reopens the lines that it brings and the lines of the headers that it brings. These are judged
-again on everything that has arrived for them, by the rules of the batch load. A line without a header
-waits among the arrivals, and is listed as `no_header` in the rejects until the header comes.
+Each batch is one increment. A line without a header waits among the arrivals until the header comes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.functions.times import time_literal
 from tillroll.jobs.dimensions import dimension_loads
-from tillroll.jobs.fact import screen_orders
-from tillroll.model import star
+from tillroll.jobs.increments import merge_increment
 from tillroll.model.raw import DEFAULT_RUN_TIME, RAW_ORDER_DETAIL, RAW_ORDER_HEADER
 from tillroll.model.staging import STG_ORDER_DETAIL, STG_ORDER_HEADER, StagedTable
-from tillroll.model.star import FACT_ORDER_LINE, ORDER_HEADER_REJECTS, ORDER_LINE_REJECTS
+from tillroll.model.star import FACT_ORDER_LINE, ORDER_HEADER_REJECTS, ORDER_LINE_REJECTS, SALE_COLUMNS
 from tillroll.model.streams import ARRIVED_FACT_HEADERS, ARRIVED_FACT_LINES
 from tillroll.model.table import Table
-from tillroll.operators.joins import lookup, rows_with_keys
-from tillroll.plans.dimensions import as_delivery
-from tillroll.plans.fact import LINE_KEY, ORDER_KEY, fact_rows, touched_months
+from tillroll.operators.arrivals import Arrivals
 from tillroll.plans.staging import clean
-from tillroll.session import Save, in_parallel, scratch
+from tillroll.session import in_parallel
 from tillroll.sources.extract import Extract
-from tillroll.sources.warehouse import Warehouse, partitions_in
+from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming.batches import DRAIN, Batch, Pace, run_stream
 
 TABLES = (ARRIVED_FACT_HEADERS, ARRIVED_FACT_LINES, ORDER_HEADER_REJECTS, ORDER_LINE_REJECTS, FACT_ORDER_LINE)
@@ -48,62 +41,16 @@ def stream_fact_order_line(
     lines = extract.stream(RAW_ORDER_DETAIL, pace.bytes_per_batch).selectExpr("struct(*) AS line")
     both = headers.unionByName(lines, allowMissingColumns=True)
     run_stream("order_lines", both, partial(_load_batch, run_time=run_time), warehouse, TABLES, pace)
-    fact = warehouse.read(FACT_ORDER_LINE).selectExpr(*star.FACT_COLUMNS)
-    return fact.drop(*star.FACT_SURROGATE_KEYS, "_dw_load_ts", "_dw_update_ts")
+    return warehouse.read(FACT_ORDER_LINE).selectExpr(*SALE_COLUMNS)
 
 
 def _load_batch(rows: DataFrame, batch: Batch, run_time: datetime) -> None:
-    warehouse, spark = batch.warehouse, batch.warehouse.spark
-
-    def remember(table: Table, side: str, staged: StagedTable) -> DataFrame:
+    def remember(table: Table, side: str, staged: StagedTable) -> Arrivals:
         return batch.remember(table, clean(rows.where(f"{side} IS NOT NULL").select(f"{side}.*"), staged))
 
-    new_headers, new_lines = in_parallel(
-        spark,
+    headers, lines = in_parallel(
+        batch.warehouse.spark,
         partial(remember, ARRIVED_FACT_HEADERS, "header", STG_ORDER_HEADER),
         partial(remember, ARRIVED_FACT_LINES, "line", STG_ORDER_DETAIL),
     )
-    with scratch(spark) as save:
-        reopened = new_lines.unionByName(batch.recall(ARRIVED_FACT_LINES, new_headers, ORDER_KEY, save))
-        lines = new_lines.unionByName(batch.recall(ARRIVED_FACT_LINES, reopened, LINE_KEY, save))
-        order_ids = lines.select(ORDER_KEY).union(new_headers.select(ORDER_KEY))
-        headers = new_headers.unionByName(batch.recall(ARRIVED_FACT_HEADERS, order_ids, ORDER_KEY, save))
-        orders = screen_orders(headers, lines, save)
-        valid = fact_rows(warehouse, orders.lines.usable, orders.headers.usable, time_literal(run_time))
-        in_parallel(
-            spark,
-            partial(_update_fact, batch, reopened, valid, run_time, save),
-            partial(_update_rejects, batch, ORDER_HEADER_REJECTS, headers, orders.headers.rejected, run_time),
-            partial(_update_rejects, batch, ORDER_LINE_REJECTS, lines, orders.rejected_lines, run_time),
-        )
-
-
-def _update_fact(batch: Batch, reopened: DataFrame, valid: DataFrame, run_time: datetime, save: Save) -> None:
-    """Make the fact hold exactly the `valid` ones of the `reopened` lines.
-
-    A stored line never changes: a copy says the same, and anything else withdraws it. So new lines
-    are appended, and a month is rewritten only when it loses one. A replay finds that work done.
-    """
-    warehouse = batch.warehouse
-    if not batch.is_due(FACT_ORDER_LINE):
-        return
-    if not warehouse.has_rows(FACT_ORDER_LINE):
-        warehouse.replace(FACT_ORDER_LINE, valid, progress=batch.progress, details=touched_months(None, run_time))
-        return
-    stored = rows_with_keys(warehouse.read(FACT_ORDER_LINE).select(LINE_KEY, "order_month"), reopened, LINE_KEY)
-    valid, stored = in_parallel(warehouse.spark, partial(save, valid), partial(save, stored))
-    withdrawn, added = stored.join(valid, LINE_KEY, "left_anti"), valid.join(stored, LINE_KEY, "left_anti")
-    if months := partitions_in(withdrawn, FACT_ORDER_LINE):
-        remaining = warehouse.read(FACT_ORDER_LINE, months).join(save(withdrawn), LINE_KEY, "left_anti")
-        warehouse.replace(FACT_ORDER_LINE, remaining, partitions=months, details=touched_months(months, run_time))
-    details = touched_months(partitions_in(valid, FACT_ORDER_LINE), run_time)
-    warehouse.append(FACT_ORDER_LINE, added, progress=batch.progress, details=details)
-
-
-def _update_rejects(
-    batch: Batch, table: Table, judged: DataFrame, rejected: Callable[[], DataFrame], run_time: datetime
-) -> None:
-    """Swap the stored rejects of the keys that were judged again for their new ones."""
-    if batch.is_due(table):
-        others = lookup(batch.warehouse.read(table), judged.select(table.key).distinct(), table.key, "left_anti")
-        batch.warehouse.replace(table, others.unionByName(as_delivery(rejected(), run_time)), progress=batch.progress)
+    merge_increment(batch.warehouse, headers, lines, run_time)

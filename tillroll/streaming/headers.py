@@ -60,10 +60,10 @@ def stream_truck_hourly_sales(
     def count_new_orders(rows: DataFrame, batch: Batch) -> None:
         arrived = batch.remember(ARRIVED_TRUCK_ORDERS, rows)
         with scratch(spark) as save:
-            earlier = batch.recall(ARRIVED_TRUCK_ORDERS, arrived, "order_id", save)
+            new, earlier = arrived.new, arrived.recall(arrived.new, "order_id", save)
             # Grouping rather than joining shrinks a flood of resends before the shuffle.
-            both = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
-            distinct_orders = both.groupBy(arrived.columns).agg(F.every("is_new").alias("is_new"))
+            both = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+            distinct_orders = both.groupBy(new.columns).agg(F.every("is_new").alias("is_new"))
             amounts = distinct_orders.where("is_new").select(
                 "truck_id",
                 hour_start("order_ts").alias("hour_start"),

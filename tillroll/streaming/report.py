@@ -41,8 +41,8 @@ def stream_monthly_menu_sales(
     def update_report(rows: DataFrame, batch: Batch) -> None:
         arrived = batch.remember(ARRIVED_REPORT_LINES, rows)
         with scratch(spark) as save:
-            earlier = batch.recall(ARRIVED_REPORT_LINES, arrived, LINE_KEY, save)
-            amounts = _net_amounts(DerivedSales(extract), earlier, arrived.unionByName(earlier))
+            earlier = arrived.recall(arrived.new, LINE_KEY, save)
+            amounts = _net_amounts(DerivedSales(extract, save), earlier, arrived.new.unionByName(earlier))
             batch.add_to_totals(LIVE_MONTHLY_MENU_SALES, amounts, REPORT_GRAIN, finish=_report_rows)
 
     lines = clean(extract.stream(RAW_ORDER_DETAIL, pace.bytes_per_batch), STG_ORDER_DETAIL)
@@ -52,8 +52,8 @@ def stream_monthly_menu_sales(
 
 def _net_amounts(sales: DerivedSales, before: DataFrame, after: DataFrame) -> DataFrame:
     """Return the report lines among the rows `after` a batch, and those `before` it with their signs turned."""
-    added = usable_rows(after, LINE_KEY).withColumn("sign", F.lit(1))
-    signed = added.unionByName(usable_rows(before, LINE_KEY).withColumn("sign", F.lit(-1)))
+    added = usable_rows(after, LINE_KEY, sales.save).withColumn("sign", F.lit(1))
+    signed = added.unionByName(usable_rows(before, LINE_KEY, sales.save).withColumn("sign", F.lit(-1)))
     headers = rows_near_keys(staged_rows(sales.tables, STG_ORDER_HEADER), after, ORDER_KEY)
     sold = with_orders(signed, sales.link_headers(headers, places=True), order_salt(after))
     lines = sales.link_items(sold).where(IS_REPORTED)
