@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from tests.rows import write_shop
 from tests.support import values
@@ -16,6 +16,7 @@ def test_jobs_and_their_options_follow_from_their_signatures():
     parser = build_parser()
     daily = parser.parse_args(["run_all_layers", "landing", "--run-time", "2023-03-01T06:00", "--freeze-cost"])
     assert (daily.job, daily.run_time, daily.freeze_cost) == (run_all_layers, datetime(2023, 3, 1, 6), True)
+    assert abs(parser.parse_args(["run_all_layers", "landing"]).run_time - datetime.now()) < timedelta(minutes=1)
     assert parser.parse_args(["validate_new_month", "folder", "--month", "2023-02-01"]).month == date(2023, 2, 1)
 
 

@@ -93,10 +93,12 @@ def test_incremental_runs_add_up_to_one_load_of_everything(spark, warehouse, sou
 def test_an_incremental_run_leaves_earlier_files_and_costs_alone(spark, warehouse, source):
     run_all_layers(spark, land_csv(source, **shop()), warehouse.root, datetime(2022, 4, 1), incremental=True)
     files = {table: set(warehouse.read(table).inputFiles()) for table in (STG_ORDER_DETAIL, FACT_ORDER_LINE)}
+    members = warehouse.latest(DIM_CUSTOMER)
     landing = land_csv(source, items=[item(cost="2.00")], lines=[line(1), line(2)])
     run_all_layers(spark, landing, warehouse.root, datetime(2022, 4, 2), incremental=True)
     assert all(earlier < set(warehouse.read(table).inputFiles()) for table, earlier in files.items())
     assert values(warehouse.read(FACT_ORDER_LINE), "order_detail_id", "cogs_amount") == [(1, 1), (2, 2)]
+    assert warehouse.latest(DIM_CUSTOMER) == members
 
 
 def test_staging_doubles_nothing_when_full_and_incremental_loads_alternate(warehouse, source):

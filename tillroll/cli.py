@@ -81,6 +81,8 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
         if kind is Pace:
             command.add_argument("--bytes-per-batch", type=int, help="how much a batch reads at most")
             command.add_argument("--interval", help="keep running, with a batch this often, such as '1 minute'")
+        elif name == "run_time":
+            command.add_argument(option, type=PARSERS[kind], default=datetime.now(), help="default: now")
         elif kind is bool:
             command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
         elif kind not in PARSERS or name == "role":

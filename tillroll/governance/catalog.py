@@ -37,7 +37,7 @@ def publish_to_catalog(spark: SparkSession, source: str, database: str, role: st
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
     for name in sorted(versions, key=lambda name: versions[name].sql is not None):
         version = versions[name]
-        rows = version.sql.format(**in_catalog) if version.sql else _files_sql(warehouse.folder.path(name), version)
+        rows = version.sql.format(**in_catalog) if version.sql else _files_sql(warehouse.folder.uri(name), version)
         spark.sql(_view_sql(in_catalog[name], version, rows, role))
     published = [(in_catalog[name], version.number) for name, version in versions.items()]
     return local_rows(spark, published, "view_name string, version long")

@@ -14,12 +14,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillroll.functions.times import time_literal
+from tillroll.jobs.dimensions import merge_staged
 from tillroll.jobs.fact import screen_orders
-from tillroll.model.staging import STG_ORDER_DETAIL, STG_ORDER_HEADER, StagedTable
+from tillroll.jobs.staging import STAGED_AT
+from tillroll.model.staging import STG_COUNTRY, STG_ORDER_DETAIL, STG_ORDER_HEADER, StagedTable
 from tillroll.model.star import FACT_ORDER_LINE, ORDER_HEADER_REJECTS, ORDER_LINE_REJECTS
 from tillroll.model.table import Table
 from tillroll.operators.arrivals import Arrivals
 from tillroll.operators.joins import lookup, rows_with_keys
+from tillroll.plans.dimensions import PLACES, Dimension
 from tillroll.plans.fact import LINE_KEY, ORDER_KEY, fact_rows, stamp_rejects, touched_months
 from tillroll.session import Save, in_parallel, scratch
 from tillroll.sources.warehouse import Warehouse, partitions_in
@@ -50,6 +53,13 @@ def merge_increment(warehouse: Warehouse, headers: Arrivals, lines: Arrivals, ru
         return in_parallel(warehouse.spark, update_fact, set_headers_aside, set_lines_aside)[0]
 
 
+def merge_latest_delivery(warehouse: Warehouse, dimension: Dimension) -> int:
+    """Merge a dimension's staged table as delivered when it was staged, so that no news means no work."""
+    inputs = (dimension.staged, STG_COUNTRY) if dimension is PLACES else (dimension.staged,)
+    staged_at = max(datetime.fromisoformat(warehouse.latest(table).progress[STAGED_AT]) for table in inputs)
+    return merge_staged(warehouse, warehouse, dimension, staged_at)
+
+
 def merge_newly_staged(warehouse: Warehouse, run_time: datetime) -> int:
     """Merge the orders that staging has gained since this last ran, and return the lines added."""
     merged_up_to = warehouse.latest(FACT_ORDER_LINE).progress

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import total
-from tillroll.jobs.dimensions import dimension_loads
+from tillroll.jobs.dimensions import dimension_loads, extend_calendar
 from tillroll.jobs.fact import load_fact
-from tillroll.jobs.increments import merge_newly_staged
+from tillroll.jobs.increments import merge_latest_delivery, merge_newly_staged
 from tillroll.jobs.raw import copy_loads, csv_loads
 from tillroll.jobs.report import report_load
 from tillroll.jobs.runs import Load, in_layers, run_loads
@@ -20,7 +20,7 @@ from tillroll.model import star
 from tillroll.model.raw import ALL_SOURCES, DEFAULT_RUN_TIME, FIRST_DELIVERY_TIME, LATER_DELIVERIES, SALES_SOURCES
 from tillroll.model.reporting import RPT_MONTHLY_MENU_SALES, TABLE_INVENTORY
 from tillroll.model.staging import SALES_STAGING
-from tillroll.plans.dimensions import MEMBERS, MENU
+from tillroll.plans.dimensions import MEMBERS, MENU, PLACES
 from tillroll.session import local_rows, union_all
 from tillroll.sources.extract import Tables, open_tables
 from tillroll.sources.warehouse import Warehouse
@@ -54,13 +54,17 @@ def layers_above_raw(
 
 
 def incremental_layers(warehouse: Warehouse, run_time: datetime) -> list[list[Load]]:
-    """Like `layers_above_raw`, but staging and the fact take in only the rows that are new to them."""
+    """Like `layers_above_raw`, but each table takes in only what is new to it."""
+    delivered = (PLACES, MENU, MEMBERS)
     return [
         [
             Load(table.name, partial(stage_new_rows, warehouse, table, run_time), WAITS_FOR.get(table.name, ()))
             for table in SALES_STAGING
         ],
-        dimension_loads(warehouse, warehouse, run_time, delivered_at=run_time),
+        [
+            Load(star.DIM_DATE.name, partial(extend_calendar, warehouse, run_time)),
+            *(Load(each.table.name, partial(merge_latest_delivery, warehouse, each)) for each in delivered),
+        ],
         [Load(star.FACT_ORDER_LINE.name, partial(merge_newly_staged, warehouse, run_time))],
         [report_load(warehouse)],
     ]

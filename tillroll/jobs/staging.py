@@ -23,8 +23,9 @@ from tillroll.sources.warehouse import Warehouse
 # Lines wait for headers, so that staging never holds lines that are newer than their orders.
 WAITS_FOR = {staging.STG_ORDER_DETAIL.name: (staging.STG_ORDER_HEADER.name,)}
 
-# The bookmark that names the version of the raw table up to which rows are staged; 0 means unknown.
+# The bookmarks of incremental staging: up to which version of the raw table, 0 if unknown, and when.
 STAGED_UP_TO = "raw_version"
+STAGED_AT = "staged_at"
 
 
 def reload_staged(warehouse: Warehouse, raw: Tables, table: StagedTable, run_time: datetime) -> int:
@@ -40,7 +41,8 @@ def stage_new_rows(warehouse: Warehouse, table: StagedTable, run_time: datetime)
         return 0
     new, earlier = warehouse.read_since(table.source, done)
     write = warehouse.replace if earlier is None else warehouse.append
-    return write(table, stage(new, table, run_time), progress={STAGED_UP_TO: latest}).rows_written
+    progress = {STAGED_UP_TO: latest, STAGED_AT: run_time.isoformat()}
+    return write(table, stage(new, table, run_time), progress=progress).rows_written
 
 
 def staging_loads(

@@ -14,6 +14,7 @@ from tillroll.operators.joins import link, lookup
 from tillroll.operators.salting import Salt, salt_for
 from tillroll.operators.screening import REASON
 from tillroll.plans.dimensions import MEMBERS, MENU, PLACES, Dimension
+from tillroll.session import in_parallel
 from tillroll.sources.warehouse import Notes, Partitions, Warehouse
 
 LINE_KEY = "order_detail_id"
@@ -68,13 +69,18 @@ def fact_rows(
 
     Member, place and day are looked up on the headers, which are several times fewer than the lines.
     """
+    hot_orders, hot_members, hot_places = in_parallel(
+        warehouse.spark,
+        lambda: order_salt(lines),
+        lambda: salt_for(headers, "customer_id", ORDER_KEY),
+        lambda: salt_for(headers, "location_id", ORDER_KEY),
+    )
     days = warehouse.read(DIM_DATE).selectExpr("date AS order_date", "dim_date_sk")
     orders = headers.selectExpr(*ORDER_COLUMNS, "CAST(order_ts AS DATE) AS order_date")
-    for dimension in (MEMBERS, PLACES):
-        salt = salt_for(headers, dimension.key, ORDER_KEY)
-        orders = link(orders, live_keys(warehouse, dimension), dimension.key, salt)
+    orders = link(orders, live_keys(warehouse, MEMBERS), "customer_id", hot_members)
+    orders = link(orders, live_keys(warehouse, PLACES), "location_id", hot_places)
     orders = link(orders, days, "order_date").withColumn("order_month", month_start("order_date"))
-    sold = with_orders(lines, orders, order_salt(lines))
+    sold = with_orders(lines, orders, hot_orders)
     delivery = written_at if is_correction else time_literal(None)
     audit = {
         "_dw_load_ts": written_at,

@@ -20,6 +20,10 @@ class Folder:
     def path(self, name: str = "") -> str:
         return f"{self.root}/{name}" if name else self.root
 
+    def uri(self, name: str = "") -> str:
+        """Return a path that means the same to every session, whatever its working folder and file system."""
+        return self._file_system.makeQualified(self._locate(name)).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._file_system.exists(self._locate(name))
 
