@@ -11,10 +11,18 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_extract
 from tests.rows import write_extract
+from tests.support import stoppable_writes
 from tillroll.session import CHECKPOINT_SETTING, build_session
 from tillroll.sources.warehouse import Warehouse
 
 
+def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
+    """Start the jobs that run side by side first and check them last, so that the other tests fill the wait."""
+    waiting = [test for test in items if "result" in test.fixturenames]
+    first_of_module = {test.module: test for test in reversed(waiting)}
+    items.sort(key=lambda test: (test is not first_of_module.get(test.module), test in waiting))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
@@ -32,7 +40,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
-    yield session
+    with stoppable_writes():
+        yield session
     session.stop()
 
 
@@ -51,6 +60,12 @@ def extracts(samples: Path, tmp_path_factory: pytest.TempPathFactory) -> dict[st
     }
 
 
+@pytest.fixture
+def result(request: pytest.FixtureRequest, results: dict):
+    """What the module's `results` fixture, which uses `side_by_side`, has run for this test."""
+    return results[request.node.nodeid].result()
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

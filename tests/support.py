@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.crosscheck import expected_sql
 from tillroll.model.table import Table
 from tillroll.sources.folder import Folder
+from tillroll.sources.warehouse import Warehouse
 
 DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
+_writes_until_stop: dict[str, int] = {}
+
 
 def connect(source: str | Path) -> duckdb.DuckDBPyConnection:
     """Return an in-process DuckDB connection with a view for each raw table of an extract folder."""
@@ -64,32 +67,41 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
 
 
 @contextmanager
-def stopped_before(table: Table, after_writes: int = 0) -> Iterator[None]:
-    """Expect the block to fail: it is stopped once it has written files for `table`, before it publishes them."""
-    publish, allowed = Folder.publish_text, iter(range(after_writes))
+def stoppable_writes() -> Iterator[None]:
+    publish = Folder.publish_text
 
     def publish_or_stop(folder: Folder, name: str, text: str) -> None:
-        if name.startswith(f"{table.name}/") and next(allowed, None) is None:
-            raise InterruptedError("stopped by the test")
+        table = folder.path(name.partition("/")[0])
+        if table in _writes_until_stop:
+            if not _writes_until_stop[table]:
+                raise InterruptedError("stopped by the test")
+            _writes_until_stop[table] -= 1
         publish(folder, name, text)
 
-    with patch.object(Folder, "publish_text", publish_or_stop), pytest.raises(Exception, match="stopped by the test"):
+    with patch.object(Folder, "publish_text", publish_or_stop):
+        yield
+
+
+@contextmanager
+def stopped_before(warehouse: Warehouse, table: Table, after_writes: int = 0) -> Iterator[None]:
+    """Expect the block to fail: it is stopped once it has written files for `table`, before it publishes them."""
+    _writes_until_stop[warehouse.folder.path(table.name)] = after_writes
+    with pytest.raises(Exception, match="stopped by the test"):
         yield
+    del _writes_until_stop[warehouse.folder.path(table.name)]
 
 
 @contextmanager
-def side_by_side(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[str, Future]]:
-    """Start `run` with the parameters of each selected test that uses this fixture; yield the futures by test id.
+def side_by_side(request: pytest.FixtureRequest, module: str, run: Callable, workers: int) -> Iterator[dict]:
+    """Start `run(spark, **parameters)` for each selected test of a module that takes a `result`.
 
     Jobs over a few rows leave most cores idle, so running several at once makes the suite much faster.
+    They get a session of their own, which the settings of other tests do not reach.
     """
-    tests = [
-        test
-        for test in request.session.items
-        if test.module is request.module and request.fixturename in test.fixturenames
-    ]
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        yield {test.nodeid: pool.submit(run, **test.callspec.params) for test in tests}
+    spark = request.getfixturevalue("spark").newSession()
+    tests = [test for test in request.session.items if test.module.__name__ == module and "result" in test.fixturenames]
+    with ThreadPoolExecutor(workers) as pool:
+        yield {test.nodeid: pool.submit(run, spark, **test.callspec.params) for test in tests}
         pool.shutdown(cancel_futures=True)
 
 

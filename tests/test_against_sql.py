@@ -101,15 +101,13 @@ DIMENSIONS = {
 pytestmark = pytest.mark.parametrize("extract", ["sample", "awkward", "empty"])
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session")
 def results(request, spark, extracts):
-    with side_by_side(request, lambda job, extract: job(spark, extracts[extract]).checkpoint()) as running:
-        yield running
-
+    def run(spark, job, extract):
+        return job(spark, extracts[extract]).checkpoint()
 
-@pytest.fixture
-def result(request, results):
-    return results[request.node.nodeid].result()
+    with side_by_side(request, __name__, run, workers=4) as running:
+        yield running
 
 
 @pytest.mark.parametrize("job", STATEMENTS)

@@ -67,7 +67,7 @@ def test_members_are_deleted_for_absence_and_revived_by_a_change(spark, source):
 def test_a_backlog_merged_in_parts_with_a_stop_ends_the_same(spark, warehouse, extracts, dimension, statement):
     deliveries = all_deliveries(Extract(spark, extracts["awkward"]), dimension)
     identity = (dimension.surrogate_key, dimension.key, "_dw_load_ts")
-    with stopped_before(dimension.table, after_writes=1):
+    with stopped_before(warehouse, dimension.table, after_writes=1):
         dimensions.merge_deliveries(warehouse, dimension, deliveries, per_write=3)
     early_keys = values(warehouse.read(dimension.table), *identity)
 

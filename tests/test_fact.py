@@ -68,7 +68,7 @@ def test_corrections_end_the_same_in_any_order_and_after_a_stop(spark, warehouse
     open_star(tables, warehouse.root)
     corrections = tables.read(RAW_ORDER_DETAIL_UPDATES)
     merge_corrections(warehouse, tables, corrections.where(f"load_ts = {time_sql(CORRECTION_TIMES[2])}"))
-    with stopped_before(FACT_ORDER_LINE, after_writes=1):
+    with stopped_before(warehouse, FACT_ORDER_LINE, after_writes=1):
         merge_corrections(warehouse, tables, corrections, per_write=1)
     fact = upsert_fact_corrections(spark, extracts["awkward"], warehouse.root)
     assert_matches_sql(fact, extracts["awkward"], "corrected_fact_lines")
@@ -95,7 +95,7 @@ def test_a_moved_line_refreshes_both_its_months_and_no_others(spark, warehouse,
     report_table = STORED_MONTHLY_MENU_SALES
     untouched = march_files()
     add_files(source, corrections=delivery(SECOND_DAY, line(4, 5, "7.00")))
-    with stopped_before(report_table):
+    with stopped_before(warehouse, report_table):
         refresh_report_months(spark, extract, warehouse.root)
     assert values(warehouse.read(report_table), "total_revenue") == [Decimal("5.00")] * 3
 

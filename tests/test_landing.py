@@ -101,7 +101,7 @@ def test_each_file_is_loaded_exactly_once_across_aborts_and_restarts(spark, ware
     assert values(attempts) == [(1, "ABORTED", 0, 0, 0), (2, "LOADED", 2, 2, 4), (3, "LOADED", 0, 2, 4)]
 
     land_csv(source, lines=[line(2)])
-    with stopped_before(RAW_ORDER_DETAIL):
+    with stopped_before(warehouse, RAW_ORDER_DETAIL):
         load_csv(warehouse, RAW_ORDER_DETAIL, good)
     assert load_csv(Warehouse(spark, warehouse.root), RAW_ORDER_DETAIL, good) == 1
     assert values(warehouse.read(RAW_ORDER_DETAIL), "order_detail_id") == [1, 1, 2]

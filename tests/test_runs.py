@@ -24,7 +24,7 @@ from tillroll.quality.loads import count_rejected_rows
 
 def test_failed_headers_skip_the_lines_and_nothing_else(spark, warehouse, source):
     extract = write_shop(source)
-    with stopped_before(STG_ORDER_HEADER):
+    with stopped_before(warehouse, STG_ORDER_HEADER):
         stage_sales_tables(spark, extract, warehouse.root)
     assert values(warehouse.read(LOAD_RUNS).where("state != 'SUCCEEDED'"), "load_name", "state", "error") == [
         ("stg_order_detail", "SKIPPED", "stg_order_header did not succeed"),
@@ -36,7 +36,7 @@ def test_failed_headers_skip_the_lines_and_nothing_else(spark, warehouse, source
 
 def test_the_fact_waits_for_all_dimensions_and_a_restart_repeats_none(spark, warehouse, source):
     extract = write_shop(source)
-    with stopped_before(DIM_CUSTOMER):
+    with stopped_before(warehouse, DIM_CUSTOMER):
         run_warehouse(spark, extract, warehouse.root)
     assert not warehouse.exists(FACT_ORDER_LINE)
     menu = warehouse.latest(DIM_MENU)
@@ -60,7 +60,7 @@ def test_the_daily_job_takes_in_the_next_day_after_a_stop(spark, warehouse, sour
     run_all_layers(spark, land_csv(source, **shop()), warehouse.root, datetime(2022, 4, 1))
     sale = {"headers": [header(2, datetime(2022, 4, 1, 12), customer_id=2)], "lines": [line(2, 2)]}
     landing = land_csv(source, items=[item(cost="2.00")], members=[member(2)], **sale)
-    with stopped_before(FACT_ORDER_LINE):
+    with stopped_before(warehouse, FACT_ORDER_LINE):
         run_all_layers(spark, landing, warehouse.root, datetime(2022, 4, 2), freeze_cost)
     assert values(warehouse.read(FACT_ORDER_LINE), "order_detail_id", "cogs_amount") == [(1, Decimal("1.00"))]
 
@@ -80,7 +80,7 @@ def test_incremental_runs_add_up_to_one_load_of_everything(spark, warehouse, sou
     }
     first, second, third = ({name: tables[name][part::3] for name in ("headers", "lines")} for part in range(3))
     run_all_layers(spark, land_csv(source, **{**tables, **first}), warehouse.root, incremental=True)
-    with stopped_before(ORDER_LINE_REJECTS):
+    with stopped_before(warehouse, ORDER_LINE_REJECTS):
         run_all_layers(spark, land_csv(source, **second), warehouse.root, incremental=True)
     run_all_layers(spark, land_csv(source, **third), warehouse.root, incremental=True)
 

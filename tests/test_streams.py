@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
-from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
 from tests.awkward import CORRECTION_TIMES, RELOAD_TIMES, awkward_tables
 from tests.rows import add_files, header, line, write_extract, write_shop
-from tests.support import assert_matches_sql, stopped_before, values
+from tests.support import assert_matches_sql, side_by_side, stopped_before, values
 from tillroll.model import star, streams
 from tillroll.model.staging import STG_ORDER_HEADER
 from tillroll.model.table import Table
+from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming.batches import Pace
 from tillroll.streaming.deliveries import stream_dim_customer, stream_dim_menu, stream_fact_corrections
 from tillroll.streaming.fact import stream_fact_order_line
@@ -25,17 +25,24 @@ FILE_BY_FILE = Pace(bytes_per_batch=1)
 
 AWKWARD = awkward_tables()
 
+RELOAD_GROUPS = (RELOAD_TIMES[:1], RELOAD_TIMES[1:4], RELOAD_TIMES[4:])
 
-def drain_with_a_stop(run: Callable, source: Path, arrivals: Sequence[dict], result: Table) -> DataFrame:
-    """Stream the first of three arrivals, stop halfway through the second, and restart with the third waiting."""
-    first, second, third = arrivals
-    write_extract(source, **{**AWKWARD, **first})
-    run()
-    add_files(source, **second)
-    with stopped_before(result):
-        run()
-    add_files(source, **third)
-    return run(pace=FILE_BY_FILE)
+
+@pytest.fixture(scope="session")
+def results(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("streams")
+
+    def drain_with_a_stop(spark, job, arrivals: Sequence[dict], table: Table, statement: str) -> DataFrame:
+        """Stream the first of three arrivals, stop halfway through the second, and restart with the third waiting."""
+        source, warehouse = folder / statement, Warehouse(spark)
+        first, second, third = arrivals
+        job(spark, write_extract(source, **{**AWKWARD, **first}), warehouse.root)
+        with stopped_before(warehouse, table):
+            job(spark, add_files(source, **second), warehouse.root)
+        return job(spark, add_files(source, **third), warehouse.root, pace=FILE_BY_FILE)
+
+    with side_by_side(request, __name__, drain_with_a_stop, workers=1) as running:
+        yield running
 
 
 def in_thirds(*tables: str) -> list[dict]:
@@ -47,7 +54,7 @@ def by_delivery(table: str, *groups: Sequence) -> list[dict]:
 
 
 @pytest.mark.parametrize(
-    ("job", "arrivals", "result", "statement"),
+    ("job", "arrivals", "table", "statement"),
     [
         (stream_stg_order_header, in_thirds("headers"), STG_ORDER_HEADER, "staged_headers"),
         (stream_truck_hourly_sales, in_thirds("headers"), streams.TRUCK_HOURLY_SALES, "hourly_truck_sales"),
@@ -62,24 +69,21 @@ def by_delivery(table: str, *groups: Sequence) -> list[dict]:
         ),
     ],
 )
-def test_a_stopped_stream_resumes_to_the_batch_result(spark, warehouse, source, job, arrivals, result, statement):
-    drained = drain_with_a_stop(partial(job, spark, str(source), warehouse.root), source, arrivals, result)
-    assert_matches_sql(drained, source, statement)
+def test_a_stopped_stream_resumes_to_the_batch_result(result, extracts, job, arrivals, table, statement):
+    assert_matches_sql(result, extracts["awkward"], statement)
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "result", "statement"),
+    ("job", "arrivals", "table", "statement"),
     [
-        (stream_dim_menu, "item_reloads", star.DIM_MENU, "menu_history"),
-        (stream_dim_customer, "member_reloads", star.DIM_CUSTOMER, "latest_members"),
+        (stream_dim_menu, by_delivery("item_reloads", *RELOAD_GROUPS), star.DIM_MENU, "menu_history"),
+        (stream_dim_customer, by_delivery("member_reloads", *RELOAD_GROUPS), star.DIM_CUSTOMER, "latest_members"),
     ],
 )
-def test_a_stopped_dimension_stream_applies_each_delivery_once(spark, warehouse, source, job, table, result, statement):
-    arrivals = by_delivery(table, RELOAD_TIMES[:1], RELOAD_TIMES[1:4], RELOAD_TIMES[4:])
-    drained = drain_with_a_stop(partial(job, spark, str(source), warehouse.root), source, arrivals, result)
-    assert_matches_sql(drained.drop(result.columns[0]), source, statement)
-    assert values(drained, result.columns[0]) == list(range(1, drained.count() + 1))
-    assert drained.schema == result.schema
+def test_a_stopped_dimension_stream_applies_each_delivery_once(result, extracts, job, arrivals, table, statement):
+    assert_matches_sql(result.drop(table.columns[0]), extracts["awkward"], statement)
+    assert values(result, table.columns[0]) == list(range(1, result.count() + 1))
+    assert result.schema == table.schema
 
 
 def test_staged_headers_are_counted_per_batch(spark, warehouse, source):
@@ -105,7 +109,7 @@ def test_a_replayed_batch_sets_rows_without_a_key_aside_only_once(spark, warehou
     run = partial(stream_fact_order_line, spark, write_shop(source, lines=[line(), line(None)]), warehouse.root)
     run()
     add_files(source, lines=[line(None)])
-    with stopped_before(star.FACT_ORDER_LINE):
+    with stopped_before(warehouse, star.FACT_ORDER_LINE):
         run()
     run()
     assert values(warehouse.read(star.ORDER_LINE_REJECTS), "reject_reason") == ["null_key"] * 2

@@ -42,7 +42,7 @@ def test_a_failed_or_stopped_write_changes_neither_rows_nor_progress(spark, ware
     before = warehouse.replace(NUMBERS, spark.range(2), progress={"step": 1})
     with pytest.raises(Exception, match="the last row is bad"):
         warehouse.replace(NUMBERS, spark.range(8).selectExpr("IF(id < 7, id, raise_error('the last row is bad')) id"))
-    with stopped_before(NUMBERS):
+    with stopped_before(warehouse, NUMBERS):
         warehouse.append(NUMBERS, spark.range(5), progress={"step": 2})
     assert warehouse.latest(NUMBERS) == before
     assert values(warehouse.read(NUMBERS), "id") == [0, 1]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -25,6 +25,8 @@ from tillroll.session import in_parallel, scratch
 from tillroll.sources.extract import Tables, open_tables
 from tillroll.sources.warehouse import Warehouse
 
+Enrich = Callable[[DataFrame], DataFrame]
+
 
 class BrokenHistoryError(RuntimeError):
     """A key of a type 2 dimension does not have exactly one open version."""
@@ -36,28 +38,32 @@ def merge_deliveries(
     deliveries: DataFrame,
     times: Sequence[datetime] | None = None,
     per_write: int = DELIVERIES_PER_WRITE,
+    enrich: Enrich = lambda verdicts: verdicts,
 ) -> int:
     """Merge full staged deliveries into the stored dimension, each on its own and in order of `load_ts`.
 
     Deliveries up to the latest one applied are ignored. Closed versions, their successors and the
     bookmark appear together, so a stop leaves the state before or after a delivery. Rejected rows go
-    to the dimension's rejects table first, which keeps a bookmark of its own.
+    to the dimension's rejects table first, which keeps a bookmark of its own. `enrich` adds attributes
+    from other tables once the keys have been judged.
     """
     times = delivery_times(deliveries) if times is None else times
     for table in (dimension.table, dimension.rejects):
         inherit_personal_data_tags(warehouse, table, deliveries.schema)
     backlog = pending_deliveries(warehouse, dimension.table, times, per_write)
-    return sum(_merge(warehouse, dimension, pending.among(deliveries), pending) for pending in backlog)
+    return sum(_merge(warehouse, dimension, pending.among(deliveries), pending, enrich) for pending in backlog)
 
 
 def merge_staged(
     warehouse: Warehouse, tables: Tables, dimension: Dimension, delivered_at: datetime = FIRST_DELIVERY_TIME
 ) -> int:
     """Merge the dimension's staged table as one full delivery."""
-    staged = staged_rows(tables, dimension.staged)
-    if dimension is plans.PLACES:
-        staged = plans.with_city_facts(staged, tables)
-    return merge_deliveries(warehouse, dimension, plans.as_delivery(staged, delivered_at), [delivered_at])
+    delivery = plans.as_delivery(staged_rows(tables, dimension.staged), delivered_at)
+
+    def enrich(verdicts: DataFrame) -> DataFrame:
+        return plans.with_city_facts(verdicts, tables) if dimension is plans.PLACES else verdicts
+
+    return merge_deliveries(warehouse, dimension, delivery, [delivered_at], enrich=enrich)
 
 
 def catch_up(warehouse: Warehouse, tables: Tables, dimension: Dimension) -> int:
@@ -186,12 +192,12 @@ def assign_surrogate_keys(spark: SparkSession, source: str, target: str | None =
     return warehouse.read(CUSTOMER_KEY_MAP)
 
 
-def _merge(warehouse: Warehouse, dimension: Dimension, deliveries: DataFrame, pending: Pending) -> int:
+def _merge(warehouse: Warehouse, dimension: Dimension, deliveries: DataFrame, pending: Pending, enrich: Enrich) -> int:
     stored = warehouse.read(dimension.table) if warehouse.has_rows(dimension.table) else None
     apply = apply_type_2 if dimension.keeps_history else apply_type_1
     with scratch(warehouse.spark) as save:
         screening = Screening(deliveries, dimension.key, save, within=["load_ts"])
-        verdicts = plans.stored_part(screening.verdicts, dimension)
+        verdicts = plans.stored_part(enrich(screening.verdicts), dimension)
 
         def merged() -> DataFrame:
             if stored is None and len(pending.times) == 1:
