@@ -111,6 +111,11 @@ def test_a_moved_line_refreshes_both_its_months_and_no_others(spark, warehouse,
     assert values(corrected, "order_id", "line_price", "_dw_update_ts") == [(4, Decimal("7.00"), SECOND_DAY)]
 
 
+def test_refreshing_after_every_single_delivery_gives_the_same_report(spark, extracts):
+    report = refresh_report_months(spark, extracts["awkward"], per_write=1)
+    assert_matches_sql(report, extracts["awkward"], "refreshed_monthly_menu_sales")
+
+
 def test_a_backfill_touches_only_the_lines_with_a_gap(spark, warehouse, source):
     extract = write_shop(
         source,

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -93,6 +95,25 @@ def test_staged_headers_are_counted_per_batch(spark, warehouse, source):
     assert sorted(version.rows_written for version in warehouse.history(STG_ORDER_HEADER, after=1)) == [1, 2, 3]
 
 
+def test_a_stream_with_an_interval_takes_in_files_until_it_is_stopped(spark, warehouse, source):
+    session, extract = spark.newSession(), write_shop(source)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_stg_order_header, session, extract, warehouse.root, pace=Pace(interval="1 second"))
+        while not session.streams.active and not running.done():
+            time.sleep(0.1)
+        for query in session.streams.active:
+            query.processAllAvailable()
+            # Files must appear whole, so this one is written elsewhere and linked into place.
+            add_files(source / "upload", headers=[header(2)])
+            (uploaded,) = source.glob("upload/*/*.parquet")
+            (source / uploaded.parent.name / "late.parquet").hardlink_to(uploaded)
+            # The first wait may end with a listing that began before the link.
+            for _ in range(2):
+                query.processAllAvailable()
+            query.stop()
+    assert values(running.result(), "order_id") == [1, 2]
+
+
 def test_a_line_waits_for_its_header_and_leaves_when_that_is_contradicted(spark, warehouse, source):
     def state_after(**files: list[dict]) -> tuple[list, list]:
         fact = stream_fact_order_line(spark, add_files(source, **files), warehouse.root)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import filter_by_keys
 from tillroll.operators.repeats import split_off_repeats
+from tillroll.operators.sizes import fits_broadcast
 from tillroll.session import Save, keep
 
 REASON = "reject_reason"
@@ -72,6 +73,9 @@ class Screening:
 
     def rejected(self) -> DataFrame:
         """Return every row of the rejected keys, with the reason."""
-        # Saved, the keys have a known size, and while they are few the table need not be shuffled again.
-        rows = filter_by_keys(self._rows, self._save(self._rejected_keys))
-        return rows.withColumn(REASON, F.expr(f"IF({self._key} IS NULL, '{NULL_KEY}', '{CONFLICT}')"))
+        keys = self._rejected_keys
+        if not fits_broadcast(keys):
+            # Saved, the keys have their true size, and while they are few the table need not be shuffled again.
+            keys = self._save(keys)
+        reason = F.expr(f"IF({self._key} IS NULL, '{NULL_KEY}', '{CONFLICT}')")
+        return filter_by_keys(self._rows, keys).withColumn(REASON, reason)
