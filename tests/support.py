@@ -20,6 +20,7 @@ from tillroll.sources.warehouse import Warehouse
 
 DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
+_publish = Folder.publish_text
 _writes_until_stop: dict[str, int] = {}
 
 
@@ -68,7 +69,7 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
 
 @contextmanager
 def stoppable_writes() -> Iterator[None]:
-    publish = Folder.publish_text
+    """Let `stopped_before` interrupt writes during the block, which may be nested."""
 
     def publish_or_stop(folder: Folder, name: str, text: str) -> None:
         table = folder.path(name.partition("/")[0])
@@ -76,7 +77,7 @@ def stoppable_writes() -> Iterator[None]:
             if not _writes_until_stop[table]:
                 raise InterruptedError("stopped by the test")
             _writes_until_stop[table] -= 1
-        publish(folder, name, text)
+        _publish(folder, name, text)
 
     with patch.object(Folder, "publish_text", publish_or_stop):
         yield

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.salting import SALT, Salt
 
-# How many ranges of keys `rows_with_keys` hands to the Parquet reader.
+# How many ranges of keys `rows_near_keys` hands to the Parquet reader.
 KEY_RANGES = 32
 
 
