@@ -24,6 +24,8 @@ from tillroll.streaming.batches import Pace
 
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = ("governance", "jobs", "members", "quality", "reports", "streaming")
+
 # How an option's text becomes a parameter of each type. Parameters of other types are for Python callers.
 PARSERS = {
     str: str,
@@ -36,8 +38,9 @@ PARSERS = {
 
 
 def find_jobs() -> dict[str, Job]:
-    listed = pkgutil.walk_packages(tillroll.__path__, "tillroll.")
-    modules = [import_module(each.name) for each in listed if each.name.count(".") > 1]
+    packages = [import_module(f"tillroll.{name}") for name in JOB_PACKAGES]
+    listed = [each for package in packages for each in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")]
+    modules = [import_module(each.name) for each in listed]
     return dict(sorted({job for module in modules for job in inspect.getmembers(module, _is_job)}))
 
 

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
-from tillroll.session import keep, scratch
+from tillroll.session import Save, keep, scratch
 
 
-def smallest_connected(links: DataFrame) -> DataFrame:
+def smallest_connected(links: DataFrame, save_result: Save = keep) -> DataFrame:
     """Return (`node`, `root`) for every node that a chain of two-column `links` joins to a smaller one."""
     one, other = links.columns
     with scratch(links.sparkSession) as save:
@@ -22,7 +22,7 @@ def smallest_connected(links: DataFrame) -> DataFrame:
         edges = save(ordered.where("high != low"))
         while not _are_stars(edges):
             edges = save(_small_star(_large_star(edges)))
-        return keep(edges.toDF("node", "root"))
+        return save_result(edges.toDF("node", "root"))
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
