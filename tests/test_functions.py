@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import metrics
 from tests.support import settings
+from tests import opinions
 from tillroll.functions import casts, health, money, times
 from tillroll.functions.sentiment import sentiment
 from tillroll.session import local_rows
@@ -117,6 +118,7 @@ def test_sentiment_reads_whole_texts_in_five_languages(spark):
     # These reviews are made up.
     praise = ["Great tacos, friendly crew", "Sehr lecker!", "¡Delicioso!", "Service rapide", "最高でした", "Not bad"]
     complaints = ["COLD and greasy", "Nicht besonders gut", "Muy caro", "Pas très bon", "おいしくない"]
+    complaints += ["Huge disappointment", "Got sick again", "I don’t love it", "Das Essen war fast roh", "Worst meal ever"]
     expected = {
         **dict.fromkeys(praise, 1),
         **dict.fromkeys([*complaints, "words " * 20_000 + "awful"], -1),
@@ -125,3 +127,10 @@ def test_sentiment_reads_whole_texts_in_five_languages(spark):
         "": None,
     }
     assert_maps(spark, "string", sentiment("value"), expected)
+
+
+def test_sentiment_is_right_on_four_in_five_reviews_that_the_word_lists_were_not_tuned_to(spark):
+    reviews = [(text, 1) for text in opinions.PRAISE] + [(text, -1) for text in opinions.COMPLAINTS]
+    scored = local_rows(spark, reviews, "text string, verdict int")
+    right = scored.where(F.signum(sentiment("text")) == F.col("verdict")).count()
+    assert len(reviews) >= 100 and right >= 0.8 * len(reviews)

@@ -1,57 +1,83 @@
-"""Telling praise from complaint by a small vocabulary of eating out.
+"""Telling praise from complaint by general word lists, one for each language.
 
-Reviews carry no ratings to learn from, and their language labels are unreliable, so the words of all
-five languages are looked for in every text.
+Reviews carry no ratings to learn from and their language labels are unreliable, so a text is read with the
+lexicon whose words it uses most. `lexicons/<language>.toml` holds comma-separated terms, in which `*` stands
+for any ending:
+
+    common          frequent words that mark the language
+    praise          terms of approval
+    complaint       terms of disapproval
+    negations       words that turn round a term among the next four words of their clause
+    denials         what turns round the term right before it
+    contrasts       words that, like punctuation, end a clause
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import tomllib
+from dataclasses import dataclass
+from functools import cache
+from importlib.resources import files
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Words and phrases of approval, by language.
-PRAISE = {
-    "en": "again, best, crisp, delicious, fair, fast, fresh, friendly, good, great, huge, love, perfect, tasty",
-    "de": "frisch, freundlich, gern wieder, große portion, gut, knusprig, lecker, perfekt, schnell, schön, würzig",
-    "es": "amable, buena, buenísimo, bueno, delicioso, excelente, fresco, perfecto, rápido, rico, volveré",
-    "fr": "bon, croustillant, délicieux, excellent, frais, généreux, parfait, rapide, reviendra, sympa",
-    "ja": "おいしい, おいしかった, 美味しい, 美味しかった, 熱々, 最高, 親切, 早く, また来, 満足",
-}
 
-# Words and phrases of disapproval, by language.
-COMPLAINT = {
-    "en": "awful, bad, bland, cold, disagreed, greasy, lukewarm, missing, rude, salty, slow, tiny, too long, wrong",
-    "de": "enttäuscht, fad, falsch, gewartet, kalt, langsam, lauwarm, leider, schlecht, teuer, unfreundlich",
-    "es": "caro, decepción, fría, frío, lento, malo, pequeña, por qué, precio alto, salado",
-    "fr": "attente, cher, déçu, déçue, fade, froid, lent, manquait, mauvais, tiède",
-    "ja": "おいしくな, まずい, 遅い, 高い, 残念, 少な, 冷め, 別の品, 待たされ",
-}
+@dataclass(frozen=True)
+class Lexicon:
+    """One language's terms. Where words are not `spaced`, a term matches anywhere."""
 
-# Words that turn round the meaning of what follows within two words.
-NEGATIONS = "not, never, isn't, wasn't, won't, nicht, nie, kein, keine, no, nunca, pas, jamais"
+    common: str
+    praise: str
+    complaint: str
+    negations: str = ""
+    denials: str = ""
+    contrasts: str = ""
+    spaced: bool = True
 
-# Japanese has no spaces, so its phrases match anywhere.
-UNSPACED_LANGUAGES = ("ja",)
+    def evidence(self, text: Column) -> Column:
+        """Count the signs that a lower-case text is in this language."""
+        return F.regexp_count(text, F.lit(self._any_of(self.common, self.praise, self.complaint, self.negations)))
 
+    def score(self, text: Column) -> Column:
+        terms = self._any_of(self.praise, self.complaint)
+        filler = rf"(?!{self._any_of(self.contrasts)})[\p{{L}}']+ "
+        lead_in = rf"(?:{self._any_of(self.negations)} (?:{filler}){{0,3}}?)"
+        opinions = F.regexp_extract_all(text, F.lit(f"{lead_in}?{terms}{self._denial}?"), 0)
+        praise, complaint = self._any_of(self.praise), self._any_of(self.complaint)
 
-def sentiment(text: str) -> Column:
-    """Score a whole text from -1, all complaint, to 1, all praise; null if it says neither."""
-    lowered = F.lower(F.expr(text))
-    negation = rf"(?<!\p{{L}})(?:{_any_of(NEGATIONS)}) (?:\p{{L}}+ ){{0,1}}"
-    praise, complaint = _pattern(PRAISE), _pattern(COMPLAINT)
-    patterns = (praise, complaint, negation + praise, negation + complaint)
-    praises, complaints, denied_praises, denied_complaints = (F.regexp_count(lowered, F.lit(each)) for each in patterns)
-    balance = (praises - 2 * denied_praises) - (complaints - 2 * denied_complaints)
-    return F.try_divide(balance, praises + complaints)
+        def add(sums: Column, opinion: Column) -> Column:
+            # A listed phrase may itself begin with a negation, as "nie wieder" does, and then counts as listed.
+            denies_complaint = opinion.rlike(rf"\A{lead_in}?{complaint}{self._denial}?\z")
+            approves = opinion.rlike(rf"\A{praise}\z") | (denies_complaint & ~opinion.rlike(rf"\A{complaint}\z"))
+            return F.array(sums[0] + F.when(approves, 1).otherwise(-1), sums[1] + 1)
+
+        return F.aggregate(opinions, F.lit([0, 0]), add, lambda sums: F.try_divide(sums[0], sums[1]))
+
+    @property
+    def _denial(self) -> str:
+        return f"(?:{' ' if self.spaced else ''}{self._any_of(self.denials)})"
 
+    def _any_of(self, *lists: str) -> str:
+        """Return a pattern for the longest of the terms that matches at a place."""
+        terms = {" ".join(term.split()) for listed in lists for term in listed.split(",")} - {""}
+        pattern = "|".join(sorted(terms, key=lambda term: (-len(term), term))).replace("*", r"\p{L}*+") or "(?!)"
+        return rf"(?:(?<!\p{{L}})(?=\p{{L}})(?:{pattern})(?!\p{{L}}))" if self.spaced else f"(?:(?=\\P{{ASCII}})(?:{pattern}))"
 
-def _pattern(vocabulary: Mapping[str, str]) -> str:
-    words = "|".join(_any_of(listed) for language, listed in vocabulary.items() if language not in UNSPACED_LANGUAGES)
-    phrases = "|".join(_any_of(vocabulary[language]) for language in UNSPACED_LANGUAGES)
-    return rf"(?:(?<!\p{{L}})(?:{words})(?!\p{{L}})|(?=\P{{ASCII}})(?:{phrases}))"
 
+@cache
+def lexicons() -> list[Lexicon]:
+    paths = sorted(files(__package__).joinpath("lexicons").iterdir(), key=lambda path: path.name)
+    return [Lexicon(**tomllib.loads(path.read_text(encoding="utf-8"))) for path in paths]
+
+
+def sentiment(text: str) -> Column:
+    """Score a whole text from -1, all complaint, to 1, all praise; null if it says neither."""
+    plain = F.regexp_replace(F.translate(F.lower(F.expr(text)), "’", "'"), r"[\t  ]+", " ")
+
+    def read_in(language: Column) -> Column:
+        return F.coalesce(*(F.when(language == number, each.score(plain)) for number, each in enumerate(lexicons())))
 
-def _any_of(listed: str) -> str:
-    return listed.replace(", ", "|")
+    ranked = (F.struct(each.evidence(plain).alias("signs"), F.lit(n).alias("language")) for n, each in enumerate(lexicons()))
+    # The one-element array makes Spark work the language out once.
+    return F.transform(F.array(F.greatest(*ranked)["language"]), read_in)[0]
