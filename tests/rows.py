@@ -119,13 +119,20 @@ def write_shop(folder: Path, **tables: Sequence[dict]) -> str:
     return write_extract(folder, **shop(**tables))
 
 
+def land_file(folder: Path, name: str, **table: Sequence[dict]) -> str:
+    """Write the rows of one table to a named CSV file below a landing folder, and return the folder's path."""
+    ((subject, rows),) = table.items()
+    (folder / name).parent.mkdir(parents=True, exist_ok=True)
+    with (folder / name).open("w", newline="", encoding="utf-8") as file:
+        writer = csv.DictWriter(file, TABLES[subject].columns, lineterminator="\n")
+        writer.writeheader()
+        writer.writerows(rows)
+    return str(folder)
+
+
 def land_csv(folder: Path, **tables: Sequence[dict]) -> str:
     """Add one CSV file for each of the named tables to a landing folder, and return its path."""
     folder.mkdir(exist_ok=True)
     for name, rows in tables.items():
-        path = folder / f"{TABLES[name].name}_{len(list(folder.iterdir())):03d}.csv"
-        with path.open("w", newline="", encoding="utf-8") as file:
-            writer = csv.DictWriter(file, TABLES[name].columns, lineterminator="\n")
-            writer.writeheader()
-            writer.writerows(rows)
+        land_file(folder, f"{TABLES[name].name}_{len(list(folder.iterdir())):03d}.csv", **{name: rows})
     return str(folder)

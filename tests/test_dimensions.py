@@ -82,10 +82,12 @@ def test_a_backlog_merged_in_parts_with_a_stop_ends_the_same(spark, warehouse, e
     assert (warehouse.latest(dimension.table), warehouse.latest(dimension.rejects)) == finished
 
 
-def test_a_delivery_older_than_the_latest_is_ignored_with_a_warning(spark, warehouse, source, caplog):
-    dimensions.merge_staged(warehouse, Extract(spark, write_extract(source, items=[item()])), MENU, MARCH)
-    assert dimensions.merge_staged(warehouse, Extract(spark, str(source)), MENU, FEBRUARY) == 0
-    assert "ignoring 1 deliveries" in caplog.text
+def test_a_delivery_older_than_the_latest_is_set_aside_once(spark, warehouse, source):
+    dimensions.load_dim_menu(spark, write_extract(source, item_reloads=delivery(MARCH, item(1))), warehouse.root)
+    write_extract(source, item_reloads=delivery(FEBRUARY, item(2)))
+    for _ in range(2):
+        assert values(dimensions.load_dim_menu(spark, str(source), warehouse.root), "menu_item_id") == [1]
+    assert values(warehouse.read(MENU.rejects), "menu_item_id", "reject_reason") == [(2, "late_delivery")]
 
 
 @pytest.mark.parametrize("versions", [[(True, END_OF_TIME)] * 2, [(False, MARCH)], [(True, MARCH)]])

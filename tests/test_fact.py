@@ -11,7 +11,7 @@ from tests.support import assert_matches_sql, stopped_before, values
 from tillroll.functions.times import time_sql
 from tillroll.jobs.corrections import correction_counts, merge_corrections, upsert_fact_corrections
 from tillroll.jobs.fact import load_fact, load_fact_order_line, open_star
-from tillroll.jobs.periods import add_month_and_compare
+from tillroll.jobs.periods import add_month_and_compare, add_month_incrementally
 from tillroll.jobs.raw import copy_loads
 from tillroll.jobs.relinking import backfill_keys, backfill_missing_fact_keys, load_fact_frozen_cost
 from tillroll.jobs.report import refresh_report_months
@@ -19,7 +19,9 @@ from tillroll.model import star
 from tillroll.model.raw import RAW_ORDER_DETAIL, RAW_ORDER_DETAIL_UPDATES, RAW_ORDER_HEADER, SALES_SOURCES
 from tillroll.model.reporting import STORED_MONTHLY_MENU_SALES
 from tillroll.model.star import FACT_ORDER_LINE
+from tillroll.plans.sales import DerivedSales
 from tillroll.quality.acceptance import validate_new_month
+from tillroll.quality.reconciliation import revenue_tieback
 from tillroll.sources.extract import Extract
 
 FIRST_RUN, SECOND_DAY, THIRD_DAY = (datetime(2023, 2, day) for day in (1, 2, 3))
@@ -111,9 +113,53 @@ def test_a_moved_line_refreshes_both_its_months_and_no_others(spark, warehouse,
     assert values(corrected, "order_id", "line_price", "_dw_update_ts") == [(4, Decimal("7.00"), SECOND_DAY)]
 
 
-def test_refreshing_after_every_single_delivery_gives_the_same_report(spark, extracts):
-    report = refresh_report_months(spark, extracts["awkward"], per_write=1)
-    assert_matches_sql(report, extracts["awkward"], "refreshed_monthly_menu_sales")
+def test_the_report_is_refreshed_after_each_delivery_unless_told_to_fold_them(spark, warehouse, extracts):
+    singly = refresh_report_months(spark, extracts["awkward"], warehouse.root)
+    touching = [version for version in warehouse.history(FACT_ORDER_LINE) if version.details.get("touched")]
+    assert [len(version.details["outcomes"]) for version in touching] == [1] * len(touching) and len(touching) > 2
+    assert warehouse.latest(STORED_MONTHLY_MENU_SALES).number == 1 + len(touching)
+    assert values(refresh_report_months(spark, extracts["awkward"], per_write=16)) == values(singly)
+
+
+def test_a_full_merge_rewrites_only_the_months_that_differ(spark, warehouse, tmp_path):
+    def files(month: int) -> list[str]:
+        return warehouse.read(FACT_ORDER_LINE, [f"2022-0{month}-01"]).inputFiles()
+
+    load_fact_order_line(spark, write_shop(tmp_path / "first", **THREE_MONTHS), warehouse.root, FIRST_RUN)
+    march = files(3)
+    moved = write_shop(tmp_path / "second", headers=THREE_MONTHS["headers"], lines=[line(3, 3), line(4, 5), line(5, 5)])
+    fact = load_fact_order_line(spark, moved, warehouse.root, SECOND_DAY)
+    assert values(fact, "order_detail_id", "month(order_date)") == [(3, 3), (4, 5), (5, 5)]
+    assert (files(3), files(4)) == (march, [])
+    merged = warehouse.latest(FACT_ORDER_LINE)
+    load_fact_order_line(spark, moved, warehouse.root, THIRD_DAY)
+    assert warehouse.latest(FACT_ORDER_LINE) == merged
+
+
+def test_a_line_that_a_correction_moved_is_not_doubled_when_its_old_month_changes(spark, warehouse, source):
+    extract = write_shop(source, **THREE_MONTHS, corrections=delivery(SECOND_DAY, line(3, 5)))
+    upsert_fact_corrections(spark, extract, warehouse.root)
+    fact = load_fact_order_line(spark, add_files(source, lines=[line(6, 3)]), warehouse.root, THIRD_DAY)
+    assert values(fact, "order_detail_id", "month(order_date)") == [(3, 5), (4, 4), (5, 5), (6, 3)]
+
+
+def test_a_month_added_incrementally_only_appends(spark, warehouse, source, tmp_path):
+    for load in copy_loads(warehouse, Extract(spark, write_shop(source)), SALES_SOURCES):
+        load.action()
+    new = Extract(spark, write_extract(tmp_path / "new", headers=[header(2, datetime(2023, 1, 9))], lines=[line(2, 2)]))
+    fact = add_month_incrementally(warehouse, new.read(RAW_ORDER_HEADER), new.read(RAW_ORDER_DETAIL))
+    assert values(fact, "order_detail_id") == [1, 2]
+    assert sum(version.rows_written for version in warehouse.history(FACT_ORDER_LINE)) == 2
+
+
+def test_the_tieback_notices_a_damaged_report(spark, source, monkeypatch):
+    extract, sound = write_shop(source, **THREE_MONTHS), DerivedSales.monthly_report
+
+    def losing_a_month(sales: DerivedSales):
+        return sound(sales).where("month_name != 'April'") if sales.tables.root == extract else sound(sales)
+
+    monkeypatch.setattr(DerivedSales, "monthly_report", losing_a_month)
+    assert values(revenue_tieback(spark, extract)) == [("FACT_TABLE", 15), ("REPORTING_VIEW", 10), ("STAGING", 15)]
 
 
 def test_a_backfill_touches_only_the_lines_with_a_gap(spark, warehouse, source):
@@ -140,6 +186,7 @@ def test_a_frozen_cost_stays_even_if_it_is_unknown(spark, warehouse, source):
     )
     frozen = [(1, Decimal("2.00")), (2, None), (3, Decimal("2.00"))]
     assert values(load_fact_frozen_cost(spark, extract, warehouse.root), "order_detail_id", "cogs_amount") == frozen
-    add_files(source, item_reloads=delivery(SECOND_DAY, item(1, "3.00")), lines=[line(4, 2)])
+    add_files(source, item_reloads=delivery(SECOND_DAY, item(1, "3.00")), lines=[line(4, 2), line(5, 1)])
     reloaded = load_fact_frozen_cost(spark, extract, warehouse.root, THIRD_DAY)
-    assert values(reloaded, "order_detail_id", "cogs_amount") == [*frozen, (4, Decimal("3.00"))]
+    assert values(reloaded, "order_detail_id", "cogs_amount") == [*frozen, (4, Decimal("3.00")), (5, Decimal("3.00"))]
+    assert values(reloaded.where("order_detail_id > 3"), "order_detail_id", "_dw_load_ts") == [(4, THIRD_DAY), (5, SECOND_DAY)]

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
-from tests.rows import header, line, member, write_shop
+from tests.rows import add_files, delivery, header, line, member, write_shop
 from tests.support import values
-from tillroll.governance.catalog import publish_to_catalog, query_warehouse
+from tillroll.governance.catalog import monthly_overview, publish_to_catalog, query_warehouse
 from tillroll.governance.masking import mask, roles_held
 from tillroll.governance.tagging import tag_inventory
+from tillroll.jobs.corrections import upsert_fact_corrections
 from tillroll.jobs.dimensions import merge_staged
-from tillroll.jobs.layers import build_layers
+from tillroll.jobs.layers import build_layers, load_extract
 from tillroll.jobs.staging import load_stg_customer_loyalty
 from tillroll.model.reporting import RPT_MONTHLY_MENU_SALES
 from tillroll.model.staging import STG_CUSTOMER_LOYALTY
@@ -63,7 +64,7 @@ def test_a_tag_set_by_hand_outlasts_reloads_and_reaches_the_dimension(spark, war
     for name in ("city", "children_count"):
         warehouse.annotate(STG_CUSTOMER_LOYALTY, name, tags={"PII": "NAME"})
     load_stg_customer_loyalty(spark, write_shop(source), warehouse.root)
-    merge_staged(warehouse, warehouse, MEMBERS)
+    merge_staged(warehouse, warehouse, MEMBERS, datetime(2023, 2, 1))
     seen = mask(warehouse.read(MEMBERS.table), "analyst")
     assert values(seen, "city", "children_count", "country") == [("**MASKED**", None, "Norland")]
 
@@ -91,3 +92,28 @@ def test_catalog_views_have_the_rows_types_comments_and_tags_of_the_tables(spark
     assert reader.catalog.listColumns("for_analysts.dim_customer")[2].description == "Given name"
     properties = dict(reader.sql("SHOW TBLPROPERTIES for_analysts.dim_customer").collect())
     assert (properties["DATA_CLASSIFICATION"], properties["e_mail.PII"]) == ("Restricted", "EMAIL")
+
+
+def test_published_views_follow_every_load_and_the_report_is_never_redefined(spark, warehouse, source):
+    reader, databases = spark.newSession(), {"analyst": "live_analyst", "engineer": "live_engineer"}
+
+    def seen() -> list[tuple]:
+        return values(monthly_overview(reader, databases), "month(month_start_date)", "role_name", "revenue", "distinct_emails")
+
+    def definition() -> list:
+        return reader.sql("DESCRIBE EXTENDED live_analyst.rpt_monthly_menu_sales").collect()
+
+    load_extract(spark, write_shop(source), warehouse.root)
+    for role, database in databases.items():
+        publish_to_catalog(spark, warehouse.root, database, role)
+    march, defined = [(3, "analyst", 5, 1), (3, "engineer", 5, 1)], definition()
+    assert seen() == march
+
+    april = [header(key, datetime(2022, 4, 2), customer_id=key - 1) for key in (2, 3)]
+    load_extract(spark, add_files(source, members=[member(2)], headers=april, lines=[line(2, 2), line(3, 3)]), warehouse.root)
+    assert seen() == [*march, (4, "analyst", 10, 1), (4, "engineer", 10, 2)]
+    add_files(source, corrections=delivery(datetime(2023, 2, 2), line(1, 1, "8.00")))
+    upsert_fact_corrections(spark, str(source), warehouse.root)
+    assert (seen()[0], definition()) == ((3, "analyst", 8, 1), defined)
+    with pytest.raises(ValueError, match="another role"):
+        publish_to_catalog(spark, warehouse.root, "live_analyst", "engineer")

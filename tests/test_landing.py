@@ -7,13 +7,23 @@ import gzip
 import random
 from collections import Counter
 from datetime import datetime
+from itertools import permutations
+from pathlib import Path
 
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.rows import TABLES, item, land_csv, line
+from tests.rows import TABLES, header, item, land_csv, land_file, line, member
 from tests.support import stopped_before, values
-from tillroll.jobs.raw import LoadAbortedError, attempt_line_loads, load_csv, load_json_arrays, load_landing
+from tillroll.jobs import raw
+from tillroll.jobs.raw import (
+    LoadAbortedError,
+    attempt_line_loads,
+    load_csv,
+    load_json_arrays,
+    load_landing,
+    load_raw_by_pattern,
+)
 from tillroll.model.raw import (
     ALL_SOURCES,
     RAW_MENU,
@@ -23,8 +33,7 @@ from tillroll.model.raw import (
     RAW_TRUCK_TELEMETRY,
 )
 from tillroll.quality.profiles import control_totals
-from tillroll.sources.folder import Folder
-from tillroll.sources.landing import landed_files
+from tillroll.sources.landing import Landing
 from tillroll.sources.warehouse import Warehouse
 
 
@@ -59,21 +68,64 @@ def test_any_text_survives_and_columns_bind_by_position(warehouse, tmp_path, quo
     assert totals[2:] == (len(texts), texts.count(""), sum(map(len, texts)))
 
 
-def test_files_of_one_load_may_differ_in_line_ends_and_compression(warehouse, tmp_path):
-    (tmp_path / "truck_reviews_1.csv.gz").write_bytes(gzip.compress(b'a,b,c,d,e\r\n,,,"one\r\ntwo",1\r\n'))
-    (tmp_path / "truck_reviews_2.csv").write_bytes(b"a,b,c,d,e\n,,,three,2\n")
-    (tmp_path / "truck_reviews_3.csv").write_bytes(b"a,b,c,d,e\r,,,four,3\r")
+@pytest.mark.parametrize("numbers", list(permutations([1, 2, 3])))
+def test_files_of_one_load_may_differ_in_line_ends_and_compression(warehouse, tmp_path, numbers):
+    first, second, third = (tmp_path / f"truck_reviews_{number} [é] 100%.csv" for number in numbers)
+    first.with_suffix(".csv.gz").write_bytes(gzip.compress(b"a" * 9000 + b',b,c,d,e\r\n,,,"one\r\ntwo",1\r\n'))
+    second.write_bytes(b"a,b,c,d,e\n,,,three,2\n")
+    third.write_bytes(b'a,b,c,d,e\r,,,"four",3\r')
+    (tmp_path / "truck_reviews_4.csv").touch()
     load_csv(warehouse, RAW_TRUCK_REVIEWS, str(tmp_path))
     assert values(warehouse.read(RAW_TRUCK_REVIEWS), "review") == ["four", "one\r\ntwo", "three"]
 
 
 def test_a_table_takes_its_own_files_only(spark, tmp_path):
-    own = ["raw_truck.csv", "raw_truck_2023-02-01.csv.gz", "truck-1.csv"]
-    for name in [*own, "raw_truck_reviews.csv", "truck_reviews_1.csv", "old_truck.csv", "raw_truck.csv.part"]:
+    own = ["2023_truck.csv", "raw_truck.csv", "raw_truck_2023-02-01.csv.gz", "truck.csv_0_0_0.csv", "truck_part1.csv"]
+    strays = ["old_truck.csv", "raw_truck.csv.part"]
+    for name in [*own, *strays, "raw_truck_reviews.csv", "truck_reviews_1.csv"]:
         (tmp_path / name).touch()
-    assert landed_files(Folder(spark, str(tmp_path)), RAW_TRUCK, "csv") == own
+    landing = Landing(spark, str(tmp_path))
+    assert (landing.files_of(RAW_TRUCK), landing.unclaimed(ALL_SOURCES)) == (own, strays)
     with pytest.raises(FileNotFoundError):
-        landed_files(Folder(spark, str(tmp_path / "misspelt")), RAW_TRUCK, "csv")
+        Landing(spark, str(tmp_path / "misspelt"))
+
+
+def test_patterns_route_files_and_the_unclaimed_are_reported(spark, warehouse, source):
+    land_file(source, "till/Lines-A.txt", lines=[line(1), line(1)])
+    land_file(source, "till/lines-b.txt", lines=[line(2)])
+    land_file(source, "menu_part1.csv", items=[item(1)])
+    for _ in range(2):
+        found = load_raw_by_pattern(spark, str(source), warehouse.root, {"raw_order_detail": "till/Lines.*"})
+        assert values(found.where("row_count IS DISTINCT FROM 0")) == [
+            ("raw_menu", "LOADED", 1, 3),
+            ("raw_order_detail", "LOADED", 2, 4),
+            ("till/lines-b.txt", "UNCLAIMED", None, None),
+        ]
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        {"members": [member(sign_up_date="2021")]},
+        {"members": [member(birthday_date="1990-01-05 rubbish")]},
+        {"members": [member(birthday_date="1990-02-30")]},
+        {"headers": [header(order_ts="2022")]},
+        {"headers": [header(order_ts="2022-03-10 12:00:00+02:00")]},
+    ],
+)
+def test_dates_and_times_must_be_written_in_full_and_alone(warehouse, source, rows):
+    (table,) = map(TABLES.get, rows)
+    with pytest.raises(LoadAbortedError, match=rf"malformed data in {table.name}\.\w+$"):
+        load_csv(warehouse, table, land_csv(source, **rows))
+    assert not warehouse.exists(table)
+
+
+def test_a_load_reads_only_recent_versions_to_know_its_files(warehouse, source, monkeypatch):
+    monkeypatch.setattr(raw, "WRITES_PER_FILE_LIST", 2)
+    for number in range(4):
+        load_csv(warehouse, RAW_ORDER_DETAIL, land_csv(source, lines=[line(number)]))
+    Path(warehouse.root, "raw_order_detail/_versions/000001.json").write_text("no longer readable")
+    assert load_csv(warehouse, RAW_ORDER_DETAIL, land_csv(source, lines=[line(4)])) == 1
 
 
 @pytest.mark.parametrize(
@@ -84,6 +136,9 @@ def test_a_table_takes_its_own_files_only(spark, tmp_path):
         pytest.param("1,abc,3,,1,1,2.5,2.5,0", id="text for an id"),
         pytest.param('1,2,3,,1,1,"1,25",2.5,0', id="decimal comma"),
         pytest.param('1,2,3,"a"b",1,1,1,1,0', id="stray quote"),
+        pytest.param('1,2,3,,1,1,1,1,"0\n2,2,3,,1,1,1,1,0\n3,2,3,,1,1,1,1,0', id="unclosed quote"),
+        pytest.param('1,2,3,,1,1,1,1,"0\n2,2,3,"",1,1,1,1,0', id="unclosed quote before doubled ones"),
+        pytest.param('1,2,3,12",1,1,1,1,0\n2,2,3,,1,1,1,1,"0\n3,2,3,,1,1,1,1,0', id="unclosed quote after an inch mark"),
     ],
 )
 def test_one_bad_row_aborts_the_whole_load(warehouse, source, bad_row):

@@ -79,10 +79,11 @@ def test_incremental_runs_add_up_to_one_load_of_everything(spark, warehouse, sou
         if name in shop()
     }
     first, second, third = ({name: tables[name][part::3] for name in ("headers", "lines")} for part in range(3))
-    run_all_layers(spark, land_csv(source, **{**tables, **first}), warehouse.root, incremental=True)
+    run = partial(run_all_layers, spark, target=warehouse.root, run_time=DEFAULT_RUN_TIME, incremental=True)
+    run(land_csv(source, **{**tables, **first}))
     with stopped_before(warehouse, ORDER_LINE_REJECTS):
-        run_all_layers(spark, land_csv(source, **second), warehouse.root, incremental=True)
-    run_all_layers(spark, land_csv(source, **third), warehouse.root, incremental=True)
+        run(land_csv(source, **second))
+    run(land_csv(source, **third))
 
     everything = write_extract(tmp_path / "everything", **tables)
     assert_matches_sql(warehouse.read(STG_ORDER_DETAIL), everything, "staged_lines")

@@ -19,7 +19,7 @@ from tillroll.members.activity import member_lifetime_value
 from tillroll.model.raw import DEFAULT_RUN_TIME, RAW_ORDER_HEADER
 from tillroll.model.staging import SALES_STAGING, STG_CUSTOMER_LOYALTY, STG_ORDER_DETAIL, STG_ORDER_HEADER
 from tillroll.model.star import FACT_SURROGATE_KEYS
-from tillroll.operators.joins import lookup, rows_with_keys
+from tillroll.operators.joins import lookup, rows_near_keys, rows_with_keys
 from tillroll.operators.repeats import split_off_repeats
 from tillroll.operators.salting import salt_for
 from tillroll.operators.screening import judge_keys, usable_rows
@@ -81,13 +81,36 @@ def test_a_key_is_judged_partly_before_its_only_shuffle(spark, final_plan):
     assert "partial_min" in below_the_shuffle
 
 
-@pytest.mark.parametrize(("limit", "bypasses"), [("10m", False), ("4k", True), ("10b", False)])
-def test_unique_rows_bypass_the_shuffle_only_while_the_repeats_fit_a_broadcast(spark, limit, bypasses):
+@pytest.mark.parametrize("reused", [False, True])
+@pytest.mark.parametrize(("limit", "is_large"), [("10m", False), ("4k", True), ("10b", True)])
+def test_of_a_large_table_only_the_suspect_rows_are_compared(spark, final_plan, limit, is_large, reused):
     # The first block of ids holds the hot key, which casts doubt on its neighbours.
-    spared_rows = sum(key % 3 > 0 for key in range(64, 90_000)) if bypasses else 0
+    spared_rows = sum(key % 3 > 0 for key in range(64, 90_000)) if is_large else 0
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
-        unique, doubtful = split_off_repeats(hot_rows(spark), "key")
+        unique, doubtful = split_off_repeats(hot_rows(spark), "key", reused=reused)
         assert (unique.count(), doubtful.count()) == (spared_rows, 90_000 - spared_rows)
+        assert ("Exchange hashpartitioning" in final_plan(unique)) == (limit == "10b" and not reused)
+
+
+def test_without_broadcasts_a_fact_load_reads_the_lines_twice_and_joins_them_once(spark, skewed, warehouse):
+    executions = spark._jsparkSession.sharedState().statusStore()
+    spark.sparkContext.setJobDescription("counting passes")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        load_fact_order_line(spark, skewed, warehouse.root)
+    spark.sparkContext.setJobDescription(None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    listed = executions.executionsList()
+    runs = [run for run in map(listed.apply, range(listed.size())) if run.description() == "counting passes"]
+    plans = [run.physicalPlanDescription() for run in runs]
+    assert sum("raw_order_detail.parquet" in plan for plan in plans) == 2
+    assert sum("unit_price#" in plan and bool(re.search(r"Left keys \S+ \[order_id#", plan)) for plan in plans) == 1
+
+
+def test_a_stray_id_does_not_widen_a_search_for_keys(spark):
+    history, strays = spark.range(1_000_000), spark.range(-(10**15), 10**15, 10**14 + 7)
+    assert rows_near_keys(history, spark.range(5, 1006).union(spark.range(999_000, 999_010)).union(strays), "id").count() == 1011
+    scattered = spark.range(0, 30_000 * 64, 64)
+    assert rows_with_keys(history, scattered, "id").count() == 1_000_000 // 64
 
 
 @pytest.mark.parametrize(
@@ -170,8 +193,17 @@ def test_a_search_for_keys_reaches_the_parquet_reader(spark, extracts, final_pla
 
 
 def test_the_report_view_reads_only_the_months_and_columns_it_needs(spark, source, final_plan):
-    extract = write_shop(source, headers=[header(1), header(2, datetime(2023, 1, 1))], lines=[line(1, 1), line(2, 2)])
+    # Months are pruned by way of the calendar's broadcast, so the fact must be the larger of the two.
+    lines = [line(key, 1 + key % 2, str(key)) for key in range(10_000)]
+    extract = write_shop(source, headers=[header(1), header(2, datetime(2023, 1, 1))], lines=lines)
     report = rpt_monthly_menu_sales(spark, extract).where("year = 2023")
     assert values(report, "month_name") == ["January"]
     scan = next(step for step in final_plan(report).splitlines() if "FileScan" in step and "fact_order_line" in step)
     assert "dynamicpruningexpression(order_month" in scan and "order_detail_id" not in scan
+
+
+def test_the_report_view_sums_the_lines_before_it_joins_the_places(spark, source, final_plan):
+    report = rpt_monthly_menu_sales(spark, write_shop(source))
+    with settings(spark, AS_IF_HUGE):
+        _, below_the_join = re.split(r"Join\S* \[dim_location_sk#", final_plan(report))
+    assert "partial_sum(quantity" in below_the_join.partition("FileScan")[0]

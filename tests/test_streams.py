@@ -11,12 +11,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.awkward import CORRECTION_TIMES, RELOAD_TIMES, awkward_tables
-from tests.rows import add_files, header, line, write_extract, write_shop
+from tests.rows import add_files, delivery, header, line, member, write_extract, write_shop
 from tests.support import assert_matches_sql, side_by_side, stopped_before, values
 from tillroll.model import star, streams
 from tillroll.model.staging import STG_ORDER_HEADER
 from tillroll.model.table import Table
-from tillroll.sources.warehouse import Warehouse
+from tillroll.plans.dimensions import MEMBERS
+from tillroll.sources.warehouse import TIDY_FOLDERS, Warehouse
 from tillroll.streaming.batches import Pace
 from tillroll.streaming.deliveries import stream_dim_customer, stream_dim_menu, stream_fact_corrections
 from tillroll.streaming.fact import stream_fact_order_line
@@ -145,3 +146,42 @@ def test_a_withdrawn_line_takes_its_sums_out_of_the_live_report(spark, warehouse
     assert report_after(line(1), line(2, price=None)) == [(2, 5)]
     assert report_after(line(1, quantity=9), line(2, price=None)) == [(1, None)]
     assert report_after(line(1), line(2)) == []
+
+
+@pytest.mark.parametrize("pace", [Pace(), FILE_BY_FILE])
+def test_a_delivery_in_three_files_is_merged_whole_at_any_batch_size(spark, warehouse, source, pace):
+    write_shop(source, members=[member(1), member(2), member(9)])
+    for key, correction in enumerate([line(5), line(6), line(5, price="9.00")], start=1):
+        add_files(source, member_reloads=delivery(RELOAD_TIMES[0], member(key)))
+        add_files(source, corrections=delivery(CORRECTION_TIMES[0], correction))
+    assert values(stream_fact_corrections(spark, str(source), warehouse.root, pace=pace), "order_detail_id") == [6]
+    members = stream_dim_customer(spark, str(source), warehouse.root, pace)
+    assert values(members, "customer_id", "is_deleted") == [(1, False), (2, False), (3, False), (9, True)]
+
+    add_files(source, member_reloads=delivery(RELOAD_TIMES[0], member(4)))
+    assert values(stream_dim_customer(spark, str(source), warehouse.root, pace)) == values(members)
+    assert values(warehouse.read(MEMBERS.rejects), "customer_id", "reject_reason") == [(4, "late_delivery")]
+
+
+def test_a_stream_of_deliveries_that_keeps_running_refuses_a_batch_limit(spark, source):
+    with pytest.raises(ValueError, match="cannot limit"):
+        stream_dim_menu(spark, write_shop(source), pace=Pace(1, "1 second"))
+
+
+def test_many_batches_leave_few_folders(spark, warehouse, source):
+    for key in range(2 * TIDY_FOLDERS + 4):
+        add_files(source, headers=[header(key)])
+    staged = stream_stg_order_header(spark, str(source), warehouse.root, pace=FILE_BY_FILE)
+    assert values(staged, "order_id") == list(range(2 * TIDY_FOLDERS + 4))
+    assert len(warehouse.latest(STG_ORDER_HEADER).folders) <= TIDY_FOLDERS + 1
+
+
+def test_a_batch_rewrites_only_the_rejects_that_it_judges_again(spark, warehouse, source):
+    def reject_files(**files: list[dict]) -> set[str]:
+        stream_fact_order_line(spark, add_files(source, **files), warehouse.root)
+        return set(warehouse.read(star.ORDER_LINE_REJECTS).inputFiles())
+
+    write_shop(source)
+    first = reject_files(lines=[line(2, order_id=20)])
+    assert first < reject_files(lines=[line(3, order_id=30)])
+    assert first == reject_files(headers=[header(30)])

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 import tillroll
 from tillroll.governance.masking import ANALYST, mask
 from tillroll.session import build_session
+from tillroll.sources.landing import Patterns
 from tillroll.streaming.batches import Pace
 
 Job = Callable[..., DataFrame]
@@ -34,6 +36,8 @@ PARSERS = {
     float: float,
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
+    datetime | None: datetime.fromisoformat,
+    Patterns | None: json.loads,
 }
 
 

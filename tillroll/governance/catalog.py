@@ -5,12 +5,32 @@ Who may read which database, and the files behind it, is for the catalog and the
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.governance.masking import ANALYST, mask, masks_for
-from tillroll.governance.tagging import stored_tags
-from tillroll.session import local_rows
-from tillroll.sources.warehouse import Version, Warehouse
+from tillroll.governance.masking import ANALYST, mask
+from tillroll.session import local_rows, union_all
+from tillroll.sources.warehouse import Warehouse
+
+# What a dashboard asks of the published names. Members are made distinct first, so the busiest is one row a month.
+MONTHLY_OVERVIEW_SQL = """
+WITH report AS (
+    SELECT month_start_date, count(*) AS report_rows,
+           CAST(sum(total_revenue) AS DECIMAL(20, 2)) AS revenue, CAST(sum(total_margin) AS DECIMAL(20, 2)) AS margin
+    FROM IDENTIFIER(:database || '.rpt_monthly_menu_sales')
+    GROUP BY month_start_date
+),
+buyers AS (
+    SELECT order_month AS month_start_date, count(*) AS members, count(DISTINCT e_mail) AS distinct_emails
+    FROM (SELECT DISTINCT order_month, dim_customer_sk FROM IDENTIFIER(:database || '.fact_order_line'))
+    JOIN IDENTIFIER(:database || '.dim_customer') USING (dim_customer_sk)
+    GROUP BY order_month
+)
+SELECT :role AS role_name, month_start_date, report_rows, revenue, margin,
+       coalesce(members, 0) AS members, coalesce(distinct_emails, 0) AS distinct_emails
+FROM report LEFT JOIN buyers USING (month_start_date)
+"""
 
 
 def register_views(warehouse: Warehouse, role: str = ANALYST) -> None:
@@ -26,47 +46,20 @@ def query_warehouse(spark: SparkSession, source: str, statement: str, role: str
 
 
 def publish_to_catalog(spark: SparkSession, source: str, database: str, role: str = ANALYST) -> DataFrame:
-    """Create or replace a catalog view of each of a warehouse's tables; return the versions that they show.
+    """Give a catalog database a view of each of a warehouse's tables; return the versions that they show now.
 
-    Comments become the views' comments and tags their properties, a column's as `<column>.<tag>`.
-    A view keeps showing the version it was made for, so publish after each run that readers should see.
+    This is needed once: the warehouse remembers it, and every later load moves the views on. The report is
+    defined over the other views' names and so never changes. Comments become the views' comments and tags
+    their properties, a column's as `<column>.<tag>`.
     """
     warehouse = Warehouse(spark, source)
-    versions = {name: warehouse.latest(name) for name in warehouse.table_names()}
-    in_catalog = {name: f"{database}.{name}" for name in versions}
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
-    for name in sorted(versions, key=lambda name: versions[name].sql is not None):
-        version = versions[name]
-        rows = version.sql.format(**in_catalog) if version.sql else _files_sql(warehouse.folder.uri(name), version)
-        spark.sql(_view_sql(in_catalog[name], version, rows, role))
-    published = [(in_catalog[name], version.number) for name, version in versions.items()]
+    warehouse.share(database, role)
+    published = [(f"{database}.{name}", warehouse.latest(name).number) for name in warehouse.table_names()]
     return local_rows(spark, published, "view_name string, version long")
 
 
-def _files_sql(folder: str, version: Version) -> str:
-    if not version.folders:
-        return f"SELECT {', '.join(f'NULL AS `{name}`' for name in version.schema.names)} WHERE false"
-    options = f" WITH (basePath = {_quoted(folder)})" if version.partition_by else ""
-    return f"SELECT * FROM parquet.`{folder}/{{{','.join(version.folders)}}}`{options}"
-
-
-def _view_sql(name: str, version: Version, rows: str, role: str) -> str:
-    schema = version.schema
-    masks = masks_for(schema, role)
-    columns = (f"`{field.name}` COMMENT {_quoted(field.metadata['comment'])}" for field in schema)
-    values = (
-        f"CAST({masks.get(field.name, f'`{field.name}`')} AS {field.dataType.simpleString()}) AS `{field.name}`"
-        for field in schema
+def monthly_overview(spark: SparkSession, databases: Mapping[str, str]) -> DataFrame:
+    """Return each month's report totals and buying members as read by SQL from each role's published database."""
+    return union_all(
+        spark.sql(MONTHLY_OVERVIEW_SQL, {"role": role, "database": database}) for role, database in databases.items()
     )
-    tags = [
-        f"{_quoted(f'{column}.{tag}' if column else tag)} = {_quoted(value)}"
-        for column, tag, value in stored_tags(version)
-    ]
-    properties = f"TBLPROPERTIES ({', '.join(tags)})" if tags else ""
-    return f"""
-        CREATE OR REPLACE VIEW {name} ({", ".join(columns)}) COMMENT {_quoted(version.comment)} {properties}
-        AS SELECT {", ".join(values)} FROM ({rows})"""
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -9,17 +9,11 @@ from pyspark.sql.types import StructType
 from tillroll.model.table import Table
 from tillroll.model.tags import PII
 from tillroll.session import local_rows, union_all
-from tillroll.sources.warehouse import Version, Warehouse
+from tillroll.sources.warehouse import Warehouse
 
 TAG_INVENTORY_SCHEMA = "table_name string, column_name string, tag_name string, tag_value string, covered long"
 
 
-def stored_tags(version: Version) -> list[tuple[str | None, str, str]]:
-    """List a stored object's tags as (column, tag, value); the column is None for a tag on the object."""
-    on_columns = [(field.name, PII, field.metadata[PII]) for field in version.schema if PII in field.metadata]
-    return [(None, name, value) for name, value in version.tags.items()] + on_columns
-
-
 def inherit_personal_data_tags(warehouse: Warehouse, table: Table, source: StructType) -> None:
     """Tag the columns of `table` that are personal data in `source`, before any of their values are copied."""
     annotations = warehouse.latest(table).annotations
@@ -44,7 +38,7 @@ def tag_inventory(warehouse: Warehouse) -> DataFrame:
                 F.lit(value).alias("tag_value"),
                 F.count(column or "*").alias("covered"),
             )
-            for column, tag, value in stored_tags(warehouse.latest(name))
+            for column, tag, value in warehouse.latest(name).all_tags
         ]
         return warehouse.read(name).select(F.inline(F.array(*tags)))
 

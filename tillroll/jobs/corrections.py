@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -48,7 +48,19 @@ def merge_corrections(
     many of them share one write of the fact.
     """
     lines = clean(raw_lines, STG_ORDER_DETAIL)
-    for pending in pending_deliveries(warehouse, FACT_ORDER_LINE, delivery_times(lines), per_write, accept_late=True):
+    merge_staged_corrections(warehouse, tables, lines, delivery_times(lines), per_write, after_write)
+
+
+def merge_staged_corrections(
+    warehouse: Warehouse,
+    tables: Tables,
+    lines: DataFrame,
+    times: Collection[datetime],
+    per_write: int = DELIVERIES_PER_WRITE,
+    after_write: Callable[[Warehouse], object] | None = None,
+) -> None:
+    """Do `merge_corrections` for lines that are cleaned already and whose delivery `times` are known."""
+    for pending in pending_deliveries(warehouse, FACT_ORDER_LINE, times, per_write):
         _merge(warehouse, staged_rows(tables, STG_ORDER_HEADER), pending.among(lines), pending)
         if after_write:
             after_write(warehouse)
@@ -96,12 +108,13 @@ def _merge(warehouse: Warehouse, all_headers: DataFrame, lines: DataFrame, pendi
             lambda: Screening(lines, LINE_KEY, save, within=["load_ts"]),
             lambda: save(rows_with_keys(warehouse.read(FACT_ORDER_LINE), lines, LINE_KEY)),
         )
-        delivered = fact_rows(warehouse, screened_lines.usable, headers.usable, F.col("load_ts"), is_correction=True)
         orders = ScreenedOrders(headers, screened_lines)
+        matched = orders.match(warehouse, save)
+        delivered = fact_rows(warehouse, matched, F.col("load_ts"), is_correction=True)
         writes, _ = in_parallel(
             spark,
             lambda: save(_writes_in_order(stored, delivered)),
-            lambda: set_aside(warehouse, CORRECTION_REJECTS, orders.rejected_lines, pending),
+            lambda: set_aside(warehouse, CORRECTION_REJECTS, lambda: orders.rejected_lines(matched), pending.times),
         )
         outcomes, touched = _summarise(writes, pending)
         rows = replace_rows(warehouse.read(FACT_ORDER_LINE, touched), writes.where("is_result"), LINE_KEY)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import batched
@@ -14,12 +13,13 @@ from tillroll.functions.times import time_sql
 from tillroll.model.table import Table
 from tillroll.sources.warehouse import Notes, Warehouse
 
-logger = logging.getLogger(__name__)
-
 # A backlog is worked off this many deliveries at a time: the table is rewritten once for all of them,
 # and no key has more than this many rows in one merge.
 DELIVERIES_PER_WRITE = 16
 
+# Why rows are set aside that come after their own delivery, or a newer full one, has been applied.
+LATE_DELIVERY = "late_delivery"
+
 
 @dataclass(frozen=True)
 class Pending:
@@ -37,25 +37,32 @@ def delivery_times(rows: DataFrame) -> list[datetime]:
     return sorted(moment for (moment,) in rows.select("load_ts").distinct().collect())
 
 
+def seen_deliveries(warehouse: Warehouse, table: Table) -> set[datetime]:
+    return set(map(datetime.fromisoformat, warehouse.latest(table).progress.get("deliveries", ())))
+
+
+def latest_delivery(warehouse: Warehouse, table: Table) -> datetime:
+    return max(seen_deliveries(warehouse, table), default=datetime.min)
+
+
+def bookmark_of(times: Collection[datetime]) -> Notes:
+    return {"deliveries": [moment.isoformat() for moment in sorted(times)]}
+
+
 def pending_deliveries(
-    warehouse: Warehouse,
-    table: Table,
-    times: Sequence[datetime],
-    per_write: int = DELIVERIES_PER_WRITE,
-    accept_late: bool = False,
+    warehouse: Warehouse, table: Table, times: Collection[datetime], per_write: int = DELIVERIES_PER_WRITE
 ) -> Iterator[Pending]:
-    """Yield the deliveries that the table has not seen; one older than its latest only if `accept_late`."""
-    seen = {datetime.fromisoformat(text) for text in warehouse.latest(table).progress.get("deliveries", ())}
-    new, latest = set(times) - seen, max(seen, default=datetime.min)
-    if not accept_late and (late := {moment for moment in new if moment < latest}):
-        logger.warning("%s: ignoring %d deliveries older than that of %s", table.name, len(late), latest)
-        new -= late
-    for chunk in batched(sorted(new), per_write):
+    """Yield the deliveries that the table has not seen, oldest first."""
+    seen = seen_deliveries(warehouse, table)
+    for chunk in batched(sorted(set(times) - seen), per_write):
         seen.update(chunk)
-        yield Pending(chunk, {"deliveries": [moment.isoformat() for moment in sorted(seen)]})
+        yield Pending(chunk, bookmark_of(seen))
 
 
-def set_aside(warehouse: Warehouse, rejects: Table, rejected: Callable[[], DataFrame], merging: Pending) -> None:
-    """Keep the rows rejected from deliveries that are about to be merged, unless an earlier attempt has."""
-    for pending in pending_deliveries(warehouse, rejects, merging.times, len(merging.times), accept_late=True):
+def set_aside(
+    warehouse: Warehouse, rejects: Table, rejected: Callable[[], DataFrame], times: Collection[datetime]
+) -> None:
+    """Keep the rows rejected from some deliveries, unless an earlier attempt has."""
+    for pending in pending_deliveries(warehouse, rejects, times, len(times)):
+        warehouse.tidy(rejects)
         warehouse.append(rejects, pending.among(rejected()), progress=pending.progress)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Collection
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
@@ -11,65 +13,125 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.times import END_OF_TIME, date_sql, time_literal, time_sql
 from tillroll.governance.tagging import inherit_personal_data_tags
-from tillroll.jobs.deliveries import DELIVERIES_PER_WRITE, Pending, delivery_times, pending_deliveries, set_aside
+from tillroll.jobs.deliveries import (
+    DELIVERIES_PER_WRITE,
+    LATE_DELIVERY,
+    Pending,
+    delivery_times,
+    latest_delivery,
+    pending_deliveries,
+    seen_deliveries,
+    set_aside,
+)
+from tillroll.jobs.raw import COMPLETED_LATE, DELIVERED_AT
 from tillroll.jobs.runs import Load
 from tillroll.model.raw import DEFAULT_RUN_TIME, FIRST_DELIVERY_TIME, RAW_ORDER_HEADER
 from tillroll.model.star import CALENDAR_END, CALENDAR_START, CUSTOMER_KEY_MAP, DIM_DATE
 from tillroll.operators.changes import apply_type_1, apply_type_2, first_changes
 from tillroll.operators.numbering import highest_number, number_rows
-from tillroll.operators.screening import Screening
+from tillroll.operators.screening import REASON, Screening
 from tillroll.plans import dimensions as plans
 from tillroll.plans.dimensions import Dimension
 from tillroll.plans.staging import staged_rows
 from tillroll.session import in_parallel, scratch
 from tillroll.sources.extract import Tables, open_tables
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.warehouse import Notes, Warehouse
+
+logger = logging.getLogger(__name__)
 
 Enrich = Callable[[DataFrame], DataFrame]
+Merge = Callable[[Warehouse, Tables, Dimension, datetime], int]
 
 
 class BrokenHistoryError(RuntimeError):
     """A key of a type 2 dimension does not have exactly one open version."""
 
 
+class StaleRunTimeError(ValueError):
+    """A staged table has changed, but the run's time is not later than the dimension's latest delivery."""
+
+
 def merge_deliveries(
     warehouse: Warehouse,
     dimension: Dimension,
     deliveries: DataFrame,
-    times: Sequence[datetime] | None = None,
+    times: Collection[datetime] | None = None,
     per_write: int = DELIVERIES_PER_WRITE,
     enrich: Enrich = lambda verdicts: verdicts,
+    progress: Notes | None = None,
 ) -> int:
     """Merge full staged deliveries into the stored dimension, each on its own and in order of `load_ts`.
 
-    Deliveries up to the latest one applied are ignored. Closed versions, their successors and the
-    bookmark appear together, so a stop leaves the state before or after a delivery. Rejected rows go
-    to the dimension's rejects table first, which keeps a bookmark of its own. `enrich` adds attributes
-    from other tables once the keys have been judged.
+    Deliveries that were applied are skipped, and any other that is older than the latest of them is set aside
+    whole. Closed versions, their successors and the bookmark appear together, so a stop leaves the state
+    before or after a delivery. Rejected rows go to the dimension's rejects table first, which keeps a
+    bookmark of its own. `enrich` adds attributes from other tables once the keys have been judged.
     """
-    times = delivery_times(deliveries) if times is None else times
+    new = set(delivery_times(deliveries) if times is None else times) - seen_deliveries(warehouse, dimension.table)
     for table in (dimension.table, dimension.rejects):
         inherit_personal_data_tags(warehouse, table, deliveries.schema)
-    backlog = pending_deliveries(warehouse, dimension.table, times, per_write)
-    return sum(_merge(warehouse, dimension, pending.among(deliveries), pending, enrich) for pending in backlog)
+    latest, written = latest_delivery(warehouse, dimension.table), 0
+    if late := {moment for moment in new if moment < latest}:
+        logger.warning("%s: setting aside %d deliveries older than that of %s", dimension.table.name, len(late), latest)
+        set_aside(warehouse, dimension.rejects, lambda: deliveries.withColumn(REASON, F.lit(LATE_DELIVERY)), late)
+    for pending in pending_deliveries(warehouse, dimension.table, new - late, per_write):
+        noted = Pending(pending.times, {**pending.progress, **(progress or {})})
+        written += _merge(warehouse, dimension, pending.among(deliveries), noted, enrich)
+    return written
 
 
 def merge_staged(
-    warehouse: Warehouse, tables: Tables, dimension: Dimension, delivered_at: datetime = FIRST_DELIVERY_TIME
+    warehouse: Warehouse,
+    tables: Tables,
+    dimension: Dimension,
+    run_time: datetime,
+    delivered_at: datetime | None = None,
 ) -> int:
-    """Merge the dimension's staged table as one full delivery."""
-    delivery = plans.as_delivery(staged_rows(tables, dimension.staged), delivered_at)
-
-    def enrich(verdicts: DataFrame) -> DataFrame:
-        return plans.with_city_facts(verdicts, tables) if dimension is plans.PLACES else verdicts
-
-    return merge_deliveries(warehouse, dimension, delivery, [delivered_at], enrich=enrich)
+    """Merge the dimension's staged table as one full delivery, made at `delivered_at` if that is known and new.
 
-
-def catch_up(warehouse: Warehouse, tables: Tables, dimension: Dimension) -> int:
-    """Merge whichever of the dimension's first and later deliveries it has not taken in yet."""
-    first = merge_staged(warehouse, tables, dimension)
-    return first + merge_deliveries(warehouse, dimension, plans.later_deliveries(tables, dimension))
+    Otherwise the table is merged at `run_time` if its content has changed. History cannot be written
+    backwards, so a change under a time that has already been applied is refused rather than ignored.
+    """
+    content, latest = plans.content_digest(tables, dimension), latest_delivery(warehouse, dimension.table)
+    if delivered_at is None or delivered_at <= latest:
+        if content == warehouse.latest(dimension.table).progress.get("content"):
+            return 0
+        if run_time <= latest:
+            raise StaleRunTimeError(f"{dimension.staged.name} has changed: give a run time later than {latest}")
+        delivered_at = run_time
+    delivery, enrich = plans.as_delivery(staged_rows(tables, dimension.staged), delivered_at), _enrich(tables, dimension)
+    return merge_deliveries(warehouse, dimension, delivery, [delivered_at], enrich=enrich, progress={"content": content})
+
+
+def merge_extracted(warehouse: Warehouse, tables: Tables, dimension: Dimension, run_time: datetime) -> int:
+    """Merge an extract's table at `run_time`, or as the start of history if the extract has later deliveries too."""
+    is_first = not seen_deliveries(warehouse, dimension.table)
+    precedes_others = is_first and tables.exists(dimension.reloads) and not tables.read(dimension.reloads).isEmpty()
+    return merge_staged(warehouse, tables, dimension, run_time, FIRST_DELIVERY_TIME if precedes_others else None)
+
+
+def merge_landed(warehouse: Warehouse, tables: Tables, dimension: Dimension, run_time: datetime) -> int:
+    """Merge what the raw layer has loaded from files: any deliveries that were missed, and then the staged one."""
+    held, written = warehouse.latest(dimension.staged.source).progress, 0
+    delivered_at = held.get(DELIVERED_AT) and datetime.fromisoformat(held[DELIVERED_AT])
+    if earlier := seen_deliveries(warehouse, dimension.reloads) - {delivered_at}:
+        deliveries = plans.later_deliveries(tables, dimension)
+        written = merge_deliveries(warehouse, dimension, deliveries, earlier, enrich=_enrich(tables, dimension))
+    if held.get(COMPLETED_LATE) and dimension.rules.retire_absent:
+        # The keys of a late part looked absent when the other parts were merged.
+        dimension = replace(dimension, rules=replace(dimension.rules, revive_unchanged=True))
+    return written + merge_staged(warehouse, tables, dimension, run_time, delivered_at or (run_time if written else None))
+
+
+def catch_up(warehouse: Warehouse, tables: Tables, dimension: Dimension, run_time: datetime = DEFAULT_RUN_TIME) -> int:
+    """Merge whichever of an extract's first and later deliveries the dimension has not taken in yet.
+
+    If the table of the first delivery has changed since, it counts as one more delivery, at `run_time`.
+    """
+    steps = [partial(merge_staged, warehouse, tables, dimension, run_time, FIRST_DELIVERY_TIME)]
+    later = partial(merge_deliveries, warehouse, dimension, plans.later_deliveries(tables, dimension))
+    steps.insert(0 if seen_deliveries(warehouse, dimension.table) else 1, later)
+    return sum(step() for step in steps)
 
 
 def extend_calendar(
@@ -92,20 +154,13 @@ def extend_calendar(
     return warehouse.append(DIM_DATE, rows, progress={"span": [day.isoformat() for day in span]}).rows_written
 
 
-def dimension_loads(
-    warehouse: Warehouse, tables: Tables, run_time: datetime, delivered_at: datetime | None = FIRST_DELIVERY_TIME
-) -> list[Load]:
-    """Return the loads of the four dimensions.
-
-    The staged menu and members count as delivered at `delivered_at`. With None they catch up with
-    all their deliveries instead.
-    """
-    merge = catch_up if delivered_at is None else partial(merge_staged, delivered_at=delivered_at)
+def dimension_loads(warehouse: Warehouse, tables: Tables, run_time: datetime, merge: Merge = merge_extracted) -> list[Load]:
+    """Return the loads of the four dimensions; `merge` says how they find their deliveries."""
+    # No extract has later deliveries of the places to catch up with.
+    merges = ((plans.PLACES, merge_staged if merge is catch_up else merge), (plans.MENU, merge), (plans.MEMBERS, merge))
     return [
         Load(DIM_DATE.name, partial(extend_calendar, warehouse, run_time)),
-        Load(plans.PLACES.table.name, partial(merge_staged, warehouse, tables, plans.PLACES, run_time)),
-        Load(plans.MENU.table.name, partial(merge, warehouse, tables, plans.MENU)),
-        Load(plans.MEMBERS.table.name, partial(merge, warehouse, tables, plans.MEMBERS)),
+        *(Load(each.table.name, partial(action, warehouse, tables, each, run_time)) for each, action in merges),
     ]
 
 
@@ -192,6 +247,10 @@ def assign_surrogate_keys(spark: SparkSession, source: str, target: str | None =
     return warehouse.read(CUSTOMER_KEY_MAP)
 
 
+def _enrich(tables: Tables, dimension: Dimension) -> Enrich:
+    return partial(plans.with_city_facts, tables=tables) if dimension is plans.PLACES else lambda verdicts: verdicts
+
+
 def _merge(warehouse: Warehouse, dimension: Dimension, deliveries: DataFrame, pending: Pending, enrich: Enrich) -> int:
     stored = warehouse.read(dimension.table) if warehouse.has_rows(dimension.table) else None
     apply = apply_type_2 if dimension.keeps_history else apply_type_1
@@ -206,7 +265,7 @@ def _merge(warehouse: Warehouse, dimension: Dimension, deliveries: DataFrame, pe
                 changes = save(plans.changes_from(verdicts, dimension, stored))
             return apply(stored, changes, dimension.key, dimension.surrogate_key)
 
-        keep_rejects = partial(set_aside, warehouse, dimension.rejects, screening.rejected, pending)
+        keep_rejects = partial(set_aside, warehouse, dimension.rejects, screening.rejected, pending.times)
         rows, _ = in_parallel(warehouse.spark, merged, keep_rejects)
         return warehouse.replace(dimension.table, rows, progress=pending.progress).rows_written
 

@@ -8,22 +8,34 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.times import time_literal
+from tillroll.jobs.deliveries import seen_deliveries
 from tillroll.jobs.dimensions import dimension_loads
 from tillroll.model.raw import DEFAULT_RUN_TIME
 from tillroll.model.staging import STG_ORDER_DETAIL, STG_ORDER_HEADER
 from tillroll.model.star import FACT_COLUMNS, FACT_ORDER_LINE, ORDER_HEADER_REJECTS, ORDER_LINE_REJECTS
-from tillroll.operators.merge import upsert
+from tillroll.operators.merge import partitions_changed_by, upsert
 from tillroll.operators.screening import Screening
-from tillroll.plans.fact import LINE_KEY, ORDER_KEY, fact_rows, lines_without_header, stamp_rejects, touched_months
+from tillroll.plans.fact import (
+    HAS_HEADER,
+    LINE_KEY,
+    ORDER_KEY,
+    fact_rows,
+    lines_without_header,
+    match_orders,
+    stamp_rejects,
+    touched_months,
+)
 from tillroll.plans.staging import staged_rows
 from tillroll.session import Save, in_parallel, scratch
 from tillroll.sources.extract import Tables, open_tables
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.warehouse import Warehouse, within_partitions
 
 # What a stored line keeps when it is overwritten, and what it keeps as well if its cost is frozen.
 LASTING_COLUMNS = ("order_id", "_dw_load_ts", "_inserted_by_delivery")
 COST_COLUMNS = ("dim_menu_sk", "menu_item_id", "cogs_amount")
 
+IS_CORRECTED = "_updated_by_delivery IS NOT NULL"
+
 # After a full merge, the next incremental run starts again from the first version of each staged table.
 NO_INCREMENTS = {STG_ORDER_HEADER.name: 0, STG_ORDER_DETAIL.name: 0}
 
@@ -33,9 +45,14 @@ class ScreenedOrders:
     headers: Screening
     lines: Screening
 
-    def rejected_lines(self) -> DataFrame:
+    def match(self, warehouse: Warehouse, save: Save) -> DataFrame:
+        """Join lines to headers once and save the result, from which both the fact and the rejects are read."""
+        return save(match_orders(warehouse, self.lines.usable, self.headers.usable), split_by=HAS_HEADER)
+
+    def rejected_lines(self, matched: DataFrame) -> DataFrame:
         """Return the lines that stay out of the fact, for their own sake or for want of a header."""
-        return self.lines.rejected().unionByName(lines_without_header(self.lines.usable, self.headers.usable))
+        rejected = self.lines.rejected()
+        return rejected.union(lines_without_header(matched).select(rejected.columns))
 
 
 def screen_orders(headers: DataFrame, lines: DataFrame, save: Save) -> ScreenedOrders:
@@ -49,54 +66,65 @@ def screen_staged_orders(tables: Tables, save: Save) -> ScreenedOrders:
 
 def merge_orders(
     warehouse: Warehouse,
-    orders: ScreenedOrders,
+    matched: DataFrame,
     run_time: datetime,
     *,
     freeze_cost: bool = False,
     delete_missing: bool = False,
+    restamp: bool = False,
 ) -> int:
-    """Insert new lines and overwrite known ones, and return the rows that the fact then holds.
+    """Insert new lines and overwrite known ones, and return the rows written.
 
     Overwriting relinks and recosts a line by today's dimensions; `freeze_cost` leaves its item version
     and cost as first loaded. Stored lines that staging no longer yields stay, unless `delete_missing`.
-    A corrected line is newer than its staged original and is left alone.
+    A corrected line is newer than its staged original and is left alone. A month in which nothing but
+    the update times would change is not rewritten, unless every line is to be `restamp`ed.
     """
-    rows = fact_rows(warehouse, orders.lines.usable, orders.headers.usable, time_literal(run_time))
+    rows, months = fact_rows(warehouse, matched, time_literal(run_time)), None
     if warehouse.has_rows(FACT_ORDER_LINE):
-        rows = upsert(
-            warehouse.read(FACT_ORDER_LINE),
-            rows,
-            LINE_KEY,
-            keep=LASTING_COLUMNS + (COST_COLUMNS if freeze_cost else ()),
-            protected="stored._updated_by_delivery IS NOT NULL",
-            delete_missing=delete_missing,
-        )
-    details = touched_months(None, run_time)
-    return warehouse.replace(FACT_ORDER_LINE, rows, progress=NO_INCREMENTS, details=details).rows_written
-
-
-def store_orders(warehouse: Warehouse, orders: ScreenedOrders, run_time: datetime, **merge_options: bool) -> int:
+        stored, kept = warehouse.read(FACT_ORDER_LINE), LASTING_COLUMNS + (COST_COLUMNS if freeze_cost else ())
+        if seen_deliveries(warehouse, FACT_ORDER_LINE):
+            rows = rows.join(stored.where(IS_CORRECTED).select(LINE_KEY), LINE_KEY, "left_anti")
+        if not restamp:
+            uncorrected, ignored = stored.where(f"NOT {IS_CORRECTED}"), (*kept, "_dw_update_ts")
+            months = partitions_changed_by(uncorrected, rows, LINE_KEY, "order_month", ignored, delete_missing)
+            if not months:
+                warehouse.bookmark(FACT_ORDER_LINE, NO_INCREMENTS)
+                return 0
+            stored, rows = warehouse.read(FACT_ORDER_LINE, months), within_partitions(rows, FACT_ORDER_LINE, months)
+        rows = upsert(stored, rows, LINE_KEY, keep=kept, protected=f"stored.{IS_CORRECTED}", delete_missing=delete_missing)
+    notes = {"progress": NO_INCREMENTS, "details": touched_months(months, run_time)}
+    return warehouse.replace(FACT_ORDER_LINE, rows, partitions=months, **notes).rows_written
+
+
+def store_orders(
+    warehouse: Warehouse, orders: ScreenedOrders, run_time: datetime, save: Save, **merge_options: bool
+) -> int:
     """Merge the usable orders and set the others aside. The rejects tables describe the latest load."""
-    return in_parallel(
+    matched, _ = in_parallel(
         warehouse.spark,
-        lambda: merge_orders(warehouse, orders, run_time, **merge_options),
+        lambda: orders.match(warehouse, save),
         lambda: warehouse.replace(ORDER_HEADER_REJECTS, stamp_rejects(orders.headers.rejected(), run_time)),
-        lambda: warehouse.replace(ORDER_LINE_REJECTS, stamp_rejects(orders.rejected_lines(), run_time)),
+    )
+    return in_parallel(
+        warehouse.spark,
+        lambda: merge_orders(warehouse, matched, run_time, **merge_options),
+        lambda: warehouse.replace(ORDER_LINE_REJECTS, stamp_rejects(orders.rejected_lines(matched), run_time)),
     )[0]
 
 
 def load_fact(warehouse: Warehouse, tables: Tables, run_time: datetime, **merge_options: bool) -> int:
     """Load the fact against the stored dimensions; the options are those of `merge_orders`."""
     with scratch(warehouse.spark) as save:
-        return store_orders(warehouse, screen_staged_orders(tables, save), run_time, **merge_options)
+        return store_orders(warehouse, screen_staged_orders(tables, save), run_time, save, **merge_options)
 
 
 def load_star(warehouse: Warehouse, tables: Tables, run_time: datetime) -> int:
-    """Load the dimensions from their first deliveries, screening the orders meanwhile, and then the fact."""
+    """Merge the staged tables into the dimensions, screening the orders meanwhile, and then load the fact."""
     dimensions = [load.action for load in dimension_loads(warehouse, tables, run_time)]
     with scratch(warehouse.spark) as save:
         orders, *_ = in_parallel(warehouse.spark, lambda: screen_staged_orders(tables, save), *dimensions)
-        return store_orders(warehouse, orders, run_time)
+        return store_orders(warehouse, orders, run_time, save)
 
 
 def open_star(tables: Tables, target: str | None, run_time: datetime = DEFAULT_RUN_TIME) -> Warehouse:

@@ -14,18 +14,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillroll.functions.times import time_literal
-from tillroll.jobs.dimensions import merge_staged
 from tillroll.jobs.fact import screen_orders
-from tillroll.jobs.staging import STAGED_AT
-from tillroll.model.staging import STG_COUNTRY, STG_ORDER_DETAIL, STG_ORDER_HEADER, StagedTable
+from tillroll.model.staging import STG_ORDER_DETAIL, STG_ORDER_HEADER, StagedTable
 from tillroll.model.star import FACT_ORDER_LINE, ORDER_HEADER_REJECTS, ORDER_LINE_REJECTS
 from tillroll.model.table import Table
 from tillroll.operators.arrivals import Arrivals
 from tillroll.operators.joins import lookup, rows_with_keys
-from tillroll.plans.dimensions import PLACES, Dimension
 from tillroll.plans.fact import LINE_KEY, ORDER_KEY, fact_rows, stamp_rejects, touched_months
 from tillroll.session import Save, in_parallel, scratch
-from tillroll.sources.warehouse import Warehouse, partitions_in
+from tillroll.sources.warehouse import WRITE_COLUMN, Warehouse, partitions_in
 
 
 def merge_increment(warehouse: Warehouse, headers: Arrivals, lines: Arrivals, run_time: datetime) -> int:
@@ -39,27 +36,21 @@ def merge_increment(warehouse: Warehouse, headers: Arrivals, lines: Arrivals, ru
         order_ids = their_rows.select(ORDER_KEY).union(headers.new.select(ORDER_KEY))
         their_headers = headers.new.unionByName(headers.recall(order_ids, ORDER_KEY, save))
         orders = screen_orders(their_headers, their_rows, save)
-        valid = fact_rows(warehouse, orders.lines.usable, orders.headers.usable, time_literal(run_time))
+        matched = orders.match(warehouse, save)
+        valid = fact_rows(warehouse, matched, time_literal(run_time))
 
         def set_headers_aside() -> None:
             rejected = stamp_rejects(orders.headers.rejected(), run_time, headers.number)
             _update_rejects(warehouse, ORDER_HEADER_REJECTS, their_headers, rejected, headers.number)
 
         def set_lines_aside() -> None:
-            rejected = stamp_rejects(orders.rejected_lines(), run_time, lines.number)
+            rejected = stamp_rejects(orders.rejected_lines(matched), run_time, lines.number)
             _update_rejects(warehouse, ORDER_LINE_REJECTS, their_rows, rejected, lines.number)
 
         update_fact = partial(_update_fact, warehouse, reopened, valid, run_time, save)
         return in_parallel(warehouse.spark, update_fact, set_headers_aside, set_lines_aside)[0]
 
 
-def merge_latest_delivery(warehouse: Warehouse, dimension: Dimension) -> int:
-    """Merge a dimension's staged table as delivered when it was staged, so that no news means no work."""
-    inputs = (dimension.staged, STG_COUNTRY) if dimension is PLACES else (dimension.staged,)
-    staged_at = max(datetime.fromisoformat(warehouse.latest(table).progress[STAGED_AT]) for table in inputs)
-    return merge_staged(warehouse, warehouse, dimension, staged_at)
-
-
 def merge_newly_staged(warehouse: Warehouse, run_time: datetime) -> int:
     """Merge the orders that staging has gained since this last ran, and return the lines added."""
     merged_up_to = warehouse.latest(FACT_ORDER_LINE).progress
@@ -85,10 +76,9 @@ def _update_fact(warehouse: Warehouse, reopened: DataFrame, valid: DataFrame, ru
     """
     if not warehouse.has_rows(FACT_ORDER_LINE):
         return warehouse.replace(FACT_ORDER_LINE, valid, details=touched_months(None, run_time)).rows_written
+    warehouse.tidy(FACT_ORDER_LINE)
     fact = warehouse.read(FACT_ORDER_LINE).select(LINE_KEY, "_updated_by_delivery", "order_month")
-    valid, stored = in_parallel(
-        warehouse.spark, lambda: save(valid), lambda: save(rows_with_keys(fact, reopened, LINE_KEY))
-    )
+    stored = save(rows_with_keys(fact, reopened, LINE_KEY))
     withdrawn = stored.where("_updated_by_delivery IS NULL").join(valid, LINE_KEY, "left_anti")
     if months := partitions_in(withdrawn, FACT_ORDER_LINE):
         remaining = warehouse.read(FACT_ORDER_LINE, months).join(save(withdrawn), LINE_KEY, "left_anti")
@@ -98,8 +88,17 @@ def _update_fact(warehouse: Warehouse, reopened: DataFrame, valid: DataFrame, ru
 
 
 def _update_rejects(warehouse: Warehouse, table: Table, judged: DataFrame, rejected: DataFrame, increment: int) -> None:
-    """Swap the stored rejects of the keys that were judged again, and those of an earlier attempt, for new ones."""
-    if increment:
-        earlier = warehouse.read(table).where(f"_increment < {increment}")
-        rejected = lookup(earlier, judged.select(table.key).distinct(), table.key, "left_anti").unionByName(rejected)
-    warehouse.replace(table, rejected)
+    """Add the new rejects, and withdraw those of the keys that were judged again and those of an earlier attempt.
+
+    Only the writes that hold a row to withdraw are rewritten.
+    """
+    if not increment:
+        warehouse.replace(table, rejected)
+        return
+    warehouse.tidy(table)
+    stored = warehouse.read_with_writes(table)
+    outdated = rows_with_keys(stored, judged, table.key).unionByName(stored.where(f"_increment >= {increment}"))
+    writes = {write for (write,) in outdated.select(WRITE_COLUMN).distinct().collect()}
+    earlier = warehouse.read(table, writes).where(f"_increment < {increment}")
+    remaining = lookup(earlier, judged.select(table.key).distinct(), table.key, "left_anti")
+    warehouse.replace(table, remaining.unionByName(rejected), partitions=writes)

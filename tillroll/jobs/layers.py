@@ -5,24 +5,27 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import total
-from tillroll.jobs.dimensions import dimension_loads, extend_calendar
+from tillroll.functions.money import total, total_or_zero
+from tillroll.functions.times import time_literal, time_sql
+from tillroll.jobs.dimensions import Merge, catch_up, dimension_loads, merge_extracted, merge_landed
 from tillroll.jobs.fact import load_fact
-from tillroll.jobs.increments import merge_latest_delivery, merge_newly_staged
-from tillroll.jobs.raw import copy_loads, csv_loads
+from tillroll.jobs.increments import merge_newly_staged
+from tillroll.jobs.raw import copy_loads, file_loads, report_unclaimed
 from tillroll.jobs.report import report_load
 from tillroll.jobs.runs import Load, in_layers, run_loads
 from tillroll.jobs.staging import WAITS_FOR, stage_new_rows, staging_loads
 from tillroll.model import star
-from tillroll.model.raw import ALL_SOURCES, DEFAULT_RUN_TIME, FIRST_DELIVERY_TIME, LATER_DELIVERIES, SALES_SOURCES
+from tillroll.model.raw import ALL_SOURCES, DEFAULT_RUN_TIME, LATER_DELIVERIES, SALES_SOURCES
 from tillroll.model.reporting import RPT_MONTHLY_MENU_SALES, TABLE_INVENTORY
 from tillroll.model.staging import SALES_STAGING
-from tillroll.plans.dimensions import MEMBERS, MENU, PLACES
+from tillroll.model.table import Table
+from tillroll.plans.dimensions import MEMBERS, MENU
 from tillroll.session import local_rows, union_all
 from tillroll.sources.extract import Tables, open_tables
+from tillroll.sources.landing import Landing, Patterns
 from tillroll.sources.warehouse import Warehouse
 
 EXPECTED_TABLES = (*SALES_SOURCES, *SALES_STAGING, *star.STAR_TABLES)
@@ -38,16 +41,12 @@ LIVE_ROWS = {
 
 
 def layers_above_raw(
-    warehouse: Warehouse,
-    raw: Tables,
-    run_time: datetime,
-    delivered_at: datetime = FIRST_DELIVERY_TIME,
-    **merge_options: bool,
+    warehouse: Warehouse, raw: Tables, run_time: datetime, merge: Merge = merge_extracted, **merge_options: bool
 ) -> list[list[Load]]:
     """Return the loads of staging, the dimensions, the fact and the report, each reading what is stored."""
     return [
         staging_loads(warehouse, raw, run_time),
-        dimension_loads(warehouse, warehouse, run_time, delivered_at),
+        dimension_loads(warehouse, warehouse, run_time, merge),
         [_fact_load(warehouse, warehouse, run_time, **merge_options)],
         [report_load(warehouse)],
     ]
@@ -55,16 +54,12 @@ def layers_above_raw(
 
 def incremental_layers(warehouse: Warehouse, run_time: datetime) -> list[list[Load]]:
     """Like `layers_above_raw`, but each table takes in only what is new to it."""
-    delivered = (PLACES, MENU, MEMBERS)
     return [
         [
             Load(table.name, partial(stage_new_rows, warehouse, table, run_time), WAITS_FOR.get(table.name, ()))
             for table in SALES_STAGING
         ],
-        [
-            Load(star.DIM_DATE.name, partial(extend_calendar, warehouse, run_time)),
-            *(Load(each.table.name, partial(merge_latest_delivery, warehouse, each)) for each in delivered),
-        ],
+        dimension_loads(warehouse, warehouse, run_time, merge_landed),
         [Load(star.FACT_ORDER_LINE.name, partial(merge_newly_staged, warehouse, run_time))],
         [report_load(warehouse)],
     ]
@@ -109,7 +104,7 @@ def run_warehouse(
 ) -> DataFrame:
     """Load the dimensions with all their deliveries and then the fact; return each table's state and rows."""
     tables, warehouse = open_tables(spark, source), Warehouse(spark, target)
-    dimensions = dimension_loads(warehouse, tables, run_time, delivered_at=None)
+    dimensions = dimension_loads(warehouse, tables, run_time, catch_up)
     log = run_loads(warehouse, in_layers(dimensions, [_fact_load(warehouse, tables, run_time)]), run_time)
     measured = union_all(
         warehouse.read(table).selectExpr(
@@ -121,37 +116,75 @@ def run_warehouse(
 
 
 def load_extract(
-    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Copy a folder of Parquet extracts into the raw layer and build the layers above; return how each load went."""
-    extract, warehouse = open_tables(spark, source), Warehouse(spark, target)
+    """Copy a folder of Parquet extracts into the raw layer and build the layers above; return how each load went.
+
+    Changes to the menu, members and places count as delivered at `run_time`, by default now.
+    """
+    extract, warehouse, run_time = open_tables(spark, source), Warehouse(spark, target), run_time or datetime.now()
     wanted = [table for table in (*ALL_SOURCES, *LATER_DELIVERIES) if table in SALES_SOURCES or extract.exists(table)]
     copies = copy_loads(warehouse, extract, wanted)
     return run_loads(warehouse, in_layers(copies, *layers_above_raw(warehouse, warehouse, run_time)), run_time)
 
 
+def run_extract(
+    spark: SparkSession, source: str, target: str | None = None, run_time: datetime | None = None
+) -> DataFrame:
+    """The daily job for Parquet extracts; return one row that says what the warehouse and its report then hold."""
+    warehouse, run_time = Warehouse(spark, target), run_time or datetime.now()
+    load_extract(spark, source, warehouse.root, run_time)
+    now = time_sql(run_time)
+    counts = {
+        star.DIM_MENU: {"menu_versions": "true", "opened_versions": f"valid_from = {now}"},
+        star.DIM_CUSTOMER: {
+            "live_members": MEMBERS.live,
+            "deleted_members": "is_deleted",
+            "touched_members": f"_dw_update_ts = {now}",
+        },
+        star.FACT_ORDER_LINE: {"fact_rows": "true", "member_lines": "dim_customer_sk IS NOT NULL"},
+        RPT_MONTHLY_MENU_SALES: {},
+    }
+    sums = {
+        star.FACT_ORDER_LINE: {"fact_revenue": "line_price"},
+        RPT_MONTHLY_MENU_SALES: {"report_revenue": "total_revenue", "report_cogs": "total_cogs"},
+    }
+
+    def figures(table: Table) -> Column:
+        measured = [F.expr(f"count_if({condition}) AS {name}") for name, condition in counts[table].items()]
+        measured += [total_or_zero(amount).alias(name) for name, amount in sums.get(table, {}).items()]
+        return warehouse.read(table).select(F.struct(*measured)).scalar().alias(table.name)
+
+    row = spark.range(1).select(*map(figures, counts))
+    return row.select(time_literal(run_time).alias("run_ts"), *(f"{table.name}.*" for table in counts))
+
+
 def run_all_layers(
     spark: SparkSession,
     landing: str,
     target: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
     freeze_cost: bool = False,
     incremental: bool = False,
     cost_center: str | None = None,
+    patterns: Patterns | None = None,
 ) -> DataFrame:
     """The daily job, from new CSV files to the report; return the report by month, country and category.
 
-    The menu and members count as delivered at `run_time`, so give each day's run a later one.
-    An `incremental` run stages and merges only the new orders, which also freezes earlier costs.
-    load_runs records how each load went, and table_inventory what is stored afterwards.
+    Dated deliveries of the menu, members and places are merged at their own times, and undated ones at
+    `run_time`, by default now. An `incremental` run stages and merges only the new orders, which also freezes
+    earlier costs. load_runs records how each load went, table_inventory what is stored afterwards, and
+    unclaimed_files the files that matched no table's pattern.
     """
-    warehouse = Warehouse(spark, target, cost_center)
+    warehouse, run_time = Warehouse(spark, target, cost_center), run_time or datetime.now()
+    files = Landing(spark, landing, patterns=patterns)
+    report_unclaimed(warehouse, files)
     if incremental:
         upper_layers = incremental_layers(warehouse, run_time)
     else:
-        upper_layers = layers_above_raw(warehouse, warehouse, run_time, delivered_at=run_time, freeze_cost=freeze_cost)
+        upper_layers = layers_above_raw(warehouse, warehouse, run_time, merge_landed, freeze_cost=freeze_cost)
     try:
-        run_loads(warehouse, in_layers(csv_loads(warehouse, landing, SALES_SOURCES), *upper_layers), run_time)
+        run_loads(warehouse, in_layers(file_loads(warehouse, files, SALES_SOURCES), *upper_layers), run_time)
     finally:
         warehouse.replace(TABLE_INVENTORY, table_inventory(warehouse).coalesce(1))
     report = warehouse.read(RPT_MONTHLY_MENU_SALES)

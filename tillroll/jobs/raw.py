@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 
@@ -10,34 +12,77 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.functions.times import time_literal
+from tillroll.jobs.deliveries import bookmark_of, seen_deliveries
 from tillroll.jobs.runs import Load, run_loads
-from tillroll.model.raw import ALL_SOURCES, DEFAULT_RUN_TIME, FULL_DELIVERIES, RAW_ORDER_DETAIL
+from tillroll.model.raw import ALL_SOURCES, DEFAULT_RUN_TIME, RAW_ORDER_DETAIL, RELOADS
+from tillroll.model.reporting import UNCLAIMED_FILES
 from tillroll.model.table import Table
-from tillroll.session import union_all
+from tillroll.operators.columns import null_cells_sql
+from tillroll.session import local_rows, union_all
 from tillroll.sources.extract import Tables
-from tillroll.sources.folder import Folder
-from tillroll.sources.landing import describe_malformed_input, landed_files, read_csv, read_json_arrays
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.formats import describe_malformed_input, read_csv, read_json_arrays
+from tillroll.sources.landing import Delivery, Landing, Patterns, is_further_part
+from tillroll.sources.warehouse import Notes, Warehouse
 
-Reader = Callable[[SparkSession, Sequence[str], Table], DataFrame]
+logger = logging.getLogger(__name__)
+
+READERS = {"csv": read_csv, "json": read_json_arrays}
+
+# The bookmarks of a table that is delivered whole: the time and the files of the delivery that it holds,
+# and whether some of those came after the others had been loaded.
+DELIVERED_AT, DELIVERY_FILES, COMPLETED_LATE = "delivered_at", "delivery_files", "completed_late"
+
+# Every so many writes list all files loaded so far, so that no load has to read further back.
+WRITES_PER_FILE_LIST = 16
 
 
 class LoadAbortedError(ValueError):
-    """A landed file holds a malformed row. The table is as it was, and no file counts as loaded."""
+    """Landed files are malformed. The table is as it was, and none of them counts as loaded."""
+
+
+@contextmanager
+def aborting_on_malformed(table: Table) -> Iterator[None]:
+    """Turn a failure that the table's files caused into a LoadAbortedError."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError, ValueError) as error:
+        if defect := describe_malformed_input(error):
+            raise LoadAbortedError(f"{table.name} was not loaded: {defect}") from error
+        raise
 
 
-def load_csv(warehouse: Warehouse, table: Table, *landings: str) -> int:
-    """Load a table's new CSV files from landing folders, all or none of them, and return the rows loaded."""
-    return _load_new_files(warehouse, table, landings, "csv", read_csv)
+def load_files(warehouse: Warehouse, table: Table, landing: Landing) -> int:
+    """Load a table's new files and return the rows loaded. A file's name is published together with its rows.
+
+    Files of orders and reviews add rows, all or none of them. The other tables are delivered whole, and take
+    their deliveries one by one, in order, up to the first that is incomplete.
+    """
+    loaded = _loaded_files(warehouse, table)
+    count = 0
+    with aborting_on_malformed(table):
+        if table in RELOADS:
+            for delivery in _ready_deliveries(table, landing, loaded):
+                count += _load_delivery(warehouse, table, landing, delivery)
+        elif new := [name for name in landing.files_of(table) if name not in loaded]:
+            rows, details = _read(landing, table, new), _file_notes(warehouse, table, new)
+            count = warehouse.append(table, rows, details=details).rows_written
+    warehouse.create(table)
+    return count
 
 
-def load_json_arrays(warehouse: Warehouse, table: Table, *landings: str) -> int:
-    """Load a table's new JSON files from landing folders, all or none of them, and return the rows loaded."""
-    return _load_new_files(warehouse, table, landings, "json", read_json_arrays)
+def load_csv(warehouse: Warehouse, table: Table, *landings: str, patterns: Patterns | None = None) -> int:
+    """Load a table's new CSV files from landing folders, and return the rows loaded."""
+    return load_files(warehouse, table, Landing(warehouse.spark, *landings, patterns=patterns))
 
 
-def csv_loads(warehouse: Warehouse, landing: str, tables: Sequence[Table]) -> list[Load]:
-    return [Load(table.name, partial(load_csv, warehouse, table, landing)) for table in tables]
+def load_json_arrays(warehouse: Warehouse, table: Table, *landings: str, patterns: Patterns | None = None) -> int:
+    """Load a table's new JSON files from landing folders, and return the rows loaded."""
+    return load_files(warehouse, table, Landing(warehouse.spark, *landings, patterns=patterns, extension="json"))
+
+
+def file_loads(warehouse: Warehouse, landing: Landing, tables: Sequence[Table]) -> list[Load]:
+    return [Load(table.name, partial(load_files, warehouse, table, landing)) for table in tables]
 
 
 def copy_loads(warehouse: Warehouse, source: Tables, tables: Sequence[Table]) -> list[Load]:
@@ -49,12 +94,52 @@ def copy_loads(warehouse: Warehouse, source: Tables, tables: Sequence[Table]) ->
     return [Load(table.name, partial(copy, table)) for table in tables]
 
 
+def report_unclaimed(warehouse: Warehouse, landing: Landing) -> None:
+    """Warn of the files that no source table claims, and list them in unclaimed_files. They stay where they are."""
+    names = landing.unclaimed(ALL_SOURCES)
+    if names:
+        logger.warning("no table claims %d landed files, such as %s", len(names), names[0])
+    if names or warehouse.has_rows(UNCLAIMED_FILES):
+        warehouse.replace(UNCLAIMED_FILES, local_rows(warehouse.spark, zip(names), UNCLAIMED_FILES.schema).coalesce(1))
+    warehouse.create(UNCLAIMED_FILES)
+
+
 def load_landing(
-    spark: SparkSession, landing: str, target: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    landing: str,
+    target: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    patterns: Patterns | None = None,
+) -> DataFrame:
+    """Load all nine source tables from a landing folder's new CSV files; return the rows loaded per table.
+
+    `patterns` gives some tables a regular expression for their files' paths in place of the usual one.
+    """
+    if unknown := (patterns or {}).keys() - {table.name for table in ALL_SOURCES}:
+        raise ValueError(f"patterns name unknown tables: {sorted(unknown)}")
+    warehouse, files = Warehouse(spark, target), Landing(spark, landing, patterns=patterns)
+    report_unclaimed(warehouse, files)
+    return run_loads(warehouse, file_loads(warehouse, files, ALL_SOURCES), run_time)
+
+
+def load_raw_by_pattern(
+    spark: SparkSession,
+    landing: str,
+    target: str | None = None,
+    patterns: Patterns | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Load all nine source tables from a landing folder's new CSV files; return the rows loaded per table."""
+    """Route landed files to the raw tables; return each table's rows and nulls, and each file that none claims."""
     warehouse = Warehouse(spark, target)
-    return run_loads(warehouse, csv_loads(warehouse, landing, ALL_SOURCES), run_time)
+    load_landing(spark, landing, warehouse.root, run_time, patterns)
+    loaded = union_all(
+        warehouse.read(table).selectExpr(
+            f"'{table.name}' AS name", "'LOADED' AS status", "count(*) AS row_count", null_cells_sql(table.columns)
+        )
+        for table in ALL_SOURCES
+    )
+    unclaimed = warehouse.read(UNCLAIMED_FILES).selectExpr("path AS name", "'UNCLAIMED' AS status")
+    return loaded.unionByName(unclaimed, allowMissingColumns=True)
 
 
 def attempt_line_loads(spark: SparkSession, attempts: Sequence[Sequence[str]], target: str | None = None) -> DataFrame:
@@ -81,20 +166,61 @@ def attempt_line_loads(spark: SparkSession, attempts: Sequence[Sequence[str]], t
     return union_all(attempt(number, landings) for number, landings in enumerate(attempts, start=1))
 
 
-def _load_new_files(warehouse: Warehouse, table: Table, landings: Sequence[str], extension: str, read: Reader) -> int:
-    """Files are known by name, wherever they lie, and their names are published together with their rows."""
-    folders = [Folder(warehouse.spark, landing) for landing in landings]
-    landed = {name: folder.path(name) for folder in folders for name in landed_files(folder, table, extension)}
-    loaded = {name for version in warehouse.history(table) for name in version.details.get("files", ())}
-    new = sorted(landed.keys() - loaded)
-    if not new:
-        warehouse.create(table)
-        return 0
-    write = warehouse.replace if table in FULL_DELIVERIES else warehouse.append
-    rows = read(warehouse.spark, [landed[name] for name in new], table)
-    try:
-        return write(table, rows, details={"files": new}).rows_written
-    except (PySparkException, Py4JJavaError) as error:
-        if defect := describe_malformed_input(error):
-            raise LoadAbortedError(f"{table.name} was not loaded: {defect}") from error
-        raise
+def _ready_deliveries(table: Table, landing: Landing, loaded: set[str]) -> Iterator[Delivery]:
+    """Yield what is new of each delivery. Where a table has manifests, files that none lists yet wait for theirs."""
+    deliveries = landing.deliveries(table)
+    outstanding = [each for each in deliveries if not loaded.issuperset(each.files)]
+    needs_manifest = any(each.declared for each in deliveries)
+    if len(outstanding) > 1 and outstanding[-1].time is None and not needs_manifest:
+        undated = outstanding[-1].files[-1]
+        raise LoadAbortedError(f"{table.name} was not loaded: {undated} has no date to order it among the others")
+    for delivery in outstanding:
+        new = [name for name in delivery.files if name not in loaded]
+        if delivery.declared != needs_manifest or not all(map(landing.has, new)):
+            logger.warning("%s: the delivery of %s is incomplete; it and later ones wait", table.name, new[0])
+            return
+        yield Delivery(delivery.time, new)
+
+
+def _load_delivery(warehouse: Warehouse, table: Table, landing: Landing, delivery: Delivery) -> int:
+    """Let a newer delivery replace the table, and a late part of the one that it holds add to it.
+
+    A dated delivery first joins the table's reloads, from where a dimension takes those that it has missed.
+    """
+    rows, reloads = _read(landing, table, delivery.files), RELOADS[table]
+    if delivery.time and (unkept := sorted(set(delivery.files) - _loaded_files(warehouse, reloads))):
+        kept = rows if len(unkept) == len(delivery.files) else _read(landing, table, unkept)
+        warehouse.append(
+            reloads,
+            kept.withColumn("load_ts", time_literal(delivery.time)),
+            progress=bookmark_of({*seen_deliveries(warehouse, reloads), delivery.time}),
+            details=_file_notes(warehouse, reloads, unkept),
+        )
+    held, time = warehouse.latest(table).progress, delivery.time and delivery.time.isoformat()
+    held_files, details = held.get(DELIVERY_FILES, []), _file_notes(warehouse, table, delivery.files)
+    if time and time < (held.get(DELIVERED_AT) or time):
+        return warehouse.append(table, rows.limit(0), details=details).rows_written
+    is_late = time == held.get(DELIVERED_AT) and all(time or is_further_part(n, held_files) for n in delivery.files)
+    files = [*held_files, *delivery.files] if is_late else delivery.files
+    write = warehouse.append if is_late else warehouse.replace
+    progress = {DELIVERED_AT: time, DELIVERY_FILES: files, COMPLETED_LATE: is_late}
+    return write(table, rows, progress=progress, details=details).rows_written
+
+
+def _read(landing: Landing, table: Table, names: Sequence[str]) -> DataFrame:
+    return READERS[landing.extension](landing.spark, landing.paths(names), table)
+
+
+def _loaded_files(warehouse: Warehouse, table: Table) -> set[str]:
+    loaded = set()
+    for version in warehouse.history(table, newest_first=True):
+        loaded.update(version.details.get("files", ()), version.details.get("earlier_files", ()))
+        if "earlier_files" in version.details:
+            break
+    return loaded
+
+
+def _file_notes(warehouse: Warehouse, table: Table, names: Sequence[str]) -> Notes:
+    if warehouse.latest(table).number % WRITES_PER_FILE_LIST:
+        return {"files": names}
+    return {"files": names, "earlier_files": sorted(_loaded_files(warehouse, table))}

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import cost_of_goods
-from tillroll.functions.times import END_OF_TIME, time_literal, time_sql
+from tillroll.functions.times import time_literal, time_sql
 from tillroll.jobs.deliveries import delivery_times
 from tillroll.jobs.dimensions import catch_up
 from tillroll.jobs.fact import merge_orders, open_star, screen_staged_orders
 from tillroll.model.raw import DEFAULT_RUN_TIME
 from tillroll.model.star import DIM_MENU, FACT_BACKFILLS, FACT_FROZEN_COST, FACT_ORDER_LINE
-from tillroll.operators.joins import lookup, lookup_as_of
+from tillroll.operators.joins import lookup
 from tillroll.operators.merge import replace_rows
 from tillroll.operators.salting import salt_for
 from tillroll.plans.dimensions import MEMBERS, MENU
@@ -42,10 +42,10 @@ def reload_fact_after_dim_changes(
     tables = open_tables(spark, source)
     warehouse = open_star(tables, target)
     before = warehouse.read(FACT_ORDER_LINE).selectExpr(LINE_KEY, "cogs_amount AS previous_cogs")
-    updates = [partial(catch_up, warehouse, tables, dimension) for dimension in (MENU, MEMBERS)]
+    updates = [partial(catch_up, warehouse, tables, dimension, run_time) for dimension in (MENU, MEMBERS)]
     with scratch(spark) as save:
         orders, *_ = in_parallel(spark, lambda: screen_staged_orders(tables, save), *updates)
-        merge_orders(warehouse, orders, run_time)
+        merge_orders(warehouse, orders.match(warehouse, save), run_time, restamp=True)
     after = _with_menu_valid_from(warehouse.read(FACT_ORDER_LINE), warehouse)
     return after.join(before, LINE_KEY, "left").selectExpr(
         LINE_KEY,
@@ -104,7 +104,7 @@ def backfill_missing_fact_keys(
     """Update the menu and members, fill the fact's missing links to them, and return the filled lines."""
     tables = open_tables(spark, source)
     warehouse = open_star(tables, target)
-    in_parallel(spark, *(partial(catch_up, warehouse, tables, dimension) for dimension in (MENU, MEMBERS)))
+    in_parallel(spark, *(partial(catch_up, warehouse, tables, dimension, run_time) for dimension in (MENU, MEMBERS)))
     return backfill_keys(warehouse, run_time)
 
 
@@ -113,23 +113,30 @@ def load_fact_frozen_cost(
 ) -> DataFrame:
     """Load and return a fact whose lines keep the item version and cost of the load that first saw them.
 
-    A load follows each later menu delivery and sees the orders placed before it; the one at `run_time`
-    sees all the rest. Since a line's load follows from its order time, one pass does the work of all.
+    A load follows each later menu delivery and sees the orders placed before it; the one at `run_time` sees all
+    the rest. Each load is recorded with its rows and never repeated, so a line that turns up late is inserted
+    by the next load that really runs, at that load's cost.
     """
     tables, warehouse = open_tables(spark, source), Warehouse(spark, target)
-    load_times, _ = in_parallel(
-        spark, lambda: delivery_times(tables.read(MENU.reloads)), lambda: catch_up(warehouse, tables, MENU)
+    deliveries, _ = in_parallel(
+        spark, lambda: delivery_times(tables.read(MENU.reloads)), lambda: catch_up(warehouse, tables, MENU, run_time)
     )
-    sees_line = [f"IF(order_ts < {moment}, {moment}, NULL)" for moment in map(time_sql, load_times)]
-    loaded = {
-        "_dw_load_ts": F.expr(f"coalesce({', '.join([*sees_line, time_sql(run_time)])})"),
-        "menu_as_of": F.expr(f"coalesce({', '.join([*sees_line, time_sql(END_OF_TIME)])})"),
-    }
-    warehouse.create(FACT_FROZEN_COST)
-    unseen = DerivedSales(tables).lines().join(warehouse.read(FACT_FROZEN_COST), LINE_KEY, "left_anti")
-    versions = warehouse.read(DIM_MENU).select("menu_item_id", "valid_from", "dim_menu_sk", "cost_of_goods_usd")
-    linked = lookup_as_of(unseen.withColumns(loaded), versions, "menu_item_id", "menu_as_of")
-    warehouse.append(FACT_FROZEN_COST, linked.withColumn("cogs_amount", cost_of_goods()))
+    last_load = datetime.fromisoformat(warehouse.create(FACT_FROZEN_COST).progress.get("last_load", str(datetime.min)))
+    due = [moment for moment in deliveries if moment > last_load]
+    # The lines are dealt out to the loads in one pass, so that each load reads only its own.
+    sees_line = [f"IF(order_ts < {time_sql(moment)}, {number}, NULL)" for number, moment in enumerate(due)]
+    first_load = f"coalesce({', '.join([*sees_line, str(len(due))])}) AS load"
+    with scratch(spark) as save:
+        unseen = DerivedSales(tables, save).lines().join(warehouse.read(FACT_FROZEN_COST), LINE_KEY, "left_anti")
+        dealt = save(unseen.selectExpr(LINE_KEY, "menu_item_id", "quantity", "line_price", first_load), split_by="load")
+        for number, moment in enumerate([*due, run_time]):
+            was_current = f"valid_from <= {time_sql(moment)} AND {time_sql(moment)} < valid_to"
+            menu = warehouse.read(DIM_MENU).where(was_current if number < len(due) else MENU.live)
+            costs = menu.select("menu_item_id", "dim_menu_sk", "cost_of_goods_usd")
+            lines = lookup(dealt.where(f"load = {number}"), costs, "menu_item_id")
+            rows = lines.withColumns({"cogs_amount": cost_of_goods(), "_dw_load_ts": time_literal(moment)})
+            last_load = max(last_load, moment)
+            warehouse.append(FACT_FROZEN_COST, rows, progress={"last_load": last_load.isoformat()})
     return _with_menu_valid_from(warehouse.read(FACT_FROZEN_COST), warehouse).select(
         LINE_KEY, "menu_item_id", "menu_valid_from", "quantity", "line_price", "cogs_amount", "_dw_load_ts"
     )

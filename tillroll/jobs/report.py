@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.jobs.corrections import merge_corrections
-from tillroll.jobs.deliveries import DELIVERIES_PER_WRITE
 from tillroll.jobs.fact import load_star, open_star
 from tillroll.jobs.runs import Load
 from tillroll.model.raw import DEFAULT_RUN_TIME, RAW_ORDER_DETAIL_UPDATES
@@ -64,9 +63,12 @@ def refresh_report_months(
     source: str,
     target: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
-    per_write: int = DELIVERIES_PER_WRITE,
+    per_write: int = 1,
 ) -> DataFrame:
-    """Store the report, refresh the touched months after each merge of corrections, and return the copy."""
+    """Store the report, refresh the touched months after each delivery of corrections, and return the copy.
+
+    A larger `per_write` works off a backlog faster, with one refresh for so many deliveries.
+    """
     tables = open_tables(spark, source)
     warehouse = open_star(tables, target, run_time)
     refresh_stored_report(warehouse)

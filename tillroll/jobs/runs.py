@@ -71,7 +71,11 @@ def run_loads(warehouse: Warehouse, loads: Sequence[Load], run_time: datetime) -
     run_number = warehouse.latest(LOAD_RUNS).progress.get("runs", 0) + 1
     entries = [(run_number, run_time, *astuple(each)) for each in outcomes]
     log = local_rows(warehouse.spark, entries, LOAD_RUNS.schema)
+    warehouse.tidy(LOAD_RUNS)
     warehouse.append(LOAD_RUNS, log.coalesce(1), progress={"runs": run_number})
+    if warehouse.is_shared:
+        # Each write has moved its own view on; this makes up for a run that was stopped in between.
+        warehouse.refresh_views(*warehouse.table_names())
     if any(each.state == FAILED for each in outcomes):
         raise RunFailedError(outcomes)
     return log

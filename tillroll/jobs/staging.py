@@ -14,7 +14,7 @@ from tillroll.model import staging
 from tillroll.model.raw import DEFAULT_RUN_TIME
 from tillroll.model.staging import StagedTable
 from tillroll.model.table import TEXT
-from tillroll.operators.columns import measure_columns
+from tillroll.operators.columns import measure_columns, null_cells_sql
 from tillroll.plans.staging import stage
 from tillroll.session import union_all
 from tillroll.sources.extract import Tables, open_tables
@@ -23,9 +23,8 @@ from tillroll.sources.warehouse import Warehouse
 # Lines wait for headers, so that staging never holds lines that are newer than their orders.
 WAITS_FOR = {staging.STG_ORDER_DETAIL.name: (staging.STG_ORDER_HEADER.name,)}
 
-# The bookmarks of incremental staging: up to which version of the raw table, 0 if unknown, and when.
+# The bookmark of incremental staging: up to which version of the raw table, 0 if unknown.
 STAGED_UP_TO = "raw_version"
-STAGED_AT = "staged_at"
 
 
 def reload_staged(warehouse: Warehouse, raw: Tables, table: StagedTable, run_time: datetime) -> int:
@@ -41,8 +40,7 @@ def stage_new_rows(warehouse: Warehouse, table: StagedTable, run_time: datetime)
         return 0
     new, earlier = warehouse.read_since(table.source, done)
     write = warehouse.replace if earlier is None else warehouse.append
-    progress = {STAGED_UP_TO: latest, STAGED_AT: run_time.isoformat()}
-    return write(table, stage(new, table, run_time), progress=progress).rows_written
+    return write(table, stage(new, table, run_time), progress={STAGED_UP_TO: latest}).rows_written
 
 
 def staging_loads(
@@ -62,9 +60,7 @@ def stage_sales_tables(
     log = run_loads(warehouse, staging_loads(warehouse, open_tables(spark, source), run_time), run_time)
     measured = union_all(
         warehouse.read(table).selectExpr(
-            f"'{table.name}' AS table_name",
-            "count(*) AS row_count",
-            " + ".join(f"count_if({name} IS NULL)" for name in table.columns) + " AS null_cells",
+            f"'{table.name}' AS table_name", "count(*) AS row_count", null_cells_sql(table.columns)
         )
         for table in staging.SALES_STAGING
     )

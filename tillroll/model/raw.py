@@ -209,5 +209,13 @@ ALL_SOURCES = (*SALES_SOURCES, RAW_FRANCHISE, RAW_TRUCK, RAW_TRUCK_REVIEWS)
 
 LATER_DELIVERIES = (RAW_MENU_RELOADS, RAW_CUSTOMER_RELOADS, RAW_ORDER_DETAIL_UPDATES)
 
-# The source delivers these whole, so new files replace their rows. To all other tables new files add.
-FULL_DELIVERIES = (RAW_COUNTRY, RAW_LOCATION, RAW_MENU, RAW_CUSTOMER_LOYALTY, RAW_FRANCHISE, RAW_TRUCK)
+# The source delivers these whole, so a new delivery replaces their rows; their reloads keep all dated ones.
+# To all other tables new files add.
+RELOADS = {
+    RAW_MENU: RAW_MENU_RELOADS,
+    RAW_CUSTOMER_LOYALTY: RAW_CUSTOMER_RELOADS,
+    **{
+        table: Table(f"{table.name}_reloads", f"Dated deliveries of {table.name}", [*table.fields, LOAD_TS], table.key)
+        for table in (RAW_COUNTRY, RAW_LOCATION, RAW_FRANCHISE, RAW_TRUCK)
+    },
+}

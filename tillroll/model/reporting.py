@@ -12,21 +12,27 @@ DEFAULT_REPORT_YEAR = 2022
 PLACE_LABELS = ("city", "country")
 ITEM_LABELS = ("menu_item_name", "item_category", "item_subcategory", "truck_brand_name")
 
+# Lines are summed by their keys before they meet the places, so the fact is never shuffled by place.
 # Matching the month as well as the day lets a filter on the calendar skip months of the fact.
 MONTHLY_MENU_SALES_SQL = f"""
 SELECT *,
        CAST(total_revenue - total_cogs AS DECIMAL(20, 2)) AS total_margin,
        {ratio_sql("total_revenue - total_cogs", "total_revenue", per=100)} AS margin_pct
 FROM (
-    SELECT day.year, day.quarter, day.month_name, day.month_start_date, place.city, place.country,
+    SELECT sold.year, sold.quarter, sold.month_name, sold.month_start_date, place.city, place.country,
            item.menu_item_name, item.item_category, item.item_subcategory, item.truck_brand_name,
-           sum(line.quantity) AS total_quantity_sold,
-           sum(line.line_price) AS total_revenue,
-           sum(line.cogs_amount) AS total_cogs
-    FROM {{fact_order_line}} line
+           sum(sold.quantity) AS total_quantity_sold,
+           CAST(sum(sold.revenue) AS DECIMAL(20, 2)) AS total_revenue,
+           CAST(sum(sold.cogs) AS DECIMAL(20, 2)) AS total_cogs
+    FROM (
+        SELECT day.year, day.quarter, day.month_name, day.month_start_date, line.dim_location_sk, line.dim_menu_sk,
+               sum(line.quantity) AS quantity, sum(line.line_price) AS revenue, sum(line.cogs_amount) AS cogs
+        FROM {{fact_order_line}} line
+        JOIN {{dim_date}} day ON day.dim_date_sk = line.dim_date_sk AND day.month_start_date = line.order_month
+        GROUP BY ALL
+    ) sold
     JOIN {{dim_location}} place USING (dim_location_sk)
     JOIN {{dim_menu}} item USING (dim_menu_sk)
-    JOIN {{dim_date}} day ON day.dim_date_sk = line.dim_date_sk AND day.month_start_date = line.order_month
     GROUP BY ALL
 )
 """
@@ -84,6 +90,12 @@ TABLE_INVENTORY = Table(
     ],
 )
 
+UNCLAIMED_FILES = Table(
+    "unclaimed_files",
+    "Landed files that no table's pattern matched in the latest run, and that were therefore not loaded",
+    [column("path", TEXT, "Path of the file below the landing folder")],
+)
+
 CHECK_RESULTS = Table(
     "check_results",
     "One row for every check of every validation",

@@ -191,7 +191,7 @@ FACT_BACKFILLS = Table(
 
 def rejects_table(name: str, fields: Sequence[StructField], key: str) -> Table:
     """Declare where a load keeps the rows that it cannot use. Personal-data tags carry over."""
-    reason = column("reject_reason", TEXT, "null_key, conflict (rows of one key differ) or no_header")
+    reason = column("reject_reason", TEXT, "null_key, conflict (rows of one key differ), no_header or late_delivery")
     return Table(f"{name}_rejects", f"Rows set aside while loading {name}", [*fields, LOAD_TS, reason], key=key)
 
 

@@ -15,6 +15,11 @@ def rows_sql(rows: Iterable[Mapping[str, str]]) -> str:
     return f"inline(array({', '.join(f'named_struct({fields})' for fields in structs)}))"
 
 
+def null_cells_sql(columns: Iterable[str]) -> str:
+    """Return the aggregate `null_cells`, which counts the nulls of all the columns."""
+    return " + ".join(f"count_if({name} IS NULL)" for name in columns) + " AS null_cells"
+
+
 def measure_columns(rows: DataFrame, table_name: str, measures: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """Return one row per column, with `table_name`, `column_name` and the column's named SQL aggregates."""
     described = (

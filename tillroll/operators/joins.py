@@ -7,6 +7,8 @@ and in any case adaptive execution is free to split a partition that turns out t
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,10 @@ from tillroll.operators.salting import SALT, Salt
 # How many ranges of keys `rows_near_keys` hands to the Parquet reader.
 KEY_RANGES = 32
 
+# It finds them among at most this many blocks of keys, whose widths are these powers of two.
+KEY_BLOCKS = 20_000
+BLOCK_BITS = (6, 10, 14, 18, 24, 32, 42, 52)
+
 
 def splittable(side: DataFrame, key: str) -> DataFrame:
     """Return `side` unchanged, but such that adaptive execution can split a skewed join on `key`.
@@ -60,12 +66,6 @@ def lookup_as_of(rows: DataFrame, versions: DataFrame, key: str, moment: str, re
     return rows.alias("given").join(splittable(spans, key).alias("span"), covers, "left").select("given.*", *added)
 
 
-def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Keep, or with "left_anti" drop, the rows that equal one of `keys` in all its columns; null equals null."""
-    same_key = F.expr(" AND ".join(f"{name} <=> listed_{name}" for name in keys.columns))
-    return rows.join(keys.toDF(*(f"listed_{name}" for name in keys.columns)), same_key, how)
-
-
 def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Return exactly the rows of a large table whose numeric `key` occurs in a smaller one."""
     return lookup(rows_near_keys(rows, wanted, key), wanted.select(key).distinct(), key, "left_semi")
@@ -74,12 +74,24 @@ def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 def rows_near_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Return all rows of a large table whose numeric `key` occurs in a smaller one, and those in between.
 
-    Ids grow with time, so a batch's keys lie in a few narrow ranges. Filtering on those lets the
-    reader skip the rest of the table by its row group statistics. `wanted` is read at once.
+    Ids grow with time, so a batch's keys lie in a few narrow ranges. These are found by cutting at the widest
+    gaps, so a stray id costs one range and widens none. Filtering on them lets the reader skip the rest of
+    the table by its statistics. `wanted` is read at once.
     """
-    keys = wanted.select(key).where(f"{key} IS NOT NULL")
-    low, high = keys.select(F.min(key)).scalar(), keys.select(F.max(key)).scalar()
-    sliced = keys.select(key, F.width_bucket(key, low, high, KEY_RANGES).alias("slice"))
-    ranges = sliced.groupBy("slice").agg(F.min(key), F.max(key)).collect()
-    in_range = " OR ".join(f"({key} >= {first} AND {key} <= {last})" for _, first, last in ranges)
-    return rows.where(in_range or "false")
+    blocks = _key_blocks(wanted.select(key).dropna(), key)
+    if not blocks:
+        return rows.limit(0)
+    by_gap = sorted(range(1, len(blocks)), key=lambda place: blocks[place - 1][1] - blocks[place][0])
+    cuts = [0, *sorted(by_gap[: KEY_RANGES - 1]), len(blocks)]
+    ranges = (f"({key} >= {blocks[first][0]} AND {key} <= {blocks[end - 1][1]})" for first, end in pairwise(cuts))
+    return rows.where(" OR ".join(ranges))
+
+
+def _key_blocks(keys: DataFrame, key: str) -> list[tuple[int, int]]:
+    """Return the lowest and highest key of each block, for the narrowest blocks that are few enough to collect."""
+    for bits in BLOCK_BITS:
+        blocks = keys.groupBy(F.shiftright(key, bits).alias("block")).agg(F.min(key), F.max(key))
+        found = blocks.orderBy("block").drop("block").take(KEY_BLOCKS + 1)
+        if len(found) <= KEY_BLOCKS:
+            break
+    return found

@@ -34,6 +34,26 @@ def upsert(
     return both.selectExpr(*map(value, stored.columns))
 
 
+def partitions_changed_by(
+    stored: DataFrame, incoming: DataFrame, key: str, partition: str, ignore: Collection[str], delete_missing: bool
+) -> set[str | None]:
+    """Name the partitions in which an upsert would add, remove or alter a row in other than the `ignore` columns.
+
+    Only keys, partitions and 64-bit hashes of the rows are shuffled.
+    """
+    compared = [name for name in stored.columns if name not in ignore]
+    # The hash skips nulls, so it is also told where they are.
+    digest = F.xxhash64(*compared, *map(F.isnull, compared))
+    old, new = (
+        rows.select(key, F.col(partition).alias(f"{side}_partition"), digest.alias(side))
+        for side, rows in (("old", stored), ("new", incoming))
+    )
+    differing = old.join(new, key, "full" if delete_missing else "right").where("old IS DISTINCT FROM new")
+    sides = differing.selectExpr("stack(2, old, old_partition, new, new_partition) AS (digest, value)")
+    named = sides.where("digest IS NOT NULL").selectExpr("CAST(value AS STRING)").distinct()
+    return {value for (value,) in named.collect()}
+
+
 def replace_rows(stored: DataFrame, replacements: DataFrame, key: str) -> DataFrame:
     """Swap in whole rows. While the replacements' keys can be broadcast, `stored` is not shuffled."""
     return stored.join(replacements.select(key), key, "left_anti").unionByName(replacements.select(stored.columns))

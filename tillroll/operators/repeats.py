@@ -7,24 +7,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import filter_by_keys
 from tillroll.operators.sizes import fits_broadcast
 from tillroll.session import Save, keep
 
+DOUBTFUL = "is_doubtful"
+
 
 def split_off_repeats(
-    rows: DataFrame, key: str, within: Sequence[str] = (), save: Save = keep
+    rows: DataFrame, key: str, within: Sequence[str] = (), save: Save = keep, reused: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """Split rows into some that surely have their whole-number `key` to themselves, and the doubtful rest.
+    """Split rows into those that surely have their whole-number `key` to themselves, and the doubtful rest.
 
-    The split needs the suspect keys to fit a broadcast. If they do not, or if the table is too small to be
-    worth a second pass, all rows are doubtful.
+    While the suspect keys fit a broadcast, no row is shuffled; beyond that, the split is one join. If the
+    parts are to be `reused`, what is costly about them is saved. All rows of a small table are doubtful.
     """
-    if not fits_broadcast(rows):
-        suspects = save(suspect_keys(rows, key, within))
-        if fits_broadcast(suspects):
-            return filter_by_keys(rows, suspects, "left_anti"), filter_by_keys(rows, suspects, "left_semi")
-    return rows.limit(0), rows
+    if fits_broadcast(rows):
+        return rows.limit(0), rows
+    suspects = save(suspect_keys(rows, key, within))
+    marked = _marked(rows, suspects, key, within)
+    if reused and not fits_broadcast(suspects):
+        marked = save(marked, split_by=DOUBTFUL)
+        return marked.where(f"{DOUBTFUL} = 0").drop(DOUBTFUL), marked.where(f"{DOUBTFUL} = 1").drop(DOUBTFUL)
+    unique = rows.dropna(subset=[key, *within]).join(suspects, [key, *within], "left_anti").select(rows.columns)
+    doubtful = marked.where(f"{DOUBTFUL} = 1").drop(DOUBTFUL)
+    return unique, save(doubtful) if reused else doubtful
+
+
+def _marked(rows: DataFrame, suspects: DataFrame, key: str, within: Sequence[str]) -> DataFrame:
+    """Flag the rows of suspect keys. Rows without a key are flagged anyway, so their content may spread them out."""
+    listed = suspects.toDF(*(f"suspect_{name}" for name in suspects.columns))
+    matches = [F.coalesce(key, F.xxhash64(*rows.columns)) == F.col(f"suspect_{key}")]
+    matches += [F.col(name) == F.col(f"suspect_{name}") for name in within]
+    doubts = [f"suspect_{key} IS NOT NULL", *(f"{name} IS NULL" for name in (key, *within))]
+    return rows.join(listed, matches, "left").selectExpr(*rows.columns, f"INT({' OR '.join(doubts)}) AS {DOUBTFUL}")
 
 
 def suspect_keys(rows: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ once, so the result of the join does not depend on the sample.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -52,16 +52,20 @@ def salt_for(rows: DataFrame, key: str, unique: str) -> Salt | None:
 
     Unless the rows are few, their key is read at once, so pass a table rather than the result of a shuffle.
     """
+    return salts_for(rows, [key], unique)[0]
+
+
+def salts_for(rows: DataFrame, keys: Sequence[str], unique: str) -> list[Salt | None]:
+    """Return `salt_for` each of several keys, from one sample."""
     if fits_broadcast(rows):
-        return None
-    sample = rows.select(key).sample(SAMPLE_SHARE, seed=1)
-    counts = sample.rollup(key).agg(F.count("*").alias("sampled"), F.grouping_id())
-    top = counts.orderBy(F.desc("sampled")).take(MAX_SALTED_KEYS + 1)
+        return [None] * len(keys)
+    sample = rows.select(*keys).sample(SAMPLE_SHARE, seed=1).select(F.posexplode(F.array(*keys)).alias("key", "value"))
+    counts = sample.groupingSets([["key", "value"], []], "key", "value").agg(F.count("*").alias("sampled"))
+    top = counts.orderBy(F.desc("sampled")).take(MAX_SALTED_KEYS * len(keys) + 1)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_partition = max((row.sampled for row in top), default=0) / partitions
-    slices = {
-        value: math.ceil(SLICES_PER_PARTITION * sampled / per_partition)
-        for value, sampled, is_total in top
-        if not is_total and sampled > max(per_partition, MIN_SAMPLED_ROWS)
-    }
-    return Salt(slices, unique) if slices else None
+    per_partition = max((row.sampled for row in top), default=0) / len(keys) / partitions
+    slices: list[dict] = [{} for _ in keys]
+    for key, value, sampled in top:
+        if key is not None and sampled > max(per_partition, MIN_SAMPLED_ROWS):
+            slices[key][value] = math.ceil(SLICES_PER_PARTITION * sampled / per_partition)
+    return [Salt(each, unique) if each else None for each in slices]

@@ -11,9 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import filter_by_keys
 from tillroll.operators.repeats import split_off_repeats
-from tillroll.operators.sizes import fits_broadcast
 from tillroll.session import Save, keep
 
 REASON = "reject_reason"
@@ -45,7 +43,7 @@ def judge_keys(
 
 
 def judge_table(rows: DataFrame, key: str, within: Sequence[str] = (), save: Save = keep) -> DataFrame:
-    """Return what `judge_keys` would for a whole-number key, shuffling only the repeats where it can."""
+    """Return what `judge_keys` would for a whole-number key, comparing only the rows whose keys may repeat."""
     unique, doubtful = split_off_repeats(rows, key, within, save)
     return judge_keys(doubtful, key, within).unionByName(unique, allowMissingColumns=True)
 
@@ -64,18 +62,14 @@ class Screening:
     """A table's verdicts for repeated use: whatever had to be shuffled to reach them is saved."""
 
     def __init__(self, rows: DataFrame, key: str, save: Save, within: Sequence[str] = ()):
-        unique, doubtful = split_off_repeats(rows, key, within, save)
-        judged = save(judge_keys(doubtful, key, within))
+        unique, self._doubtful = split_off_repeats(rows, key, within, save, reused=True)
+        judged = save(judge_keys(self._doubtful, key, within))
         self.verdicts = judged.unionByName(unique, allowMissingColumns=True)
         self.usable = accepted(self.verdicts)
-        self._rejected_keys = judged.where(f"{REASON} IS NOT NULL").select(key, *within)
-        self._rows, self._key, self._save = rows, key, save
+        self._conflicts, self._key = judged.where(f"{REASON} = '{CONFLICT}'").select(key, *within), key
 
     def rejected(self) -> DataFrame:
         """Return every row of the rejected keys, with the reason."""
-        keys = self._rejected_keys
-        if not fits_broadcast(keys):
-            # Saved, the keys have their true size, and while they are few the table need not be shuffled again.
-            keys = self._save(keys)
-        reason = F.expr(f"IF({self._key} IS NULL, '{NULL_KEY}', '{CONFLICT}')")
-        return filter_by_keys(self._rows, keys).withColumn(REASON, reason)
+        keyless = self._doubtful.where(f"{self._key} IS NULL").withColumn(REASON, F.lit(NULL_KEY))
+        conflicting = self._doubtful.join(self._conflicts, self._conflicts.columns, "left_semi")
+        return keyless.unionByName(conflicting.withColumn(REASON, F.lit(CONFLICT)))

@@ -10,25 +10,30 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.times import date_sql, day_attributes, time_literal
 from tillroll.model import star
-from tillroll.model.raw import FIRST_DELIVERY_TIME, RAW_CUSTOMER_RELOADS, RAW_MENU_RELOADS
+from tillroll.model.raw import FIRST_DELIVERY_TIME, RELOADS
 from tillroll.model.staging import STG_COUNTRY, STG_CUSTOMER_LOYALTY, STG_LOCATION, STG_MENU, StagedTable
 from tillroll.model.table import Table
 from tillroll.operators.changes import ChangeRules, find_changes
 from tillroll.operators.joins import splittable
 from tillroll.operators.screening import REASON, accepted, judge_keys, judge_table
 from tillroll.plans.staging import clean, staged_rows
+from tillroll.session import union_all
 from tillroll.sources.extract import Tables
 
 
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension table, the staged table that is its first delivery, and the raw table of later ones."""
+    """A dimension table, the staged table that it is merged from, and what counts as a change."""
 
     table: Table
     staged: StagedTable
-    reloads: Table | None
     rules: ChangeRules
 
+    @property
+    def reloads(self) -> Table:
+        """The raw table of dated deliveries."""
+        return RELOADS[self.staged.source]
+
     @property
     def key(self) -> str:
         return self.table.key
@@ -58,19 +63,17 @@ MENU_TRACKED = ("menu_item_name", "item_category", "item_subcategory", "cost_of_
 
 MEMBER_ATTRIBUTES = tuple(name for name in STG_CUSTOMER_LOYALTY.business_columns if name != "customer_id")
 
-MENU = Dimension(star.DIM_MENU, STG_MENU, RAW_MENU_RELOADS, ChangeRules(MENU_TRACKED))
+MENU = Dimension(star.DIM_MENU, STG_MENU, ChangeRules(MENU_TRACKED))
 
 STRICT_MENU = Dimension(
     star.DIM_MENU_STRICT,
     STG_MENU,
-    RAW_MENU_RELOADS,
     ChangeRules(MENU_TRACKED, nulls_differ=True, retire_absent=True, revive_unchanged=True),
 )
 
 MEMBERS = Dimension(
     star.DIM_CUSTOMER,
     STG_CUSTOMER_LOYALTY,
-    RAW_CUSTOMER_RELOADS,
     ChangeRules(
         [name for name in MEMBER_ATTRIBUTES if name not in ("sign_up_date", "birthday_date")],
         null_as={"children_count": -1},
@@ -82,21 +85,18 @@ MEMBERS = Dimension(
 STRICT_MEMBERS = Dimension(
     star.DIM_CUSTOMER_STRICT,
     STG_CUSTOMER_LOYALTY,
-    RAW_CUSTOMER_RELOADS,
     ChangeRules(MEMBER_ATTRIBUTES, nulls_differ=True, retire_absent=True, revive_unchanged=True),
 )
 
 MEMBER_HISTORY = Dimension(
     star.DIM_CUSTOMER_HISTORY,
     STG_CUSTOMER_LOYALTY,
-    RAW_CUSTOMER_RELOADS,
     ChangeRules(("city", "country", "postal_code", "favourite_brand")),
 )
 
 PLACES = Dimension(
     star.DIM_LOCATION,
     STG_LOCATION,
-    None,
     ChangeRules([field.name for field in star.LOCATION_FIELDS if field.name != "location_id"], nulls_differ=True),
 )
 
@@ -115,6 +115,13 @@ def with_city_facts(places: DataFrame, tables: Tables) -> DataFrame:
     return places.join(splittable(agreed, "city"), ["city", "country"], "left")
 
 
+def content_digest(tables: Tables, dimension: Dimension) -> str:
+    """Summarise all staged rows that a dimension is made from, in whatever order or files they lie."""
+    inputs = (dimension.staged, STG_COUNTRY) if dimension is PLACES else (dimension.staged,)
+    hashes = (staged_rows(tables, each).select(F.xxhash64(F.to_json(F.struct(each.business_columns)))) for each in inputs)
+    return str(union_all(each.toDF("hash") for each in hashes).selectExpr("sum(CAST(hash AS DECIMAL(28)))").first()[0])
+
+
 def as_delivery(staged: DataFrame, delivered_at: datetime) -> DataFrame:
     return staged.withColumn("load_ts", time_literal(delivered_at))
 

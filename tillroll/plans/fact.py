@@ -11,7 +11,7 @@ from tillroll.functions.money import cost_of_goods
 from tillroll.functions.times import month_start, time_literal
 from tillroll.model.star import DIM_DATE, FACT_ORDER_LINE
 from tillroll.operators.joins import link, lookup
-from tillroll.operators.salting import Salt, salt_for
+from tillroll.operators.salting import Salt, salt_for, salts_for
 from tillroll.operators.screening import REASON
 from tillroll.plans.dimensions import MEMBERS, MENU, PLACES, Dimension
 from tillroll.session import in_parallel
@@ -20,6 +20,7 @@ from tillroll.sources.warehouse import Notes, Partitions, Warehouse
 LINE_KEY = "order_detail_id"
 ORDER_KEY = "order_id"
 NO_HEADER = "no_header"
+HAS_HEADER = "has_header"
 
 # What a line takes over from its order.
 ORDER_COLUMNS = (
@@ -62,40 +63,43 @@ def live_keys(warehouse: Warehouse, dimension: Dimension, *columns: str) -> Data
     return rows.select(dimension.key, dimension.surrogate_key, *columns)
 
 
-def fact_rows(
-    warehouse: Warehouse, lines: DataFrame, headers: DataFrame, written_at: Column, is_correction: bool = False
-) -> DataFrame:
-    """Return a fact row for each line that has a header, linked to the stored dimensions as they are now.
+def match_orders(warehouse: Warehouse, lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Give every usable line its order, linked to the stored dimensions as they are now, and `has_header`, 0 or 1.
 
-    Member, place and day are looked up on the headers, which are several times fewer than the lines.
+    This is a load's only join of lines to headers. Member, place and day are looked up on the headers,
+    which are several times fewer than the lines.
     """
-    hot_orders, hot_members, hot_places = in_parallel(
+    hot_orders, (hot_members, hot_places) = in_parallel(
         warehouse.spark,
         lambda: order_salt(lines),
-        lambda: salt_for(headers, "customer_id", ORDER_KEY),
-        lambda: salt_for(headers, "location_id", ORDER_KEY),
+        lambda: salts_for(headers, ["customer_id", "location_id"], ORDER_KEY),
     )
     days = warehouse.read(DIM_DATE).selectExpr("date AS order_date", "dim_date_sk")
-    orders = headers.selectExpr(*ORDER_COLUMNS, "CAST(order_ts AS DATE) AS order_date")
+    orders = headers.selectExpr(*ORDER_COLUMNS, "CAST(order_ts AS DATE) AS order_date", f"1 AS {HAS_HEADER}")
     orders = link(orders, live_keys(warehouse, MEMBERS), "customer_id", hot_members)
     orders = link(orders, live_keys(warehouse, PLACES), "location_id", hot_places)
-    orders = link(orders, days, "order_date").withColumn("order_month", month_start("order_date"))
-    sold = with_orders(lines, orders, hot_orders)
+    orders = link(orders, days, "order_date").drop("source_location_id", "source_order_date")
+    return lookup(lines, orders, ORDER_KEY, salt=hot_orders).fillna({HAS_HEADER: 0})
+
+
+def fact_rows(warehouse: Warehouse, matched: DataFrame, written_at: Column, is_correction: bool = False) -> DataFrame:
+    """Return a fact row for each matched line that has a header, costed by the menu as it is now."""
+    sold = line_measures(matched.where(f"{HAS_HEADER} = 1"))
     delivery = written_at if is_correction else time_literal(None)
-    audit = {
+    added = {
+        "order_month": month_start("order_date"),
         "_dw_load_ts": written_at,
         "_dw_update_ts": written_at,
         "_inserted_by_delivery": delivery,
         "_updated_by_delivery": delivery,
     }
     costed = with_items(sold, live_keys(warehouse, MENU, "cost_of_goods_usd"))
-    return costed.withColumns(audit).selectExpr(*FACT_ORDER_LINE.columns)
+    return costed.withColumns(added).selectExpr(*FACT_ORDER_LINE.columns)
 
 
-def lines_without_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Return the usable lines that cannot enter the fact because their order is missing or rejected."""
-    orphans = lookup(lines, headers.select(ORDER_KEY), ORDER_KEY, "left_anti", order_salt(lines))
-    return orphans.withColumn(REASON, F.lit(NO_HEADER))
+def lines_without_header(matched: DataFrame) -> DataFrame:
+    """Return the matched lines that cannot enter the fact because their order is missing or rejected."""
+    return matched.where(f"{HAS_HEADER} = 0").withColumn(REASON, F.lit(NO_HEADER))
 
 
 def stamp_rejects(rejected: DataFrame, run_time: datetime, increment: int = 0) -> DataFrame:

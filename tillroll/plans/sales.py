@@ -7,6 +7,7 @@ attributes to each row and leaves the natural key null where there is no match.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,14 +41,20 @@ ITEM_ATTRIBUTES = (*ITEM_LABELS, *DIETARY_FLAGS, "cost_of_goods_usd", "sale_pric
 
 
 class Sales(ABC):
-    """The sales that have a usable line and a usable header. Small working tables go where `save` puts them."""
+    """The sales that have a usable line and a usable header.
 
-    def __init__(self, tables: Tables, save: Save = keep):
+    Small working tables go where `save` puts them. `screened` has the usable rows of tables that are known already.
+    """
+
+    def __init__(self, tables: Tables, save: Save = keep, screened: Mapping[StagedTable, DataFrame] | None = None):
         self.tables = tables
         self.save = save
+        self._screened = screened or {}
 
     def usable(self, table: StagedTable) -> DataFrame:
         """Return one staged row for each key whose rows all agree."""
+        if table in self._screened:
+            return self._screened[table]
         return usable_rows(staged_rows(self.tables, table), table.key, self.save)
 
     def report_lines(self) -> DataFrame:

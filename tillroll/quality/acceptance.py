@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.times import END_OF_TIME, month_start, time_sql
 from tillroll.governance.masking import ANALYST, MASKS, mask
-from tillroll.governance.tagging import stored_tags
 from tillroll.jobs.layers import open_layers
 from tillroll.jobs.runs import SUCCEEDED
 from tillroll.model import raw, staging, star
@@ -163,7 +162,7 @@ def _object_checks(warehouse: Warehouse, table: Table) -> Iterator[Check]:
     name = f"{table.name} has {len(table.fields)} column comments"
     yield finding("comment", name, described, described == len(table.fields))
 
-    tags = {(column, tag): value for column, tag, value in stored_tags(stored)}
+    tags = {(column, tag): value for column, tag, value in stored.all_tags}
     personal = [(field.name, PII) for field in table.fields if PII in field.metadata]
     for column, tag in [(None, tag) for tag in table.tags] + personal:
         subject = f"{table.name}.{column}" if column else table.name

@@ -12,8 +12,7 @@ from tillroll.operators.repeats import split_off_repeats
 from tillroll.operators.salting import salt_for
 from tillroll.operators.screening import CONFLICT, NULL_KEY, REASON, judge_keys, judge_table
 from tillroll.plans.fact import LINE_KEY, ORDER_KEY, order_salt
-from tillroll.plans.report import IS_REPORTED
-from tillroll.plans.sales import StoredSales, calendar_day, open_sales
+from tillroll.plans.sales import calendar_day, open_sales
 from tillroll.plans.staging import staged_rows
 from tillroll.session import local_rows, union_all
 
@@ -36,20 +35,15 @@ FATES = {
 def revenue_tieback(spark: SparkSession, source: str) -> DataFrame:
     """Return total revenue in the report, the fact and staging. `explain_revenue_gap` says why they differ."""
     sales = open_sales(spark, source)
-
-    def revenue(rows: DataFrame, **amounts: str) -> DataFrame:
-        sums = rows.agg(*(total(amount).alias(layer) for layer, amount in amounts.items()))
-        return sums.unpivot([], list(amounts), "source", "total_revenue")
-
-    layers = [revenue(staged_rows(sales.tables, STG_ORDER_DETAIL), STAGING="price")]
-    if isinstance(sales, StoredSales):
-        layers.append(revenue(sales.lines(), FACT_TABLE="line_price"))
-        layers.append(revenue(sales.monthly_report(), REPORTING_VIEW="total_revenue"))
-    else:
-        # With no stored layers to read, one pass derives the fact and the part of it that is reported.
-        lines, reported = sales.lines(items=True, places=True), f"IF({IS_REPORTED}, line_price, NULL)"
-        layers.append(revenue(lines, FACT_TABLE="line_price", REPORTING_VIEW=reported))
-    return union_all(layers)
+    layers = {
+        "STAGING": (staged_rows(sales.tables, STG_ORDER_DETAIL), "price"),
+        "FACT_TABLE": (sales.lines(), "line_price"),
+        "REPORTING_VIEW": (sales.monthly_report(), "total_revenue"),
+    }
+    return union_all(
+        rows.select(F.lit(layer).alias("source"), total(amount).alias("total_revenue"))
+        for layer, (rows, amount) in layers.items()
+    )
 
 
 def explain_revenue_gap(spark: SparkSession, source: str) -> DataFrame:

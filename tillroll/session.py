@@ -7,8 +7,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import reduce
-from typing import TypeVar
+from functools import partial, reduce
+from typing import Protocol, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 from tillroll.sources.folder import Folder
 
 Result = TypeVar("Result")
-Save = Callable[[DataFrame], DataFrame]
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,6 +32,12 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+class Save(Protocol):
+    """Writes rows as a table and returns them read back. Each value of `split_by` can then be read on its own."""
+
+    def __call__(self, rows: DataFrame, split_by: str | None = None) -> DataFrame: ...
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings; under spark-submit leave `master` out."""
     builder = SparkSession.builder.appName("tillroll").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
@@ -59,9 +64,11 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tillroll/{label}-{uuid.uuid4().hex}"
 
 
-def keep(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, for a result that outlives the calling function."""
-    return _write_and_read(rows, fresh_folder(rows.sparkSession, "kept"))
+def keep(rows: DataFrame, split_by: str | None = None) -> DataFrame:
+    """Compute `rows` once into the shared folder, where they stay until the application ends."""
+    folder = Folder(rows.sparkSession, fresh_folder(rows.sparkSession, "kept"))
+    folder.create(until_exit=True)
+    return _write_and_read(folder, rows, split_by)
 
 
 @contextmanager
@@ -74,7 +81,7 @@ def scratch(spark: SparkSession) -> Iterator[Save]:
     folder = Folder(spark, fresh_folder(spark, "scratch"))
     folder.create()
     try:
-        yield lambda rows: _write_and_read(rows, folder.path(uuid.uuid4().hex))
+        yield partial(_write_and_read, folder)
     finally:
         folder.remove_if_created()
 
@@ -110,6 +117,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(folder: Folder, rows: DataFrame, split_by: str | None = None) -> DataFrame:
+    path = folder.path(uuid.uuid4().hex)
+    rows.write.parquet(path, partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

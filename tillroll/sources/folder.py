@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +12,7 @@ class Folder:
     """A folder on a Hadoop-compatible file system. Method arguments are paths relative to it."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.root = str(root).rstrip("/")
+        self.root, self._spark = str(root).rstrip("/"), spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._file_system = self._hadoop_path(self.root).getFileSystem(configuration)
@@ -36,13 +37,22 @@ class Folder:
         found = self._file_system.globStatus(self._locate(pattern)) or ()
         return sorted(status.getPath().getName() for status in found)
 
-    def read_text(self, name: str) -> str:
-        return self.read_bytes(name).decode()
+    def files(self) -> list[str]:
+        """List the files at any depth, except those that Spark takes for hidden or unfinished."""
+        if not self.exists():
+            raise FileNotFoundError(self.root)
+        found = self._spark.read.load(self.root, "binaryFile", recursiveFileLookup=True).inputFiles()
+        own = self._file_system.makeQualified(self._locate("")).toUri().getPath()
+        return sorted(unquote(urlsplit(uri).path).removeprefix(f"{own}/") for uri in found)
+
+    def size(self, name: str = "") -> int:
+        """Return the bytes of a file, or of all files in a folder."""
+        return self._file_system.getContentSummary(self._locate(name)).getLength()
 
-    def read_bytes(self, name: str = "", limit: int | None = None) -> bytes:
+    def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._locate(name))
         try:
-            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
@@ -57,10 +67,13 @@ class Folder:
         if self.exists(name) or not self._file_system.rename(draft, self._locate(name)):
             raise FileExistsError(self.path(name))
 
-    def create(self) -> None:
+    def create(self, until_exit: bool = False) -> None:
+        """Make the folder, which must be new. With `until_exit` it goes when the application ends."""
         if self.exists():
             raise FileExistsError(self.root)
         self._created = self._file_system.mkdirs(self._locate(""))
+        if self._created and until_exit:
+            self._file_system.deleteOnExit(self._locate(""))
 
     def remove_if_created(self) -> None:
         """Remove the folder if this object's `create` made it; any other folder is left alone."""

@@ -1,111 +1,98 @@
-"""Reading the CSV and JSON files that the source system drops into a landing folder."""
+"""Which of the files in a landing folder belong to which table, and to which of its deliveries."""
 
 from __future__ import annotations
 
+import json
 import re
-import zlib
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import datetime
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, StructType
+from pyspark.sql import SparkSession
 
-from tillroll.model.table import TEXT, Table
-from tillroll.session import union_all
+from tillroll.model.table import Table
 from tillroll.sources.folder import Folder
 
-# A header line, fields optionally in double quotes, inner quotes doubled, no trimming.
-CSV_OPTIONS = {
-    "header": True,
-    "quote": '"',
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "multiLine": True,
-    "encoding": "UTF-8",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "unescapedQuoteHandling": "RAISE_ERROR",
-    "mode": "FAILFAST",
-}
+# A regular expression by table name. It must match a file's whole path below the landing folder.
+Patterns = Mapping[str, str]
 
-# More than any table's header line takes.
-HEADER_BYTES = 8192
+# Such a file declares a delivery: {"table": "raw_menu", "load_ts": "2023-02-01T06:00:00", "files": [paths]}.
+MANIFEST_SUFFIX = ".delivery.json"
 
-# Naming the encoding makes the reader replace invalid bytes by U+FFFD instead of failing.
-JSON_OPTIONS = {"multiLine": True, "encoding": "UTF-8", "mode": "FAILFAST"}
+_TIME_IN_NAME = re.compile(
+    r"(?<!\d)(?:19|20)\d\d(-?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])(?:T(?:[01]\d|2[0-3])(?:[0-5]\d){0,2})?(?!\d)"
+)
+_PART_NUMBER = re.compile(r"[-_]part[-_]?\d+|\.csv_[\d_]+(?=\.csv)")
 
-# What Spark's errors say when the data is at fault rather than the cluster.
-MALFORMED_INPUT_SIGNS = ("MALFORMED_RECORD_IN_PARSING", "TextParsingException", "malformed value in")
 
+@dataclass(frozen=True)
+class Delivery:
+    """The files that together hold a whole table once. It is `declared` if a manifest lists them."""
 
-def describe_malformed_input(error: Exception) -> str | None:
-    """Say where the input is malformed, if that is the error, without quoting what may be personal data."""
-    described = f"{error} {getattr(error, '_stackTrace', '')}"
-    if not any(sign in described for sign in MALFORMED_INPUT_SIGNS):
-        return None
-    place = re.search(r"(?:malformed value in|while reading file) (\S+)[.:] ", described)
-    return f"malformed data in {place[1] if place else 'a landed file'}"
+    time: datetime | None
+    files: Sequence[str]
+    declared: bool = False
 
 
-def landed_files(landing: Folder, table: Table, extension: str) -> list[str]:
-    """List the names of a table's files: `[raw_]<table>[_<digit>...].<extension>[.gz]`.
+class Landing:
+    """The files below some folders, as they are now. A file is known by its path below its folder."""
 
-    A suffix must start with a digit, so raw_truck takes truck.csv and raw_truck_2023-02-01.csv, and
-    leaves truck_reviews.csv alone.
-    """
-    if not landing.exists():
-        raise FileNotFoundError(landing.root)
-    subject = table.name.removeprefix("raw_")
-    pattern = re.compile(rf"(raw_)?{re.escape(subject)}([-_][0-9].*)?\.{extension}(\.gz)?")
-    return [name for name in landing.names(f"*{subject}*") if pattern.fullmatch(name)]
+    def __init__(self, spark: SparkSession, *roots: str, patterns: Patterns | None = None, extension: str = "csv"):
+        self.spark, self.extension, self._patterns = spark, extension, patterns or {}
+        folders = [Folder(spark, root) for root in roots]
+        self._folders = dict(sorted({name: folder for folder in folders for name in folder.files()}.items()))
 
+    def paths(self, names: Collection[str]) -> list[str]:
+        return [self._folders[name].path(name) for name in names]
 
-def read_csv(spark: SparkSession, paths: Sequence[str], table: Table) -> DataFrame:
-    """Read CSV files by column position; empty fields are null and any malformed row fails the job.
+    def has(self, name: str) -> bool:
+        return name in self._folders
 
-    Fields may span lines, so each file is read by one task: deliver large tables as many files.
-    """
-    # The CSV reader would load "1,25" as 125 and knows one spelling of infinity, so these are read as text.
-    numbers = {each.name: each.dataType for each in table.fields if isinstance(each.dataType, FractionalType)}
-    schema = StructType(table.retyped(**dict.fromkeys(numbers, TEXT)))
-    rows = union_all(
-        spark.read.schema(schema).options(**CSV_OPTIONS).csv(files, lineSep=line_end)
-        for line_end, files in _by_line_end(spark, paths).items()
-    )
-    return rows.withColumns(
-        {
-            name: F.expr(
-                f"""CASE WHEN `{name}` IS NOT NULL THEN coalesce(
-                        try_cast(`{name}` AS {declared.simpleString()}),
-                        raise_error('malformed value in {table.name}.{name}: ' || `{name}`)) END"""
-            )
-            for name, declared in numbers.items()
-        }
-    )
-
-
-def read_json_arrays(spark: SparkSession, paths: Sequence[str], table: Table) -> DataFrame:
-    """Read JSON files, gzipped or not, that each hold one outer array: one row per element."""
-    return spark.read.schema(table.schema).options(**JSON_OPTIONS).json(list(paths))
-
-
-def _by_line_end(spark: SparkSession, paths: Sequence[str]) -> dict[str | None, list[str]]:
-    """Group files by the line end to name to the reader, or None to let it detect them.
-
-    Having detected CR LF, the reader also turns that into LF inside quoted fields, unless it was named.
-    One system writes a table's files, so the others' header lines are looked at only if the first has CR LF.
+    def files_of(self, table: Table) -> list[str]:
+        pattern = re.compile(self._patterns.get(table.name) or usual_pattern(table, self.extension))
+        return [name for name in self._folders if pattern.fullmatch(name) and not name.endswith(MANIFEST_SUFFIX)]
+
+    def unclaimed(self, tables: Sequence[Table]) -> list[str]:
+        """List the files that no table's pattern matches and no manifest lists."""
+        claimed = {name for table in tables for name in self.files_of(table)}
+        claimed |= {name for table in tables for delivery in self._manifests[table.name] for name in delivery.files}
+        return [name for name in self._folders if name not in claimed and not name.endswith(MANIFEST_SUFFIX)]
+
+    def deliveries(self, table: Table) -> list[Delivery]:
+        """Group a table's files by manifest, else by the date in their paths, oldest first; the undated come last."""
+        declared, by_time = self._manifests[table.name], defaultdict(list)
+        listed = {name for delivery in declared for name in delivery.files}
+        for name in self.files_of(table):
+            if name not in listed:
+                time = _TIME_IN_NAME.search(name)
+                by_time[time and datetime.fromisoformat(time[0])].append(name)
+        found = [*declared, *(Delivery(time, files) for time, files in by_time.items())]
+        return sorted(found, key=lambda delivery: delivery.time or datetime.max)
+
+    @cached_property
+    def _manifests(self) -> dict[str, list[Delivery]]:
+        declared = defaultdict(list)
+        for name, folder in self._folders.items():
+            if name.endswith(MANIFEST_SUFFIX):
+                manifest = json.loads(folder.read_text(name))
+                time = datetime.fromisoformat(manifest["load_ts"])
+                declared[manifest["table"]].append(Delivery(time, manifest["files"], declared=True))
+        return declared
+
+
+def usual_pattern(table: Table, extension: str) -> str:
+    """Match `[<number>_][raw_]<table>[_[part]<number>...].<extension>[.gz]` in any subfolder.
+
+    A suffix must be a number, a date or a part, so raw_truck takes truck_part1.csv, 2023_truck.csv and
+    truck.csv_0_0_0.csv, and leaves truck_reviews.csv alone.
     """
+    subject = re.escape(table.name.removeprefix("raw_"))
+    suffix = rf"[-_](part[-_]?)?\d[^/]*|\.{extension}_[\d_]+"
+    return rf"(.*/)?(\d[-\dT]*_)?(raw_)?{subject}({suffix})?\.{extension}(\.gz)?"
+
 
-    def line_end(path: str) -> str | None:
-        start = Folder(spark, path).read_bytes(limit=HEADER_BYTES)
-        if path.endswith(".gz"):
-            start = zlib.decompressobj(zlib.MAX_WBITS | 16).decompress(start, HEADER_BYTES)
-        return "\r\n" if re.match(rb"[^\r\n]*\r\n", start) else None
-
-    if not line_end(paths[0]):
-        return {None: list(paths)}
-    groups = defaultdict(list)
-    for path in paths:
-        groups[line_end(path)].append(path)
-    return groups
+def is_further_part(name: str, earlier: Collection[str]) -> bool:
+    """Tell whether a file's name differs from an earlier one's only in its part number."""
+    return _PART_NUMBER.sub("", name) in {_PART_NUMBER.sub("", other) for other in earlier}

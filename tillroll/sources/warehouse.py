@@ -10,26 +10,32 @@ how far its loads have got:
 Readers follow the highest version. A job that stops early leaves a folder that nobody reads, and
 because data and progress are published together, a restart knows exactly what remains to be done.
 Each table takes one writer at a time.
+
+SQL users read the tables through catalog views, which each write moves on. `<root>/_shared/<database>`
+holds the role for which a database of such views is masked.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import math
+import re
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping
-from dataclasses import asdict, dataclass, field, replace
-from string import Formatter
+from dataclasses import asdict, replace
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillroll.model.table import Table, View
 from tillroll.model.tags import COST_CENTER, DEFAULT_COST_CENTER, check_tag
 from tillroll.session import fresh_folder, local_rows
 from tillroll.sources.folder import Folder
+from tillroll.sources.versions import VERSION_PROPERTY, Version, catalog_view_sql
 
 logger = logging.getLogger(__name__)
 
@@ -39,41 +45,26 @@ Partitions = Collection[str | None]
 WRITE_COLUMN = "write"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# `tidy` acts once a table or partition has more folders than this, and aims at files of this size.
+TIDY_FOLDERS = 8
+FILE_BYTES = 128 << 20
+
 
 class MissingTableError(LookupError):
     """A table was read before anything had been written to it."""
 
 
-@dataclass(frozen=True)
-class Version:
-    """One published state of a table or view.
-
-    `progress` is the loads' bookmark and carries over to later versions; `details` describes this
-    write alone. `annotations` holds comments and tags set by hand, by column ('' for the table).
-    """
-
-    number: int = 0
-    comment: str = ""
-    tags: dict[str, str] = field(default_factory=dict)
-    fields: list[dict] = field(default_factory=list)
-    sql: str | None = None
-    partition_by: str | None = None
-    folders: list[str] = field(default_factory=list)
-    rows_written: int = 0
-    progress: dict[str, Any] = field(default_factory=dict)
-    details: dict[str, Any] = field(default_factory=dict)
-    annotations: dict[str, dict[str, str]] = field(default_factory=dict)
-
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromJson({"type": "struct", "fields": self.fields})
-
-
 def partitions_in(rows: DataFrame, table: Table) -> set[str | None]:
     """Name the partitions of `table` that `rows` fall into, by their value as text."""
     return {value for (value,) in rows.select(F.col(table.partition_by).cast("string")).distinct().collect()}
 
 
+def within_partitions(rows: DataFrame, table: Table, partitions: Partitions) -> DataFrame:
+    """Keep the rows that fall into the named partitions of `table`."""
+    names = [NULL_PARTITION if value is None else value for value in partitions]
+    return rows.where(F.coalesce(F.col(table.partition_by).cast("string"), F.lit(NULL_PARTITION)).isin(names))
+
+
 class Warehouse:
     """All stored tables of all layers. Without a `root` they go to a new folder in the shared folder.
 
@@ -86,6 +77,11 @@ class Warehouse:
         self.root = str(root or fresh_folder(spark, "warehouse"))
         self.folder = Folder(spark, self.root)
         self._versions_seen: dict[str, int] = {}
+        self._own_folders: dict[str, Folder] = {}
+
+    @property
+    def is_shared(self) -> bool:
+        return bool(self._shares())
 
     def table_names(self) -> list[str]:
         return [name for name in self.folder.names("*") if self.exists(name)]
@@ -101,8 +97,14 @@ class Warehouse:
         number = self._version_count(table)
         return self._version(table, number) if number else Version()
 
-    def history(self, table: Table | str, after: int = 0) -> Iterator[Version]:
-        return (self._version(table, number + 1) for number in range(after, self._version_count(table)))
+    def history(self, table: Table | str, after: int = 0, newest_first: bool = False) -> Iterator[Version]:
+        numbers = range(after + 1, self._version_count(table) + 1)
+        return (self._version(table, number) for number in (reversed(numbers) if newest_first else numbers))
+
+    def declared(self, name: str) -> Table:
+        """Return a stored table's declaration, with all its comments and tags."""
+        version = self.latest(name)
+        return Table(name, version.comment, version.schema.fields, tags=version.tags, partition_by=version.partition_by)
 
     def read(self, table: Table | str, partitions: Partitions | None = None) -> DataFrame:
         """Return a table or view, unmasked. Later writes do not change the returned rows."""
@@ -110,11 +112,16 @@ class Warehouse:
         if not version.number:
             raise MissingTableError(f"{_name(table)} does not exist in {self.root}")
         if version.sql:
-            inputs = {name: self.read(name) for _, name, _, _ in Formatter().parse(version.sql) if name}
+            inputs = {name: self.read(name) for name in version.inputs}
             return self.spark.sql(version.sql, **inputs).to(version.schema)
         wanted = [name for name in version.folders if partitions is None or _partition_of(name) in partitions]
         return self._read_folders(table, version, wanted)
 
+    def read_with_writes(self, table: Table) -> DataFrame:
+        """Return an unpartitioned table with the column `write`, whose values can serve as its `partitions`."""
+        path = F.col("_metadata.file_path") if self.has_rows(table) else F.lit("")
+        return self.read(table).withColumn(WRITE_COLUMN, F.regexp_extract(path, "=([^/]+)/[^/]+$", 1))
+
     def read_since(self, table: Table, number: int) -> tuple[DataFrame, DataFrame | None]:
         """Return the rows appended after a version, and that version's rows. After a rewrite all rows are new."""
         latest = self.latest(table)
@@ -137,7 +144,7 @@ class Warehouse:
         before = self.latest(table)
         folders, count = self._write(table, rows, before)
         if partitions is not None:
-            if strays := {_partition_of(name) for name in folders} - set(partitions):
+            if table.partition_by and (strays := {_partition_of(name) for name in folders} - set(partitions)):
                 raise ValueError(f"{table.name}: rows fall outside the partitions being replaced: {strays}")
             folders += [name for name in before.folders if _partition_of(name) not in partitions]
         return self._publish(table, before, folders, count, progress, details)
@@ -158,7 +165,12 @@ class Warehouse:
     def bookmark(self, table: Table, progress: Notes) -> Version:
         """Record progress without changing any rows."""
         before = self.latest(table)
-        return self._publish(table, before, before.folders, 0, progress, None)
+        recorded = before.number and progress.items() <= before.progress.items()
+        return before if recorded else self._publish(table, before, before.folders, 0, progress, None)
+
+    def clear(self, table: Table) -> Version:
+        """Leave a table without rows; its bookmarks stay."""
+        return self._publish(table, self.latest(table), [], 0, None, None)
 
     def annotate(
         self, table: Table, column: str = "", *, comment: str | None = None, tags: Mapping[str, str] | None = None
@@ -178,12 +190,60 @@ class Warehouse:
         rows = self.read(table)
         return self.replace(table, rows if table.partition_by else rows.hint("rebalance"))
 
+    def tidy(self, table: Table) -> Version:
+        """Merge the small folders that appends have left, so that their number grows only with the table's logarithm.
+
+        Folders are merged only if that at least doubles the largest of them, so no row is rewritten often.
+        """
+        before, by_partition, small = self.latest(table), defaultdict(list), {}
+        for name in before.folders:
+            by_partition[table.partition_by and _partition_of(name)].append(name)
+        for names in (names for names in by_partition.values() if len(names) > TIDY_FOLDERS):
+            sizes, names = zip(*sorted((self.folder.size(f"{table.name}/{name}"), name) for name in names))
+            doubling = [count for count, total in enumerate(accumulate(sizes), 1) if total >= 2 * sizes[count - 1]]
+            small.update(zip(names[: max(doubling, default=0)], sizes))
+        if not small:
+            return before
+        rows = self._read_folders(table, before, small).coalesce(math.ceil(sum(small.values()) / FILE_BYTES))
+        folders = self._write(table, rows, before)[0] + [name for name in before.folders if name not in small]
+        return self._publish(table, before, folders, 0, None, None)
+
+    def share(self, database: str, role: str) -> None:
+        """From now on, keep a view of every table in a catalog database, masked for `role`."""
+        if not re.fullmatch(r"\w+", database):
+            raise ValueError(f"{database!r} is not a plain database name")
+        if database not in self._shares():
+            self.folder.publish_text(f"_shared/{database}", role)
+        if self._shares()[database] != role:
+            raise ValueError(f"{database} is already shared with another role")
+        self.refresh_views(*self.table_names())
+
+    def refresh_views(self, *names: str) -> None:
+        """Point the shared views of the named tables at their current versions, unless they show those already."""
+        for database, role in self._shares().items():
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+            for name in dict.fromkeys(needed for name in names for needed in (*self.latest(name).inputs, name)):
+                version, view = self.latest(name), f"{database}.{name}"
+                exists = self.spark.catalog.tableExists(view)
+                shown = exists and self.spark.sql(f"SHOW TBLPROPERTIES {view} ('{VERSION_PROPERTY}')").first().value
+                if shown != str(version.number) and all(map(self.exists, (name, *version.inputs))):
+                    self.spark.sql(catalog_view_sql(database, name, version, self.folder.uri(name), role))
+
     def unused_folders(self, table: Table | str) -> list[str]:
         """List data folders that the current version does not read, for a retention job to remove."""
         used = {name.partition("/")[0] for name in self.latest(table).folders}
         written = self.folder.names(f"{_name(table)}/{WRITE_COLUMN}=*")
         return [self.folder.path(f"{_name(table)}/{name}") for name in written if name not in used]
 
+    def remove_own_unused_folders(self, table: Table) -> None:
+        """Remove the unused folders that this very object wrote. Rows read before are no longer valid."""
+        for path in self._own_folders.keys() & set(self.unused_folders(table)):
+            self._own_folders.pop(path).remove_if_created()
+
+    def _shares(self) -> dict[str, str]:
+        databases = [name for name in self.folder.names("_shared/*") if "." not in name]
+        return {database: self.folder.read_text(f"_shared/{database}") for database in databases}
+
     def _read_folders(self, table: Table | str, version: Version, folders: Collection[str]) -> DataFrame:
         if not folders:
             return local_rows(self.spark, [], version.schema)
@@ -204,9 +264,11 @@ class Warehouse:
             # by key, the files let a later search for some keys skip most of their pages.
             in_order = filter(None, (table.partition_by, table.key))
             rows = rows.hint("rebalance", table.partition_by).sortWithinPartitions(*in_order)
-        counter = Observation()
+        counter, folder = Observation(), Folder(self.spark, self.folder.path(f"{table.name}/{name}"))
+        folder.create()
+        self._own_folders[folder.root] = folder
         writer = rows.observe(counter, F.expr("count(*) AS written")).write
-        writer.parquet(self.folder.path(f"{table.name}/{name}"), partitionBy=table.partition_by)
+        writer.parquet(folder.root, mode="append", partitionBy=table.partition_by)
         count = counter.get["written"]
         logger.info("%s: %d rows loaded", table.name, count)
         if not table.partition_by:
@@ -249,6 +311,7 @@ class Warehouse:
             details=dict(details or {}),
         )
         self.folder.publish_text(_version_file(table, version.number), json.dumps(asdict(version)))
+        self.refresh_views(table.name)
         return version
 
     def _version_count(self, table: Table | str) -> int:

@@ -47,6 +47,7 @@ class Batch:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         if self.is_due(table):
+            self.warehouse.tidy(table)
             self.warehouse.append(table, rows, progress=self.progress)
 
     def remember(self, table: Table, rows: DataFrame) -> Arrivals:

@@ -1,21 +1,28 @@
 """Streams of whole deliveries, merged by the same code as in a batch run.
 
-Those merges remember the deliveries they have applied, so a replayed batch changes nothing. A
-delivery must reach a batch whole: put it in one file, or leave `Pace.bytes_per_batch` unset and move
-its files into place between runs.
+A batch may hold only part of a delivery, so batches merely store their rows. These are merged once every file
+that was there has been read: after each batch or, if batches are limited in size, when the stream has drained.
+Rows that come after their delivery was merged go to the rejects as `late_delivery`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.jobs.corrections import merge_corrections
+from tillroll.jobs.corrections import merge_staged_corrections
+from tillroll.jobs.deliveries import LATE_DELIVERY, Pending, delivery_times, seen_deliveries
 from tillroll.jobs.dimensions import merge_deliveries, merge_staged
 from tillroll.jobs.fact import open_star
-from tillroll.model.raw import DEFAULT_RUN_TIME, RAW_ORDER_DETAIL_UPDATES
-from tillroll.model.star import FACT_ORDER_LINE
+from tillroll.model.raw import DEFAULT_RUN_TIME, FIRST_DELIVERY_TIME, RAW_ORDER_DETAIL_UPDATES
+from tillroll.model.staging import STG_ORDER_DETAIL
+from tillroll.model.star import CORRECTION_REJECTS, FACT_ORDER_LINE
+from tillroll.model.table import Table
+from tillroll.operators.screening import REASON
 from tillroll.plans.dimensions import MEMBERS, MENU, Dimension
 from tillroll.plans.staging import clean
 from tillroll.sources.extract import Extract
@@ -43,12 +50,9 @@ def stream_fact_corrections(
     """Merge corrections into the fact in whatever order they arrive; return the lines that they wrote."""
     extract = Extract(spark, source)
     warehouse = open_star(extract, target, run_time)
-
-    def merge(rows: DataFrame, _: Batch) -> None:
-        merge_corrections(warehouse, extract, rows)
-
-    corrections = extract.stream(RAW_ORDER_DETAIL_UPDATES, pace.bytes_per_batch)
-    run_stream("corrections", corrections, merge, warehouse, [FACT_ORDER_LINE], pace)
+    corrections = clean(extract.stream(RAW_ORDER_DETAIL_UPDATES, pace.bytes_per_batch), STG_ORDER_DETAIL)
+    merge = partial(merge_staged_corrections, warehouse, extract)
+    _stream_deliveries("corrections", corrections, merge, warehouse, FACT_ORDER_LINE, CORRECTION_REJECTS, pace)
     corrected = warehouse.read(FACT_ORDER_LINE).where("_updated_by_delivery IS NOT NULL")
     return corrected.selectExpr(
         *("order_detail_id", "menu_item_id", "quantity", "line_price", "cogs_amount", "_dw_update_ts"),
@@ -57,10 +61,50 @@ def stream_fact_corrections(
 
 
 def _stream_dimension(dimension: Dimension, extract: Extract, warehouse: Warehouse, pace: Pace) -> DataFrame:
-    def merge(rows: DataFrame, _: Batch) -> None:
-        merge_deliveries(warehouse, dimension, clean(rows, dimension.staged))
-
-    merge_staged(warehouse, extract, dimension)
-    deliveries = extract.stream(dimension.reloads, pace.bytes_per_batch)
-    run_stream(dimension.table.name, deliveries, merge, warehouse, [dimension.table], pace)
+    if not seen_deliveries(warehouse, dimension.table):
+        merge_staged(warehouse, extract, dimension, FIRST_DELIVERY_TIME)
+    deliveries = clean(extract.stream(dimension.reloads, pace.bytes_per_batch), dimension.staged)
+    merge = partial(merge_deliveries, warehouse, dimension)
+    _stream_deliveries(dimension.table.name, deliveries, merge, warehouse, dimension.table, dimension.rejects, pace)
     return warehouse.read(dimension.table)
+
+
+def _stream_deliveries(
+    name: str,
+    staged: DataFrame,
+    merge: Callable[[DataFrame, list[datetime]], object],
+    warehouse: Warehouse,
+    table: Table,
+    rejects: Table,
+    pace: Pace,
+) -> None:
+    if pace.bytes_per_batch and pace.interval:
+        raise ValueError("a stream of deliveries that keeps running cannot limit its batches: none would be known whole")
+    fields = [field for field in rejects.fields if field.name != REASON]
+    waiting = Table(f"arrived_{name}", f"Delivered rows that wait to be merged into {table.name}", fields)
+
+    def merge_has_begun() -> bool:
+        return warehouse.latest(rejects).progress.get(name) == warehouse.latest(waiting).progress.get(name)
+
+    def merge_waiting() -> None:
+        if not warehouse.has_rows(waiting):
+            return
+        rows, begun = warehouse.read(waiting), {name: warehouse.latest(waiting).progress[name]}
+        times = delivery_times(rows)
+        # Only before the merge begins does a known time mean that the rows are late.
+        late = [] if merge_has_begun() else sorted(seen_deliveries(warehouse, table).intersection(times))
+        if late:
+            warehouse.append(rejects, Pending(late, {}).among(rows).withColumn(REASON, F.lit(LATE_DELIVERY)), progress=begun)
+        warehouse.bookmark(rejects, begun)
+        merge(rows, times)
+        warehouse.clear(waiting)
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        batch.append(waiting, rows)
+        if pace.bytes_per_batch is None:
+            merge_waiting()
+
+    if merge_has_begun():
+        merge_waiting()
+    run_stream(name, staged, store, warehouse, [waiting, table], pace)
+    merge_waiting()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.model.raw import RAW_ORDER_DETAIL
 from tillroll.model.reporting import RPT_MONTHLY_MENU_SALES
-from tillroll.model.staging import STG_ORDER_DETAIL, STG_ORDER_HEADER
+from tillroll.model.staging import STG_LOCATION, STG_MENU, STG_ORDER_DETAIL, STG_ORDER_HEADER
 from tillroll.model.streams import ARRIVED_REPORT_LINES, LIVE_MONTHLY_MENU_SALES
 from tillroll.operators.joins import rows_near_keys
 from tillroll.operators.screening import usable_rows
@@ -35,18 +35,25 @@ TOTALS = (
 def stream_monthly_menu_sales(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
-    """Keep and return the report over arriving lines; headers, menu and places are fixed tables."""
+    """Keep and return the report over arriving lines; headers, menu and places are fixed tables.
+
+    The menu and the places are screened once. Of the headers, a batch reads only those near its own orders.
+    """
     extract, warehouse = Extract(spark, source), Warehouse(spark, target)
+    lines = clean(extract.stream(RAW_ORDER_DETAIL, pace.bytes_per_batch), STG_ORDER_DETAIL)
+    with scratch(spark) as save_fixed:
+        fixed = DerivedSales(extract, save_fixed)
+        screened = {table: save_fixed(fixed.usable(table)) for table in (STG_MENU, STG_LOCATION)}
 
-    def update_report(rows: DataFrame, batch: Batch) -> None:
-        arrived = batch.remember(ARRIVED_REPORT_LINES, rows)
-        with scratch(spark) as save:
-            earlier = arrived.recall(arrived.new, LINE_KEY, save)
-            amounts = _net_amounts(DerivedSales(extract, save), earlier, arrived.new.unionByName(earlier))
-            batch.add_to_totals(LIVE_MONTHLY_MENU_SALES, amounts, REPORT_GRAIN, finish=_report_rows)
+        def update_report(rows: DataFrame, batch: Batch) -> None:
+            arrived = batch.remember(ARRIVED_REPORT_LINES, rows)
+            with scratch(spark) as save:
+                earlier = arrived.recall(arrived.new, LINE_KEY, save)
+                amounts = _net_amounts(DerivedSales(extract, save, screened), earlier, arrived.new.unionByName(earlier))
+                batch.add_to_totals(LIVE_MONTHLY_MENU_SALES, amounts, REPORT_GRAIN, finish=_report_rows)
 
-    lines = clean(extract.stream(RAW_ORDER_DETAIL, pace.bytes_per_batch), STG_ORDER_DETAIL)
-    run_stream("monthly_sales", lines, update_report, warehouse, [ARRIVED_REPORT_LINES, LIVE_MONTHLY_MENU_SALES], pace)
+        tables = [ARRIVED_REPORT_LINES, LIVE_MONTHLY_MENU_SALES]
+        run_stream("monthly_sales", lines, update_report, warehouse, tables, pace)
     return warehouse.read(LIVE_MONTHLY_MENU_SALES).selectExpr(*RPT_MONTHLY_MENU_SALES.columns)
 
 
