@@ -32,7 +32,7 @@ def test_counts_and_scores_match_a_plain_model(spark, tables):
 
     found = sorted(map(tuple, language_model_scores(spark, tables).collect()), key=order)
     for row, wanted in zip(found, sorted(expected, key=order), strict=True):
-        assert row[:6] == pytest.approx(wanted[:6], rel=1e-9)
+        assert row[:6] == (*wanted[:5], pytest.approx(wanted[5], rel=1e-9))
         assert row[6] == pytest.approx(wanted[6], abs=QUANTISATION * row[2])
 
 
