@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.arrays import binary_array, bytes_of, changes, list_array, mix, owners, ranges, runs, slices
 from tillroll.llm.signatures import Scheme
 from tillroll.llm.tasks import Batches, blocks, groups, map_batches, parts_for
+from tillroll.operators.joins import lookup
 
 _PAIRS = "cell long, ones array<long>, others array<long>"
 _ENTRY = np.dtype([("key", "<i8"), ("node", "<i8"), ("shared", "?")])
@@ -29,13 +30,22 @@ def shared_buckets(nodes: DataFrame, scheme: Scheme) -> DataFrame:
     return map_batches(entries.repartition("shard").sortWithinPartitions("shard"), _shared_entries, "key long, node long")
 
 
-def pairs_with_leaders(buckets: DataFrame, nodes: DataFrame, scheme: Scheme) -> DataFrame:
-    """Pair each node with the smallest node of each of its buckets, if near. This is linear in a bucket's size."""
+def near_leaders(buckets: DataFrame, nodes: DataFrame, scheme: Scheme) -> DataFrame:
+    """Return (`node`, `leader`) where the smallest node of a bucket is near another. This is linear in its size."""
     leaders = buckets.groupBy("key").agg(F.min("node").alias("leader"))
-    pairs = buckets.join(leaders, "key").where("node != leader").select("node", "leader").distinct()
-    signed = nodes.select("node", "signature", "tile")
-    both = pairs.join(signed, "node").join(signed.toDF("leader", "leader_signature", "leader_tile"), "leader")
-    return map_batches(both, _near_leaders, _PAIRS, scheme)
+    pairs = lookup(buckets, leaders, "key", "inner").where("node != leader").select("node", "leader").distinct()
+    signed = nodes.select("node", "signature")
+    both = pairs.join(signed, "node").join(signed.toDF("leader", "leader_signature"), "leader")
+    return map_batches(both, _near_leaders, "node long, leader long", scheme)
+
+
+def in_cells(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """List two-column pairs of nodes by cell."""
+    tiles = nodes.select("node", "tile")
+    placed = pairs.toDF("node", "other").join(tiles, "node").join(tiles.toDF("other", "other_tile"), "other")
+    cells = placed.groupBy(F.xxhash64("tile", "other_tile").alias("cell"))
+    listed = cells.agg(F.collect_list(F.struct("node", "other")).alias("pairs"))
+    return listed.selectExpr("cell", "pairs.node AS ones", "pairs.other AS others")
 
 
 def pairs_across_groups(buckets: DataFrame, nodes: DataFrame, scheme: Scheme, block_nodes: int = 1024) -> DataFrame:
@@ -53,7 +63,7 @@ def pairs_across_groups(buckets: DataFrame, nodes: DataFrame, scheme: Scheme, bl
         f"ceil((total - largest.count) / {block_nodes}) AS outer_blocks",
         f"if(total > {block_nodes}, ceil(largest.count / {block_nodes}), 0) AS crowd_blocks",
     )
-    memberships = buckets.join(mixed, "key").groupBy("node").agg(F.collect_list(F.struct(*mixed.columns)).alias("buckets"))
+    memberships = lookup(buckets, mixed, "key", "inner").groupBy("node").agg(F.collect_list(F.struct(*mixed.columns)).alias("buckets"))
     block = "if(group <=> bucket.crowd, bucket.outer_blocks + pmod(xxhash64(node), bucket.crowd_blocks), pmod(xxhash64(node), bucket.outer_blocks))"
     partners = "bucket.outer_blocks + if(group <=> bucket.crowd, 0, bucket.crowd_blocks)"
     meetings = f"""flatten(transform(buckets, bucket -> transform(sequence(0L, {partners} - 1), partner -> named_struct(
@@ -90,8 +100,8 @@ def _shared_entries(batches: Batches) -> Batches:
 
 def _near_leaders(batches: Batches, scheme: Scheme) -> Batches:
     for batch in batches:
-        near = batch.filter(scheme.near(scheme.matrix(batch["signature"]), scheme.matrix(batch["leader_signature"])))
-        yield _by_cell(*(near[name].to_numpy() for name in ("node", "leader", "tile", "leader_tile")))
+        near = scheme.near(scheme.matrix(batch["signature"]), scheme.matrix(batch["leader_signature"]))
+        yield batch.select(["node", "leader"]).filter(near)
 
 
 def _whole_meetings(batches: Batches) -> Batches:

@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.frames import DOCUMENT_KEY, join_by_document, keyed_texts, text_bytes
-from tillroll.llm.hamming_join import pairs_across_groups, pairs_with_leaders, shared_buckets
+from tillroll.llm.hamming_join import in_cells, near_leaders, pairs_across_groups, shared_buckets
 from tillroll.llm.signatures import Scheme, shingle_sets
 from tillroll.llm.tasks import Batches, blocks, groups, map_batches, workspace
 from tillroll.operators.components import smallest_connected
+from tillroll.operators.joins import lookup
 from tillroll.session import Save, keep
 
-_SKETCHES = "doc_id long, text_hash long, n_shingles long, lowest long, digest long, signature binary"
+_SKETCHES = "doc_id long, text_hash long, n_shingles long, digest binary, signature binary"
 # In a tile, a node counts as at least this many shingles, which bounds the nodes and so the pairs of a cell.
 _LEAST_WEIGHT = 256
 
@@ -54,11 +55,16 @@ def find_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Da
     with workspace(docs.sparkSession) as save:
         sketches = map_batches(texts, _sketch, _SKETCHES, settings)
         sketches = save(sketches.withColumn("row", F.monotonically_increasing_id()))
-        nodes = save(_nodes(sketches, settings.tile_shingles))
-        buckets = save(shared_buckets(nodes, scheme))
-        pairs = save(pairs_with_leaders(buckets, nodes, scheme))
+        first = F.expr("min_by(struct(row AS node, doc_id, text_hash, n_shingles, signature), row) AS first")
+        sets = save(sketches.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.*"))
+        buckets = save(shared_buckets(sets, scheme))
+        nodes = save(sets.join(buckets.select("node").distinct(), "node").withColumn("group", F.col("node")))
+        leaders = save(near_leaders(buckets, nodes, scheme))
+
+        pairs = save(in_cells(leaders, _tiled(nodes, leaders, settings.tile_shingles)))
         nodes = _regrouped(nodes, _confirmed_links(pairs, nodes, texts, settings), save)
-        pairs = save(pairs_across_groups(buckets, nodes, scheme, settings.block_nodes))
+        tiled = save(_tiled(nodes, leaders, settings.tile_shingles))
+        pairs = save(pairs_across_groups(buckets, tiled, scheme, settings.block_nodes))
         nodes = _regrouped(nodes, _confirmed_links(pairs, nodes, texts, settings), save)
         return keep(_components(sketches, nodes))
 
@@ -75,14 +81,13 @@ def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Da
     return single.select("doc.*")
 
 
-def _nodes(sketches: DataFrame, tile_shingles: int) -> DataFrame:
-    """Return one node for each distinct set. Near copies mostly share their lowest shingle, and so their tile."""
-    sets = sketches.where("n_shingles > 0").groupBy("lowest", "digest")
-    nodes = sets.agg(F.expr("min_by(struct(row AS node, doc_id, text_hash, signature), row) AS first"))
-    weights = sets.agg(F.greatest(F.max("n_shingles"), F.lit(_LEAST_WEIGHT)).alias("weight"))
-    tiles = weights.groupBy("lowest").agg(F.ceil(F.sum("weight") / tile_shingles).alias("tiles"))
-    tile = "xxhash64(lowest, pmod(digest, tiles)) AS tile"
-    return nodes.join(tiles, "lowest").selectExpr("lowest", "digest", "first.*", "first.node AS group", tile)
+def _tiled(nodes: DataFrame, leaders: DataFrame, tile_shingles: int) -> DataFrame:
+    """Add `tile`. Nodes whose leaders are of one group fill the same tiles, be they linked with it or only near."""
+    led = leaders.join(nodes.selectExpr("node AS leader", "group"), "leader").groupBy("node").agg(F.min("group").alias("family"))
+    placed = nodes.join(led, "node", "left").withColumn("family", F.coalesce("family", "group"))
+    weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
+    tiles = placed.groupBy("family").agg(F.ceil(weight / tile_shingles).alias("tiles"))
+    return lookup(placed, tiles, "family").selectExpr(*nodes.columns, "xxhash64(family, pmod(xxhash64(node), tiles)) AS tile")
 
 
 def _confirmed_links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
@@ -101,9 +106,11 @@ def _regrouped(nodes: DataFrame, links: DataFrame, save: Save) -> DataFrame:
 
 
 def _components(sketches: DataFrame, nodes: DataFrame) -> DataFrame:
-    rows = sketches.where("n_shingles > 0").join(nodes.select("lowest", "digest", "group"), ["lowest", "digest"])
-    firsts = rows.groupBy("group").agg(F.expr("min(struct(doc_id IS NULL, doc_id, text_hash)) AS first"))
-    linked = rows.join(firsts, "group").selectExpr(
+    rows = sketches.where("n_shingles > 0").join(nodes.select("digest", "group"), "digest", "left")
+    # A set that shares no bucket is no node, and its copies are a component of their own.
+    rows = rows.withColumn("component", F.expr("coalesce(unhex(hex(group)), digest)"))
+    firsts = rows.groupBy("component").agg(F.expr("min(struct(doc_id IS NULL, doc_id, text_hash)) AS first"))
+    linked = lookup(rows, firsts, "component").selectExpr(
         *DOCUMENT_KEY,
         "n_shingles",
         "first.doc_id AS component_id",
@@ -115,15 +122,14 @@ def _components(sketches: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _sketch(batches: Batches, settings: Settings) -> Batches:
-    """Describe each set by its size, its signature and 128 bits that identify it: its lowest shingle and a digest."""
+    """Describe each set by its size, a digest that identifies it and its signature."""
     for block in blocks(batches, limit=1 << 20):
         sets = shingle_sets(block["text"], settings.shingle_words)
         yield pa.record_batch(
             {
                 **{name: block[name] for name in DOCUMENT_KEY},
                 "n_shingles": [len(shingles) for shingles in sets],
-                "lowest": np.array([shingles[0] if len(shingles) else 0 for shingles in sets], np.uint64).view(np.int64),
-                "digest": np.frombuffer(b"".join(blake2b(shingles, digest_size=8).digest() for shingles in sets), "<i8"),
+                "digest": [blake2b(shingles, digest_size=16).digest() for shingles in sets],
                 "signature": settings.scheme.sign(sets),
             }
         )
