@@ -46,7 +46,8 @@ def test_no_file_keeps_the_erased_values_even_after_a_stop(loaded):
     assert values(former_members(loaded), "customer_id") == [2, 3]
     with stopped_before(loaded, MEMBERS.staged):
         erase_members(loaded, former_members(loaded))
-    counts = erase_members(loaded, former_members(loaded)).where("erased_values > 0 AND column_name IN ('city', 'e_mail')")
+    counts = erase_members(loaded, former_members(loaded))
+    counts = counts.where("erased_values > 0 AND column_name IN ('city', 'e_mail')")
     assert values(counts) == [("stg_customer_loyalty", name, 6, 4, 2) for name in ("city", "e_mail")]
     assert last_names_on_disk(loaded) == {"Sample1", "SampleNone", None}
     assert values(loaded.read(MEMBERS.table), *lasting) == before

@@ -189,4 +189,4 @@ def test_a_frozen_cost_stays_even_if_it_is_unknown(spark, warehouse, source):
     add_files(source, item_reloads=delivery(SECOND_DAY, item(1, "3.00")), lines=[line(4, 2), line(5, 1)])
     reloaded = load_fact_frozen_cost(spark, extract, warehouse.root, THIRD_DAY)
     assert values(reloaded, "order_detail_id", "cogs_amount") == [*frozen, (4, Decimal("3.00")), (5, Decimal("3.00"))]
-    assert values(reloaded.where("order_detail_id > 3"), "order_detail_id", "_dw_load_ts") == [(4, THIRD_DAY), (5, SECOND_DAY)]
+    assert values(reloaded, "order_detail_id", "_dw_load_ts")[3:] == [(4, THIRD_DAY), (5, SECOND_DAY)]

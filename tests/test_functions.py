@@ -118,7 +118,7 @@ def test_sentiment_reads_whole_texts_in_five_languages(spark):
     # These reviews are made up.
     praise = ["Great tacos, friendly crew", "Sehr lecker!", "¡Delicioso!", "Service rapide", "最高でした", "Not bad"]
     complaints = ["COLD and greasy", "Nicht besonders gut", "Muy caro", "Pas très bon", "おいしくない"]
-    complaints += ["Huge disappointment", "Got sick again", "I don’t love it", "Das Essen war fast roh", "Worst meal ever"]
+    complaints += ["Huge disappointment", "Got sick again", "I don’t love it", "Das Essen war fast roh", "Worst ever"]
     expected = {
         **dict.fromkeys(praise, 1),
         **dict.fromkeys([*complaints, "words " * 20_000 + "awful"], -1),

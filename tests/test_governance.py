@@ -98,7 +98,8 @@ def test_published_views_follow_every_load_and_the_report_is_never_redefined(spa
     reader, databases = spark.newSession(), {"analyst": "live_analyst", "engineer": "live_engineer"}
 
     def seen() -> list[tuple]:
-        return values(monthly_overview(reader, databases), "month(month_start_date)", "role_name", "revenue", "distinct_emails")
+        overview = monthly_overview(reader, databases)
+        return values(overview, "month(month_start_date)", "role_name", "revenue", "distinct_emails")
 
     def definition() -> list:
         return reader.sql("DESCRIBE EXTENDED live_analyst.rpt_monthly_menu_sales").collect()
@@ -110,7 +111,8 @@ def test_published_views_follow_every_load_and_the_report_is_never_redefined(spa
     assert seen() == march
 
     april = [header(key, datetime(2022, 4, 2), customer_id=key - 1) for key in (2, 3)]
-    load_extract(spark, add_files(source, members=[member(2)], headers=april, lines=[line(2, 2), line(3, 3)]), warehouse.root)
+    add_files(source, members=[member(2)], headers=april, lines=[line(2, 2), line(3, 3)])
+    load_extract(spark, str(source), warehouse.root)
     assert seen() == [*march, (4, "analyst", 10, 1), (4, "engineer", 10, 2)]
     add_files(source, corrections=delivery(datetime(2023, 2, 2), line(1, 1, "8.00")))
     upsert_fact_corrections(spark, str(source), warehouse.root)

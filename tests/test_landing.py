@@ -138,7 +138,7 @@ def test_a_load_reads_only_recent_versions_to_know_its_files(warehouse, source,
         pytest.param('1,2,3,"a"b",1,1,1,1,0', id="stray quote"),
         pytest.param('1,2,3,,1,1,1,1,"0\n2,2,3,,1,1,1,1,0\n3,2,3,,1,1,1,1,0', id="unclosed quote"),
         pytest.param('1,2,3,,1,1,1,1,"0\n2,2,3,"",1,1,1,1,0', id="unclosed quote before doubled ones"),
-        pytest.param('1,2,3,12",1,1,1,1,0\n2,2,3,,1,1,1,1,"0\n3,2,3,,1,1,1,1,0', id="unclosed quote after an inch mark"),
+        pytest.param('1,2,3,12",1,1,1,1,0\n2,2,3,,1,1,1,1,"0\n3,2,3,,1,1,1,1,0', id="unclosed after inches"),
     ],
 )
 def test_one_bad_row_aborts_the_whole_load(warehouse, source, bad_row):

@@ -108,7 +108,8 @@ def test_without_broadcasts_a_fact_load_reads_the_lines_twice_and_joins_them_onc
 
 def test_a_stray_id_does_not_widen_a_search_for_keys(spark):
     history, strays = spark.range(1_000_000), spark.range(-(10**15), 10**15, 10**14 + 7)
-    assert rows_near_keys(history, spark.range(5, 1006).union(spark.range(999_000, 999_010)).union(strays), "id").count() == 1011
+    wanted = spark.range(5, 1006).union(spark.range(999_000, 999_010))
+    assert rows_near_keys(history, wanted.union(strays), "id").count() == 1011
     scattered = spark.range(0, 30_000 * 64, 64)
     assert rows_with_keys(history, scattered, "id").count() == 1_000_000 // 64
 

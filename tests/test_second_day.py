@@ -38,7 +38,7 @@ def declare(folder, table, day, *files):
 @pytest.mark.parametrize("job", [load_extract, load_fact_order_line, run_all_layers])
 def test_a_new_item_cost_and_member_are_taken_in_and_never_silently_ignored(spark, warehouse, tmp_path, job):
     def sent(day, tables):
-        return land_csv(tmp_path / "landing", **tables) if job is run_all_layers else write_shop(tmp_path / day, **tables)
+        return land_csv(tmp_path / "csv", **tables) if job is run_all_layers else write_shop(tmp_path / day, **tables)
 
     job(spark, sent("first", shop()), warehouse.root, DAY[1])
     changed = sent("second", CHANGED_SHOP)
@@ -46,7 +46,8 @@ def test_a_new_item_cost_and_member_are_taken_in_and_never_silently_ignored(spar
         job(spark, changed, warehouse.root, DAY[1])
     job(spark, changed, warehouse.root, DAY[2])
     assert values(warehouse.read(DIM_MENU), "menu_item_id", "valid_from") == [(1, DAY[1]), (1, DAY[2]), (2, DAY[2])]
-    assert values(warehouse.read(FACT_ORDER_LINE), "menu_item_id", "customer_id", "cogs_amount") == [(1, None, 2), (2, 2, 3)]
+    sales = values(warehouse.read(FACT_ORDER_LINE), "menu_item_id", "customer_id", "cogs_amount")
+    assert sales == [(1, None, 2), (2, 2, 3)]
 
 
 def test_each_run_measures_the_warehouse_and_repeating_it_changes_nothing(spark, warehouse, tmp_path):
@@ -68,7 +69,7 @@ def test_deliveries_that_waited_are_applied_one_by_one(spark, warehouse, source,
     land_file(source, "location_20230202.csv", places=[place(1), place(2)])
     land_file(source, "location_20230203.csv", places=[place(1), place(3)])
     report = run_all_layers(spark, str(source), warehouse.root, DAY[4], incremental=incremental)
-    assert values(warehouse.read(DIM_MENU), "valid_from", "cost_of_goods_usd") == [(DAY[1], 1), (DAY[2], 2), (DAY[3], 1)]
+    assert values(warehouse.read(DIM_MENU), "day(valid_from)", "cost_of_goods_usd") == [(1, 1), (2, 2), (3, 1)]
     assert values(warehouse.read(DIM_LOCATION), "location_id", "iso_currency") == [(key, "QNL") for key in (1, 2, 3)]
     assert values(report, "revenue", "cogs") == [(Decimal("5.00"), Decimal("1.00"))]
 

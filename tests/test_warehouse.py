@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import stopped_before, values
 from tillroll.model.table import BIGINT, DATE, Table, View, column
-from tillroll.session import CHECKPOINT_SETTING, in_parallel, local_rows, scratch, shared_folder
+from tillroll.session import CHECKPOINT_SETTING, in_parallel, keep, local_rows, scratch, shared_folder
 from tillroll.sources.folder import Folder
-from tillroll.sources.warehouse import MissingTableError, Warehouse
+from tillroll.sources.warehouse import TIDY_FOLDERS, MissingTableError, Warehouse
 
 ID = column("id", BIGINT, "A number")
 NUMBERS = Table("numbers", "Some numbers", [ID])
@@ -97,6 +97,20 @@ def test_scratch_tables_lie_in_the_shared_folder_and_are_removed(spark):
     assert not saved.exists()
 
 
+def test_kept_tables_are_due_to_go_when_the_application_ends(spark):
+    folder = Folder(spark, str(Path.from_uri(keep(spark.range(1)).inputFiles()[0]).parents[1]))
+    assert folder._file_system.cancelDeleteOnExit(folder._locate(""))
+
+
+def test_tidying_merges_small_folders_and_spares_a_large_one(spark, warehouse):
+    large = warehouse.append(MONTHLY, monthly(spark, *((number, MAY) for number in range(20_000)))).folders
+    for number in range(TIDY_FOLDERS):
+        warehouse.append(MONTHLY, monthly(spark, (-number, MAY)), progress={"step": number})
+    tidied = warehouse.tidy(MONTHLY)
+    assert (tidied.folders[:-1], tidied.progress) == (large, {"step": TIDY_FOLDERS - 1})
+    assert warehouse.read(MONTHLY).count() == 20_000 + TIDY_FOLDERS
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

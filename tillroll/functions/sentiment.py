@@ -62,7 +62,9 @@ class Lexicon:
         """Return a pattern for the longest of the terms that matches at a place."""
         terms = {" ".join(term.split()) for listed in lists for term in listed.split(",")} - {""}
         pattern = "|".join(sorted(terms, key=lambda term: (-len(term), term))).replace("*", r"\p{L}*+") or "(?!)"
-        return rf"(?:(?<!\p{{L}})(?=\p{{L}})(?:{pattern})(?!\p{{L}}))" if self.spaced else f"(?:(?=\\P{{ASCII}})(?:{pattern}))"
+        if self.spaced:
+            return rf"(?:(?<!\p{{L}})(?=\p{{L}})(?:{pattern})(?!\p{{L}}))"
+        return rf"(?:(?=\P{{ASCII}})(?:{pattern}))"
 
 
 @cache
@@ -78,6 +80,6 @@ def sentiment(text: str) -> Column:
     def read_in(language: Column) -> Column:
         return F.coalesce(*(F.when(language == number, each.score(plain)) for number, each in enumerate(lexicons())))
 
-    ranked = (F.struct(each.evidence(plain).alias("signs"), F.lit(n).alias("language")) for n, each in enumerate(lexicons()))
+    signs = (F.array(each.evidence(plain), F.lit(number)) for number, each in enumerate(lexicons()))
     # The one-element array makes Spark work the language out once.
-    return F.transform(F.array(F.greatest(*ranked)["language"]), read_in)[0]
+    return F.transform(F.array(F.greatest(*signs)[1]), read_in)[0]

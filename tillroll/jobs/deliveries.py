@@ -8,18 +8,17 @@ from datetime import datetime
 from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.functions.times import time_sql
 from tillroll.model.table import Table
+from tillroll.operators.screening import REASON
 from tillroll.sources.warehouse import Notes, Warehouse
 
 # A backlog is worked off this many deliveries at a time: the table is rewritten once for all of them,
 # and no key has more than this many rows in one merge.
 DELIVERIES_PER_WRITE = 16
 
-# Why rows are set aside that come after their own delivery, or a newer full one, has been applied.
-LATE_DELIVERY = "late_delivery"
-
 
 @dataclass(frozen=True)
 class Pending:
@@ -29,7 +28,16 @@ class Pending:
     progress: Notes
 
     def among(self, rows: DataFrame) -> DataFrame:
-        return rows.where(f"load_ts IN ({', '.join(map(time_sql, self.times))})")
+        return delivered_at(rows, self.times)
+
+
+def delivered_at(rows: DataFrame, times: Sequence[datetime]) -> DataFrame:
+    return rows.where(f"load_ts IN ({', '.join(map(time_sql, times))})")
+
+
+def as_late(rows: DataFrame) -> DataFrame:
+    """Give the reason for rejecting rows that come after their own delivery, or a newer full one, was applied."""
+    return rows.withColumn(REASON, F.lit("late_delivery"))
 
 
 def delivery_times(rows: DataFrame) -> list[datetime]:

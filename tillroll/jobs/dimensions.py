@@ -15,8 +15,8 @@ from tillroll.functions.times import END_OF_TIME, date_sql, time_literal, time_s
 from tillroll.governance.tagging import inherit_personal_data_tags
 from tillroll.jobs.deliveries import (
     DELIVERIES_PER_WRITE,
-    LATE_DELIVERY,
     Pending,
+    as_late,
     delivery_times,
     latest_delivery,
     pending_deliveries,
@@ -29,7 +29,7 @@ from tillroll.model.raw import DEFAULT_RUN_TIME, FIRST_DELIVERY_TIME, RAW_ORDER_
 from tillroll.model.star import CALENDAR_END, CALENDAR_START, CUSTOMER_KEY_MAP, DIM_DATE
 from tillroll.operators.changes import apply_type_1, apply_type_2, first_changes
 from tillroll.operators.numbering import highest_number, number_rows
-from tillroll.operators.screening import REASON, Screening
+from tillroll.operators.screening import Screening
 from tillroll.plans import dimensions as plans
 from tillroll.plans.dimensions import Dimension
 from tillroll.plans.staging import staged_rows
@@ -73,7 +73,7 @@ def merge_deliveries(
     latest, written = latest_delivery(warehouse, dimension.table), 0
     if late := {moment for moment in new if moment < latest}:
         logger.warning("%s: setting aside %d deliveries older than that of %s", dimension.table.name, len(late), latest)
-        set_aside(warehouse, dimension.rejects, lambda: deliveries.withColumn(REASON, F.lit(LATE_DELIVERY)), late)
+        set_aside(warehouse, dimension.rejects, partial(as_late, deliveries), late)
     for pending in pending_deliveries(warehouse, dimension.table, new - late, per_write):
         noted = Pending(pending.times, {**pending.progress, **(progress or {})})
         written += _merge(warehouse, dimension, pending.among(deliveries), noted, enrich)
@@ -99,8 +99,9 @@ def merge_staged(
         if run_time <= latest:
             raise StaleRunTimeError(f"{dimension.staged.name} has changed: give a run time later than {latest}")
         delivered_at = run_time
-    delivery, enrich = plans.as_delivery(staged_rows(tables, dimension.staged), delivered_at), _enrich(tables, dimension)
-    return merge_deliveries(warehouse, dimension, delivery, [delivered_at], enrich=enrich, progress={"content": content})
+    rows = plans.as_delivery(staged_rows(tables, dimension.staged), delivered_at)
+    enrich, progress = _enrich(tables, dimension), {"content": content}
+    return merge_deliveries(warehouse, dimension, rows, [delivered_at], enrich=enrich, progress=progress)
 
 
 def merge_extracted(warehouse: Warehouse, tables: Tables, dimension: Dimension, run_time: datetime) -> int:
@@ -120,7 +121,10 @@ def merge_landed(warehouse: Warehouse, tables: Tables, dimension: Dimension, run
     if held.get(COMPLETED_LATE) and dimension.rules.retire_absent:
         # The keys of a late part looked absent when the other parts were merged.
         dimension = replace(dimension, rules=replace(dimension.rules, revive_unchanged=True))
-    return written + merge_staged(warehouse, tables, dimension, run_time, delivered_at or (run_time if written else None))
+    if written and delivered_at is None:
+        # After other deliveries, the staged table is news even if its own content is not.
+        delivered_at = run_time
+    return written + merge_staged(warehouse, tables, dimension, run_time, delivered_at)
 
 
 def catch_up(warehouse: Warehouse, tables: Tables, dimension: Dimension, run_time: datetime = DEFAULT_RUN_TIME) -> int:
@@ -128,10 +132,13 @@ def catch_up(warehouse: Warehouse, tables: Tables, dimension: Dimension, run_tim
 
     If the table of the first delivery has changed since, it counts as one more delivery, at `run_time`.
     """
-    steps = [partial(merge_staged, warehouse, tables, dimension, run_time, FIRST_DELIVERY_TIME)]
+    if not tables.exists(dimension.reloads):
+        return merge_staged(warehouse, tables, dimension, run_time)
+    first = partial(merge_staged, warehouse, tables, dimension, run_time, FIRST_DELIVERY_TIME)
     later = partial(merge_deliveries, warehouse, dimension, plans.later_deliveries(tables, dimension))
-    steps.insert(0 if seen_deliveries(warehouse, dimension.table) else 1, later)
-    return sum(step() for step in steps)
+    if seen_deliveries(warehouse, dimension.table):
+        return later(enrich=_enrich(tables, dimension)) + first()
+    return first() + later(enrich=_enrich(tables, dimension))
 
 
 def extend_calendar(
@@ -154,13 +161,14 @@ def extend_calendar(
     return warehouse.append(DIM_DATE, rows, progress={"span": [day.isoformat() for day in span]}).rows_written
 
 
-def dimension_loads(warehouse: Warehouse, tables: Tables, run_time: datetime, merge: Merge = merge_extracted) -> list[Load]:
+def dimension_loads(
+    warehouse: Warehouse, tables: Tables, run_time: datetime, merge: Merge = merge_extracted
+) -> list[Load]:
     """Return the loads of the four dimensions; `merge` says how they find their deliveries."""
-    # No extract has later deliveries of the places to catch up with.
-    merges = ((plans.PLACES, merge_staged if merge is catch_up else merge), (plans.MENU, merge), (plans.MEMBERS, merge))
+    delivered = (plans.PLACES, plans.MENU, plans.MEMBERS)
     return [
         Load(DIM_DATE.name, partial(extend_calendar, warehouse, run_time)),
-        *(Load(each.table.name, partial(action, warehouse, tables, each, run_time)) for each, action in merges),
+        *(Load(each.table.name, partial(merge, warehouse, tables, each, run_time)) for each in delivered),
     ]
 
 

@@ -92,7 +92,8 @@ def merge_orders(
                 warehouse.bookmark(FACT_ORDER_LINE, NO_INCREMENTS)
                 return 0
             stored, rows = warehouse.read(FACT_ORDER_LINE, months), within_partitions(rows, FACT_ORDER_LINE, months)
-        rows = upsert(stored, rows, LINE_KEY, keep=kept, protected=f"stored.{IS_CORRECTED}", delete_missing=delete_missing)
+        corrected = f"stored.{IS_CORRECTED}"
+        rows = upsert(stored, rows, LINE_KEY, keep=kept, protected=corrected, delete_missing=delete_missing)
     notes = {"progress": NO_INCREMENTS, "details": touched_months(months, run_time)}
     return warehouse.replace(FACT_ORDER_LINE, rows, partitions=months, **notes).rows_written
 

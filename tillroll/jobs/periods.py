@@ -19,6 +19,7 @@ from tillroll.model.staging import STG_ORDER_DETAIL, STG_ORDER_HEADER
 from tillroll.model.star import FACT_ORDER_LINE, SALE_COLUMNS
 from tillroll.model.table import Table
 from tillroll.operators.joins import lookup
+from tillroll.plans.fact import order_salt
 from tillroll.session import in_parallel, union_all
 from tillroll.sources.extract import open_tables
 from tillroll.sources.warehouse import Warehouse
@@ -40,9 +41,9 @@ def delete_orders(warehouse: Warehouse, condition: Column) -> None:
 
     The lines go first: a restart needs the headers to find them.
     """
-    headers = warehouse.read(RAW_ORDER_HEADER)
+    headers, lines = warehouse.read(RAW_ORDER_HEADER), warehouse.read(RAW_ORDER_DETAIL)
     order_ids = headers.where(condition).select("order_id").distinct()
-    warehouse.replace(RAW_ORDER_DETAIL, lookup(warehouse.read(RAW_ORDER_DETAIL), order_ids, "order_id", "left_anti"))
+    warehouse.replace(RAW_ORDER_DETAIL, lookup(lines, order_ids, "order_id", "left_anti", order_salt(lines)))
     warehouse.replace(RAW_ORDER_HEADER, headers.where(~condition.eqNullSafe(True)))
 
 

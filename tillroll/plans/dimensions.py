@@ -118,8 +118,9 @@ def with_city_facts(places: DataFrame, tables: Tables) -> DataFrame:
 def content_digest(tables: Tables, dimension: Dimension) -> str:
     """Summarise all staged rows that a dimension is made from, in whatever order or files they lie."""
     inputs = (dimension.staged, STG_COUNTRY) if dimension is PLACES else (dimension.staged,)
-    hashes = (staged_rows(tables, each).select(F.xxhash64(F.to_json(F.struct(each.business_columns)))) for each in inputs)
-    return str(union_all(each.toDF("hash") for each in hashes).selectExpr("sum(CAST(hash AS DECIMAL(28)))").first()[0])
+    texts = (staged_rows(tables, each).select(F.to_json(F.struct(each.business_columns))) for each in inputs)
+    rows = union_all(each.toDF("content") for each in texts)
+    return str(rows.selectExpr("sum(CAST(xxhash64(content) AS DECIMAL(28)))").first()[0])
 
 
 def as_delivery(staged: DataFrame, delivered_at: datetime) -> DataFrame:

@@ -22,6 +22,7 @@ from tillroll.model.reporting import DEFAULT_REPORT_YEAR, LOAD_RUNS, RPT_MONTHLY
 from tillroll.model.table import TEXT, Table
 from tillroll.model.tags import PII
 from tillroll.operators.joins import lookup
+from tillroll.plans.fact import LINE_KEY, order_salt
 from tillroll.quality.checks import Check, Scan, compare, finding, measure, record
 from tillroll.quality.reconciliation import TOLERANCE
 from tillroll.session import scratch
@@ -117,7 +118,8 @@ def validate_new_month(
         order_ids = save(headers.select("order_id").distinct())
 
         def new_rows(tables: Tables, table: Table) -> DataFrame:
-            return lookup(tables.read(table), order_ids, "order_id", "left_semi")
+            rows = tables.read(table)
+            return lookup(rows, order_ids, "order_id", "left_semi", order_salt(rows) if table.key == LINE_KEY else None)
 
         def new_lines_with_unit_cost() -> DataFrame:
             costs = warehouse.read(star.DIM_MENU).select("dim_menu_sk", "cost_of_goods_usd")

@@ -49,6 +49,8 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 TIDY_FOLDERS = 8
 FILE_BYTES = 128 << 20
 
+KEYS_PER_FILE = 1 << 21
+
 
 class MissingTableError(LookupError):
     """A table was read before anything had been written to it."""
@@ -260,10 +262,11 @@ class Warehouse:
         name = f"{WRITE_COLUMN}=v{before.number + 1:06d}-{uuid.uuid4().hex[:8]}"
         rows = rows.to(table.schema)
         if table.partition_by:
-            # Gathers each partition into few files and splits a large one over several tasks. Sorted
-            # by key, the files let a later search for some keys skip most of their pages.
-            in_order = filter(None, (table.partition_by, table.key))
-            rows = rows.hint("rebalance", table.partition_by).sortWithinPartitions(*in_order)
+            # Each file gets a range of one partition's keys, in order, so that a large partition is spread over
+            # many tasks and a later search for some keys skips most files and pages.
+            block = F.shiftright(table.key, KEYS_PER_FILE.bit_length() - 1) if table.key else F.lit(0)
+            spread = rows.withColumn("_block", block).hint("rebalance", table.partition_by, "_block").drop("_block")
+            rows = spread.sortWithinPartitions(*filter(None, (table.partition_by, table.key)))
         counter, folder = Observation(), Folder(self.spark, self.folder.path(f"{table.name}/{name}"))
         folder.create()
         self._own_folders[folder.root] = folder

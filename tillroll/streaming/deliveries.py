@@ -12,10 +12,9 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.jobs.corrections import merge_staged_corrections
-from tillroll.jobs.deliveries import LATE_DELIVERY, Pending, delivery_times, seen_deliveries
+from tillroll.jobs.deliveries import as_late, delivered_at, delivery_times, seen_deliveries
 from tillroll.jobs.dimensions import merge_deliveries, merge_staged
 from tillroll.jobs.fact import open_star
 from tillroll.model.raw import DEFAULT_RUN_TIME, FIRST_DELIVERY_TIME, RAW_ORDER_DETAIL_UPDATES
@@ -79,7 +78,7 @@ def _stream_deliveries(
     pace: Pace,
 ) -> None:
     if pace.bytes_per_batch and pace.interval:
-        raise ValueError("a stream of deliveries that keeps running cannot limit its batches: none would be known whole")
+        raise ValueError("a stream that keeps running cannot limit its batches: no delivery would be known to be whole")
     fields = [field for field in rejects.fields if field.name != REASON]
     waiting = Table(f"arrived_{name}", f"Delivered rows that wait to be merged into {table.name}", fields)
 
@@ -94,7 +93,7 @@ def _stream_deliveries(
         # Only before the merge begins does a known time mean that the rows are late.
         late = [] if merge_has_begun() else sorted(seen_deliveries(warehouse, table).intersection(times))
         if late:
-            warehouse.append(rejects, Pending(late, {}).among(rows).withColumn(REASON, F.lit(LATE_DELIVERY)), progress=begun)
+            warehouse.append(rejects, as_late(delivered_at(rows, late)), progress=begun)
         warehouse.bookmark(rejects, begun)
         merge(rows, times)
         warehouse.clear(waiting)
