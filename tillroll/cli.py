@@ -11,9 +11,10 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from importlib import import_module
+from types import ModuleType
 from typing import get_type_hints
 
 from pyspark.sql import DataFrame
@@ -44,14 +45,17 @@ PARSERS = {
 def find_jobs() -> dict[str, Job]:
     packages = [import_module(f"tillroll.{name}") for name in JOB_PACKAGES]
     listed = [each for package in packages for each in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")]
-    modules = [import_module(each.name) for each in listed]
+    return jobs_in(*(import_module(each.name) for each in listed))
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
     return dict(sorted({job for module in modules for job in inspect.getmembers(module, _is_job)}))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description=tillroll.__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="job", required=True)
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.set_defaults(job=job)
         _add_parameters(command, job)
@@ -60,8 +64,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
     job = options["job"]
