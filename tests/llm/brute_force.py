@@ -82,7 +82,8 @@ def plain_identifiers(text: str | None) -> list[tuple[str, int, int]]:
         ("card", r"[0-9]([\x20-]?[0-9])+", lambda match: 12 <= len(digits(match)) <= 19 and luhn(digits(match))),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     ]
-    spans = [(kind, *m.span()) for kind, pattern, valid in rules for m in re.finditer(pattern, text or "") if valid(m[0])]
+    matches = ((kind, match, valid) for kind, pattern, valid in rules for match in re.finditer(pattern, text or ""))
+    spans = [(kind, *match.span()) for kind, match, valid in matches if valid(match[0])]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -124,8 +125,8 @@ def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> int:
 
 def sequence_sizes(pieces: Sequence) -> list[int]:
     """Return the tokens of each sequence of packed rows, checking that its pieces follow each other without a gap."""
-    sizes = []
-    for _, members in groupby(sorted(pieces, key=lambda row: (row.sequence_id, row.offset)), lambda row: row.sequence_id):
+    sizes, ordered = [], sorted(pieces, key=lambda row: (row.sequence_id, row.offset))
+    for _, members in groupby(ordered, lambda row: row.sequence_id):
         sizes.append(0)
         for piece in members:
             assert piece.offset == sizes[-1]

@@ -28,7 +28,7 @@ SYLLABLES = {
 }
 
 # Names that the operators use themselves, given to extra input columns.
-CLASHING = "text_hash row label ids node group key count start end lead rank offset spans prediction doc vector payload digest"
+CLASHING = "text_hash row label ids node group key start end rank offset spans prediction doc vector payload digest"
 
 SCHEMAS = {
     "documents": {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "n_chars": pa.int64()},
@@ -136,7 +136,7 @@ def write_odd_tables(folder: Path) -> str:
     embeddings += [*((400 + 100 * n, vector) for n, vector in enumerate(unusable)), (None, vectors[1])]
 
     page = f"<html>{base} é</html>"
-    bodies = [page, page, page, None, "", "x" * 999, "x" * 999, "é" * 500, "é" * 500, "WARC/1.1\r\n\r\n\r\n", base * 400]
+    bodies = [page, page, page, None, "", *["x" * 999, "é" * 500] * 2, "WARC/1.1\r\n\r\n\r\n", base * 400]
     pages = [(number, f"https://example.org/{number}", body) for number, body in enumerate(bodies)]
     pages += [pages[0], pages[2], (None, None, page), (None, "", "y" * 2000), (50, "http://é/a b\r\nX: y", "z")]
     return write_tables(

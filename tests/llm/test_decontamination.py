@@ -28,7 +28,7 @@ def test_hits_match_a_scan_of_all_windows(spark, tables):
 
 def test_a_twentieth_contaminates_and_windows_never_cross_documents(spark):
     quoted = [f"q{number}" for number in range(13)]
-    texts = [" ".join([prose(1, 247), *quoted]), " ".join([prose(2, 248), *quoted]), " ".join(quoted[:6]), " ".join(quoted[6:])]
+    texts = [" ".join(words) for words in ([prose(1, 247), *quoted], [prose(2, 248), *quoted], quoted[:6], quoted[6:])]
     docs = frame(spark, enumerate(texts)).coalesce(1)
     assert_rows(drop_contaminated(docs, items(spark, [(1, " ".join(quoted))])), list(enumerate(texts))[1:])
 

@@ -30,7 +30,8 @@ def model(training):
 
 
 def test_held_out_documents_get_their_language(spark, tables):
-    docs, result = read_rows(tables, "documents", "doc_id", "text", "lang"), language_predictions(spark, tables).collect()
+    docs = read_rows(tables, "documents", "doc_id", "text", "lang")
+    result = language_predictions(spark, tables).collect()
     assert Counter((row.doc_id, bool(row.held_out), row.lang_pred == "und") for row in result) == Counter(
         (doc_id, fold(doc_id, 4) == 2, not any(map(str.isalpha, text or ""))) for doc_id, text, _ in docs
     )
@@ -58,7 +59,8 @@ def test_the_end_of_a_long_text_counts(spark, model):
 def test_the_bounds_hold_and_no_language_is_sampled_away(spark, training):
     small = LanguageIdentifier.fit(training, sample_bytes=1, most_entries=900)
     assert len(small.gain) <= 900
-    assert [lang for lang, _ in predictions(spark, small, [prose("x", 50, lang) for lang in SYLLABLES])] == list(SYLLABLES)
+    texts = [prose("unseen", 50, lang) for lang in SYLLABLES]
+    assert [lang for lang, _ in predictions(spark, small, texts)] == list(SYLLABLES)
 
 
 def test_without_labels_only_letterless_texts_are_dropped(spark, training):

@@ -16,7 +16,8 @@ from tillroll.session import keep, local_rows
 
 
 def components(spark, texts, settings=Settings()):
-    return [row.component_id for row in sorted(find_near_duplicates(frame(spark, enumerate(texts)), settings).collect())]
+    found = find_near_duplicates(frame(spark, enumerate(texts)), settings)
+    return [row.component_id for row in sorted(found.collect())]
 
 
 def test_components_match_a_comparison_of_all_pairs(spark, tables):
@@ -50,15 +51,16 @@ def test_a_crowd_near_the_threshold_loses_no_link_when_cut_into_blocks_and_tiles
 
 @pytest.mark.parametrize("scheme", [Scheme(2, 3, 4, 0), Scheme(1, 2, 8, 1), Scheme(2, 2, 6, 2)])
 def test_the_join_returns_each_pair_within_the_radius_once(spark, scheme):
-    chance = np.random.default_rng(0)
-    matrix = (chance.integers(1 << scheme.bits, size=(150, scheme.symbols)) * (chance.random((150, scheme.symbols)) < 0.4))
+    chance, shape = np.random.default_rng(0), (150, scheme.symbols)
+    matrix = chance.integers(1 << scheme.bits, size=shape) * (chance.random(shape) < 0.4)
     rows = [(node, symbols.astype(np.uint8).tobytes(), max(node, 50), node % 3) for node, symbols in enumerate(matrix)]
     nodes = local_rows(spark, rows, "node long, signature binary, group long, tile long")
     cells = pairs_across_groups(keep(shared_buckets(nodes, scheme)), nodes, scheme, block_nodes=20)
-    pairs = cells.selectExpr("inline(arrays_zip(ones, others))").selectExpr("least(ones, others)", "greatest(ones, others)")
-    near = [(a, b) for a, b in combinations(range(150), 2) if b > 50 and (matrix[a] != matrix[b]).sum() <= scheme.radius]
+    pairs = cells.selectExpr("inline(arrays_zip(ones, others))").toDF("a", "b")
+    across = [(a, b) for a, b in combinations(range(150), 2) if b > 50]
+    near = [(a, b) for a, b in across if (matrix[a] != matrix[b]).sum() <= scheme.radius]
     assert len(near) > 50
-    assert_rows(pairs, near)
+    assert_rows(pairs.selectExpr("least(a, b)", "greatest(a, b)"), near)
 
 
 def test_signature_distances_are_binomial():
@@ -70,6 +72,7 @@ def test_signature_distances_are_binomial():
 
 def test_one_row_of_each_group_stays_even_if_rows_or_ids_repeat(spark):
     text, other = prose(1, 100), prose(2, 100)
-    rows = [(2, text), (2, text), (3, text), (None, text), (2, other), (2, other.upper()), (7, None), (7, None), (8, "")]
+    wordless = [(7, None), (7, None), (8, "")]
+    rows = [(2, text), (2, text), (3, text), (None, text), (2, other), (2, other.upper()), *wordless]
     kept = drop_near_duplicates(frame(spark, rows)).selectExpr("doc_id", "lower(text)")
-    assert_rows(kept, [(2, text), (2, other), (7, None), (7, None), (8, "")])
+    assert_rows(kept, [(2, text), (2, other), *wordless])

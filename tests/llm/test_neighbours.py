@@ -20,11 +20,12 @@ def embeddings(spark, vectors):
 
 def clustered(count, clusters):
     chance = np.random.default_rng(0)
-    return chance.normal(size=(clusters, 24))[chance.integers(clusters, size=count)] + chance.normal(size=(count, 24)) / 8
+    centres = chance.normal(size=(clusters, 24))
+    return centres[chance.integers(clusters, size=count)] + chance.normal(size=(count, 24)) / 8
 
 
 def true_distances(rows):
-    rows = [(i, v) for i, v in rows if i is not None and v and any(v) and all(x is not None and math.isfinite(x) for x in v)]
+    rows = [(i, v) for i, v in rows if i is not None and v and any(v) and None not in v and all(map(math.isfinite, v))]
     lengths = Counter(len(vector) for _, vector in rows)
     rows = [(vec_id, vector) for vec_id, vector in rows if len(vector) == max(lengths, key=lengths.get)]
     distances = defaultdict(dict)

@@ -37,8 +37,9 @@ def open_file(uri: str) -> pa.NativeFile:
 def write_arrays(uri: str, arrays: Arrays) -> int:
     """Write flat arrays after a mark, the size of their JSON directory and that directory; return the file's size."""
     directory = json.dumps([(name, array.dtype.str, len(array)) for name, array in arrays.items()]).encode()
+    header = _MAGIC + len(directory).to_bytes(8, "little") + directory
     with new_file(uri) as file:
-        for part in (_MAGIC, len(directory).to_bytes(8, "little"), directory, *map(np.ndarray.tobytes, arrays.values())):
+        for part in (header, *(array.tobytes() for array in arrays.values())):
             file.write(part + bytes(-len(part) % _ALIGNMENT))
         return file.tell()
 

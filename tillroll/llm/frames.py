@@ -32,7 +32,8 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def join_by_document(rows: DataFrame, results: DataFrame, how: str = "inner") -> DataFrame:
     """Join two tables that both carry the document key; null ids match."""
     other = results.withColumnsRenamed({"doc_id": "other_id", "text_hash": "other_hash"})
-    return rows.join(other, F.expr("doc_id <=> other_id AND text_hash = other_hash"), how).drop("other_id", "other_hash")
+    same_document = F.expr("doc_id <=> other_id AND text_hash = other_hash")
+    return rows.join(other, same_document, how).drop("other_id", "other_hash")
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -42,16 +43,22 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.alias("docs").join(keys, F.expr("docs.doc_id <=> unwanted.doc_id") & same_text, "left_anti")
 
 
+def stable_draw(*columns: str) -> Column:
+    """A number from 0 to 1 that looks random but follows from the columns, so that a retried task draws alike."""
+    return F.pmod(F.xxhash64(*columns), F.lit(2**52)) / 2**52
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def rank_within(rows: DataFrame, group: str, *identity: str, salts: int = 256) -> DataFrame:
+def rank_within(rows: DataFrame, group: str, *identity: str, largest: int) -> DataFrame:
     """Return (`row` struct, `rank`), counting from 0 in each group in an order that `identity` fixes.
 
-    A group is ranked in `salts` parts, of which only the sizes meet. `rows` is read twice.
+    Groups of up to `largest` rows are ranked in parts of a few thousand, of which only the sizes meet.
+    `rows` is read twice.
     """
-    salt = F.pmod(F.xxhash64(*identity), F.lit(salts))
+    salt = F.pmod(F.xxhash64(*identity), F.lit(max(32, largest // 4096)))
     salted = rows.select(F.struct("*").alias("row"), F.col(group).alias("group"), salt.alias("salt"))
     through = F.sum("count").over(Window.partitionBy("group").orderBy("salt"))
     parts = salted.groupBy("group", "salt").count().select("group", "salt", (through - F.col("count")).alias("before"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import binary_array, bytes_of, changes, list_array, mix, owners, ranges, runs, slices
 from tillroll.llm.signatures import Scheme
-from tillroll.llm.tasks import Batches, blocks, groups, map_batches, parts_for
+from tillroll.llm.tasks import Batches, blocks, groups, map_batches, map_groups, parts_for
 from tillroll.operators.joins import lookup
 
 _PAIRS = "cell long, ones array<long>, others array<long>"
@@ -26,8 +26,9 @@ _PAIRS_AT_ONCE = 1 << 16
 def shared_buckets(nodes: DataFrame, scheme: Scheme) -> DataFrame:
     """Return (`key`, `node`) for every index key that two or more nodes have."""
     shards = parts_for(nodes.count() * len(scheme.tables), _ENTRIES_PER_SHARD)
-    entries = map_batches(nodes.select("node", "signature"), _index_entries, "shard long, entries binary", scheme, shards)
-    return map_batches(entries.repartition("shard").sortWithinPartitions("shard"), _shared_entries, "key long, node long")
+    signed = nodes.select("node", "signature")
+    entries = map_batches(signed, _index_entries, "shard long, entries binary", scheme, shards)
+    return map_groups(entries, "shard", _shared_entries, "key long, node long")
 
 
 def near_leaders(buckets: DataFrame, nodes: DataFrame, scheme: Scheme) -> DataFrame:
@@ -54,25 +55,40 @@ def pairs_across_groups(buckets: DataFrame, nodes: DataFrame, scheme: Scheme, bl
     A large bucket is cut into blocks of about `block_nodes`, and each pair of blocks is compared on its own.
     Blocks of the bucket's largest group never meet each other, so a crowd of near copies costs only linear work.
     """
-    members = buckets.join(nodes.select("node", "group"), "node")
-    sizes = members.groupBy("key", "group").count().groupBy("key")
-    sizes = sizes.agg(F.expr("max(struct(count, group)) AS largest"), F.sum("count").alias("total"))
-    mixed = sizes.where("total > largest.count").selectExpr(
+    mixed = _mixed_buckets(buckets, nodes, block_nodes)
+    memberships = lookup(buckets, mixed, "key", "inner").groupBy("node")
+    members = memberships.agg(F.collect_list(F.struct(*mixed.columns)).alias("buckets")).join(nodes, "node")
+    meetings = F.flatten(F.transform("buckets", lambda bucket: _meetings(bucket, scheme)))
+    placed = members.select(F.inline(meetings), "node", "group", "tile", "signature")
+    ordered = placed.repartition("meeting").sortWithinPartitions("meeting", "side", "group")
+    return map_batches(ordered, _near_within_meetings, _PAIRS, scheme)
+
+
+def _mixed_buckets(buckets: DataFrame, nodes: DataFrame, block_nodes: int) -> DataFrame:
+    """Return the buckets that hold several groups, and how many blocks their `crowd` and their other nodes fill."""
+    per_group = buckets.join(nodes.select("node", "group"), "node").groupBy("key", "group").count()
+    sizes = per_group.groupBy("key").agg(F.expr("max(struct(count, group)) AS largest"), F.sum("count").alias("total"))
+    return sizes.where("total > largest.count").selectExpr(
         "key",
         f"if(total > {block_nodes}, largest.group, null) AS crowd",
         f"ceil((total - largest.count) / {block_nodes}) AS outer_blocks",
         f"if(total > {block_nodes}, ceil(largest.count / {block_nodes}), 0) AS crowd_blocks",
     )
-    memberships = lookup(buckets, mixed, "key", "inner").groupBy("node").agg(F.collect_list(F.struct(*mixed.columns)).alias("buckets"))
-    block = "if(group <=> bucket.crowd, bucket.outer_blocks + pmod(xxhash64(node), bucket.crowd_blocks), pmod(xxhash64(node), bucket.outer_blocks))"
-    partners = "bucket.outer_blocks + if(group <=> bucket.crowd, 0, bucket.crowd_blocks)"
-    meetings = f"""flatten(transform(buckets, bucket -> transform(sequence(0L, {partners} - 1), partner -> named_struct(
-        'meeting', xxhash64(bucket.key, least({block}, partner), greatest({block}, partner)),
-        'table', bucket.key % {len(scheme.tables)},
-        'side', cast(sign({block} - partner) AS int)))))"""
-    placed = memberships.join(nodes, "node").selectExpr(f"inline({meetings})", "node", "group", "tile", "signature")
-    ordered = placed.repartition("meeting").sortWithinPartitions("meeting", "side", "group")
-    return map_batches(ordered, _near_within_meetings, _PAIRS, scheme)
+
+
+def _meetings(bucket: Column, scheme: Scheme) -> Column:
+    """List the pairs of blocks in which a node takes part. The crowd's blocks are numbered after the others."""
+    outer, crowd, in_crowd = bucket["outer_blocks"], bucket["crowd_blocks"], F.col("group").eqNullSafe(bucket["crowd"])
+    block = F.when(in_crowd, outer + F.pmod(F.xxhash64("node"), crowd)).otherwise(F.pmod(F.xxhash64("node"), outer))
+
+    def meeting(partner: Column) -> Column:
+        return F.struct(
+            F.xxhash64(bucket["key"], F.least(block, partner), F.greatest(block, partner)).alias("meeting"),
+            (bucket["key"] % len(scheme.tables)).alias("table"),
+            F.signum(block - partner).cast("int").alias("side"),
+        )
+
+    return F.transform(F.sequence(F.lit(0), F.when(in_crowd, outer).otherwise(outer + crowd) - 1), meeting)
 
 
 def _index_entries(batches: Batches, scheme: Scheme, shards: int) -> Batches:

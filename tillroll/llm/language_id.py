@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import bytes_of, mix, offsets_of, owners, ranges, runs, slices, sums
-from tillroll.llm.frames import valid_text
+from tillroll.llm.frames import stable_draw, valid_text
 from tillroll.llm.tasks import BLOCK_BYTES, Batches, blocks, map_batches, supply_library
 from tillroll.llm.words import NOT_ALPHABETIC, Words, fingerprints, split_words
 from tillroll.session import local_rows
@@ -53,7 +53,7 @@ class LanguageIdentifier:
         text; copies count once. The model has at most `most_entries`: each language's most frequent words, and
         n-grams of every length up to `longest`.
         """
-        labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), valid_text().alias("text"))
+        labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), valid_text().alias("text"))
         languages, sample = _sample(labelled, sample_bytes)
         partial = map_batches(sample, _count_features, "language long, order long, feature long, n long", longest)
         counts = partial.groupBy("language", "order", "feature").agg(F.sum("n").alias("n"))
@@ -98,7 +98,8 @@ class LanguageIdentifier:
             lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             best[lettered] = totals.argmax(axis=0)[lettered]
             score = (lettered & totals.any(axis=0)) / odds.sum(axis=0)
-        return pa.StructArray.from_arrays([pa.array([*self.languages, UNDETERMINED]).take(best), score], ["lang", "score"])
+        names = pa.array([*self.languages, UNDETERMINED])
+        return pa.StructArray.from_arrays([names.take(best), score], ["lang", "score"])
 
     def _word_gains(self, words: pa.Array) -> np.ndarray:
         """Return a row per language with the gain of each word."""
@@ -130,7 +131,7 @@ def drop_unidentified(docs: DataFrame, model: LanguageIdentifier, least_score: f
 
 def _sample(labelled: DataFrame, sample_bytes: int) -> tuple[list[str], DataFrame]:
     """Return the sorted languages and rows of (`language` number, `text`), at least one of each language."""
-    drawn = labelled.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52)
+    drawn = labelled.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", stable_draw("text"))
     totals = drawn.groupBy("lang").agg(F.sum(F.octet_length("text")), F.min("draw"))
     totals = sorted(totals.limit(MOST_LANGUAGES + 1).collect())
     if len(totals) > MOST_LANGUAGES:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.frames import DOCUMENT_KEY, join_by_document, keyed_texts, text_bytes
 from tillroll.llm.hamming_join import in_cells, near_leaders, pairs_across_groups, shared_buckets
 from tillroll.llm.signatures import Scheme, shingle_sets
-from tillroll.llm.tasks import Batches, blocks, groups, map_batches, workspace
+from tillroll.llm.tasks import Batches, blocks, groups, map_batches, map_groups, workspace
 from tillroll.operators.components import smallest_connected
 from tillroll.operators.joins import lookup
 from tillroll.session import Save, keep
@@ -83,11 +83,13 @@ def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Da
 
 def _tiled(nodes: DataFrame, leaders: DataFrame, tile_shingles: int) -> DataFrame:
     """Add `tile`. Nodes whose leaders are of one group fill the same tiles, be they linked with it or only near."""
-    led = leaders.join(nodes.selectExpr("node AS leader", "group"), "leader").groupBy("node").agg(F.min("group").alias("family"))
-    placed = nodes.join(led, "node", "left").withColumn("family", F.coalesce("family", "group"))
+    led = leaders.join(nodes.selectExpr("node AS leader", "group"), "leader")
+    families = led.groupBy("node").agg(F.min("group").alias("family"))
+    placed = nodes.join(families, "node", "left").withColumn("family", F.coalesce("family", "group"))
     weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
     tiles = placed.groupBy("family").agg(F.ceil(weight / tile_shingles).alias("tiles"))
-    return lookup(placed, tiles, "family").selectExpr(*nodes.columns, "xxhash64(family, pmod(xxhash64(node), tiles)) AS tile")
+    tile = "xxhash64(family, pmod(xxhash64(node), tiles)) AS tile"
+    return lookup(placed, tiles, "family").selectExpr(*nodes.columns, tile)
 
 
 def _confirmed_links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
@@ -97,7 +99,7 @@ def _confirmed_links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, setti
     needed = nodes.join(needs, "node", "left_semi").select("node", "group", *DOCUMENT_KEY)
     needed = join_by_document(texts, needed).select("node", "group", "text").dropDuplicates(["node"])
     cells = needs.join(needed, "node").unionByName(pairs, allowMissingColumns=True)
-    return map_batches(cells.repartition("cell").sortWithinPartitions("cell"), _confirm, "one long, other long", settings)
+    return map_groups(cells, "cell", _confirm, "one long, other long", settings)
 
 
 def _regrouped(nodes: DataFrame, links: DataFrame, save: Save) -> DataFrame:

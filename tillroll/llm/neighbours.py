@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import list_array
+from tillroll.llm.frames import stable_draw
 from tillroll.llm.stable_hashing import Buckets, HashFamily, euclidean
 from tillroll.llm.tasks import Batches, gathered, map_batches, query_blocks, workspace
 from tillroll.session import Save, keep, union_all
 
 _HASHED = "vec_id long, vector array<double>, keys array<long>"
+_FOUND = "query_id long, vec_id long, score double"
 _INDEX_BLOCK_BYTES = 16 << 20
 
 
@@ -45,7 +47,7 @@ class NeighbourIndex:
         family = HashFamily(commonest["length"] if commonest else 1)
         usable = _usable(vectors, family.dimension)
         rate = min(1.0, 2 * sample_rows / commonest["count"]) if commonest else 1.0
-        draw = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(2**52)) / 2**52
+        draw = stable_draw("vec_id", "vector")
         sample = usable.where(draw < rate).orderBy(draw).limit(sample_rows).toArrow()
         family = family.tuned(_matrix(sample["vector"].combine_chunks(), family.dimension), k, recall)
         return cls(keep(map_batches(usable, _with_bucket_keys, _HASHED, family)), family)
@@ -83,8 +85,7 @@ class NeighbourIndex:
         found = []
         for block in query_blocks(queries, F.lit(8 * numbers), self.query_block_bytes):
             shared = queries.sparkSession.sparkContext.broadcast(block)
-            best = map_batches(self.rows, _best_in_task, "query_id long, vec_id long, score double", shared, self.family, k)
-            found.append(save(best))
+            found.append(save(map_batches(self.rows, _best_in_task, _FOUND, shared, self.family, k)))
             shared.destroy()
         nearness = Window.partitionBy("query_id").orderBy("score", "vec_id")
         items = union_all(found).groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
@@ -127,7 +128,8 @@ def _best_in_task(batches: Batches, shared: Broadcast[pa.Table], family: HashFam
             rows = np.arange(len(ids)) if probes is None else buckets.candidates(probes[place])
             rows = rows[ids[rows] != query_ids[place]]
             found_ids, found_scores = best[place]
-            best[place] = _best(np.append(found_ids, ids[rows]), np.append(found_scores, euclidean(vectors[rows], query)), k)
+            scores = np.append(found_scores, euclidean(vectors[rows], query))
+            best[place] = _best(np.append(found_ids, ids[rows]), scores, k)
     if best:
         ids, scores = zip(*best)
         asking = np.repeat(query_ids, [len(found) for found in ids])

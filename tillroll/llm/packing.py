@@ -51,7 +51,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             raise ValueError(f"every piece needs a length from 1 to {capacity}")
         slots = local_rows(spark, _slots(plan_sequences(histogram, capacity)), _SLOTS)
         in_slot = F.expr("row.length = slot_length AND rank >= first_rank AND rank < end_rank")
-        placed = rank_within(pieces, "length", *DOCUMENT_KEY, "piece").join(F.broadcast(slots), in_slot)
+        ranked = rank_within(pieces, "length", *DOCUMENT_KEY, "piece", largest=max(histogram.values(), default=0))
+        placed = ranked.join(F.broadcast(slots), in_slot)
         return keep(
             placed.selectExpr(
                 "row.*",

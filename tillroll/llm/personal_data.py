@@ -23,7 +23,7 @@ from tillroll.llm.tasks import supply_library
 
 KINDS = ("email", "ip", "card", "phone")
 
-_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("disguised", pa.bool_())]))
+_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()}))
 
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -65,9 +65,9 @@ def spans_of(text: str) -> list[Span]:
     spans = list(_plain_spans(text))
     normalised = Normalised(text)
     if normalised.text != text:
-        plain = set(spans)
-        traced = (Span(span.kind, *normalised.source_span(span.start, span.end)) for span in _plain_spans(normalised.text))
-        spans += [span._replace(disguised=True) for span in traced if span not in plain]
+        revealed = _plain_spans(normalised.text)
+        traced = {Span(span.kind, *normalised.source_span(span.start, span.end)) for span in revealed}
+        spans += [span._replace(disguised=True) for span in traced.difference(spans)]
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 

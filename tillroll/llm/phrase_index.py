@@ -64,13 +64,13 @@ class PhraseIndex:
 
     def documents(self) -> DataFrame:
         """Return `segment`, `slot`, `doc_id`, `text_hash` and `n_words` of all documents, reading no postings."""
-        listed = self.segments.selectExpr("segment", "posexplode(arrays_zip(doc_id, text_hash, n_words)) AS (slot, doc)")
-        return listed.select("segment", "slot", "doc.*")
+        listed = "posexplode(arrays_zip(doc_id, text_hash, n_words)) AS (slot, doc)"
+        return self.segments.selectExpr("segment", listed).select("segment", "slot", "doc.*")
 
     def search(
         self, items: DataFrame, window: int | None = None, slop: int = 0, save: Save = keep, block_bytes: int = 4 << 20
     ) -> DataFrame:
-        """Find the phrases of `items` (`item_id`, `text`); return `segment`, `slot`, `doc_id`, `item_id`, `start`, `end`.
+        """Find the phrases in each item's `text`; return `segment`, `slot`, `doc_id`, `item_id`, `start`, `end`.
 
         An item's phrases are its runs of `window` words; a shorter item, or any without `window`, is one phrase.
         A phrase matches where its words occur in order with at most `slop` other words among them. Positions
@@ -158,7 +158,8 @@ def _search(batches: Batches, shared: Broadcast[_Phrases], slop: int) -> Batches
         for phrase, start, end in _occurrences(_Postings(segment, phrases.terms), phrases, slop):
             slot = np.searchsorted(bounds, start, "right") - 1
             shift, inside = (phrases.items[phrase] << _POSITION_BITS) + slot, end <= bounds[slot + 1]
-            starts, ends = merge_spans(np.append(starts, (start + shift)[inside]), np.append(ends, (end + shift)[inside]))
+            start, end = (start + shift)[inside], (end + shift)[inside]
+            starts, ends = merge_spans(np.append(starts, start), np.append(ends, end))
         slot = np.searchsorted(origins, starts & _POSITION, "right") - 1
         yield pa.record_batch(
             {
@@ -199,7 +200,9 @@ def _intersect(postings: _Postings, terms: np.ndarray, slop: int) -> tuple[np.nd
     return phrase, start
 
 
-def _follow(postings: _Postings, terms: np.ndarray, phrase: np.ndarray, start: np.ndarray, slop: int) -> tuple[np.ndarray, ...]:
+def _follow(
+    postings: _Postings, terms: np.ndarray, phrase: np.ndarray, start: np.ndarray, slop: int
+) -> tuple[np.ndarray, ...]:
     """Keep the starts from which the terms follow in order within the slop, and add the earliest end."""
     if not slop:
         return phrase, start, start + terms.shape[1]

@@ -14,7 +14,6 @@ the ends can be compared directly. No hash ever decides a match.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import binary_array, bytes_of, eight_byte_view, merge_spans, offsets_of, owners, ranges, runs
+from tillroll.llm.arrays import (
+    binary_array,
+    bytes_of,
+    eight_byte_view,
+    merge_spans,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    runs,
+)
 from tillroll.llm.frames import DOCUMENT_KEY, join_by_document, keyed_texts
 from tillroll.llm.suffix_sort import Strings
 from tillroll.llm.tasks import Batches, blocks, map_batches, parts_for, workspace
@@ -35,7 +44,7 @@ _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 _SCAN_BYTES = 1 << 16
 _SUFFIXES_PER_BATCH = 4096
-_PLACE_BITS = np.uint64(31)
+_PLACE_BITS = 31
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 400, **sizing: int) -> DataFrame:
@@ -51,7 +60,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, **sizing: int)
     return map_batches(join_by_document(keyed_texts(docs), bounds, "left"), _cut_out, schema)
 
 
-def find_repeated_spans(docs: DataFrame, length: int = 400, bucket_suffixes: int = 40_000, passes: int = 2) -> DataFrame:
+def find_repeated_spans(
+    docs: DataFrame, length: int = 400, bucket_suffixes: int = 40_000, passes: int = 2
+) -> DataFrame:
     """Return the document key, `start` and `end` of spans, possibly overlapping, that cover all repeated windows.
 
     A task sorts about `bucket_suffixes` suffixes. Together they are some 3.5 times the text, and each of
@@ -79,26 +90,32 @@ def find_repeated_spans(docs: DataFrame, length: int = 400, bucket_suffixes: int
         return keep(spans.drop(*_PARTS).distinct())
 
 
-def _anchors(data: np.ndarray, sizes: np.ndarray, length: int, stride: int) -> tuple[np.ndarray, ...]:
-    """Return each anchor's place and hash, and where the first and the last of its windows start."""
-    count = len(data) - length + 1
-    if count <= 0:
-        return tuple(np.zeros((4, 0), np.int64))
+def _minimisers(data: np.ndarray, count: int, stride: int) -> np.ndarray:
+    """Return for the first `count` windows the lowest (hash, place) among their first `stride` eight-byte strings."""
     lowest = np.empty(count, np.int64)
     for first in range(0, count, _SCAN_BYTES):
-        hashes = eight_byte_view(data)[first : min(first + _SCAN_BYTES, count) + stride - 1] ^ np.uint64(0x5851F42D4C957F2D)
-        hashes *= np.uint64(0x9E3779B97F4A7C15)
-        ranked = hashes >> np.uint64(32) << _PLACE_BITS | np.arange(first, first + len(hashes), dtype=np.uint64)
+        strings = eight_byte_view(data)[first : min(first + _SCAN_BYTES, count) + stride - 1]
+        ranked = (mix(strings) >> np.uint64(32)).view(np.int64) << _PLACE_BITS | np.arange(first, first + len(strings))
         covered = 1
         while step := min(covered, stride - covered):
             ranked, covered = np.minimum(ranked[:-step], ranked[step:]), covered + step
         lowest[first : first + _SCAN_BYTES] = ranked
+    return lowest
+
+
+def _anchors(data: np.ndarray, sizes: np.ndarray, length: int, stride: int) -> tuple[np.ndarray, ...]:
+    """Return each anchor's place and hash, and where the first and the last of its windows start."""
+    count = len(data) - length + 1
+    if count <= 0:
+        return tuple(np.zeros((4, 0), np.int64))
+    lowest = _minimisers(data, count, stride)
+    # Windows that start at or after a text's limit would reach into the next text.
     ends = np.cumsum(sizes)
     limits = np.maximum(ends - length + 1, ends - sizes)
     cuts = np.union1d(np.flatnonzero(lowest[1:] != lowest[:-1]) + 1, np.concatenate([ends - sizes, limits, [count]]))
     first, end = cuts[:-1], cuts[1:]
     whole = first < limits[np.searchsorted(ends, first, "right")]
-    hashes, places = np.divmod(lowest[first[whole]], 1 << int(_PLACE_BITS))
+    hashes, places = np.divmod(lowest[first[whole]], 1 << _PLACE_BITS)
     return places, hashes, first[whole], end[whole] - 1
 
 
@@ -132,15 +149,16 @@ def _rows(keys: pa.RecordBatch, starts: np.ndarray, ends: np.ndarray, parts: lis
     return pa.record_batch([*keys.columns, starts, ends, *parts], names=[*DOCUMENT_KEY, "start", "end", *_PARTS])
 
 
+def _joined(suffixes: pa.RecordBatch) -> pa.RecordBatch:
+    """Replace the three parts by all their `bytes` and the place of the `anchor` within them."""
+    content = pc.binary_join_element_wise(*suffixes.select(_PARTS).columns, pa.scalar(b"", suffixes["lead"].type))
+    located = suffixes.select([*DOCUMENT_KEY, "start"]).append_column("anchor", pc.binary_length(suffixes["before"]))
+    return located.append_column("bytes", content)
+
+
 def _search_bucket(batches: Batches, length: int, stride: int, next_stride: int) -> Batches:
     """Yield the spans that repeat within a bucket, and the suffixes at its ends cut to `next_stride`."""
-    pieces = [
-        batch.select([*DOCUMENT_KEY, "start"])
-        .append_column("anchor", pc.binary_length(batch["before"]))
-        .append_column("bytes", pc.binary_join_element_wise(*batch.select(_PARTS).columns, pa.scalar(b"", batch["lead"].type)))
-        for batch in batches
-    ]
-    if not pieces:
+    if not (pieces := list(map(_joined, batches))):
         return
     bucket = pa.concat_batches(pieces)
     del pieces
@@ -176,7 +194,8 @@ def _repeated_windows(
     # Between these reaches no two suffixes begin or cease to agree.
     turning = np.union1d(np.append(length - shared_ahead, [0, stride - 1]), shared_behind)
     for reach in turning[turning < stride].tolist():
-        classes = np.cumsum(shared_ahead < length - reach) * (count + 1) + np.cumsum(shared_behind < reach)[backward_place]
+        ahead, behind = np.cumsum(shared_ahead < length - reach), np.cumsum(shared_behind < reach)
+        classes = ahead * (count + 1) + behind[backward_place]
         order = np.argsort(classes)
         sizes = runs(classes[order])[1]
         repeated = order[np.repeat(sizes > 1, sizes)]
@@ -185,7 +204,7 @@ def _repeated_windows(
     return nearest, farthest
 
 
-def _with_closer_anchors(suffixes: pa.RecordBatch, length: int, stride: int) -> Iterator[pa.RecordBatch]:
+def _with_closer_anchors(suffixes: pa.RecordBatch, length: int, stride: int) -> Batches:
     """Share out each suffix's windows among anchors `stride` bytes apart. Of equal suffixes one is enough."""
     numbered = pa.table(suffixes).append_column("place", pa.array(np.arange(len(suffixes))))
     distinct = numbered.group_by(["anchor", "bytes"], use_threads=False).aggregate([("place", "min")])
@@ -197,7 +216,8 @@ def _with_closer_anchors(suffixes: pa.RecordBatch, length: int, stride: int) ->
     anchor = farthest[source] - moved
     first, end = np.maximum(anchor - stride + 1, 0), np.minimum(anchor + length, sizes[source])
     cuts = np.stack([first, anchor, anchor + length - stride + 1, end]) + offsets_of(sizes)[source]
-    return _suffixes(suffixes.select(DOCUMENT_KEY).take(source), suffixes["start"].to_numpy()[source] + first, data, cuts)
+    starts = suffixes["start"].to_numpy()[source] + first
+    return _suffixes(suffixes.select(DOCUMENT_KEY).take(source), starts, data, cuts)
 
 
 def _cut_out(batches: Batches) -> Batches:
@@ -210,6 +230,6 @@ def _cut_out(batches: Batches) -> Batches:
         document = np.searchsorted(origins, starts, "right") - 1
         spans = pa.StructArray.from_arrays([starts - origins[document], ends - origins[document]], ["start", "end"])
         removed = pa.ListArray.from_arrays(np.searchsorted(starts, origins).astype(np.int32), spans, _SPANS)
-        kept = np.delete(data, ranges(starts - document, ends - starts))
         left = sizes - np.bincount(document, ends - starts, len(sizes)).astype(np.int64)
-        yield pa.record_batch({"doc_id": block["doc_id"], "n_bytes": sizes, "removed": removed, "kept": binary_array(kept, left)})
+        kept = binary_array(np.delete(data, ranges(starts - document, ends - starts)), left)
+        yield pa.record_batch({"doc_id": block["doc_id"], "n_bytes": sizes, "removed": removed, "kept": kept})

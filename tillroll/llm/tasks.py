@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from itertools import groupby
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -28,29 +29,35 @@ BLOCK_BYTES = 4 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = Lock()
 
 
 def output_folder(spark: SparkSession, folder: str | None, label: str) -> str:
-    """Create the folder, or a new one in the shared folder, and return its URI. An existing one is refused."""
+    """Create a new folder and return its URI. By default it is a shared one that ends with the application."""
     created = Folder(spark, folder or fresh_folder(spark, label))
-    created.create()
+    created.create(until_exit=folder is None)
     return created.uri()
 
 
 def supply_library(spark: SparkSession) -> None:
     """Send the library's code to the executors, once, so that it need not be installed there."""
-    if spark.sparkContext in _supplied:
-        return
-    package, content = Path(__file__).parents[1], io.BytesIO()
-    if package.is_dir():
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        path = f"{output_folder(spark, None, 'code')}/{package.name}-code.zip"
-        with new_file(path) as file:
-            file.write(content.getvalue())
-        spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
+    package = Path(__file__).parents[1]
+    with _supplying:
+        # A library that is no folder was submitted as an archive, which the executors have too.
+        if spark.sparkContext not in _supplied and package.is_dir():
+            path = f"{output_folder(spark, None, 'code')}/{package.name}-code.zip"
+            with new_file(path) as file:
+                file.write(_zipped(package))
+            spark.sparkContext.addPyFile(path)
+            _supplied.add(spark.sparkContext)
+
+
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+    return content.getvalue()
 
 
 def map_batches(rows: DataFrame, work: Callable[..., Batches], schema: str, *arguments: object) -> DataFrame:
@@ -64,6 +71,11 @@ def map_batches(rows: DataFrame, work: Callable[..., Batches], schema: str, *arg
     return rows.mapInArrow(apply, schema)
 
 
+def map_groups(rows: DataFrame, key: str, work: Callable[..., Batches], schema: str, *arguments: object) -> DataFrame:
+    """Like `map_batches`, with each key's rows brought together for `groups` to stream."""
+    return map_batches(rows.repartition(key).sortWithinPartitions(key), work, schema, *arguments)
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Save]:
     """Yield a function that saves temporary tables, and free each step's shuffle files once it is written."""

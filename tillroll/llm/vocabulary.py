@@ -67,8 +67,9 @@ class Vocabulary:
             words = save(partial.groupBy("word").agg(F.sum("occurrences").alias("occurrences")))
             spectrum = Spectrum(words)
             bands = local_rows(spark, zip(spectrum.counts.tolist(), spectrum.first_ids.tolist()), "n long, first long")
-            ranked = rank_within(words, "occurrences", "word").join(F.broadcast(bands), F.expr("row.occurrences = n"))
-            ranked.selectExpr("row.word", "first + rank AS id", "row.occurrences").write.parquet(path)
+            ranked = rank_within(words, "occurrences", "word", largest=int(np.diff(spectrum.first_ids).max()))
+            banded = ranked.join(F.broadcast(bands), F.expr("row.occurrences = n"))
+            banded.selectExpr("row.word", "first + rank AS id", "row.occurrences").write.parquet(path)
 
     def encode(self, docs: DataFrame, save: Save, broadcast_words: int = 1 << 19) -> DataFrame:
         """Save (`row`, `label`, `ids`) for rows of (`label`, `text`): a unique number, the label, and varint ids.

@@ -76,7 +76,7 @@ def write_archives(
 
 def list_archives(spark: SparkSession, folder: str, pattern: str = "*.warc*") -> DataFrame:
     """List the `path`s of archives that come without a manifest."""
-    return spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder).select("path")
+    return spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True).select("path")
 
 
 def read_archives(files: DataFrame) -> DataFrame:
@@ -103,7 +103,8 @@ def archived_pages(entries: DataFrame) -> DataFrame:
 
 
 def _revisits(pages: DataFrame) -> DataFrame:
-    responses = pages.groupBy("digest", "check").agg(F.expr("max(struct(page_id, url)) AS response"), F.expr("count(*) AS n"))
+    largest = F.expr("max(struct(page_id, url)) AS response")
+    responses = pages.groupBy("digest", "check").agg(largest, F.count("*").alias("n"))
     repeated = pages.join(responses.where("n > 1"), ["digest", "check"]).where("NOT page_id <=> response.page_id")
     return repeated.selectExpr("struct(page_id, digest, check) AS revisit", "response").distinct()
 

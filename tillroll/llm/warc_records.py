@@ -17,6 +17,7 @@ _BLANK_LINE = b"\r\n\r\n"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION.pattern)
 _REQUIRED = ("warc-type", "warc-record-id", "warc-date", "content-length")
+_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _CHUNK = 1 << 13
 _MOST_HEADER_BYTES = 1 << 22
 
@@ -157,5 +158,5 @@ def _read_headers(file: pa.NativeFile, start: int) -> tuple[dict[str, str], int]
 
 def _check_digest(label: str, content: bytes) -> None:
     algorithm = label.partition(":")[0].lower()
-    if algorithm in ("md5", "sha1", "sha256", "sha512") and digest_bytes(label) != hashlib.new(algorithm, content).digest():
+    if algorithm in _ALGORITHMS and digest_bytes(label) != hashlib.new(algorithm, content).digest():
         raise _Damage("digest mismatch")
