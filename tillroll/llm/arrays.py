@@ -47,6 +47,21 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(columns[0]))
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the distinct non-negative values in ascending order, and the place of each given value among them.
+
+    Where its index fits into a value's spare bits, a plain sort does, which is several times faster.
+    """
+    bits = len(values).bit_length()
+    if values.max(initial=0) >> (63 - bits):
+        return np.unique(values, return_inverse=True)
+    tagged = np.sort(values << bits | np.arange(len(values)))
+    starts, sizes = runs(tagged >> bits)
+    places = np.empty(len(values), np.int64)
+    places[tagged & ((1 << bits) - 1)] = owners(sizes)
+    return tagged[starts] >> bits, places
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a row of items into slices of at most `limit` in total size; a larger item is a slice of its own."""
     offsets, first = offsets_of(sizes), 0
@@ -118,10 +133,10 @@ def from_varints(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Undo `to_varints`: return all integers and how many each binary value holds."""
     data, sizes = bytes_of(encoded)
     ends = np.flatnonzero(data < 128)
-    values, widths = data[ends].astype(np.int64), np.diff(ends, prepend=-1)
-    longer, back = np.flatnonzero(widths > 1), 1
+    padded = np.append(data, np.uint8(0))
+    values, longer, back = data[ends].astype(np.int64), np.flatnonzero(padded[ends - 1] > 127), 1
     while len(longer):
-        values[longer] = values[longer] << 7 | data[ends[longer] - back] & 127
-        back += 1
-        longer = longer[np.flatnonzero(widths[longer] > back)]
+        places = ends[longer] - back
+        values[longer] = values[longer] << 7 | padded[places] & 127
+        longer, back = longer[np.flatnonzero(padded[places - 1] > 127)], back + 1
     return values, np.diff(np.searchsorted(ends, offsets_of(sizes)))

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import from_varints, offsets_of, ranges, runs, sums, to_varints
+from tillroll.llm.arrays import distinct, from_varints, offsets_of, ranges, runs, sums, to_varints
 from tillroll.llm.files import map_arrays, write_arrays
 from tillroll.llm.ngram_trie import Trie, distinct_children
 from tillroll.llm.tasks import Batches, blocks, gathered, groups, map_batches, output_folder, workspace
@@ -60,7 +60,7 @@ class _Layout:
         A word that is wider than a shard is split by the word before it, and each part has its own bigram estimates.
         Place 0 is for unknown words.
         """
-        words, places = np.unique(middle, return_inverse=True)
+        words, places = distinct(middle)
         parts = np.maximum(self.spectrum.count(words) // self.settings.shard_tokens, 1)
         starts = self.spectrum.tokens_before(words) + (words != UNKNOWN)
         return starts[places] + before % parts[places] * self.settings.shard_tokens
@@ -174,7 +174,7 @@ def _trigrams(block: pa.RecordBatch, end_id: int) -> tuple[np.ndarray, ...]:
 
 def _summed(middle: np.ndarray, before: np.ndarray, after: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
     """Return the distinct trigrams, in order of their middle words, and their counts."""
-    words, word = np.unique(middle, return_inverse=True)
+    words, word = distinct(middle)
     context_middle, context_before, context = distinct_children(word, before)
     context, after, trigram = distinct_children(context, after)
     totals = np.bincount(trigram, counts).astype(np.int64)
@@ -215,7 +215,7 @@ def _answer_questions(batches: Batches, shared: Broadcast[_Layout]) -> Batches:
         for batch in gathered(blocks(parcels, "parcel", _PARCEL_BYTES_PER_BLOCK), _PARCEL_BYTES_PER_BLOCK // 2):
             rows, middle, before, after = _unwrap(batch, 4)
             logs = trie.log_probabilities(layout.heads(before, middle), before, after, layout.unigrams)
-            documents, document = np.unique(rows, return_inverse=True)
+            documents, document = distinct(rows)
             costs = np.bincount(document, np.rint(-logs * _SCORE_UNITS)).astype(np.int64)
             yield _parcels(documents // _ROWS_PER_TOTAL, documents % _ROWS_PER_TOTAL, costs)
 

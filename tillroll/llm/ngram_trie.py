@@ -16,22 +16,22 @@ from collections.abc import Callable
 
 import numpy as np
 
-from tillroll.llm.arrays import changes, offsets_of, runs
+from tillroll.llm.arrays import changes, distinct, offsets_of, runs
 from tillroll.llm.files import Arrays, nested, within
 from tillroll.llm.succinct import EliasFano
 
 Unigrams = Callable[[np.ndarray], np.ndarray]
 
 ABSENT = -1
-_WORD_BITS = 36
 
 
 def distinct_children(parents: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return the distinct (parent, word) pairs in ascending order, and the place of each given pair among them."""
-    if parents.max(initial=0) >> (63 - _WORD_BITS) or words.max(initial=0) >> _WORD_BITS:
-        raise OverflowError("a trie level holds at most 2^27 parents and 2^36 different words")
-    pairs, places = np.unique(parents << _WORD_BITS | words, return_inverse=True)
-    return pairs >> _WORD_BITS, pairs & ((1 << _WORD_BITS) - 1), places
+    bits = int(words.max(initial=0)).bit_length()
+    if parents.max(initial=0) >> (63 - bits):
+        raise OverflowError("a parent and a word must fit into 63 bits: use smaller shards")
+    pairs, places = distinct(parents << bits | words)
+    return pairs >> bits, pairs & ((1 << bits) - 1), places
 
 
 class _Quantised:
@@ -93,7 +93,7 @@ class Trie:
         heads: np.ndarray, before: np.ndarray, after: np.ndarray, counts: np.ndarray, unigrams: Unigrams, discount: float
     ) -> Arrays:
         """Estimate and encode the model of all trigrams of some heads. Counts of equal trigrams add up."""
-        head_keys, head = np.unique(heads, return_inverse=True)
+        head_keys, head = distinct(heads)
         context_head, context_word, context = distinct_children(head, before)
         trigram_context, trigram_word, trigram = distinct_children(context, after)
         trigram_head = context_head[trigram_context]
@@ -112,8 +112,9 @@ class Trie:
 
     def log_probabilities(self, heads: np.ndarray, before: np.ndarray, after: np.ndarray, unigrams: Unigrams) -> np.ndarray:
         """Return log10 P(after | before, head), backing off from the longest n-gram that is stored."""
-        place, known = self._heads.successor(heads)
-        head = np.where(known, place, ABSENT)
+        head_keys, head = distinct(heads)
+        place, known = self._heads.successor(head_keys)
+        head = np.where(known, place, ABSENT)[head]
         follower, rank = self._followers.find(head, after)
         context, _ = self._contexts.find(head, before)
         trigram, _ = self._trigrams.find(context, rank)
