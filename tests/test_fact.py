@@ -6,7 +6,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 from tests.awkward import CORRECTION_TIMES
-from tests.rows import add_files, delivery, header, item, line, member, write_extract, write_shop
+from tests.rows import add_files, delivery, header, item, line, member, place, write_extract, write_shop
 from tests.support import assert_matches_sql, stopped_before, values
 from tillroll.functions.times import time_sql
 from tillroll.jobs.corrections import correction_counts, merge_corrections, upsert_fact_corrections
@@ -121,6 +121,13 @@ def test_the_report_is_refreshed_after_each_delivery_unless_told_to_fold_them(sp
     assert values(refresh_report_months(spark, extracts["awkward"], per_write=16)) == values(singly)
 
 
+def test_a_renamed_city_reaches_the_stored_report_although_no_line_changes(spark, warehouse, tmp_path):
+    refresh_report_months(spark, write_shop(tmp_path / "first"), warehouse.root)
+    renamed = write_shop(tmp_path / "second", places=[place(city="Brindle")])
+    load_fact_order_line(spark, renamed, warehouse.root, SECOND_DAY)
+    assert values(refresh_report_months(spark, renamed, warehouse.root), "city") == ["Brindle"]
+
+
 def test_a_full_merge_rewrites_only_the_months_that_differ(spark, warehouse, tmp_path):
     def files(month: int) -> list[str]:
         return warehouse.read(FACT_ORDER_LINE, [f"2022-0{month}-01"]).inputFiles()

@@ -74,6 +74,15 @@ def test_deliveries_that_waited_are_applied_one_by_one(spark, warehouse, source,
     assert values(report, "revenue", "cogs") == [(Decimal("5.00"), Decimal("1.00"))]
 
 
+def test_files_dated_before_the_last_run_are_applied_at_the_next_and_not_rejected(spark, warehouse, source):
+    run_all_layers(spark, land_csv(source, **shop()), warehouse.root, DAY[2])
+    for day in (1, 3):
+        land_file(source, f"menu_2023-02-0{day}.csv", items=[item(1, f"{day}.50")])
+        run_all_layers(spark, str(source), warehouse.root, DAY[day + 3])
+    assert values(warehouse.read(DIM_MENU), "day(valid_from)") == [2, 4, 6]
+    assert not warehouse.has_rows(MENU.rejects)
+
+
 @pytest.mark.parametrize("stem", ["customer_loyalty_2023-02-02", "customer_loyalty_7"])
 def test_a_late_part_deletes_nobody(spark, warehouse, source, stem):
     run_all_layers(spark, land_csv(source, **shop(members=[member(1), member(2), member(3)])), warehouse.root, DAY[1])

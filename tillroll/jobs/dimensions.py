@@ -17,6 +17,7 @@ from tillroll.jobs.deliveries import (
     DELIVERIES_PER_WRITE,
     Pending,
     as_late,
+    bookmark_of,
     delivery_times,
     latest_delivery,
     pending_deliveries,
@@ -71,7 +72,8 @@ def merge_deliveries(
     for table in (dimension.table, dimension.rejects):
         inherit_personal_data_tags(warehouse, table, deliveries.schema)
     latest, written = latest_delivery(warehouse, dimension.table), 0
-    if late := {moment for moment in new if moment < latest}:
+    late = {moment for moment in new if moment < latest}
+    if late - seen_deliveries(warehouse, dimension.rejects):
         logger.warning("%s: setting aside %d deliveries older than that of %s", dimension.table.name, len(late), latest)
         set_aside(warehouse, dimension.rejects, partial(as_late, deliveries), late)
     for pending in pending_deliveries(warehouse, dimension.table, new - late, per_write):
@@ -92,16 +94,18 @@ def merge_staged(
     Otherwise the table is merged at `run_time` if its content has changed. History cannot be written
     backwards, so a change under a time that has already been applied is refused rather than ignored.
     """
-    content, latest = plans.content_digest(tables, dimension), latest_delivery(warehouse, dimension.table)
+    table, notes = dimension.table, {"content": plans.content_digest(tables, dimension)}
+    latest, times = latest_delivery(warehouse, table), {*seen_deliveries(warehouse, table), delivered_at} - {None}
     if delivered_at is None or delivered_at <= latest:
-        if content == warehouse.latest(dimension.table).progress.get("content"):
+        if notes["content"] == warehouse.latest(table).progress.get("content"):
+            warehouse.bookmark(table, bookmark_of(times))
             return 0
         if run_time <= latest:
             raise StaleRunTimeError(f"{dimension.staged.name} has changed: give a run time later than {latest}")
-        delivered_at = run_time
-    rows = plans.as_delivery(staged_rows(tables, dimension.staged), delivered_at)
-    enrich, progress = _enrich(tables, dimension), {"content": content}
-    return merge_deliveries(warehouse, dimension, rows, [delivered_at], enrich=enrich, progress=progress)
+        # The delivery's own time counts as applied too, or it would later look like one that was missed.
+        delivered_at, notes = run_time, {**notes, **bookmark_of({*times, run_time})}
+    rows, enrich = plans.as_delivery(staged_rows(tables, dimension.staged), delivered_at), _enrich(tables, dimension)
+    return merge_deliveries(warehouse, dimension, rows, [delivered_at], enrich=enrich, progress=notes)
 
 
 def merge_extracted(warehouse: Warehouse, tables: Tables, dimension: Dimension, run_time: datetime) -> int:

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.jobs.corrections import merge_corrections
+from tillroll.jobs.deliveries import latest_delivery
 from tillroll.jobs.fact import load_star, open_star
 from tillroll.jobs.runs import Load
 from tillroll.model.raw import DEFAULT_RUN_TIME, RAW_ORDER_DETAIL_UPDATES
 from tillroll.model.reporting import RPT_MONTHLY_MENU_SALES, STORED_MONTHLY_MENU_SALES
-from tillroll.model.star import FACT_ORDER_LINE
+from tillroll.model.star import DIM_LOCATION, FACT_ORDER_LINE
 from tillroll.sources.extract import open_tables
 from tillroll.sources.warehouse import Warehouse
 
@@ -26,8 +27,10 @@ def refresh_stored_report(warehouse: Warehouse) -> int:
 
     Every write of the fact notes the months it touched, or that it reloaded everything. The copy
     remembers up to which write it has followed, so a refresh that was stopped is made up by the next.
+    Places are overwritten where they stand, so a delivery of them may relabel any month.
     """
-    followed = warehouse.latest(STORED_MONTHLY_MENU_SALES).progress.get("fact_version", 0)
+    before, places = warehouse.latest(STORED_MONTHLY_MENU_SALES).progress, latest_delivery(warehouse, DIM_LOCATION)
+    followed = before.get("fact_version", 0)
     reloaded_at, touched = None, {}
     for version in warehouse.history(FACT_ORDER_LINE, after=followed):
         followed = version.number
@@ -35,6 +38,8 @@ def refresh_stored_report(warehouse: Warehouse) -> int:
             reloaded_at, touched = version.details["reloaded_at"], {}
         for month, moment in version.details.get("touched", {}).items():
             touched[month] = max(moment, touched.get(month, ""))
+    if before.get("places", places.isoformat()) != places.isoformat():
+        reloaded_at = reloaded_at or places.isoformat()
     if not (reloaded_at or touched):
         return 0
 
@@ -44,7 +49,7 @@ def refresh_stored_report(warehouse: Warehouse) -> int:
         report = report.where(F.col("month_start_date").isin([F.lit(month).cast("date") for month in touched]))
     month_times = [F.when(F.col("month_start_date") == month, moment) for month, moment in touched.items()]
     rows = report.withColumn("refreshed_ts", F.coalesce(*month_times, F.lit(reloaded_at)).cast("timestamp_ntz"))
-    partitions, progress = None if reloaded_at else touched, {"fact_version": followed}
+    partitions, progress = None if reloaded_at else touched, {"fact_version": followed, "places": places.isoformat()}
     return warehouse.replace(STORED_MONTHLY_MENU_SALES, rows, partitions=partitions, progress=progress).rows_written
 
 

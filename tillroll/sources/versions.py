@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tillroll.governance.masking import masks_for
 from tillroll.model.tags import PII
 
-# The property of a catalog view that says which version it shows.
+# The property of a catalog view that holds its `view_stamp`.
 VERSION_PROPERTY = "tillroll.version"
 
 
@@ -51,6 +51,11 @@ class Version:
         return [(None, name, value) for name, value in self.tags.items()] + on_columns
 
 
+def view_stamp(version: Version, folder: str, role: str) -> str:
+    """Say what a catalog view shows; a view whose stamp is right need not be made again."""
+    return f"version {version.number} of {folder} for {role}"
+
+
 def catalog_view_sql(database: str, name: str, version: Version, folder: str, role: str) -> str:
     """Return the statement that makes `database.name` show a version whose files lie in `folder`."""
     schema = version.schema
@@ -61,7 +66,7 @@ def catalog_view_sql(database: str, name: str, version: Version, folder: str, ro
         for each in schema
     )
     properties = {f"{column}.{tag}" if column else tag: value for column, tag, value in version.all_tags}
-    properties[VERSION_PROPERTY] = str(version.number)
+    properties[VERSION_PROPERTY] = view_stamp(version, folder, role)
     in_catalog = {table: f"{database}.{table}" for table in version.inputs}
     return f"""
         CREATE OR REPLACE VIEW {database}.{name} ({", ".join(columns)}) COMMENT {_quoted(version.comment)}

@@ -35,7 +35,7 @@ from tillroll.model.table import Table, View
 from tillroll.model.tags import COST_CENTER, DEFAULT_COST_CENTER, check_tag
 from tillroll.session import fresh_folder, local_rows
 from tillroll.sources.folder import Folder
-from tillroll.sources.versions import VERSION_PROPERTY, Version, catalog_view_sql
+from tillroll.sources.versions import VERSION_PROPERTY, Version, catalog_view_sql, view_stamp
 
 logger = logging.getLogger(__name__)
 
@@ -49,6 +49,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 TIDY_FOLDERS = 8
 FILE_BYTES = 128 << 20
 
+# A partition is written in blocks of this many consecutive keys.
 KEYS_PER_FILE = 1 << 21
 
 
@@ -200,8 +201,8 @@ class Warehouse:
         before, by_partition, small = self.latest(table), defaultdict(list), {}
         for name in before.folders:
             by_partition[table.partition_by and _partition_of(name)].append(name)
-        for names in (names for names in by_partition.values() if len(names) > TIDY_FOLDERS):
-            sizes, names = zip(*sorted((self.folder.size(f"{table.name}/{name}"), name) for name in names))
+        for crowded in (names for names in by_partition.values() if len(names) > TIDY_FOLDERS):
+            sizes, names = zip(*sorted((self.folder.size(f"{table.name}/{name}"), name) for name in crowded))
             doubling = [count for count, total in enumerate(accumulate(sizes), 1) if total >= 2 * sizes[count - 1]]
             small.update(zip(names[: max(doubling, default=0)], sizes))
         if not small:
@@ -225,11 +226,7 @@ class Warehouse:
         for database, role in self._shares().items():
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
             for name in dict.fromkeys(needed for name in names for needed in (*self.latest(name).inputs, name)):
-                version, view = self.latest(name), f"{database}.{name}"
-                exists = self.spark.catalog.tableExists(view)
-                shown = exists and self.spark.sql(f"SHOW TBLPROPERTIES {view} ('{VERSION_PROPERTY}')").first().value
-                if shown != str(version.number) and all(map(self.exists, (name, *version.inputs))):
-                    self.spark.sql(catalog_view_sql(database, name, version, self.folder.uri(name), role))
+                self._refresh_view(database, name, role)
 
     def unused_folders(self, table: Table | str) -> list[str]:
         """List data folders that the current version does not read, for a retention job to remove."""
@@ -242,6 +239,13 @@ class Warehouse:
         for path in self._own_folders.keys() & set(self.unused_folders(table)):
             self._own_folders.pop(path).remove_if_created()
 
+    def _refresh_view(self, database: str, name: str, role: str) -> None:
+        version, view, folder = self.latest(name), f"{database}.{name}", self.folder.uri(name)
+        exists = self.spark.catalog.tableExists(view)
+        shown = exists and self.spark.sql(f"SHOW TBLPROPERTIES {view} ('{VERSION_PROPERTY}')").first().value
+        if shown != view_stamp(version, folder, role) and all(map(self.exists, (name, *version.inputs))):
+            self.spark.sql(catalog_view_sql(database, name, version, folder, role))
+
     def _shares(self) -> dict[str, str]:
         databases = [name for name in self.folder.names("_shared/*") if "." not in name]
         return {database: self.folder.read_text(f"_shared/{database}") for database in databases}
