@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import bytes_of, mix, offsets_of, owners, ranges, runs, slices, sums
 from tillroll.llm.frames import stable_draw, valid_text
-from tillroll.llm.tasks import BLOCK_BYTES, Batches, blocks, map_batches, supply_library
+from tillroll.llm.tasks import BLOCK_BYTES, Batches, blocks, map_batches, parts_for, supply_library
 from tillroll.llm.words import NOT_ALPHABETIC, Words, fingerprints, split_words
 from tillroll.session import local_rows
 
@@ -139,7 +139,7 @@ def _sample(labelled: DataFrame, sample_bytes: int) -> tuple[list[str], DataFram
     rates = [(lang, n, max(sample_bytes / len(totals) / size, lowest)) for n, (lang, size, lowest) in enumerate(totals)]
     rates = local_rows(labelled.sparkSession, rates, "lang string, language long, rate double")
     sample = drawn.join(F.broadcast(rates), "lang").where("draw <= rate").select("language", "text").distinct()
-    return [row["lang"] for row in totals], sample
+    return [row["lang"] for row in totals], sample.coalesce(parts_for(sample_bytes, BLOCK_BYTES))
 
 
 def _words(texts: pa.Array) -> Words:
