@@ -34,7 +34,7 @@ def test_a_twentieth_contaminates_and_windows_never_cross_documents(spark):
 
 
 @pytest.mark.parametrize("slop", [0, 1, 3])
-def test_proximity_matches_agree_with_a_scan(spark, slop):
+def test_proximity_matches_in_a_stored_index_agree_with_a_scan(spark, tmp_path, slop):
     chance = random.Random(slop)
     texts = [chance.choices("abcdef", k=chance.randrange(40)) for _ in range(40)]
     phrases = [chance.choices("abcdef", k=size) for size in (1, 2, 3, 4, 6, 9)]
@@ -46,6 +46,8 @@ def test_proximity_matches_agree_with_a_scan(spark, slop):
                 matched = [next((place for place in places if text[place] == word), None) for word in phrase]
                 if None not in matched:
                     expected |= {(doc_id, item_id, place) for place in range(start, matched[-1] + 1)}
-    index = PhraseIndex.build(frame(spark, enumerate(map(" ".join, texts))), segment_bytes=150)
+    built = PhraseIndex.build(frame(spark, enumerate(map(" ".join, texts))), segment_bytes=150)
+    built.segments.write.parquet(str(tmp_path / "index"))
+    index = PhraseIndex.open(spark, str(tmp_path / "index"))
     matches = index.search(items(spark, enumerate(map(" ".join, phrases))), window=4, slop=slop, block_bytes=80)
     assert_rows(matches.selectExpr("doc_id", "item_id", "explode(sequence(start, end - 1))"), expected)

@@ -4,7 +4,9 @@ from collections import Counter
 
 import corpus_pipeline
 from tests.llm.brute_force import linked_groups, plain_identifiers, quotations, sequence_sizes
-from tests.llm.corpus import assert_rows, plain_ids, read_rows
+from tests.llm.corpus import assert_rows, plain_ids, read_rows, write_tables
+from tillroll.cli import jobs_in, main
+from tillroll.llm import queries
 from tillroll.llm.queries import read_table
 from tillroll.session import keep
 
@@ -33,3 +35,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tables):
 
     assert sum(sequence_sizes(pieces)) == sum(len(plain_ids(row.text, 0)) for row in redacted)
     assert_rows(corpus_pipeline.run(spark, tables), pieces)
+
+
+def test_each_operator_is_a_command(spark, tmp_path):
+    source, output = write_tables(tmp_path, documents=[(1, "made.up@example.org")]), str(tmp_path / "spans")
+    assert len(jobs_in(queries)) == 10
+    main(["personal_data_spans", source, "--output", output], jobs_in(queries))
+    assert_rows(spark.read.parquet(output).select("spans"), [("email:0:19",)])

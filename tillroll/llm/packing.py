@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.arrays import binary_array, owners, ranges
 from tillroll.llm.frames import DOCUMENT_KEY, keyed_texts, rank_within
 from tillroll.llm.packing_plan import Pattern, plan_sequences
-from tillroll.llm.tasks import Batches, blocks, map_batches, workspace
+from tillroll.llm.tasks import Batches, blocks, map_batches
 from tillroll.llm.tokens import encoder_for, share_tokenizer
 from tillroll.session import keep, local_rows
 
@@ -42,24 +42,19 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     Other columns travel along, so drop `ids` first if only the layout is wanted. Pieces of equal length are
     placed in an order that their key fixes. No pieces give no rows; a length outside 1 to `capacity` is refused.
     """
-    spark = pieces.sparkSession
-    with workspace(spark) as save:
-        pieces = save(pieces.drop("sequence_id", "offset"))
-        fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-        histogram = dict(pieces.groupBy(fitting).count().collect())
-        if None in histogram:
-            raise ValueError(f"every piece needs a length from 1 to {capacity}")
-        slots = local_rows(spark, _slots(plan_sequences(histogram, capacity)), _SLOTS)
-        in_slot = F.expr("row.length = slot_length AND rank >= first_rank AND rank < end_rank")
-        ranked = rank_within(pieces, "length", *DOCUMENT_KEY, "piece", largest=max(histogram.values(), default=0))
-        placed = ranked.join(F.broadcast(slots), in_slot)
-        return keep(
-            placed.selectExpr(
-                "row.*",
-                "first_sequence + (rank - first_rank) div per_sequence AS sequence_id",
-                "first_offset + (rank - first_rank) % per_sequence * slot_length AS offset",
-            )
-        )
+    pieces = keep(pieces.drop("sequence_id", "offset"))
+    fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
+    histogram = dict(pieces.groupBy(fitting).count().collect())
+    if None in histogram:
+        raise ValueError(f"every piece needs a length from 1 to {capacity}")
+    slots = local_rows(pieces.sparkSession, _slots(plan_sequences(histogram, capacity)), _SLOTS)
+    in_slot = F.expr("row.length = slot_length AND rank >= first_rank AND rank < end_rank")
+    ranked = rank_within(pieces, "length", *DOCUMENT_KEY, "piece", largest=max(histogram.values(), default=0))
+    return ranked.join(F.broadcast(slots), in_slot).selectExpr(
+        "row.*",
+        "first_sequence + (rank - first_rank) div per_sequence AS sequence_id",
+        "first_offset + (rank - first_rank) % per_sequence * slot_length AS offset",
+    )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from tillroll.llm.token_store import TokenStore
 from tillroll.llm.warc import archived_pages, read_archives, write_archives
 
 SEQUENCE_TOKENS = 2048
+LAYOUT = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -56,14 +57,12 @@ def nearest_neighbours(spark: SparkSession, source: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
-    """Lay all documents out in sequences of at most 2048 tokens."""
-    return sequence_layout(read_table(spark, source, "documents"))
+    """Lay all documents out in sequences of at most 2048 tokens, with a checksum in place of each piece's ids."""
+    return pack(training_pieces(read_table(spark, source, "documents")).drop("ids"), SEQUENCE_TOKENS).select(LAYOUT)
 
 
-def sequence_layout(docs: DataFrame) -> DataFrame:
-    """Return where each piece of each document goes, with a checksum in place of its ids."""
-    pieces = cut_pieces(docs, SEQUENCE_TOKENS, end_id=0).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(pieces, SEQUENCE_TOKENS).drop("text_hash")
+def training_pieces(docs: DataFrame) -> DataFrame:
+    return cut_pieces(docs, SEQUENCE_TOKENS, end_id=0).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def repeated_passage_removal(spark: SparkSession, source: str) -> DataFrame:
