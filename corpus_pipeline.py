@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tillroll.llm.decontamination import drop_contaminated
 from tillroll.llm.language_id import LanguageIdentifier, drop_unidentified
 from tillroll.llm.near_duplicates import drop_near_duplicates
+from tillroll.llm.packing import pack
 from tillroll.llm.personal_data import redact_personal_data
-from tillroll.llm.queries import read_table, sequence_layout
+from tillroll.llm.queries import LAYOUT, SEQUENCE_TOKENS, read_table, training_pieces
 from tillroll.llm.tasks import workspace
 from tillroll.session import keep
 
@@ -41,8 +42,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a training sequence."""
-    return sequence_layout(docs)
+    """Return each piece of each document with its place in a training sequence and its token ids."""
+    return pack(training_pieces(docs), SEQUENCE_TOKENS).select(*LAYOUT, "ids")
 
 
 STAGES = [
