@@ -61,7 +61,7 @@ def read_csv(spark: SparkSession, paths: Sequence[str], table: Table) -> DataFra
     schema = StructType(table.retyped(**{field.name: TEXT for field in checked}))
     parts = [
         spark.read.schema(schema).options(**CSV_OPTIONS).csv(_literally(files), lineSep=line_end)
-        for line_end, files in _survey(spark, paths).items()
+        for line_end, files in _inspect(spark, paths).items()
     ]
     rows = union_all(parts) if parts else local_rows(spark, [], schema)
     return rows.withColumns({field.name: _parsed_or_error(field, table) for field in checked})
@@ -81,7 +81,7 @@ def _parsed_or_error(field: StructField, table: Table) -> Column:
     return F.when(text.isNotNull(), F.coalesce(value, error))
 
 
-def _survey(spark: SparkSession, paths: Sequence[str]) -> dict[str | None, list[str]]:
+def _inspect(spark: SparkSession, paths: Sequence[str]) -> dict[str | None, list[str]]:
     """Scan all files for two things that the CSV reader gets wrong, and group them by the line end to name to it.
 
     It lets a quote that never closes swallow the rest of the file, so such a file is refused here. And having
