@@ -23,7 +23,7 @@ from tillroll.llm.signatures import Scheme, shingle_sets
 from tillroll.llm.tasks import Batches, blocks, groups, map_batches, map_groups, workspace
 from tillroll.operators.components import smallest_connected
 from tillroll.operators.joins import lookup
-from tillroll.session import Save, keep
+from tillroll.session import Save, in_parallel, keep
 
 _SKETCHES = "doc_id long, text_hash long, n_shingles long, digest binary, signature binary"
 # In a tile, a node counts as at least this many shingles, which bounds the nodes and so the pairs of a cell.
@@ -51,15 +51,17 @@ def find_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Da
     text is linked with nothing. Repeated rows get equal results, and rows that share only an id are judged apart.
     A null id ranks last. `chosen` also breaks ties between texts of one id. Other columns are ignored.
     """
-    texts, scheme = keyed_texts(docs), settings.scheme
+    scheme = settings.scheme
     with workspace(docs.sparkSession) as save:
-        sketches = map_batches(texts, _sketch, _SKETCHES, settings)
+        sketches = map_batches(keyed_texts(docs), _sketch, _SKETCHES, settings)
         sketches = save(sketches.withColumn("row", F.monotonically_increasing_id()))
         first = F.expr("min_by(struct(row AS node, doc_id, text_hash, n_shingles, signature), row) AS first")
         sets = save(sketches.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.*"))
         buckets = save(shared_buckets(sets, scheme))
         nodes = save(sets.join(buckets.select("node").distinct(), "node").withColumn("group", F.col("node")))
-        leaders = save(near_leaders(buckets, nodes, scheme))
+        leaders, texts = in_parallel(
+            docs.sparkSession, lambda: save(near_leaders(buckets, nodes, scheme)), lambda: save(_texts_of(nodes, docs))
+        )
 
         pairs = save(in_cells(leaders, _tiled(nodes, leaders, settings.tile_shingles)))
         nodes = _regrouped(nodes, _confirmed_links(pairs, nodes, texts, settings), save)
@@ -81,6 +83,12 @@ def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Da
     return single.select("doc.*")
 
 
+def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Fetch one text per node. This is the only time that the corpus is shuffled."""
+    found = join_by_document(keyed_texts(docs), nodes.select("node", *DOCUMENT_KEY))
+    return found.select("node", "text").dropDuplicates(["node"])
+
+
 def _tiled(nodes: DataFrame, leaders: DataFrame, tile_shingles: int) -> DataFrame:
     """Add `tile`. Nodes whose leaders are of one group fill the same tiles, be they linked with it or only near."""
     led = leaders.join(nodes.selectExpr("node AS leader", "group"), "leader")
@@ -96,9 +104,8 @@ def _confirmed_links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, setti
     """Bring each cell's pairs and texts together, and return links between groups."""
     ends = F.array_distinct(F.flatten(F.collect_list(F.array_union("ones", "others"))))
     needs = pairs.groupBy("cell").agg(ends.alias("ends")).selectExpr("cell", "explode(ends) AS node")
-    needed = nodes.join(needs, "node", "left_semi").select("node", "group", *DOCUMENT_KEY)
-    needed = join_by_document(texts, needed).select("node", "group", "text").dropDuplicates(["node"])
-    cells = needs.join(needed, "node").unionByName(pairs, allowMissingColumns=True)
+    members = needs.join(nodes.select("node", "group"), "node").join(texts, "node")
+    cells = members.unionByName(pairs, allowMissingColumns=True)
     return map_groups(cells, "cell", _confirm, "one long, other long", settings)
 
 
