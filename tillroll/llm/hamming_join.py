@@ -20,7 +20,7 @@ from tillroll.operators.joins import lookup
 _PAIRS = "cell long, ones array<long>, others array<long>"
 _ENTRY = np.dtype([("key", "<i8"), ("node", "<i8"), ("shared", "?")])
 _ENTRIES_PER_SHARD = 1 << 18
-_PAIRS_AT_ONCE = 1 << 16
+_PAIRS_AT_ONCE = 1 << 14
 
 
 def shared_buckets(nodes: DataFrame, scheme: Scheme) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import bytes_of, mix, offsets_of, owners, ranges, runs, slices, sums
 from tillroll.llm.frames import stable_draw, valid_text
-from tillroll.llm.tasks import BLOCK_BYTES, Batches, blocks, map_batches, parts_for, supply_library
+from tillroll.llm.tasks import BLOCK_BYTES, Batches, blocks, map_batches, parts_for, prepare_executors
 from tillroll.llm.words import NOT_ALPHABETIC, Words, fingerprints, split_words
 from tillroll.session import local_rows
 
@@ -73,11 +73,11 @@ class LanguageIdentifier:
         A null or letterless text, and any text if nothing was learned, is `und` with score 0. A text of wholly
         unknown letters also scores 0. Ties go to the first language in alphabetical order. Other columns stay.
         """
-        supply_library(docs.sparkSession)
+        prepare_executors(docs.sparkSession)
         model = docs.sparkSession.sparkContext.broadcast(self)
 
         def identify_language(texts: pa.Array) -> pa.Array:
-            limit = BLOCK_BYTES // (1 + len(model.value.languages) // 16)
+            limit = BLOCK_BYTES // (2 + len(model.value.languages) // 16)
             return pa.concat_arrays([model.value._identify(texts[part]) for part in slices(bytes_of(texts)[1], limit)])
 
         # Declared non-deterministic so that a filter on the result is not given a second evaluation of its own.

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tillroll.llm.deobfuscation import CLUES, Normalised
 from tillroll.llm.frames import valid_text
-from tillroll.llm.tasks import supply_library
+from tillroll.llm.tasks import prepare_executors
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -47,7 +47,7 @@ def find_personal_data(docs: DataFrame, output: str = "spans") -> DataFrame:
     Each row is judged by its `text` alone, so null ids, repeated rows and empty tables need no care. A null
     text has no spans. Other columns stay, except that one named `output` is replaced.
     """
-    supply_library(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
     return docs.withColumn(output, F.arrow_udf(_spans_of_texts, from_arrow_type(_SPANS))(valid_text()))
 
 
@@ -56,7 +56,7 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
 
     Texts without any, null texts included, and all other columns stay as they are.
     """
-    supply_library(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
     return docs.withColumn("text", F.coalesce(F.arrow_udf(_redactions, "string")(valid_text()), "text"))
 
 

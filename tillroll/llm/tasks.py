@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
 import math
+import platform
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -27,6 +29,7 @@ Batches = Iterator[pa.RecordBatch]
 # Text that a task works on at once. Its working arrays are some twenty times as large.
 BLOCK_BYTES = 4 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
@@ -39,8 +42,14 @@ def output_folder(spark: SparkSession, folder: str | None, label: str) -> str:
     return created.uri()
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Send the library's code to the executors, once, so that it need not be installed there."""
+def prepare_executors(spark: SparkSession) -> None:
+    """Send the library's code to the executors, once, and have them hand Python two blocks of data at a time.
+
+    Spark's default batches are eight times as large and are held several times over. A size that the session
+    has set itself is left alone.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, int(1.9 * BLOCK_BYTES))
     package = Path(__file__).parents[1]
     with _supplying:
         # A library that is no folder was submitted as an archive, which the executors have too.
@@ -62,15 +71,23 @@ def _zipped(package: Path) -> bytes:
 
 def map_batches(rows: DataFrame, work: Callable[..., Batches], schema: str, *arguments: object) -> DataFrame:
     """Apply `work(batches, *arguments)` to each partition."""
-    supply_library(rows.sparkSession)
+    prepare_executors(rows.sparkSession)
 
     def apply(batches: Batches) -> Batches:
-        return work(batches, *arguments)
+        yield from work(batches, *arguments)
+        _release_memory()
 
     apply.__name__ = work.__name__
     return rows.mapInArrow(apply, schema)
 
 
+def _release_memory() -> None:
+    """Give freed memory back to the system. Workers outlive their tasks, and their allocators would keep it."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def map_groups(rows: DataFrame, key: str, work: Callable[..., Batches], schema: str, *arguments: object) -> DataFrame:
     """Like `map_batches`, with each key's rows brought together for `groups` to stream."""
     return map_batches(rows.repartition(key).sortWithinPartitions(key), work, schema, *arguments)
