@@ -54,6 +54,15 @@ def test_a_model_of_many_shards_reopens_and_scores_alike(spark, tmp_path):
         assert scores[number] == pytest.approx(plain(text), abs=6 * QUANTISATION + text.split().count("w0"))
 
 
+def test_a_pair_that_fills_most_of_the_corpus_is_counted_exactly(spark):
+    # "the" always follows "of", so splitting it by the word before changes none of its estimates.
+    texts = [" ".join(f"of the {word}" for word in prose(number % 8, 20).split()) for number in range(30)]
+    model = LanguageModel.fit(frame(spark, enumerate(texts)), settings=Settings(shard_tokens=99))
+    probes = [f"of the {word}" for word in [*prose(0, 20).split(), "unseen"]]
+    scores = [row.score for row in sorted(model.score(frame(spark, enumerate(probes))).collect())]
+    assert scores == pytest.approx(list(map(kneser_ney(texts), probes)), abs=4 * QUANTISATION)
+
+
 def test_word_order_matters_on_unseen_text(spark):
     sentences = [prose(number, 8) for number in range(30)]
     chance = np.random.default_rng(1)

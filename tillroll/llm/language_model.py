@@ -8,6 +8,7 @@ of documents sends to a shard, which costs about seven bytes a trigram.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.arrays import distinct, from_varints, offsets_of, ranges, runs, sums, to_varints
 from tillroll.llm.files import map_arrays, write_arrays
 from tillroll.llm.ngram_trie import Trie, distinct_children
-from tillroll.llm.tasks import Batches, blocks, gathered, groups, map_batches, output_folder, workspace
+from tillroll.llm.tasks import Batches, blocks, gathered, groups, map_batches, map_groups, output_folder, workspace
 from tillroll.llm.vocabulary import UNKNOWN, Spectrum, Vocabulary
 from tillroll.session import keep
 from tillroll.sources.folder import Folder
@@ -68,6 +69,11 @@ class _Layout:
     def shards(self, before: np.ndarray, middle: np.ndarray) -> np.ndarray:
         return self.heads(before, middle) // self.settings.shard_tokens
 
+    @property
+    def busy_words(self) -> int:
+        """The ids up to this one are so frequent that a context of two of them could outweigh several shards."""
+        return self.spectrum.words_above(4 * self.settings.shard_tokens)
+
     def file(self, shard: int) -> str:
         return f"{self.folder}/shard-{shard:08d}.trie"
 
@@ -118,12 +124,18 @@ class LanguageModel:
         return cls(docs.sparkSession, stored.root)
 
     def _write_shards(self, encoded: DataFrame) -> None:
-        """Write every shard, empty ones too, so that a missing file is always an error."""
-        count = self.vocabulary.spectrum.tokens // self.settings.shard_tokens + 1
+        """Write every shard, empty ones too, so that a missing file is always an error.
+
+        One context cannot be split among shards, so the trigrams of busy ones are first summed all over the cluster.
+        """
+        ids, count = encoded.select("ids"), self.vocabulary.spectrum.tokens // self.settings.shard_tokens + 1
         empty = encoded.sparkSession.range(count).select("id", F.lit(b""))
-        parcels = map_batches(encoded.select("ids"), _send_counts, _PARCELS, self._layout).union(empty)
-        by_shard = parcels.repartition("address").sortWithinPartitions("address")
-        shards = map_batches(by_shard, _build_shards, "shard long, n_bytes long", self._layout)
+        parcels = map_batches(ids, _send_counts, _PARCELS, self._layout).union(empty)
+        if self._layout.value.busy_words:
+            busy = map_batches(ids, _count_busy, "middle long, before long, after long, count long", self._layout)
+            summed = busy.groupBy("middle", "before", "after").sum("count")
+            parcels = parcels.union(map_batches(summed, _send_summed, _PARCELS, self._layout))
+        shards = map_groups(parcels, "address", _build_shards, "shard long, n_bytes long", self._layout)
         shards.write.parquet(f"{self.folder}/manifest")
 
     def _score(self, encoded: DataFrame) -> DataFrame:
@@ -132,8 +144,7 @@ class LanguageModel:
         # Any task can map any shard, so a shard that is asked too much may be split among tasks.
         by_shard = questions.hint("rebalance", "address").sortWithinPartitions("address")
         answers = map_batches(by_shard, _answer_questions, _PARCELS, self._layout)
-        by_document = answers.repartition("address").sortWithinPartitions("address")
-        scores = map_batches(by_document, _add_up_answers, "row long, score double")
+        scores = map_groups(answers, "address", _add_up_answers, "row long, score double")
         label = encoded.schema["label"].dataType.simpleString()
         columns = f"row long, label {label}, n_tokens long, n_known long, unigram_score double"
         counts = map_batches(encoded, _score_unigrams, columns, self._layout)
@@ -181,9 +192,27 @@ def _summed(middle: np.ndarray, before: np.ndarray, after: np.ndarray, counts: n
     return np.stack([words[context_middle[context]], context_before[context], after, totals])
 
 
-def _send_counts(batches: Batches, layout: Broadcast[_Layout]) -> Batches:
+def _block_counts(batches: Batches, layout: _Layout, busy: bool) -> Iterator[np.ndarray]:
+    """Sum, block by block, the trigrams of either the busy contexts or all others."""
     for block in blocks(batches, "ids", _ID_BYTES_PER_BLOCK):
-        middle, before, after, counts = _summed(*_trigrams(block, layout.value.end_id)[:3])
+        middle, before, after, _ = _trigrams(block, layout.end_id)
+        if len(chosen := np.flatnonzero((np.maximum(middle, before) <= layout.busy_words) == busy)):
+            yield _summed(middle[chosen], before[chosen], after[chosen])
+
+
+def _send_counts(batches: Batches, layout: Broadcast[_Layout]) -> Batches:
+    for middle, before, after, counts in _block_counts(batches, layout.value, busy=False):
+        yield _parcels(layout.value.shards(before, middle), middle, before, after, counts)
+
+
+def _count_busy(batches: Batches, layout: Broadcast[_Layout]) -> Batches:
+    for columns in _block_counts(batches, layout.value, busy=True):
+        yield pa.record_batch(list(columns), names=["middle", "before", "after", "count"])
+
+
+def _send_summed(batches: Batches, layout: Broadcast[_Layout]) -> Batches:
+    for batch in batches:
+        middle, before, after, counts = (column.to_numpy() for column in batch.sort_by("middle").columns)
         yield _parcels(layout.value.shards(before, middle), middle, before, after, counts)
 
 
@@ -197,7 +226,8 @@ def _build_shards(batches: Batches, shared: Broadcast[_Layout]) -> Batches:
                 trigrams = _summed(*trigrams)
                 limit = max(limit, 2 * trigrams.shape[1])
         middle, before, after, counts = trigrams
-        trie = Trie.build(layout.heads(before, middle), before, after, counts, layout.unigrams, layout.settings.discount)
+        heads = layout.heads(before, middle)
+        trie = Trie.build(heads, before, after, counts, layout.unigrams, layout.settings.discount)
         yield pa.record_batch({"shard": [shard], "n_bytes": [write_arrays(layout.file(shard), trie)]})
 
 

@@ -90,7 +90,12 @@ class Trie:
 
     @staticmethod
     def build(
-        heads: np.ndarray, before: np.ndarray, after: np.ndarray, counts: np.ndarray, unigrams: Unigrams, discount: float
+        heads: np.ndarray,
+        before: np.ndarray,
+        after: np.ndarray,
+        counts: np.ndarray,
+        unigrams: Unigrams,
+        discount: float,
     ) -> Arrays:
         """Estimate and encode the model of all trigrams of some heads. Counts of equal trigrams add up."""
         head_keys, head = distinct(heads)
@@ -110,7 +115,9 @@ class Trie:
             trigrams=_Level.build(trigram_context, ranks, trigrams),
         )
 
-    def log_probabilities(self, heads: np.ndarray, before: np.ndarray, after: np.ndarray, unigrams: Unigrams) -> np.ndarray:
+    def log_probabilities(
+        self, heads: np.ndarray, before: np.ndarray, after: np.ndarray, unigrams: Unigrams
+    ) -> np.ndarray:
         """Return log10 P(after | before, head), backing off from the longest n-gram that is stored."""
         head_keys, head = distinct(heads)
         place, known = self._heads.successor(head_keys)

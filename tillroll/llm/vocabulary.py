@@ -41,6 +41,10 @@ class Spectrum:
     def count(self, ids: np.ndarray) -> np.ndarray:
         return self.counts[self._band(ids)]
 
+    def words_above(self, count: int) -> int:
+        """Return how many words occur more often than `count`."""
+        return int(self.first_ids[1 + np.count_nonzero(self.counts > count)]) - 1
+
     def tokens_before(self, ids: np.ndarray) -> np.ndarray:
         """Return how often all words of smaller ids occur together."""
         band = self._band(ids)
