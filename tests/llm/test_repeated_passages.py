@@ -52,6 +52,14 @@ def test_hot_passages_are_compared_across_bucket_boundaries(spark, length, bucke
     assert removed_runs(spark, texts, length, bucket_suffixes=bucket_suffixes) == repeated_runs(texts, length)
 
 
+def test_periodic_runs_are_removed_to_the_byte(spark):
+    chance = random.Random(0)
+    units = ["-", "ab", "word ", "é ", "0123456789abcdefghij", prose("unit", 9)]
+    texts = ["".join(unit * chance.randrange(60) for unit in chance.choices(units, k=3)) for _ in range(25)]
+    texts += ["q" * 40, "r" * 41, "=" * 500_000]
+    assert removed_runs(spark, texts, 40) == repeated_runs(texts, 40)
+
+
 @settings(database=None, derandomize=True, deadline=None)
 @given(st.lists(st.lists(st.sampled_from([b"\0", b"\xff", b"a", b"a" * 7]), max_size=8).map(b"".join), max_size=60))
 def test_multikey_quicksort_agrees_with_sorted(values):

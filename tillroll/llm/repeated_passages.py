@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.arrays import (
     binary_array,
     bytes_of,
+    changes,
     eight_byte_view,
     merge_spans,
     mix,
@@ -77,7 +78,7 @@ def find_repeated_spans(
             buckets = suffixes.repartitionByRange(parts_for(count, bucket_suffixes), "lead", *DOCUMENT_KEY, "start")
             return save(map_batches(buckets, _search_bucket, _SUFFIXES, length, stride, next_stride))
 
-        total = map_batches(texts.select("text"), _count_anchors, "n long", length, stride).agg(F.sum("n")).first()[0]
+        total = map_batches(texts.select("text"), _count_suffixes, "n long", length, stride).agg(F.sum("n")).first()[0]
         shares = (map_batches(texts, _anchored_suffixes, _SUFFIXES, length, stride, n, passes) for n in range(passes))
         closer = math.isqrt(stride)
         found = [union_all([sort(share, (total or 0) / passes, stride, closer) for share in shares])]
@@ -119,20 +120,38 @@ def _anchors(data: np.ndarray, sizes: np.ndarray, length: int, stride: int) -> t
     return places, hashes, first[whole], end[whole] - 1
 
 
-def _count_anchors(batches: Batches, length: int, stride: int) -> Batches:
-    counts = (len(_anchors(*bytes_of(block["text"]), length, stride)[0]) for block in blocks(batches, limit=1 << 20))
-    yield pa.record_batch({"n": [sum(counts)]})
+def _cuts(data: np.ndarray, sizes: np.ndarray, length: int, stride: int) -> tuple[np.ndarray, ...]:
+    """Return where each suffix's three parts begin and end, its hash, and whether it echoes the one before it.
+
+    Periodic text has an anchor in every period. Its equal suffixes are known to repeat without being sorted.
+    """
+    anchors, hashes, first, last = _anchors(data, sizes, length, stride)
+    cuts, content = np.stack([first, anchors, anchors + length - stride + 1, last + length]), data.tobytes()
+    echoes = ~changes(hashes, anchors - first, last - first)
+    suspects = np.flatnonzero(echoes)
+    compared = zip(first[suspects - 1], first[suspects], (last - first + length)[suspects])
+    echoes[suspects] = [content.startswith(content[start : start + size], other) for other, start, size in compared]
+    return cuts, hashes, echoes
+
+
+def _count_suffixes(batches: Batches, length: int, stride: int) -> Batches:
+    echoes = (_cuts(*bytes_of(block["text"]), length, stride)[2] for block in blocks(batches, limit=1 << 20))
+    yield pa.record_batch({"n": [sum(int(np.count_nonzero(~each)) for each in echoes)]})
 
 
 def _anchored_suffixes(batches: Batches, length: int, stride: int, share: int, shares: int) -> Batches:
     for block in blocks(batches, limit=1 << 20):
-        data, sizes = bytes_of(block["text"])
-        anchors, hashes, first, last = _anchors(data, sizes, length, stride)
-        mine = hashes % shares == share
-        cuts = np.stack([first, anchors, anchors + length - stride + 1, last + length])[:, mine]
-        starts = offsets_of(sizes)
+        (data, sizes), keys = bytes_of(block["text"]), block.select(DOCUMENT_KEY)
+        cuts, hashes, echoes = _cuts(data, sizes, length, stride)
+        starts, mine = offsets_of(sizes), hashes % shares == share
         document = np.searchsorted(starts, cuts[0], "right") - 1
-        yield from _suffixes(block.select(DOCUMENT_KEY).take(document), cuts[0] - starts[document], data, cuts)
+        start, end = cuts[0] - starts[document], cuts[3] - starts[document]
+        sent = mine & ~echoes
+        yield from _suffixes(keys.take(document[sent]), start[sent], data, cuts[:, sent])
+        repeated = mine & (echoes | np.roll(echoes, -1))
+        first, count = runs(repeated, document)
+        first, last = first[repeated[first]], (first + count - 1)[repeated[first]]
+        yield _spans(keys.take(document[first]), start[first], end[last])
 
 
 def _suffixes(keys: pa.RecordBatch, starts: np.ndarray, data: np.ndarray, cuts: np.ndarray) -> Batches:
@@ -149,6 +168,10 @@ def _rows(keys: pa.RecordBatch, starts: np.ndarray, ends: np.ndarray, parts: lis
     return pa.record_batch([*keys.columns, starts, ends, *parts], names=[*DOCUMENT_KEY, "start", "end", *_PARTS])
 
 
+def _spans(keys: pa.RecordBatch, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    return _rows(keys, starts, ends, [pa.nulls(len(keys), pa.binary())] * len(_PARTS))
+
+
 def _joined(suffixes: pa.RecordBatch) -> pa.RecordBatch:
     """Replace the three parts by all their `bytes` and the place of the `anchor` within them."""
     content = pc.binary_join_element_wise(*suffixes.select(_PARTS).columns, pa.scalar(b"", suffixes["lead"].type))
@@ -158,7 +181,14 @@ def _joined(suffixes: pa.RecordBatch) -> pa.RecordBatch:
 
 def _search_bucket(batches: Batches, length: int, stride: int, next_stride: int) -> Batches:
     """Yield the spans that repeat within a bucket, and the suffixes at its ends cut to `next_stride`."""
-    if not (pieces := list(map(_joined, batches))):
+    pieces = []
+    for batch in batches:
+        if batch["lead"].null_count:
+            known = batch.filter(batch["lead"].is_null())
+            yield _spans(known.select(DOCUMENT_KEY), known["start"], known["end"])
+            batch = batch.filter(batch["lead"].is_valid())
+        pieces.append(_joined(batch))
+    if not any(map(len, pieces)):
         return
     bucket = pa.concat_batches(pieces)
     del pieces
@@ -174,9 +204,8 @@ def _search_bucket(batches: Batches, length: int, stride: int, next_stride: int)
     repeated = farthest >= 0
     members = members[repeated]
     anchor = bucket["start"].to_numpy()[members] + behind[members]
-    nothing = [pa.nulls(len(members), pa.binary())] * len(_PARTS)
     keys = bucket.select(DOCUMENT_KEY).take(members)
-    yield _rows(keys, anchor - farthest[repeated], anchor - nearest[repeated] + length, nothing)
+    yield _spans(keys, anchor - farthest[repeated], anchor - nearest[repeated] + length)
     yield from _with_closer_anchors(bucket.take(order[(run == run[0]) | (run == run[-1])]), length, next_stride)
 
 
