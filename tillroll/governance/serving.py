@@ -12,6 +12,7 @@ from tillroll.governance.tagging import tag_inventory
 from tillroll.jobs.dimensions import merge_staged
 from tillroll.jobs.layers import open_layers
 from tillroll.jobs.staging import load_stg_customer_loyalty
+from tillroll.model.raw import DEFAULT_RUN_TIME, FIRST_DELIVERY_TIME
 from tillroll.model.staging import STG_CUSTOMER_LOYALTY
 from tillroll.plans.dimensions import MEMBERS
 from tillroll.session import union_all
@@ -36,12 +37,16 @@ def mask_customers_for_analyst(spark: SparkSession, source: str, target: str | N
 
 
 def mask_members_by_role(
-    spark: SparkSession, source: str, target: str | None = None, roles: Sequence[str] = tuple(GRANTS)
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    roles: Sequence[str] = tuple(GRANTS),
+    run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Stage and load the members, and return each of them once per role, as that role sees them."""
     warehouse = Warehouse(spark, target)
-    load_stg_customer_loyalty(spark, source, warehouse.root)
-    merge_staged(warehouse, warehouse, MEMBERS)
+    load_stg_customer_loyalty(spark, source, warehouse.root, run_time)
+    merge_staged(warehouse, warehouse, MEMBERS, run_time, FIRST_DELIVERY_TIME)
     members = warehouse.read(MEMBERS.table)
     return union_all(mask(members, role).select(F.lit(role).alias("role_name"), *MEMBER_CARD) for role in roles)
 
