@@ -23,8 +23,8 @@ SEQUENCE_TOKENS = 2048
 LAYOUT = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
 
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{source}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
