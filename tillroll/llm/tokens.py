@@ -12,16 +12,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from tillroll.llm.arrays import bytes_of, list_array, slices, sums
 from tillroll.llm.words import split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_BYTES = 16 << 20
-_BYTES_PER_CALL = 1 << 14
+_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_BYTES = 20 << 20
+_BYTES_PER_CALL = 1 << 13
 _SPACING_PROBE = " It's  a\ttest, 12 \n\n3 ( né )\r\nEND.\v\f "
 
 
@@ -44,6 +44,8 @@ class Encoder:
         self._tokenizer.no_padding()
         apart = list(chain.from_iterable(map(self._ids, _SPACING_PROBE.split())))
         self._by_word = not self._ids(" \t\n") and self._ids(_SPACING_PROBE) == apart
+        if self._by_word:
+            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
         self._words, self._word_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,10 +54,11 @@ class Encoder:
         return np.insert(ids, np.cumsum(sizes), end_id).astype("<u4", copy=False), sizes + 1
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = pa.array([self._ids(text) for text in _decoded(texts)], self._word_ids.type)
+        decoded = (text.decode(errors="replace") for text in texts.to_pylist())
+        encoded = pa.array([self._ids(text) for text in decoded], self._word_ids.type)
         return encoded.flatten().to_numpy(), encoded.value_lengths().to_numpy().astype(np.int64)
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,11 +77,13 @@ class Encoder:
         return encoded.flatten().to_numpy(), sums(encoded.value_lengths().to_numpy().astype(np.int64), words.sizes)
 
     def _remember(self, words: pa.Array) -> None:
-        encoded = [self._word_ids]
+        """Encode words as lines of a few long texts, which is much faster than one by one."""
+        encoded, line_end = [self._word_ids], self._tokenizer.token_to_id("\n")
         for part in slices(bytes_of(words)[1], _BYTES_PER_CALL):
-            encoding = self._tokenizer.encode(_decoded(words[part]), is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=part.stop - part.start)
-            encoded.append(list_array(np.array(encoding.ids, np.uint32), sizes))
+            data, sizes = bytes_of(words[part])
+            lines = np.insert(data, np.cumsum(sizes), ord("\n")).tobytes()
+            ids = np.array(self._ids(lines.decode(errors="replace")), np.uint32)
+            encoded.append(list_array(ids[ids != line_end], np.diff(np.flatnonzero(ids == line_end), prepend=-1) - 1))
         self._words, self._word_ids = pa.concat_arrays([self._words, words]), pa.concat_arrays(encoded)
 
 
@@ -86,7 +91,3 @@ class Encoder:
 def encoder_for(definition: str) -> Encoder:
     """Return this process's encoder, whose remembered words serve one task after another."""
     return Encoder(definition)
-
-
-def _decoded(texts: pa.Array) -> list[str]:
-    return [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
