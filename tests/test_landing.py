@@ -14,7 +14,7 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.rows import TABLES, header, item, land_csv, land_file, line, member
-from tests.support import stopped_before, values
+from tests.support import settings, stopped_before, values
 from tillroll.jobs import raw
 from tillroll.jobs.raw import (
     LoadAbortedError,
@@ -79,6 +79,17 @@ def test_files_of_one_load_may_differ_in_line_ends_and_compression(warehouse, tm
     assert values(warehouse.read(RAW_TRUCK_REVIEWS), "review") == ["four", "one\r\ntwo", "three"]
 
 
+def test_a_file_that_is_scanned_in_many_blocks_is_judged_as_a_whole(spark, warehouse, tmp_path):
+    rows = b"a,b,c,d,e\r\n" + b',,,"one\ntwo\r\nthree",1\r\n' * 300
+    (tmp_path / "truck_reviews_1.csv").write_bytes(rows)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        assert load_csv(warehouse, RAW_TRUCK_REVIEWS, str(tmp_path)) == 300
+        (tmp_path / "truck_reviews_2.csv").write_bytes(rows + b',,,last,"2')
+        with pytest.raises(LoadAbortedError):
+            load_csv(warehouse, RAW_TRUCK_REVIEWS, str(tmp_path))
+    assert set(values(warehouse.read(RAW_TRUCK_REVIEWS), "review")) == {"one\ntwo\r\nthree"}
+
+
 def test_a_table_takes_its_own_files_only(spark, tmp_path):
     own = ["2023_truck.csv", "raw_truck.csv", "raw_truck_2023-02-01.csv.gz", "truck.csv_0_0_0.csv", "truck_part1.csv"]
     strays = ["old_truck.csv", "raw_truck.csv.part"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -104,7 +105,7 @@ def store_orders(
     """Merge the usable orders and set the others aside. The rejects tables describe the latest load."""
     matched, _ = in_parallel(
         warehouse.spark,
-        lambda: orders.match(warehouse, save),
+        partial(orders.match, warehouse, save),
         lambda: warehouse.replace(ORDER_HEADER_REJECTS, stamp_rejects(orders.headers.rejected(), run_time)),
     )
     return in_parallel(

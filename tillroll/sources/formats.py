@@ -98,14 +98,11 @@ def _inspect(spark: SparkSession, paths: Sequence[str]) -> dict[str | None, list
         F.replace("value", F.lit('""')).alias("text"),
     )
     quotes = F.when(F.contains("text", F.lit('"')), F.regexp_count("text", F.lit(f"{_OPENING}|{_CLOSING}")))
+    # Line numbers rise within a block of a file, and their lowest 33 bits count the lines of a task.
+    place = F.expr("IF(quotes > 0, CAST(block AS DECIMAL(19)) * shiftleft(1L, 33) + line % shiftleft(1L, 33), NULL)")
     opens_last = F.when(F.col("quotes") > 0, F.col("text").rlike(rf'{_OPENING}[^",\r][^"]*+\z'))
-    blocks = lines.withColumn("quotes", quotes).groupBy("file_path", "block").agg(
-        F.min_by("crlf", "line").alias("crlf"),
-        F.sum("quotes").alias("quotes"),
-        F.max_by(opens_last, F.expr("IF(quotes > 0, line, NULL)")).alias("opens_last"),
-    )
-    files = blocks.groupBy("file_path").agg(
-        F.min_by("crlf", "block"), F.expr("sum(quotes) % 2 = 1 OR max_by(opens_last, IF(quotes > 0, block, NULL))")
+    files = lines.withColumn("quotes", quotes).groupBy("file_path").agg(
+        F.expr("min_by(crlf, IF(block = 0, line, NULL))"), (F.sum("quotes") % 2 == 1) | F.max_by(opens_last, place)
     )
     groups = defaultdict(list)
     for path, crlf, unclosed in sorted(files.collect()):
