@@ -117,6 +117,14 @@ def test_an_older_delivery_replaces_nothing_and_an_unordered_one_is_refused(ware
     assert values(warehouse.read(MENU.reloads), "menu_item_id", "load_ts") == [(2, DAY[2]), (3, DAY[3])]
 
 
+def test_undated_files_are_one_delivery_unless_they_are_versions_of_each_other(warehouse, source):
+    land_csv(source, items=[item(1), item(2)])
+    assert load_csv(warehouse, RAW_MENU, land_csv(source, items=[item(2, "2.00"), item(3)])) == 4
+    land_csv(source, items=[item(1), item(2)])
+    with pytest.raises(LoadAbortedError, match="several deliveries"):
+        load_csv(warehouse, RAW_MENU, land_csv(source, items=[item(1), item(2, "2.00")]))
+
+
 def test_catching_up_holds_back_what_is_incomplete_and_survives_a_stop(spark, warehouse, source):
     def outcomes():
         return values(catch_up_deliveries(spark, str(source), warehouse.root), "day(load_ts)", "status", "row_count")

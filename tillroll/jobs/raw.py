@@ -11,6 +11,7 @@ from functools import partial
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.functions.times import time_literal
 from tillroll.jobs.deliveries import bookmark_of, seen_deliveries
@@ -188,6 +189,8 @@ def _load_delivery(warehouse: Warehouse, table: Table, landing: Landing, deliver
     A dated delivery first joins the table's reloads, from where a dimension takes those that it has missed.
     """
     rows, reloads = _read(landing, table, delivery.files), RELOADS[table]
+    if delivery.is_guessed and _are_snapshots(rows, table):
+        raise LoadAbortedError(f"{table.name} was not loaded: its new files look like several deliveries; date them")
     if delivery.time and (unkept := sorted(set(delivery.files) - _loaded_files(warehouse, reloads))):
         kept = rows if len(unkept) == len(delivery.files) else _read(landing, table, unkept)
         warehouse.append(
@@ -207,6 +210,15 @@ def _load_delivery(warehouse: Warehouse, table: Table, landing: Landing, deliver
     return write(table, rows, progress=progress, details=details).rows_written
 
 
+def _are_snapshots(rows: DataFrame, table: Table) -> bool:
+    """Tell whether most keys occur in several files and some of them change, as between whole deliveries."""
+    hashed = rows.selectExpr(table.key, "xxhash64(input_file_name()) AS file", "xxhash64(*) AS content")
+    keys = hashed.groupBy(table.key).agg(
+        F.expr("min(file) != max(file) AS recurs"), F.expr("min(content) != max(content) AS changes")
+    )
+    return keys.selectExpr("2 * count_if(recurs) > count(*) AND any(recurs AND changes)").first()[0]
+
+
 def _read(landing: Landing, table: Table, names: Sequence[str]) -> DataFrame:
     return READERS[landing.extension](landing.spark, landing.paths(names), table)
 

@@ -35,6 +35,11 @@ class Delivery:
     files: Sequence[str]
     declared: bool = False
 
+    @property
+    def is_guessed(self) -> bool:
+        """Tell whether nothing but their arriving together says that the files are one delivery."""
+        return self.time is None and len(self.files) > 1 and not any(map(_PART_NUMBER.search, self.files))
+
 
 class Landing:
     """The files below some folders, as they are now. A file is known by its path below its folder."""
