@@ -20,14 +20,15 @@ from pyspark.sql import functions as F
 from tillroll.llm.frames import DOCUMENT_KEY, join_by_document, keyed_texts, text_bytes
 from tillroll.llm.hamming_join import in_cells, near_leaders, pairs_across_groups, shared_buckets
 from tillroll.llm.signatures import Scheme, shingle_sets
-from tillroll.llm.tasks import Batches, blocks, groups, map_batches, map_groups, workspace
+from tillroll.llm.tasks import Batches, blocks, groups, map_batches, map_groups, parts_for, workspace
 from tillroll.operators.components import smallest_connected
 from tillroll.operators.joins import lookup
-from tillroll.session import Save, in_parallel, keep
+from tillroll.session import Save, keep
 
 _SKETCHES = "doc_id long, text_hash long, n_shingles long, digest binary, signature binary"
 # In a tile, a node counts as at least this many shingles, which bounds the nodes and so the pairs of a cell.
 _LEAST_WEIGHT = 256
+_DOCUMENTS_PER_FILE = 10_000
 
 
 @dataclass(frozen=True)
@@ -55,20 +56,24 @@ def find_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Da
     with workspace(docs.sparkSession) as save:
         sketches = map_batches(keyed_texts(docs), _sketch, _SKETCHES, settings)
         sketches = save(sketches.withColumn("row", F.monotonically_increasing_id()))
-        first = F.expr("min_by(struct(row AS node, doc_id, text_hash, n_shingles, signature), row) AS first")
-        sets = save(sketches.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.*"))
-        buckets = save(shared_buckets(sets, scheme))
-        nodes = save(sets.join(buckets.select("node").distinct(), "node").withColumn("group", F.col("node")))
-        leaders, texts = in_parallel(
-            docs.sparkSession, lambda: save(near_leaders(buckets, nodes, scheme)), lambda: save(_texts_of(nodes, docs))
-        )
+        parts = max(docs.sparkSession.sparkContext.defaultParallelism, parts_for(sketches.count(), _DOCUMENTS_PER_FILE))
 
-        pairs = save(in_cells(leaders, _tiled(nodes, leaders, settings.tile_shingles)))
-        nodes = _regrouped(nodes, _confirmed_links(pairs, nodes, texts, settings), save)
-        tiled = save(_tiled(nodes, leaders, settings.tile_shingles))
+        def store(rows: DataFrame) -> DataFrame:
+            """Save a step that is linear in the documents, in as many files as their number calls for."""
+            return save(rows.coalesce(parts))
+
+        first = F.expr("min_by(struct(row AS node, doc_id, text_hash, n_shingles, signature), row) AS first")
+        sets = store(sketches.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.*"))
+        buckets = store(shared_buckets(sets, scheme))
+        nodes = store(sets.join(buckets.select("node").distinct(), "node").withColumn("group", F.col("node")))
+        leaders, texts = store(near_leaders(buckets, nodes, scheme)), store(_texts_of(nodes, docs))
+
+        pairs = store(in_cells(leaders, _tiled(nodes, leaders, settings.tile_shingles)))
+        nodes = store(_regrouped(nodes, _confirmed_links(pairs, nodes, texts, settings), save))
+        tiled = store(_tiled(nodes, leaders, settings.tile_shingles))
         pairs = save(pairs_across_groups(buckets, tiled, scheme, settings.block_nodes))
-        nodes = _regrouped(nodes, _confirmed_links(pairs, nodes, texts, settings), save)
-        return keep(_components(sketches, nodes))
+        nodes = store(_regrouped(nodes, _confirmed_links(pairs, nodes, texts, settings), save))
+        return keep(_components(sketches, nodes).coalesce(parts))
 
 
 def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -111,7 +116,7 @@ def _confirmed_links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, setti
 
 def _regrouped(nodes: DataFrame, links: DataFrame, save: Save) -> DataFrame:
     roots = smallest_connected(links, save).toDF("group", "root")
-    return save(nodes.join(roots, "group", "left").withColumn("group", F.coalesce("root", "group")).drop("root"))
+    return nodes.join(roots, "group", "left").withColumn("group", F.coalesce("root", "group")).drop("root")
 
 
 def _components(sketches: DataFrame, nodes: DataFrame) -> DataFrame:
