@@ -58,6 +58,21 @@ def test_blocks_of_queries_change_no_result(spark):
     index, queries = NeighbourIndex.build(vectors), vectors.where("vec_id < 12")
     small = replace(index, query_block_bytes=2000)
     assert_rows(small.search_exactly(queries), index.search_exactly(queries).collect())
+    assert_rows(small.search(queries), index.search(queries).collect())
+
+
+def test_the_index_is_scanned_once_however_many_blocks_the_queries_fill(spark):
+    vectors, scanned = embeddings(spark, clustered(400, 10).tolist()), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    index = NeighbourIndex.build(vectors)
+    watched = replace(index, rows=index.rows.mapInArrow(counted, index.rows.schema), query_block_bytes=2000)
+    assert watched.search_exactly(vectors.where("vec_id < 40")).count() == 400
+    assert scanned.value == 400
 
 
 def test_a_far_query_and_a_tiny_table_still_get_every_candidate(spark):

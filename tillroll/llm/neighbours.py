@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by multiprobe p-stable hashing, reranked by exact distance.
 
 Vectors stay where they are: each block of the index has its own part of every hash table, so a crowded bucket
-is spread over all blocks. Queries and their probe sequences visit the blocks in bounded broadcasts, and only
-each task's best `k` per query are shuffled.
+is spread over all blocks. Executors write the queries and their probe sequences to bounded files, which every
+block maps in turn. So one scan of the index answers any number of queries, none of them passes through the
+application's main process, and only each block's best `k` per query are shuffled.
 """
 
 from __future__ import annotations
@@ -11,19 +12,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import list_array
+from tillroll.llm.files import Arrays, map_arrays, write_arrays
 from tillroll.llm.frames import stable_draw
 from tillroll.llm.stable_hashing import Buckets, HashFamily, euclidean
-from tillroll.llm.tasks import Batches, gathered, map_batches, query_blocks, workspace
-from tillroll.session import Save, keep, union_all
+from tillroll.llm.tasks import Batches, gathered, groups, map_batches, map_groups, output_folder, parts_for, workspace
+from tillroll.session import keep
 
 _HASHED = "vec_id long, vector array<double>, keys array<long>"
 _FOUND = "query_id long, vec_id long, score double"
-_INDEX_BLOCK_BYTES = 16 << 20
+_INDEX_BLOCK_BYTES = 48 << 20
+_NUMBERS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -61,17 +63,16 @@ class NeighbourIndex:
         queries = _usable(queries, self.family.dimension)
         with workspace(queries.sparkSession) as save:
             probing = save(map_batches(queries, _with_probe_keys, _HASHED, self.family))
-            found = save(self._nearest(probing, k, save))
+            found = save(self._nearest(probing, k))
             answered = found.where(F.col("rank") == k).select("query_id")
             short = save(queries.join(answered.toDF("vec_id"), "vec_id", "left_anti"))
             if not short.isEmpty():
-                found = found.join(answered, "query_id", "left_semi").unionByName(self._nearest(short, k, save))
+                found = found.join(answered, "query_id", "left_semi").unionByName(self._nearest(short, k))
             return keep(found)
 
     def search_exactly(self, queries: DataFrame, k: int = 10) -> DataFrame:
         """Return what `search` approximates, by comparing each query with every row."""
-        with workspace(queries.sparkSession) as save:
-            return keep(self._nearest(_usable(queries, self.family.dimension), k, save))
+        return keep(self._nearest(_usable(queries, self.family.dimension), k))
 
     def measure_recall(self, queries: DataFrame, k: int = 10) -> float:
         """Return the share of the true `k` nearest that `search` finds."""
@@ -79,20 +80,36 @@ class NeighbourIndex:
         compared = self.search_exactly(queries, k).join(found, ["query_id", "vec_id"], "left")
         return compared.selectExpr("coalesce(avg(coalesce(found, 0)), 1)").first()[0]
 
-    def _nearest(self, queries: DataFrame, k: int, save: Save) -> DataFrame:
+    def _nearest(self, queries: DataFrame, k: int) -> DataFrame:
         """Probe for queries that have `keys`; compare the others with everything."""
         numbers = self.family.dimension + self.family.tables * self.family.probes * ("keys" in queries.columns) + 2 * k
-        found = []
-        for block in query_blocks(queries, F.lit(8 * numbers), self.query_block_bytes):
-            shared = queries.sparkSession.sparkContext.broadcast(block)
-            found.append(save(map_batches(self.rows, _best_in_task, _FOUND, shared, self.family, k)))
-            shared.destroy()
+        files = _QueryFiles.write(queries, parts_for(8 * numbers * queries.count(), self.query_block_bytes))
+        found = map_batches(self.rows, _best_in_blocks, _FOUND, files, self.family, k)
         nearness = Window.partitionBy("query_id").orderBy("score", "vec_id")
-        items = union_all(found).groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+        items = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
         ranked = items.select("query_id", F.row_number().over(nearness).alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= k)
 
 
+@dataclass(frozen=True)
+class _QueryFiles:
+    """A query set, dealt by id over `count` files. Empty ones are written too, so a missing file is an error."""
+
+    folder: str
+    count: int
+
+    @classmethod
+    def write(cls, queries: DataFrame, count: int) -> _QueryFiles:
+        files = cls(output_folder(queries.sparkSession, None, "queries"), count)
+        dealt = queries.withColumn("file", F.pmod(F.xxhash64("vec_id"), F.lit(count)))
+        padded = dealt.unionByName(queries.sparkSession.range(count).toDF("file"), allowMissingColumns=True)
+        map_groups(padded, "file", _write_queries, "n_bytes long", files).write.save(format="noop", mode="append")
+        return files
+
+    def path(self, number: int) -> str:
+        return f"{self.folder}/queries-{number:08d}.bin"
+
+
 def _usable(vectors: DataFrame, dimension: int | None = None) -> DataFrame:
     rows = vectors.selectExpr("cast(vec_id AS long) AS vec_id", "cast(embedding AS array<double>) AS vector")
     finite = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
@@ -116,24 +133,35 @@ def _with_probe_keys(batches: Batches, family: HashFamily) -> Batches:
         yield some.append_column("keys", pa.array(keys, pa.list_(pa.int64())))
 
 
-def _best_in_task(batches: Batches, shared: Broadcast[pa.Table], family: HashFamily, k: int) -> Batches:
-    query_ids = shared.value["vec_id"].to_numpy()
-    queries = _matrix(shared.value["vector"].combine_chunks(), family.dimension)
-    probes = shared.value["keys"].to_numpy() if "keys" in shared.value.column_names else None
-    best = [(np.zeros(0, np.int64), np.zeros(0))] * len(queries)
+def _write_queries(batches: Batches, files: _QueryFiles) -> Batches:
+    for number, pieces in groups(batches, "file"):
+        queries = pa.concat_batches(list(pieces)).drop_null()
+        lists = {name: queries[name].flatten().to_numpy() for name in {"vector", "keys"} & set(queries.column_names)}
+        size = write_arrays(files.path(number), {"vec_id": queries["vec_id"].to_numpy(), **lists})
+        yield pa.record_batch({"n_bytes": [size]})
+
+
+def _best_in_blocks(batches: Batches, files: _QueryFiles, family: HashFamily, k: int) -> Batches:
     for block in gathered(batches, _INDEX_BLOCK_BYTES):
         ids, vectors = block["vec_id"].to_numpy(), _matrix(block["vector"], family.dimension)
         buckets = Buckets(_matrix(block["keys"], family.tables))
-        for place, query in enumerate(queries):
-            rows = np.arange(len(ids)) if probes is None else buckets.candidates(probes[place])
-            rows = rows[ids[rows] != query_ids[place]]
-            found_ids, found_scores = best[place]
-            scores = np.append(found_scores, euclidean(vectors[rows], query))
-            best[place] = _best(np.append(found_ids, ids[rows]), scores, k)
-    if best:
-        ids, scores = zip(*best)
-        asking = np.repeat(query_ids, [len(found) for found in ids])
-        yield pa.record_batch({"query_id": asking, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
+        for queries in (map_arrays(files.path(number)) for number in range(files.count)):
+            if len(queries["vec_id"]):
+                yield _answers(queries, ids, vectors, buckets, k)
+
+
+def _answers(queries: Arrays, ids: np.ndarray, vectors: np.ndarray, buckets: Buckets, k: int) -> pa.RecordBatch:
+    """Rerank each query's candidates in one block of the index."""
+    count, best = len(queries["vec_id"]), []
+    probes = queries["keys"].reshape(count, -1) if "keys" in queries else [None] * count
+    for query_id, query, keys in zip(queries["vec_id"], queries["vector"].reshape(count, -1), probes):
+        rows = np.arange(len(ids)) if keys is None else buckets.candidates(keys)
+        rows = rows[ids[rows] != query_id]
+        shares = np.array_split(rows, parts_for(len(rows) * len(query), _NUMBERS_AT_ONCE))
+        best.append(_best(ids[rows], np.concatenate([euclidean(vectors[some], query) for some in shares]), k))
+    found, scores = zip(*best)
+    asking = np.repeat(queries["vec_id"], [len(each) for each in found])
+    return pa.record_batch({"query_id": asking, "vec_id": np.concatenate(found), "score": np.concatenate(scores)})
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
