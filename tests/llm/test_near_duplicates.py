@@ -8,7 +8,8 @@ import pytest
 
 from tests.llm.brute_force import linked_groups, windows, words
 from tests.llm.corpus import assert_rows, documents, edited, frame, prose
-from tillroll.llm.hamming_join import pairs_across_groups, shared_buckets
+from tillroll.llm import near_duplicates
+from tillroll.llm.hamming_join import mixed_buckets, pairs_across_groups, shared_buckets
 from tillroll.llm.near_duplicates import Settings, drop_near_duplicates, find_near_duplicates
 from tillroll.llm.queries import near_duplicate_components
 from tillroll.llm.signatures import Scheme, shingle_sets
@@ -38,7 +39,8 @@ def test_the_threshold_is_exact_and_chains_connect(spark):
     assert components(spark, texts) == [0, 0, 2, 3] + [4] * 10
 
 
-def test_a_crowd_near_the_threshold_loses_no_link_when_cut_into_blocks_and_tiles(spark):
+@pytest.mark.parametrize("crowded_nodes", [10, 1000])
+def test_a_crowd_near_the_threshold_loses_no_link_when_cut_into_blocks_and_tiles(spark, crowded_nodes):
     base, passage = prose("crowd", 150), prose("passage", 80)
     texts = [edited(base, number, 1 + number % 7) for number in range(120)]
     texts += [edited(text, "again", 2) for text in texts[5::7]]
@@ -46,7 +48,35 @@ def test_a_crowd_near_the_threshold_loses_no_link_when_cut_into_blocks_and_tiles
     texts.reverse()
     expected = linked_groups(texts)
     assert 10 < len(set(expected)) < 100
-    assert components(spark, texts, Settings(block_nodes=16, tile_shingles=5000)) == expected
+    settings = Settings(block_nodes=16, tile_shingles=5000, crowded_nodes=crowded_nodes)
+    assert components(spark, texts, settings) == expected
+
+
+def with_tails(name, passage_words, tails):
+    passage = " ".join(f"{name}{place}" for place in range(passage_words))
+    return [" ".join([passage, *(f"{name}{n}-{place}" for place in range(size))]) for n, size in enumerate(tails)]
+
+
+def test_texts_that_add_to_a_common_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    proposed = []
+
+    def counted(*arguments):
+        cells = keep(pairs_across_groups(*arguments))
+        proposed.append(cells.selectExpr("explode(ones)").count())
+        return cells
+
+    monkeypatch.setattr(near_duplicates, "pairs_across_groups", counted)
+    texts = with_tails("a", 124, [10 + n % 50 for n in range(300)]) + with_tails("b", 124, [24] * 200)
+    texts += [f"{text} more" for text in texts[::100]]
+    assert components(spark, texts, Settings(crowded_nodes=8)) == linked_groups(texts)
+    assert proposed[0] < 4 * len(texts)
+
+
+def test_thinning_alone_keeps_links_at_exactly_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "near_leaders", lambda *_: local_rows(spark, [], "node long, leader long"))
+    texts = with_tails("a", 124, [20, 20, 21, 21]) + with_tails("b", 124, [0, 40, 41])
+    texts += with_tails("c", 124, [9, 31, 32])
+    assert components(spark, texts, Settings(crowded_nodes=0)) == [0, 0, 2, 3, 4, 4, 6, 7, 7, 9]
 
 
 @pytest.mark.parametrize("scheme", [Scheme(2, 3, 4, 0), Scheme(1, 2, 8, 1), Scheme(2, 2, 6, 2)])
@@ -55,7 +85,8 @@ def test_the_join_returns_each_pair_within_the_radius_once(spark, scheme):
     matrix = chance.integers(1 << scheme.bits, size=shape) * (chance.random(shape) < 0.4)
     rows = [(node, symbols.astype(np.uint8).tobytes(), max(node, 50), node % 3) for node, symbols in enumerate(matrix)]
     nodes = local_rows(spark, rows, "node long, signature binary, group long, tile long")
-    cells = pairs_across_groups(keep(shared_buckets(nodes, scheme)), nodes, scheme, block_nodes=20)
+    buckets = keep(shared_buckets(nodes, scheme))
+    cells = pairs_across_groups(buckets, mixed_buckets(buckets, nodes, block_nodes=20), nodes, scheme)
     pairs = cells.selectExpr("inline(arrays_zip(ones, others))").toDF("a", "b")
     across = [(a, b) for a, b in combinations(range(150), 2) if b > 50]
     near = [(a, b) for a, b in across if (matrix[a] != matrix[b]).sum() <= scheme.radius]

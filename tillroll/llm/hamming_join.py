@@ -12,15 +12,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import binary_array, bytes_of, changes, list_array, mix, owners, ranges, runs, slices
+from tillroll.llm.arrays import changes, list_array, mix, owners, ranges, runs, slices
 from tillroll.llm.signatures import Scheme
-from tillroll.llm.tasks import Batches, blocks, groups, map_batches, map_groups, parts_for
+from tillroll.llm.tasks import Batches, blocks, from_shards, map_batches, map_groups, parts_for, to_shards
 from tillroll.operators.joins import lookup
 
 _PAIRS = "cell long, ones array<long>, others array<long>"
 _ENTRY = np.dtype([("key", "<i8"), ("node", "<i8"), ("shared", "?")])
 _ENTRIES_PER_SHARD = 1 << 18
 _PAIRS_AT_ONCE = 1 << 14
+_NODES_FOR_TWO_LEADERS = 32
 
 
 def shared_buckets(nodes: DataFrame, scheme: Scheme) -> DataFrame:
@@ -32,8 +33,15 @@ def shared_buckets(nodes: DataFrame, scheme: Scheme) -> DataFrame:
 
 
 def near_leaders(buckets: DataFrame, nodes: DataFrame, scheme: Scheme) -> DataFrame:
-    """Return (`node`, `leader`) where the smallest node of a bucket is near another. This is linear in its size."""
-    leaders = buckets.groupBy("key").agg(F.min("node").alias("leader"))
+    """Return (`node`, `leader`) where a node is near a leader of its bucket. This is linear in the bucket's size.
+
+    A bucket is led by its first node, and a large one also by the node of fewest `n_shingles`: of texts that
+    add to one passage, the shortest is the nearest to all others.
+    """
+    sized = buckets.join(nodes.select("node", "n_shingles"), "node").groupBy("key")
+    second = f"if(count(*) < {_NODES_FOR_TWO_LEADERS}, min(node), min_by(node, n_shingles * 1e19BD + node))"
+    leaders = sized.agg(F.expr(f"array_distinct(array(min(node), {second})) AS leaders"))
+    leaders = leaders.select("key", F.explode("leaders").alias("leader"))
     pairs = lookup(buckets, leaders, "key", "inner").where("node != leader").select("node", "leader").distinct()
     signed = nodes.select("node", "signature")
     both = pairs.join(signed, "node").join(signed.toDF("leader", "leader_signature"), "leader")
@@ -49,28 +57,29 @@ def in_cells(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return listed.selectExpr("cell", "pairs.node AS ones", "pairs.other AS others")
 
 
-def pairs_across_groups(buckets: DataFrame, nodes: DataFrame, scheme: Scheme, block_nodes: int = 1024) -> DataFrame:
+def pairs_across_groups(buckets: DataFrame, mixed: DataFrame, nodes: DataFrame, scheme: Scheme) -> DataFrame:
     """Return every near pair of nodes of different groups, once.
 
-    A large bucket is cut into blocks of about `block_nodes`, and each pair of blocks is compared on its own.
+    A large bucket is cut into the blocks that `mixed_buckets` counted, and each pair of them is compared on its own.
     Blocks of the bucket's largest group never meet each other, so a crowd of near copies costs only linear work.
     """
-    mixed = _mixed_buckets(buckets, nodes, block_nodes)
     memberships = lookup(buckets, mixed, "key", "inner").groupBy("node")
-    members = memberships.agg(F.collect_list(F.struct(*mixed.columns)).alias("buckets")).join(nodes, "node")
+    layout = F.struct("key", "crowd", "outer_blocks", "crowd_blocks")
+    members = memberships.agg(F.collect_list(layout).alias("buckets")).join(nodes, "node")
     meetings = F.flatten(F.transform("buckets", lambda bucket: _meetings(bucket, scheme)))
     placed = members.select(F.inline(meetings), "node", "group", "tile", "signature")
     ordered = placed.repartition("meeting").sortWithinPartitions("meeting", "side", "group")
     return map_batches(ordered, _near_within_meetings, _PAIRS, scheme)
 
 
-def _mixed_buckets(buckets: DataFrame, nodes: DataFrame, block_nodes: int) -> DataFrame:
+def mixed_buckets(buckets: DataFrame, nodes: DataFrame, block_nodes: int) -> DataFrame:
     """Return the buckets that hold several groups, and how many blocks their `crowd` and their other nodes fill."""
     per_group = buckets.join(nodes.select("node", "group"), "node").groupBy("key", "group").count()
     sizes = per_group.groupBy("key").agg(F.expr("max(struct(count, group)) AS largest"), F.sum("count").alias("total"))
     return sizes.where("total > largest.count").selectExpr(
         "key",
         f"if(total > {block_nodes}, largest.group, null) AS crowd",
+        "total - largest.count AS outer_nodes",
         f"ceil((total - largest.count) / {block_nodes}) AS outer_blocks",
         f"if(total > {block_nodes}, ceil(largest.count / {block_nodes}), 0) AS crowd_blocks",
     )
@@ -98,17 +107,12 @@ def _index_entries(batches: Batches, scheme: Scheme, shards: int) -> Batches:
         order = np.argsort(keys)
         keys, nodes = keys[order], block["node"].to_numpy()[order // len(scheme.tables)]
         sizes = runs(keys)[1]
-        shard = (mix(np.where(changes(keys), keys, nodes)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
-        order = np.argsort(shard, kind="stable")
-        entries = np.rec.fromarrays([keys[order], nodes[order], np.repeat(sizes > 1, sizes)[order]], _ENTRY)
-        starts, sizes = runs(shard[order])
-        content = binary_array(np.asarray(entries).view(np.uint8), sizes * _ENTRY.itemsize)
-        yield pa.record_batch({"shard": shard[order[starts]].astype(np.int64), "entries": content})
+        entries = np.rec.fromarrays([keys, nodes, np.repeat(sizes > 1, sizes)], _ENTRY)
+        yield to_shards(entries, mix(np.where(changes(keys), keys, nodes)), shards)
 
 
 def _shared_entries(batches: Batches) -> Batches:
-    for _, pieces in groups(batches, "shard"):
-        entries = np.concatenate([bytes_of(piece["entries"])[0] for piece in pieces]).view(_ENTRY)
+    for entries in from_shards(batches, _ENTRY):
         _, key, sizes = np.unique(entries["key"], return_inverse=True, return_counts=True)
         shared = np.flatnonzero(entries["shared"] | (sizes[key] > 1))
         yield pa.record_batch({"key": entries["key"][shared], "node": entries["node"][shared]})

@@ -2,7 +2,8 @@
 
 1. Documents with equal sets become one node.
 2. Each node is compared with the leaders of its index buckets, which connects most of a crowd of near copies.
-3. All near pairs of nodes that are still in different groups are compared, so no link is lost to the shortcut.
+3. Buckets that many groups still crowd are rid of the pairs that share too few shingles to be linked.
+4. All other near pairs of nodes in different groups are compared, so no link is lost to the shortcuts.
 
 Signatures only propose pairs; every link is confirmed on the full sets.
 """
@@ -17,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.crowded_buckets import thin_buckets
 from tillroll.llm.frames import DOCUMENT_KEY, join_by_document, keyed_texts, text_bytes
-from tillroll.llm.hamming_join import in_cells, near_leaders, pairs_across_groups, shared_buckets
+from tillroll.llm.hamming_join import in_cells, mixed_buckets, near_leaders, pairs_across_groups, shared_buckets
 from tillroll.llm.signatures import Scheme, shingle_sets
 from tillroll.llm.tasks import Batches, blocks, groups, map_batches, map_groups, parts_for, workspace
 from tillroll.operators.components import smallest_connected
@@ -35,7 +37,8 @@ _DOCUMENTS_PER_FILE = 10_000
 class Settings:
     """Documents are linked if their sets of `shingle_words`-word runs have a Jaccard similarity of `percent` or more.
 
-    `block_nodes` and `tile_shingles` size the units of work and change no result.
+    `block_nodes` and `tile_shingles` size the units of work, and a bucket is thinned if more than `crowded_nodes`
+    lie outside its largest group. None of the three changes a result.
     """
 
     shingle_words: int = 5
@@ -43,6 +46,7 @@ class Settings:
     scheme: Scheme = Scheme()
     block_nodes: int = 1024
     tile_shingles: int = 1 << 18
+    crowded_nodes: int = 128
 
 
 def find_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -71,7 +75,7 @@ def find_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Da
         pairs = store(in_cells(leaders, _tiled(nodes, leaders, settings.tile_shingles)))
         nodes = store(_regrouped(nodes, _confirmed_links(pairs, nodes, texts, settings), save))
         tiled = store(_tiled(nodes, leaders, settings.tile_shingles))
-        pairs = save(pairs_across_groups(buckets, tiled, scheme, settings.block_nodes))
+        pairs = save(_remaining_pairs(buckets, tiled, texts, settings, store))
         nodes = store(_regrouped(nodes, _confirmed_links(pairs, nodes, texts, settings), save))
         return keep(_components(sketches, nodes).coalesce(parts))
 
@@ -105,6 +109,18 @@ def _tiled(nodes: DataFrame, leaders: DataFrame, tile_shingles: int) -> DataFram
     return lookup(placed, tiles, "family").selectExpr(*nodes.columns, tile)
 
 
+def _remaining_pairs(
+    buckets: DataFrame, nodes: DataFrame, texts: DataFrame, settings: Settings, save: Save
+) -> DataFrame:
+    """Return, by cell, the near pairs that might link two groups."""
+    mixed = save(mixed_buckets(buckets, nodes, settings.block_nodes))
+    crowded = mixed.where(F.col("outer_nodes") > settings.crowded_nodes).select("key")
+    if not crowded.isEmpty():
+        buckets, nodes = thin_buckets(buckets, crowded, nodes, texts, settings.shingle_words, settings.percent, save)
+        mixed = mixed_buckets(buckets, nodes, settings.block_nodes)
+    return pairs_across_groups(buckets, mixed, nodes, settings.scheme)
+
+
 def _confirmed_links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
     """Bring each cell's pairs and texts together, and return links between groups."""
     ends = F.array_distinct(F.flatten(F.collect_list(F.array_union("ones", "others"))))

@@ -14,12 +14,13 @@ from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import bytes_of, runs, slices
+from tillroll.llm.arrays import binary_array, bytes_of, runs, slices
 from tillroll.llm.files import new_file
 from tillroll.session import Save, fresh_folder, scratch
 from tillroll.sources.folder import Folder
@@ -140,3 +141,18 @@ def groups(batches: Batches, key: str) -> Iterator[tuple[int, Batches]]:
     """Stream the groups of a partition that is sorted by an integer key, without holding a whole group."""
     pieces = (batch.slice(start, size) for batch in batches for start, size in zip(*runs(batch[key].to_numpy())))
     return groupby(pieces, lambda piece: piece[key][0].as_py())
+
+
+def to_shards(entries: np.ndarray, hashes: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Pack fixed-size records into one row of (`shard`, `entries`) per shard, which shuffles faster than a row each."""
+    shard = (hashes % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard, kind="stable")
+    starts, sizes = runs(shard[order])
+    content = binary_array(np.asarray(entries)[order].view(np.uint8), sizes * entries.itemsize)
+    return pa.record_batch({"shard": shard[order[starts]].astype(np.int64), "entries": content})
+
+
+def from_shards(batches: Batches, record: np.dtype) -> Iterator[np.ndarray]:
+    """Undo `to_shards` in a partition that is sorted by shard: yield all records of one shard at a time."""
+    for _, pieces in groups(batches, "shard"):
+        yield np.concatenate([bytes_of(piece["entries"])[0] for piece in pieces]).view(record)
