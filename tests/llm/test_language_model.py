@@ -44,18 +44,28 @@ def test_a_model_of_many_shards_reopens_and_scores_alike(spark, tmp_path):
     LanguageModel.fit(docs, str(tmp_path / "model"), Settings(shard_tokens=100))
     assert len(list((tmp_path / "model").glob("*.trie"))) == 13
 
-    # Only w0 is frequent enough to be split, which gives each of its parts bigram estimates of its own.
+    # Only w0 is frequent enough to be split.
     contexts = ["w3 w0", "w0 w0", "w1 w2", "new w0", "w0 new"]
     texts = [f"{context} {word} ? ?" for context in contexts for word in names]
     model = LanguageModel(spark, str(tmp_path / "model"))
     scores = dict(model.score(frame(spark, enumerate(texts))).select("doc_id", "score").collect())
     plain = kneser_ney([row.text for row in docs.collect()])
     for number, text in enumerate(texts):
-        assert scores[number] == pytest.approx(plain(text), abs=6 * QUANTISATION + text.split().count("w0"))
+        assert scores[number] == pytest.approx(plain(text), abs=6 * QUANTISATION)
+
+
+@pytest.mark.parametrize("shard_tokens", [7, 100, 1 << 19])
+def test_the_size_of_a_shard_changes_no_score(spark, shard_tokens):
+    # Each follower of "the" comes after one word only, and most parts of "end" get no trigram at all.
+    texts = [f"a{number % 16} the b{number % 16} same end" for number in range(320)]
+    model = LanguageModel.fit(frame(spark, enumerate(texts)), settings=Settings(shard_tokens=shard_tokens))
+    contexts = ["a0 the", "a1 the", "new the", "same end", "a2 end"]
+    probes = [f"{context} {word}" for context in contexts for word in ["b0", "b1", "b2", "b3", "the", "new"]]
+    scores = [row.score for row in sorted(model.score(frame(spark, enumerate(probes))).collect())]
+    assert scores == pytest.approx(list(map(kneser_ney(texts), probes)), abs=4 * QUANTISATION)
 
 
 def test_a_pair_that_fills_most_of_the_corpus_is_counted_exactly(spark):
-    # "the" always follows "of", so splitting it by the word before changes none of its estimates.
     texts = [" ".join(f"of the {word}" for word in prose(number % 8, 20).split()) for number in range(30)]
     model = LanguageModel.fit(frame(spark, enumerate(texts)), settings=Settings(shard_tokens=99))
     probes = [f"of the {word}" for word in [*prose(0, 20).split(), "unseen"]]

@@ -3,12 +3,16 @@
 The model grows with the corpus, so it is never broadcast: trigrams travel to their shard, to be counted or
 scored, and a task maps one shard file at a time. They travel in *parcels*, one binary row for all that a block
 of documents sends to a shard, which costs about seven bytes a trigram.
+
+The trigrams of a word that outweighs two shards are *split* into parts by the word before it. Its bigram counts
+are summed over all parts, so the size of a shard changes no estimate. A part stores the bigrams that its own
+trigrams need, and its share of all the word's bigrams, which are dealt out by the word after it.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -19,10 +23,10 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import distinct, from_varints, offsets_of, ranges, runs, sums, to_varints
 from tillroll.llm.files import map_arrays, write_arrays
-from tillroll.llm.ngram_trie import Trie, distinct_children
+from tillroll.llm.ngram_trie import Bigrams, Trie, distinct_children
 from tillroll.llm.tasks import Batches, blocks, gathered, groups, map_batches, map_groups, output_folder, workspace
 from tillroll.llm.vocabulary import UNKNOWN, Spectrum, Vocabulary
-from tillroll.session import keep
+from tillroll.session import Save, keep
 from tillroll.sources.folder import Folder
 
 _PARCELS = "address long, parcel binary"
@@ -31,6 +35,8 @@ _PARCEL_BYTES_PER_BLOCK = 2 << 20
 # Scores are summed as integers in these parts of one, so the order of summing cannot change them.
 _SCORE_UNITS = 100_000
 _ROWS_PER_TOTAL = 1024
+# Trigrams of a middle word that is not split, of one that is, and of a busy context of a split word.
+_WHOLE, _SPLIT, _BUSY = range(3)
 
 
 @dataclass(frozen=True)
@@ -55,19 +61,31 @@ class _Layout:
         added = self.settings.added_count
         return (self.spectrum.count(ids) + added) / (self.spectrum.tokens + added * (self.spectrum.words + 1))
 
-    def heads(self, before: np.ndarray, middle: np.ndarray) -> np.ndarray:
+    def heads(self, before: np.ndarray, middle: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Place trigrams on a line on which each middle word is as wide as its count, so that shards are even.
 
-        A word that is wider than a shard is split by the word before it, and each part has its own bigram estimates.
-        Place 0 is for unknown words.
+        The part of a split word goes by the word before it. If that is unknown, only the bigram matters, and the
+        part goes by the word after it. Place 0 is for unknown words.
         """
         words, places = distinct(middle)
         parts = np.maximum(self.spectrum.count(words) // self.settings.shard_tokens, 1)
-        starts = self.spectrum.tokens_before(words) + (words != UNKNOWN)
-        return starts[places] + before % parts[places] * self.settings.shard_tokens
+        heads = (self.spectrum.tokens_before(words) + (words != UNKNOWN))[places]
+        split = np.flatnonzero((parts > 1)[places])
+        neighbour = np.where(before[split] == UNKNOWN, after[split], before[split])
+        heads[split] += neighbour % parts[places[split]] * self.settings.shard_tokens
+        return heads
+
+    def shards(self, before: np.ndarray, middle: np.ndarray, after: np.ndarray) -> np.ndarray:
+        return self.heads(before, middle, after) // self.settings.shard_tokens
 
-    def shards(self, before: np.ndarray, middle: np.ndarray) -> np.ndarray:
-        return self.heads(before, middle) // self.settings.shard_tokens
+    def has_bigram_apart(self, before: np.ndarray, middle: np.ndarray) -> np.ndarray:
+        """Mark the trigrams whose shard may lack their bigram, so that it takes a question of its own."""
+        return (middle <= self.split_words) & (middle != UNKNOWN) & (before != UNKNOWN)
+
+    @property
+    def split_words(self) -> int:
+        """The ids from 1 up to this one have several parts."""
+        return self.spectrum.words_above(2 * self.settings.shard_tokens - 1)
 
     @property
     def busy_words(self) -> int:
@@ -124,19 +142,47 @@ class LanguageModel:
         return cls(docs.sparkSession, stored.root)
 
     def _write_shards(self, encoded: DataFrame) -> None:
-        """Write every shard, empty ones too, so that a missing file is always an error.
+        """Write every shard, empty ones too, so that a missing file is always an error."""
+        ids, count = encoded.select("ids"), self.vocabulary.spectrum.tokens // self.settings.shard_tokens + 1
+        empty = encoded.sparkSession.range(count).select("id", F.lit(b""))
+        parcels = map_batches(ids, _send_counts, _PARCELS, self._layout, _WHOLE).union(empty)
+        parcels = parcels.withColumn("bigrams", F.lit(b""))
+        with workspace(encoded.sparkSession) as save:
+            if self._layout.value.split_words:
+                split = save(self._split_trigrams(ids))
+                bigrams = self._summed_bigrams(split, save).select("address", F.lit(b""), "parcel")
+                parcels = parcels.union(split.withColumn("bigrams", F.lit(b""))).union(bigrams)
+            shards = map_groups(parcels, "address", _build_shards, "shard long, n_bytes long", self._layout)
+            shards.write.parquet(f"{self.folder}/manifest")
+
+    def _split_trigrams(self, ids: DataFrame) -> DataFrame:
+        """Return the parcels of the split words' trigrams.
 
         One context cannot be split among shards, so the trigrams of busy ones are first summed all over the cluster.
         """
-        ids, count = encoded.select("ids"), self.vocabulary.spectrum.tokens // self.settings.shard_tokens + 1
-        empty = encoded.sparkSession.range(count).select("id", F.lit(b""))
-        parcels = map_batches(ids, _send_counts, _PARCELS, self._layout).union(empty)
+        parcels = map_batches(ids, _send_counts, _PARCELS, self._layout, _SPLIT)
         if self._layout.value.busy_words:
             busy = map_batches(ids, _count_busy, "middle long, before long, after long, count long", self._layout)
             summed = busy.groupBy("middle", "before", "after").sum("count")
             parcels = parcels.union(map_batches(summed, _send_summed, _PARCELS, self._layout))
-        shards = map_groups(parcels, "address", _build_shards, "shard long, n_bytes long", self._layout)
-        shards.write.parquet(f"{self.folder}/manifest")
+        return parcels
+
+    def _summed_bigrams(self, split: DataFrame, save: Save) -> DataFrame:
+        """Sum the split words' continuation counts over all parts; return parcels for the parts that store them."""
+        columns = "middle long, before long, after long, count long"
+        partial = save(map_groups(split, "address", _count_continuations, columns, self._layout))
+        bigrams = save(partial.groupBy("middle", "after").agg(F.sum("count").alias("count")))
+        figures = map(F.expr, ("sum(count) AS total", "count(*) AS size", "min(after) AS first_follower"))
+        totals = save(bigrams.groupBy("middle").agg(*figures))
+        shares = bigrams.select("middle", F.lit(UNKNOWN), "after")
+        # Every part needs the word's back-off weight, so each gets one bigram at least.
+        every_part = f"explode(sequence(1L, occurrences div {self.settings.shard_tokens}))"
+        words = self.vocabulary.words.where(F.col("id") <= self._layout.value.split_words)
+        firsts = totals.join(words, F.expr("middle = id")).selectExpr("middle", every_part, "first_follower")
+        wanted = partial.drop("count").union(shares).union(firsts)
+        counted = wanted.join(bigrams, ["middle", "after"]).join(totals, "middle")
+        rows = counted.select("middle", "before", "after", "count", "total", "size")
+        return map_batches(rows, _send_summed, _PARCELS, self._layout)
 
     def _score(self, encoded: DataFrame) -> DataFrame:
         ids = encoded.select("row", "ids")
@@ -166,9 +212,9 @@ def _parcels(addresses: np.ndarray, rising: np.ndarray, *others: np.ndarray) ->
     return pa.record_batch({"address": addresses[starts], "parcel": to_varints(rows.ravel(), sizes * rows.shape[1])})
 
 
-def _unwrap(parcels: pa.RecordBatch, width: int) -> np.ndarray:
+def _unwrap(parcels: pa.RecordBatch, width: int, column: str = "parcel") -> np.ndarray:
     """Return the `width` columns that some parcels hold."""
-    values, sizes = from_varints(parcels["parcel"])
+    values, sizes = from_varints(parcels[column])
     columns, sizes = np.ascontiguousarray(values.reshape(-1, width).T), sizes // width
     running = offsets_of(columns[0])
     columns[0] = running[1:] - np.repeat(running[offsets_of(sizes)[:-1]], sizes)
@@ -192,50 +238,74 @@ def _summed(middle: np.ndarray, before: np.ndarray, after: np.ndarray, counts: n
     return np.stack([words[context_middle[context]], context_before[context], after, totals])
 
 
-def _block_counts(batches: Batches, layout: _Layout, busy: bool) -> Iterator[np.ndarray]:
-    """Sum, block by block, the trigrams of either the busy contexts or all others."""
+def _block_counts(batches: Batches, layout: _Layout, kind: int) -> Iterator[np.ndarray]:
+    """Sum, block by block, the trigrams of one kind."""
     for block in blocks(batches, "ids", _ID_BYTES_PER_BLOCK):
         middle, before, after, _ = _trigrams(block, layout.end_id)
-        if len(chosen := np.flatnonzero((np.maximum(middle, before) <= layout.busy_words) == busy)):
+        kinds = np.add(middle <= layout.split_words, np.maximum(middle, before) <= layout.busy_words, dtype=np.int8)
+        if len(chosen := np.flatnonzero(kinds == kind)):
             yield _summed(middle[chosen], before[chosen], after[chosen])
 
 
-def _send_counts(batches: Batches, layout: Broadcast[_Layout]) -> Batches:
-    for middle, before, after, counts in _block_counts(batches, layout.value, busy=False):
-        yield _parcels(layout.value.shards(before, middle), middle, before, after, counts)
+def _send_counts(batches: Batches, layout: Broadcast[_Layout], kind: int) -> Batches:
+    for middle, before, after, counts in _block_counts(batches, layout.value, kind):
+        yield _parcels(layout.value.shards(before, middle, after), middle, before, after, counts)
 
 
 def _count_busy(batches: Batches, layout: Broadcast[_Layout]) -> Batches:
-    for columns in _block_counts(batches, layout.value, busy=True):
+    for columns in _block_counts(batches, layout.value, _BUSY):
         yield pa.record_batch(list(columns), names=["middle", "before", "after", "count"])
 
 
 def _send_summed(batches: Batches, layout: Broadcast[_Layout]) -> Batches:
     for batch in batches:
-        middle, before, after, counts = (column.to_numpy() for column in batch.sort_by("middle").columns)
-        yield _parcels(layout.value.shards(before, middle), middle, before, after, counts)
+        middle, before, after, *counts = (column.to_numpy() for column in batch.sort_by("middle").columns)
+        yield _parcels(layout.value.shards(before, middle, after), middle, before, after, *counts)
+
+
+def _received(parcels: Iterable[pa.RecordBatch], layout: _Layout) -> tuple[np.ndarray, np.ndarray]:
+    """Return the columns of one shard's trigrams, which are summed as they pile up, and those of its summed bigrams."""
+    trigrams, bigrams, limit = np.zeros((4, 0), np.int64), np.zeros((6, 0), np.int64), 2 * layout.settings.shard_tokens
+    for batch in gathered(parcels, _PARCEL_BYTES_PER_BLOCK):
+        trigrams = np.hstack([trigrams, _unwrap(batch, 4)])
+        if "bigrams" in batch.column_names:
+            bigrams = np.hstack([bigrams, _unwrap(batch, 6, "bigrams")])
+        if trigrams.shape[1] > limit:
+            trigrams = _summed(*trigrams)
+            limit = max(limit, 2 * trigrams.shape[1])
+    return trigrams, bigrams
+
+
+def _count_continuations(batches: Batches, layout: Broadcast[_Layout]) -> Batches:
+    """Count the different words before each bigram of each part. One of them stays, to lead back to the part."""
+    for _, parcels in groups(batches, "address"):
+        middle, before, after, _ = _summed(*_received(parcels, layout.value)[0])
+        middle, after, bigram = distinct_children(middle, after)
+        one_before = np.empty_like(middle)
+        one_before[bigram] = before
+        yield pa.record_batch({"middle": middle, "before": one_before, "after": after, "count": np.bincount(bigram)})
 
 
 def _build_shards(batches: Batches, shared: Broadcast[_Layout]) -> Batches:
     layout = shared.value
     for shard, parcels in groups(batches, "address"):
-        trigrams, limit = np.zeros((4, 0), np.int64), 2 * layout.settings.shard_tokens
-        for batch in gathered(parcels, _PARCEL_BYTES_PER_BLOCK):
-            trigrams = np.hstack([trigrams, _unwrap(batch, 4)])
-            if trigrams.shape[1] > limit:
-                trigrams = _summed(*trigrams)
-                limit = max(limit, 2 * trigrams.shape[1])
+        trigrams, (middle, before, after, *figures) = _received(parcels, layout)
+        summed = Bigrams(layout.heads(before, middle, after), after, *figures)
         middle, before, after, counts = trigrams
-        heads = layout.heads(before, middle)
-        trie = Trie.build(heads, before, after, counts, layout.unigrams, layout.settings.discount)
+        heads = layout.heads(before, middle, after)
+        trie = Trie.build(heads, before, after, counts, layout.unigrams, layout.settings.discount, summed)
         yield pa.record_batch({"shard": [shard], "n_bytes": [write_arrays(layout.file(shard), trie)]})
 
 
-def _send_questions(batches: Batches, layout: Broadcast[_Layout]) -> Batches:
+def _send_questions(batches: Batches, shared: Broadcast[_Layout]) -> Batches:
+    layout = shared.value
     for block in blocks((batch.sort_by("row") for batch in batches), "ids", _ID_BYTES_PER_BLOCK):
-        middle, before, after, sizes = _trigrams(block, layout.value.end_id)
+        middle, before, after, sizes = _trigrams(block, layout.end_id)
         rows = np.repeat(block["row"].to_numpy(), sizes)
-        yield _parcels(layout.value.shards(before, middle), rows, middle, before, after)
+        yield _parcels(layout.shards(before, middle, after), rows, middle, before, after)
+        if len(apart := np.flatnonzero(layout.has_bigram_apart(before, middle))):
+            rows, middle, before, after = rows[apart], middle[apart], np.full(len(apart), UNKNOWN), after[apart]
+            yield _parcels(layout.shards(before, middle, after), rows, middle, before, after)
 
 
 def _answer_questions(batches: Batches, shared: Broadcast[_Layout]) -> Batches:
@@ -244,17 +314,21 @@ def _answer_questions(batches: Batches, shared: Broadcast[_Layout]) -> Batches:
         trie = Trie(map_arrays(layout.file(shard)))
         for batch in gathered(blocks(parcels, "parcel", _PARCEL_BYTES_PER_BLOCK), _PARCEL_BYTES_PER_BLOCK // 2):
             rows, middle, before, after = _unwrap(batch, 4)
-            logs = trie.log_probabilities(layout.heads(before, middle), before, after, layout.unigrams)
+            heads, apart = layout.heads(before, middle, after), layout.has_bigram_apart(before, middle)
+            logs = trie.log_probabilities(heads, before, after, layout.unigrams, relative=apart)
             documents, document = distinct(rows)
             costs = np.bincount(document, np.rint(-logs * _SCORE_UNITS)).astype(np.int64)
-            yield _parcels(documents // _ROWS_PER_TOTAL, documents % _ROWS_PER_TOTAL, costs)
+            # A cost without its bigram's can be negative, so the lowest bit carries the sign.
+            signed = np.abs(costs) << 1 | (costs < 0)
+            yield _parcels(documents // _ROWS_PER_TOTAL, documents % _ROWS_PER_TOTAL, signed)
 
 
 def _add_up_answers(batches: Batches) -> Batches:
     for address, parcels in groups(batches, "address"):
         totals, answered = np.zeros(_ROWS_PER_TOTAL), np.zeros(_ROWS_PER_TOTAL, bool)
         for batch in parcels:
-            places, costs = _unwrap(batch, 2)
+            places, signed = _unwrap(batch, 2)
+            costs = (signed >> 1) * (1 - 2 * (signed & 1))
             totals -= np.bincount(places, costs, _ROWS_PER_TOTAL)
             answered[places] = True
         rows = np.flatnonzero(answered) + address * _ROWS_PER_TOTAL

@@ -13,6 +13,7 @@ Probabilities are interpolated Kneser-Ney estimates, quantised to one byte.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 
@@ -25,6 +26,22 @@ Unigrams = Callable[[np.ndarray], np.ndarray]
 ABSENT = -1
 
 
+class Bigrams(NamedTuple):
+    """Followers of heads that hold only a part of their word's trigrams, counted over all parts. Rows may repeat.
+
+    `counts` are continuation counts. `totals` is their sum over all followers of the word, and `sizes` their number.
+    """
+
+    heads: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    sizes: np.ndarray
+
+
+_NO_BIGRAMS = Bigrams(*np.zeros((5, 0), np.int64))
+
+
 def distinct_children(parents: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return the distinct (parent, word) pairs in ascending order, and the place of each given pair among them."""
     bits = int(words.max(initial=0)).bit_length()
@@ -60,10 +77,10 @@ class _Level:
         self.logs = _Quantised(within(arrays, "values"))
 
     @staticmethod
-    def build(parents: np.ndarray, words: np.ndarray, values: np.ndarray) -> Arrays:
-        sizes = np.bincount(parents)
+    def build(parents: np.ndarray, words: np.ndarray, values: np.ndarray, n_parents: int = 0) -> Arrays:
+        sizes = np.bincount(parents, minlength=n_parents)
         pointers = offsets_of(sizes)
-        floors = offsets_of(words[pointers[1:] - 1] + 1)
+        floors = offsets_of(np.append(0, words + 1)[pointers[1:]] * (sizes > 0))
         raised = EliasFano.build(np.append(0, floors[parents] + words + 1))
         return nested(pointers=EliasFano.build(pointers), words=raised, values=_Quantised.build(values))
 
@@ -96,29 +113,51 @@ class Trie:
         counts: np.ndarray,
         unigrams: Unigrams,
         discount: float,
+        summed: Bigrams = _NO_BIGRAMS,
     ) -> Arrays:
-        """Estimate and encode the model of all trigrams of some heads. Counts of equal trigrams add up."""
-        head_keys, head = distinct(heads)
+        """Estimate and encode the model of all trigrams of some heads. Counts of equal trigrams add up.
+
+        A head that `summed` names takes its bigram counts from there, so all its followers must be among them.
+        """
+        head_keys, head = distinct(np.append(heads, summed.heads))
+        head, summed_head = np.split(head, [len(heads)])
         context_head, context_word, context = distinct_children(head, before)
         trigram_context, trigram_word, trigram = distinct_children(context, after)
         trigram_head = context_head[trigram_context]
-        follower_head, follower_word, follower = distinct_children(trigram_head, trigram_word)
-
-        bigrams, head_weights = _interpolate(follower_head, np.bincount(follower), unigrams(follower_word), discount)
-        trigrams, weights = _interpolate(trigram_context, np.bincount(trigram, counts), bigrams[follower], discount)
+        pairs = np.append(trigram_head, summed_head), np.append(trigram_word, summed.words)
+        follower_head, follower_word, follower = distinct_children(*pairs)
+        follower, summed_follower = np.split(follower, [len(trigram_head)])
+
+        continuations = np.bincount(follower, minlength=len(follower_head))
+        totals, sizes = _totals(follower_head, continuations)
+        continuations[summed_follower] = summed.counts
+        totals[summed_head], sizes[summed_head] = summed.totals, summed.sizes
+        lower = unigrams(follower_word)
+        bigrams, head_weights = _interpolate(follower_head, continuations, totals, sizes, lower, discount)
+        counts = np.bincount(trigram, counts)
+        totals, sizes = _totals(trigram_context, counts)
+        trigrams, weights = _interpolate(trigram_context, counts, totals, sizes, bigrams[follower], discount)
         ranks = follower - np.flatnonzero(changes(follower_head))[trigram_head]
         return nested(
             heads=EliasFano.build(head_keys),
             weights=_Quantised.build(head_weights),
             followers=_Level.build(follower_head, follower_word, bigrams),
-            contexts=_Level.build(context_head, context_word, weights),
+            contexts=_Level.build(context_head, context_word, weights, len(head_keys)),
             trigrams=_Level.build(trigram_context, ranks, trigrams),
         )
 
     def log_probabilities(
-        self, heads: np.ndarray, before: np.ndarray, after: np.ndarray, unigrams: Unigrams
+        self,
+        heads: np.ndarray,
+        before: np.ndarray,
+        after: np.ndarray,
+        unigrams: Unigrams,
+        relative: np.ndarray | bool = False,
     ) -> np.ndarray:
-        """Return log10 P(after | before, head), backing off from the longest n-gram that is stored."""
+        """Return log10 P(after | before, head), backing off from the longest n-gram that is stored.
+
+        Where `relative`, log10 P(after | head) is left out; what remains needs no follower but the trigrams' own.
+        """
         head_keys, head = distinct(heads)
         place, known = self._heads.successor(head_keys)
         head = np.where(known, place, ABSENT)[head]
@@ -127,11 +166,18 @@ class Trie:
         trigram, _ = self._trigrams.find(context, rank)
         bigrams, unseen = self._followers.logs[follower], np.flatnonzero(follower == ABSENT)
         bigrams[unseen] = self._head_weights[head[unseen]] + np.log10(unigrams(after[unseen]))
-        return np.where(trigram != ABSENT, self._trigrams.logs[trigram], self._contexts.logs[context] + bigrams)
+        logs = np.where(trigram != ABSENT, self._trigrams.logs[trigram], self._contexts.logs[context] + bigrams)
+        return logs - bigrams * relative
+
+
+def _totals(parents: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return each parent's summed counts and its number of children."""
+    return np.bincount(parents, counts), np.bincount(parents)
 
 
-def _interpolate(parents: np.ndarray, counts: np.ndarray, lower: np.ndarray, discount: float) -> tuple[np.ndarray, ...]:
+def _interpolate(
+    parents: np.ndarray, counts: np.ndarray, totals: np.ndarray, sizes: np.ndarray, lower: np.ndarray, discount: float
+) -> tuple[np.ndarray, ...]:
     """Return the children's discounted probabilities and each parent's weight for the order below."""
-    totals = np.bincount(parents, counts)
-    weights = discount * np.bincount(parents) / totals
+    weights = discount * sizes / totals
     return (counts - discount) / totals[parents] + weights[parents] * lower, weights
