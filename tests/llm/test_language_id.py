@@ -52,6 +52,13 @@ def test_texts_without_evidence_score_nothing_and_are_dropped(spark, model):
     assert_rows(drop_unidentified(frame(spark, enumerate(texts)), model), [(4, texts[4])])
 
 
+@pytest.mark.parametrize("learned", [["en"], ["de", "en"]])
+def test_an_unlearned_language_of_the_same_script_is_dropped(spark, training, learned):
+    model = LanguageIdentifier.fit(training.where(F.col("lang").isin(learned)))
+    rows = [(lang, prose(f"new {size}", size, lang)) for lang in SYLLABLES for size in (30, 100, 2000)]
+    assert_rows(drop_unidentified(labelled(spark, rows), model), [row for row in rows if row[0] in learned])
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     assert predictions(spark, model, [f"{prose(1, 4000)} {prose(2, 9000, 'de')}"])[0][0] == "de"
 

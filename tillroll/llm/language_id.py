@@ -30,11 +30,16 @@ MOST_LANGUAGES = 2000
 _PENALTY = 7.0
 # Features of this order are whole words; any other order is the length of a character n-gram.
 _WORD = 0
+# Added to both sides of a text's fit, so that a few odd words are too little to reject it.
+_BENEFIT_OF_DOUBT = 30.0
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """For each hashed feature, `sizes` consecutive entries of a `language` that has it and its `gain` there."""
+    """For each hashed feature, `sizes` consecutive entries of a `language` that has it and its `gain` there.
+
+    `usual_gain` is each language's mean gain for one of the longest n-grams of a new text in that language.
+    """
 
     languages: list[str]
     longest: int
@@ -42,6 +47,7 @@ class LanguageIdentifier:
     sizes: np.ndarray
     language: np.ndarray
     gain: np.ndarray
+    usual_gain: np.ndarray
 
     @classmethod
     def fit(
@@ -60,25 +66,34 @@ class LanguageIdentifier:
         alike = Window.partitionBy("language", "order")
         gain = F.greatest(F.log10(F.col("n") / F.sum("n").over(alike)) + _PENALTY, F.lit(0.1))
         place = F.row_number().over(alike.orderBy(F.desc("n"), "feature"))
-        entries = counts.select("feature", "language", gain.alias("gain"), place.alias("place"))
+        # A feature that was seen once stands for those that new text has and the model lacks (Good-Turing).
+        usual = F.when((F.col("order") == longest) & (F.col("n") > 1), gain * F.col("n") / F.sum("n").over(alike))
+        figures = gain.alias("gain"), usual.otherwise(0.0).alias("usual"), place.alias("place")
+        entries = counts.select("feature", "language", *figures)
         share = max(most_entries // (max(len(languages), 1) * (longest + 1)), 1)
         table = entries.where(F.col("place") <= share).drop("place").toArrow().sort_by("feature")
-        feature, language, gain = (column.to_numpy() for column in table.columns)
+        feature, language, gain, usual = (column.to_numpy() for column in table.columns)
         starts, sizes = runs(feature)
-        return cls(languages, longest, feature[starts], sizes, language.astype(np.int16), gain.astype(np.float32))
+        language, gain = language.astype(np.int16), gain.astype(np.float32)
+        usual = np.bincount(language, usual, len(languages))
+        return cls(languages, longest, feature[starts], sizes, language, gain, usual)
 
-    def predict(self, docs: DataFrame, output: str = "prediction") -> DataFrame:
+    def predict(self, docs: DataFrame, output: str = "prediction", least_fit: float = 0.0) -> DataFrame:
         """Add the struct `output` of `lang` and `score`, a confidence from 0 to 1, from the whole `text` alone.
 
         A null or letterless text, and any text if nothing was learned, is `und` with score 0. A text of wholly
         unknown letters also scores 0. Ties go to the first language in alphabetical order. Other columns stay.
+
+        The confidence only compares the learned languages. A text's *fit* is the gain of its longest n-grams in the
+        best one, as a share of what is usual there. A text whose fit is below `least_fit` scores 0.
         """
         prepare_executors(docs.sparkSession)
         model = docs.sparkSession.sparkContext.broadcast(self)
 
         def identify_language(texts: pa.Array) -> pa.Array:
             limit = BLOCK_BYTES // (2 + len(model.value.languages) // 16)
-            return pa.concat_arrays([model.value._identify(texts[part]) for part in slices(bytes_of(texts)[1], limit)])
+            parts = slices(bytes_of(texts)[1], limit)
+            return pa.concat_arrays([model.value._identify(texts[part], least_fit) for part in parts])
 
         # Declared non-deterministic so that a filter on the result is not given a second evaluation of its own.
         identify = F.arrow_udf(identify_language, "lang string, score double").asNondeterministic()
@@ -88,7 +103,7 @@ class LanguageIdentifier:
     def _lookup(self) -> tuple[pd.Index, np.ndarray]:
         return pd.Index(self.features), offsets_of(self.sizes)
 
-    def _identify(self, texts: pa.Array) -> pa.StructArray:
+    def _identify(self, texts: pa.Array, least_fit: float) -> pa.StructArray:
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
             words = _words(texts)
@@ -98,33 +113,49 @@ class LanguageIdentifier:
             lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             best[lettered] = totals.argmax(axis=0)[lettered]
             score = (lettered & totals.any(axis=0)) / odds.sum(axis=0)
+            if least_fit:
+                score *= self._fits(words, totals.argmax(axis=0)) >= least_fit
         names = pa.array([*self.languages, UNDETERMINED])
         return pa.StructArray.from_arrays([names.take(best), score], ["lang", "score"])
 
+    def _fits(self, words: Words, best: np.ndarray) -> np.ndarray:
+        """Return how well each text fits its `best` language: about 1 if it is written in it."""
+        word, features = _features(words.distinct, self.longest)
+        gains, _ = self._summed_gains(word, features, len(words.distinct))
+        gained = sums(gains[np.repeat(best, words.sizes), words.codes], words.sizes)
+        count = sums(np.bincount(word, minlength=len(words.distinct))[words.codes], words.sizes)
+        return (gained + _BENEFIT_OF_DOUBT) / (count * self.usual_gain[best] + _BENEFIT_OF_DOUBT)
+
     def _word_gains(self, words: pa.Array) -> np.ndarray:
         """Return a row per language with the gain of each word."""
         gains, unknown = np.zeros((len(self.languages), len(words))), np.arange(len(words))
-        index, starts = self._lookup
         for order in (_WORD, *range(self.longest, 0, -1)):
-            word, features = _features(words.take(unknown), order)
-            places = index.get_indexer(features)
-            word, places = word[places >= 0], places[places >= 0]
-            entries, known = ranges(starts[places], self.sizes[places]), np.bincount(word, minlength=len(unknown))
-            cells = self.language[entries].astype(np.int64) * len(unknown) + np.repeat(word, self.sizes[places])
-            totals = np.bincount(cells, self.gain[entries], len(gains) * len(unknown))
-            gains[:, unknown] = totals.reshape(len(gains), len(unknown)) / np.maximum(known, 1)
+            totals, known = self._summed_gains(*_features(words.take(unknown), order), len(unknown))
+            gains[:, unknown] = totals / np.maximum(known, 1)
             unknown = unknown[known == 0]
         return gains
 
+    def _summed_gains(self, word: np.ndarray, features: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Return a row per language with the summed gains of `count` words, and how many known features each has."""
+        index, starts = self._lookup
+        places = index.get_indexer(features)
+        word, places = word[places >= 0], places[places >= 0]
+        entries = ranges(starts[places], self.sizes[places])
+        cells = self.language[entries].astype(np.int64) * count + np.repeat(word, self.sizes[places])
+        totals = np.bincount(cells, self.gain[entries], len(self.languages) * count)
+        return totals.reshape(len(self.languages), count), np.bincount(word, minlength=count)
+
 
-def drop_unidentified(docs: DataFrame, model: LanguageIdentifier, least_score: float = 0.5) -> DataFrame:
-    """Keep, with all their columns, the rows whose language `model` tells with at least `least_score`.
+def drop_unidentified(
+    docs: DataFrame, model: LanguageIdentifier, least_score: float = 0.5, least_fit: float = 0.5
+) -> DataFrame:
+    """Keep, with all their columns, the rows whose language `model` tells with at least `least_score` and `least_fit`.
 
     A model that has learned no language has no ground to reject anything but texts without letters.
     """
     if not model.languages:
         return docs.where(valid_text().rlike(r"\p{L}"))
-    judged = model.predict(docs.select(F.struct("*").alias("doc"), "text"))
+    judged = model.predict(docs.select(F.struct("*").alias("doc"), "text"), least_fit=least_fit)
     told = (F.col("prediction.lang") != UNDETERMINED) & (F.col("prediction.score") >= least_score)
     return judged.where(told).select("doc.*")
 
