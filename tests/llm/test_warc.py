@@ -19,9 +19,9 @@ BLOCKS = [prose(number, 12).encode() for number in range(4)]
 both_forms = pytest.mark.parametrize("level", [None, 6])
 
 
-def records(level):
+def records(level, blocks=BLOCKS):
     headers = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:example:1>", "WARC-Date": "2020-01-01T00:00:00Z"}
-    return [format_record(headers, block, level) for block in BLOCKS]
+    return [format_record(headers, block, level) for block in blocks]
 
 
 def salvaged(content, **limits):
@@ -87,7 +87,24 @@ def test_false_starts_within_junk_make_one_gap(level):
     assert blocks == BLOCKS and [gap[:2] for gap in gaps] == [(len(first), len(first) + len(junk))]
 
 
-def test_a_member_may_hold_several_records_up_to_a_limit():
+def test_a_member_may_hold_several_records_and_the_limit_is_for_each():
     member = gzip.compress(b"".join(records(None)))
     assert salvaged(member) == (BLOCKS, [])
-    assert salvaged(member, most_bytes=500) == ([], [Gap(0, len(member), "oversized member")])
+    assert salvaged(member, most_bytes=500) == (BLOCKS, [])
+    member = gzip.compress(b"".join(records(None, [bytes(501), *BLOCKS])))
+    assert salvaged(member, most_bytes=500) == (BLOCKS, [Gap(0, len(member), "oversized record")])
+
+
+def test_a_very_large_record_and_the_others_of_its_member_come_back(spark, tmp_path):
+    blocks = [BLOCKS[0], bytes(129 << 20), BLOCKS[1]]
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(records(None, blocks)), 1))
+    entries = read_archives(list_archives(spark, str(tmp_path)))
+    assert_rows(entries.selectExpr("sha1(payload)"), [(sha1(block).hexdigest(),) for block in blocks])
+
+
+def test_no_page_goes_missing_for_its_size(spark):
+    pages = local_rows(spark, [(1, "https://example.org/", prose(1, 300))], "page_id long, url string, html string")
+    with pytest.raises(Exception, match="oversized record at byte 0"):
+        archived_pages(read_archives(write_archives(pages), most_bytes=500)).collect()
+    with pytest.raises(ValueError, match="too large to read back"):
+        format_record({"WARC-Target-URI": "x" * (5 << 20)}, b"", None)

@@ -23,7 +23,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillroll.llm.files import new_file, open_file
 from tillroll.llm.frames import shuffle_partitions, text_bytes
 from tillroll.llm.tasks import BLOCK_BYTES, Batches, blocks, map_batches, output_folder, workspace
-from tillroll.llm.warc_records import Gap, Record, digest_bytes, format_record, labelled_sha1, salvage
+from tillroll.llm.warc_records import (
+    MOST_BLOCK_BYTES,
+    OVERSIZED,
+    Gap,
+    Record,
+    digest_bytes,
+    format_record,
+    labelled_sha1,
+    salvage,
+)
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +66,7 @@ def write_archives(
     revisit it. A null id ranks lowest, and rows that tie for the largest id are all responses. Null html is an
     empty payload, and a null URL becomes `about:blank`. Other columns are ignored; no rows give no files.
     Each record is a gzip member of `level`, or plain with None, and is dated `captured`, by default now.
+    A page that is too large to be read back fails the write.
     """
     spark = pages.sparkSession
     folder = output_folder(spark, folder, "archives")
@@ -79,19 +89,25 @@ def list_archives(spark: SparkSession, folder: str, pattern: str = "*.warc*") ->
     return spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True).select("path")
 
 
-def read_archives(files: DataFrame) -> DataFrame:
+def read_archives(files: DataFrame, most_bytes: int = MOST_BLOCK_BYTES) -> DataFrame:
     """Return a row for each sound record and each quarantined gap of the files at `path`.
 
     Both have `path`, `start` and `end` in bytes. A gap has the failed check in `damage` and is also logged.
     A record has `record_type`, `headers` (names in lower case), `payload_digest` and `payload`.
+    One of more than `most_bytes`, by default about the most that a row can hold, is a gap.
     """
     spread = files.select("path").repartition(shuffle_partitions(files), "path")
-    return map_batches(spread, _read_files, from_arrow_schema(_ENTRIES).toDDL())
+    return map_batches(spread, _read_files, from_arrow_schema(_ENTRIES).toDDL(), most_bytes)
 
 
 def archived_pages(entries: DataFrame) -> DataFrame:
-    """Turn the records of `write_archives` back into pages. A revisit has the size and digest of its response."""
-    return entries.where("record_type IN ('response', 'revisit')").selectExpr(
+    """Turn the records of `write_archives` back into pages. A revisit has the size and digest of its response.
+
+    Damage is left out, but a record that was set aside only for its size is an error.
+    """
+    refusal = F.raise_error(F.format_string(f"%s: {OVERSIZED} at byte %d", "path", "start"))
+    is_page = F.when(F.col("damage") == OVERSIZED, refusal).otherwise(F.col("record_type").isin("response", "revisit"))
+    return entries.where(is_page).selectExpr(
         "try_cast(headers['page-id'] AS long) AS page_id",
         "headers['warc-target-uri'] AS url",
         "record_type",
@@ -155,9 +171,9 @@ def _write_files(batches: Batches, folder: str, date: str, file_bytes: int, leve
         yield pa.record_batch({"path": [path], "n_records": [count], "n_bytes": [size]})
 
 
-def _entries(path: str) -> Iterator[dict]:
+def _entries(path: str, most_bytes: int) -> Iterator[dict]:
     with open_file(path) as file:
-        for found in salvage(file):
+        for found in salvage(file, most_bytes):
             if isinstance(found, Gap):
                 log.warning("%s: quarantined bytes %d to %d: %s", path, *found)
             details = {"damage": found.reason} if isinstance(found, Gap) else _record_details(found)
@@ -174,9 +190,10 @@ def _record_details(record: Record) -> dict:
     }
 
 
-def _read_files(batches: Batches) -> Batches:
+def _read_files(batches: Batches, most_bytes: int) -> Batches:
     waiting, size = [], 0
-    for entry in (entry for batch in batches for path in batch["path"].to_pylist() for entry in _entries(path)):
+    paths = (path for batch in batches for path in batch["path"].to_pylist())
+    for entry in (entry for path in paths for entry in _entries(path, most_bytes)):
         waiting.append(entry)
         size += len(entry.get("payload", b"")) + 1024
         if size >= BLOCK_BYTES:

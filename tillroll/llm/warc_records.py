@@ -5,8 +5,10 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import tempfile
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import ExitStack
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,6 +22,12 @@ _REQUIRED = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _CHUNK = 1 << 13
 _MOST_HEADER_BYTES = 1 << 22
+# A member that unpacks to more goes through a temporary file.
+_MEMBER_BYTES_IN_MEMORY = 16 << 20
+
+# Spark and Arrow hold less than 2 GB in one value or batch; some of that is left for headers and other rows.
+MOST_BLOCK_BYTES = (2 << 30) - (32 << 20)
+OVERSIZED = "oversized record"
 
 
 class Record(NamedTuple):
@@ -64,32 +72,45 @@ def digest_bytes(label: str) -> bytes | None:
 
 
 def format_record(headers: Mapping[str, object], block: bytes, level: int | None) -> bytes:
-    """Return a record with its length and block digest, as a gzip member of `level` or, with None, plain."""
+    """Return a record with its length and block digest, as a gzip member of `level` or, with None, plain.
+
+    A record that `salvage` could not return is refused.
+    """
     checks = {"WARC-Block-Digest": labelled_sha1(hashlib.sha1(block).digest()), "Content-Length": len(block)}
     lines = [f"{name}: {value}" for name, value in {**headers, **checks}.items() if value is not None]
-    record = b"".join(["\r\n".join(["WARC/1.1", *lines]).encode(), _BLANK_LINE, block, _BLANK_LINE])
+    head = "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE
+    if len(head) > _MOST_HEADER_BYTES or len(block) > MOST_BLOCK_BYTES:
+        raise ValueError(f"a record of {len(head)} header bytes and {len(block)} block bytes is too large to read back")
+    record = b"".join([head, block, _BLANK_LINE])
     return record if level is None else zlib.compress(record, level, _GZIP_WINDOW)
 
 
-def salvage(file: pa.NativeFile, most_bytes: int = 128 << 20) -> Iterator[Record | Gap]:
+def salvage(file: pa.NativeFile, most_bytes: int = MOST_BLOCK_BYTES) -> Iterator[Record | Gap]:
     """Yield the sound records of a plain or gzipped file and the gaps between them; together they cover the file.
 
     After a failed check, reading resumes at the next gzip member or version line from which a whole record
-    passes. A record or member that unpacks to more than `most_bytes` is a gap too, which bounds memory.
+    passes. A member may be of any size, and what it holds is yielded under the member's own bounds. Records are
+    read one at a time; one whose block has more than `most_bytes` is a gap of its own.
     """
     place, size, damaged = 0, file.size(), None
     while place < size:
-        try:
-            is_member = file.read_at(len(_GZIP_MAGIC), place) == _GZIP_MAGIC
-            found = _read_member(file, place, most_bytes) if is_member else [_read_record(file, place, most_bytes)]
-        except _Damage as damage:
-            damaged = damaged or Gap(place, size, str(damage))
-            place = _next_start(file, place + 1)
-            continue
-        if damaged:
-            yield damaged._replace(end=place)
-        yield from found
-        place, damaged = found[-1].end, None
+        with ExitStack() as temporary:
+            try:
+                if file.read_at(len(_GZIP_MAGIC), place) == _GZIP_MAGIC:
+                    content, end = _read_member(file, place, temporary)
+                    found = salvage(content, most_bytes)
+                else:
+                    found = [_read_record(file, place, most_bytes)]
+                    end = found[0].end
+            except _Damage as damage:
+                damaged = damaged or Gap(place, size, str(damage))
+                place = _next_start(file, place + 1)
+                continue
+            if damaged:
+                yield damaged._replace(end=place)
+            for entry in found:
+                yield entry._replace(start=place, end=end)
+        place, damaged = end, None
     if damaged:
         yield damaged
 
@@ -101,26 +122,28 @@ def _next_start(file: pa.NativeFile, place: int) -> int:
     return file.size()
 
 
-def _read_member(file: pa.NativeFile, start: int, most_bytes: int) -> list[Record | Gap]:
-    """Unpack one gzip member, which checks its CRC, and return what it holds under the member's own bounds."""
-    inflater, content, place = zlib.decompressobj(_GZIP_WINDOW), bytearray(), start
+def _read_member(file: pa.NativeFile, start: int, temporary: ExitStack) -> tuple[pa.NativeFile, int]:
+    """Unpack one gzip member, which checks its CRC; return its content, open as long as `temporary`, and its end."""
+    inflater, waiting, spilled, place = zlib.decompressobj(_GZIP_WINDOW), bytearray(), None, start
     while not inflater.eof:
         if not (chunk := file.read_at(_CHUNK, place)):
             raise _Damage("truncated member")
         try:
-            content += inflater.decompress(chunk)
+            waiting += inflater.decompress(chunk)
         except zlib.error as error:
             raise _Damage("corrupt member") from error
-        if len(content) > most_bytes:
-            raise _Damage("oversized member")
+        if spilled or len(waiting) > _MEMBER_BYTES_IN_MEMORY:
+            spilled = spilled or temporary.enter_context(tempfile.TemporaryFile())
+            spilled.write(waiting)
+            waiting.clear()
         place += len(chunk)
-    if not content or content.startswith(_GZIP_MAGIC):
+    content = pa.PythonFile(spilled, "r") if spilled else pa.BufferReader(waiting)
+    if content.read_at(len(_GZIP_MAGIC), 0) in (b"", _GZIP_MAGIC):
         raise _Damage("member without a record")
-    end = place - len(inflater.unused_data)
-    return [found._replace(start=start, end=end) for found in salvage(pa.BufferReader(content), most_bytes)]
+    return content, place - len(inflater.unused_data)
 
 
-def _read_record(file: pa.NativeFile, start: int, most_bytes: int) -> Record:
+def _read_record(file: pa.NativeFile, start: int, most_bytes: int) -> Record | Gap:
     headers, block_start = _read_headers(file, start)
     if not re.fullmatch("[0-9]{1,18}", headers["content-length"]):
         raise _Damage("malformed header")
@@ -131,7 +154,7 @@ def _read_record(file: pa.NativeFile, start: int, most_bytes: int) -> Record:
     if file.read_at(len(_BLANK_LINE), block_start + length) != _BLANK_LINE:
         raise _Damage("wrong length")
     if length > most_bytes:
-        raise _Damage("oversized record")
+        return Gap(start, end, OVERSIZED)
     record = Record(start, end, headers, file.read_at(length, block_start))
     if "warc-block-digest" in headers:
         _check_digest(headers["warc-block-digest"], record.block)
