@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from hashlib import sha256
+from unittest.mock import Mock
 
 import pytest
 
@@ -10,6 +11,7 @@ from tests.llm.corpus import assert_rows, documents, frame, prose, read_rows
 from tillroll.llm.decontamination import drop_contaminated
 from tillroll.llm.phrase_index import PhraseIndex
 from tillroll.llm.queries import benchmark_contamination
+from tillroll.session import keep
 
 
 def items(spark, rows):
@@ -51,3 +53,13 @@ def test_proximity_matches_in_a_stored_index_agree_with_a_scan(spark, tmp_path,
     index = PhraseIndex.open(spark, str(tmp_path / "index"))
     matches = index.search(items(spark, enumerate(map(" ".join, phrases))), window=4, slop=slop, block_bytes=80)
     assert_rows(matches.selectExpr("doc_id", "item_id", "explode(sequence(start, end - 1))"), expected)
+
+
+def test_many_blocks_of_items_stay_on_the_executors_and_take_one_scan(spark, monkeypatch):
+    texts = [prose(number, 20) for number in range(6)]
+    index, save = PhraseIndex.build(frame(spark, enumerate(texts))), Mock(wraps=keep)
+    quoted = items(spark, enumerate(texts)).selectExpr("concat('item ', item_id) AS item_id", "text")
+    monkeypatch.setattr(type(quoted), "toArrow", Mock(side_effect=AssertionError("items were fetched")))
+    matches = index.search(quoted, window=13, save=save, block_bytes=50)
+    assert save.call_count == 1
+    assert_rows(matches.select("doc_id", "item_id", "start", "end"), [(n, f"item {n}", 0, 20) for n in range(6)])

@@ -2,7 +2,8 @@
 
 The index is partitioned by document: each row of its Parquet table is a *segment* with the terms and the
 delta-coded postings of a few megabytes of text. A frequent word is thus spread over all segments, and neither
-building nor searching shuffles a posting. Queries visit every segment, in blocks of bounded size.
+building nor searching shuffles a posting. Executors write the queries as phrase files of bounded size, and every
+segment maps them one at a time, so any number of queries takes one scan of the index.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +28,11 @@ from tillroll.llm.arrays import (
     slices,
     to_varints,
 )
+from tillroll.llm.files import map_arrays, write_arrays
 from tillroll.llm.frames import keyed_texts, text_bytes
-from tillroll.llm.tasks import BLOCK_BYTES, Batches, blocks, map_batches, query_blocks
+from tillroll.llm.tasks import BLOCK_BYTES, Batches, blocks, groups, map_batches, map_groups, output_folder, parts_for
 from tillroll.llm.words import NOT_ALPHANUMERIC, split_words
-from tillroll.session import Save, keep, union_all
+from tillroll.session import Save, keep
 
 _SEGMENTS = (
     "doc_id array<long>, text_hash array<long>, n_words array<long>, "
@@ -76,15 +77,11 @@ class PhraseIndex:
         A phrase matches where its words occur in order with at most `slop` other words among them. Positions
         count words, `end` is exclusive, and matches of one item that overlap or touch are merged.
         """
-        spark, items = items.sparkSession, items.select("item_id", text_bytes().alias("text")).distinct()
+        items = items.select("item_id", text_bytes().alias("text")).distinct()
         item_type = items.schema["item_id"].dataType.simpleString()
         schema = f"segment long, slot int, doc_id long, item_id {item_type}, start long, end long"
-        found = []
-        for block in query_blocks(items, F.length("text") + 16, block_bytes):
-            phrases = spark.sparkContext.broadcast(_Phrases.of(block, window))
-            found.append(save(map_batches(self.segments.drop("text_hash"), _search, schema, phrases, slop)))
-            phrases.destroy()
-        return union_all(found)
+        files = _PhraseFiles.write(items, window, block_bytes)
+        return save(map_batches(self.segments.drop("text_hash"), _search, schema, files, slop))
 
 
 class _Phrases(NamedTuple):
@@ -98,24 +95,61 @@ class _Phrases(NamedTuple):
     sizes: np.ndarray
 
     @classmethod
-    def of(cls, items: pa.Table, window: int | None) -> _Phrases:
-        words = split_words(items["text"].combine_chunks(), NOT_ALPHANUMERIC)
+    def of(cls, items: pa.RecordBatch, window: int | None) -> _Phrases:
+        words = split_words(items["text"], NOT_ALPHANUMERIC)
         sizes = np.minimum(words.sizes, window) if window else words.sizes
         counts = np.where(sizes > 0, words.sizes - sizes + 1, 0)
         starts, item = ranges(offsets_of(words.sizes)[:-1], counts), owners(counts)
-        return cls(items["item_id"].combine_chunks(), words.distinct, words.codes, item, starts, sizes[item])
+        return cls(items["item_id"], words.distinct, words.codes, item, starts, sizes[item])
+
+
+class _PhraseFiles(NamedTuple):
+    """Items' phrases, dealt by hash over `n_files` files. Empty ones are written too, so a missing file is an error."""
+
+    folder: str
+    n_files: int
+
+    @classmethod
+    def write(cls, items: DataFrame, window: int | None, block_bytes: int) -> _PhraseFiles:
+        count = parts_for(items.agg(F.sum(F.length("text") + 16)).first()[0], block_bytes)
+        files = cls(output_folder(items.sparkSession, None, "phrases"), count)
+        dealt = items.withColumn("file", F.pmod(F.xxhash64("item_id", "text"), F.lit(count)))
+        padded = dealt.unionByName(items.sparkSession.range(count).toDF("file"), allowMissingColumns=True)
+        written = map_groups(padded, "file", _write_phrases, "n_bytes long", files, window)
+        written.write.save(format="noop", mode="append")
+        return files
+
+    def path(self, number: int) -> str:
+        return f"{self.folder}/phrases-{number:08d}.bin"
+
+    def store(self, number: int, phrases: _Phrases) -> int:
+        flat = phrases._replace(item_ids=_serialised(phrases.item_ids), terms=_serialised(phrases.terms))
+        return write_arrays(self.path(number), flat._asdict())
+
+    def load(self, number: int) -> _Phrases:
+        flat = _Phrases(**map_arrays(self.path(number)))
+        return flat._replace(item_ids=_deserialised(flat.item_ids), terms=_deserialised(flat.terms))
+
+
+def _serialised(values: pa.Array) -> np.ndarray:
+    batch, sink = pa.record_batch({"values": values}), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as writer:
+        writer.write_batch(batch)
+    return np.frombuffer(sink.getvalue(), np.uint8)
+
+
+def _deserialised(data: np.ndarray) -> pa.Array:
+    return pa.ipc.open_stream(pa.py_buffer(data)).read_next_batch()["values"]
 
 
 class _Postings:
     """One segment's postings of the wanted terms, as sorted (term, position) keys."""
 
-    def __init__(self, segment: pa.RecordBatch, wanted: pa.Array):
-        terms = binary_array(bytes_of(segment["terms"])[0], from_varints(segment["term_sizes"])[0])
-        frequencies = np.append(from_varints(segment["frequencies"])[0], 0)
+    def __init__(self, terms: pa.Array, frequencies: np.ndarray, all_steps: np.ndarray, wanted: pa.Array):
         stored = pc.index_in(wanted, terms).fill_null(len(terms)).to_numpy()
         self.frequencies = frequencies[stored]
         self._starts = offsets_of(self.frequencies)[:-1]
-        steps = from_varints(segment["postings"])[0][ranges(offsets_of(frequencies)[stored], self.frequencies)]
+        steps = all_steps[ranges(offsets_of(frequencies)[stored], self.frequencies)]
         running, term = offsets_of(steps), owners(self.frequencies)
         keys = term << _POSITION_BITS | running[1:] - running[self._starts][term]
         self._keys = np.append(keys, np.iinfo(np.int64).max)
@@ -148,29 +182,43 @@ def _invert(batches: Batches, segment_bytes: int) -> Batches:
         )
 
 
-def _search(batches: Batches, shared: Broadcast[_Phrases], slop: int) -> Batches:
-    phrases = shared.value
+def _write_phrases(batches: Batches, files: _PhraseFiles, window: int | None) -> Batches:
+    for number, pieces in groups(batches, "file"):
+        items = pa.concat_batches(list(pieces))
+        phrases = _Phrases.of(items.filter(items["text"].is_valid()), window)
+        yield pa.record_batch({"n_bytes": [files.store(number, phrases)]})
+
+
+def _search(batches: Batches, files: _PhraseFiles, slop: int) -> Batches:
     for segment in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-        bounds = offsets_of(segment["n_words"].flatten().to_numpy())
-        # Spans are merged on one line, on which every item has a stretch and every document is followed by a gap.
-        origins = bounds + np.arange(len(bounds))
-        starts, ends = np.zeros((2, 0), np.int64)
-        for phrase, start, end in _occurrences(_Postings(segment, phrases.terms), phrases, slop):
-            slot = np.searchsorted(bounds, start, "right") - 1
-            shift, inside = (phrases.items[phrase] << _POSITION_BITS) + slot, end <= bounds[slot + 1]
-            start, end = (start + shift)[inside], (end + shift)[inside]
-            starts, ends = merge_spans(np.append(starts, start), np.append(ends, end))
-        slot = np.searchsorted(origins, starts & _POSITION, "right") - 1
-        yield pa.record_batch(
-            {
-                "segment": pa.repeat(segment["segment"][0], len(slot)),
-                "slot": slot.astype(np.int32),
-                "doc_id": segment["doc_id"].flatten().take(slot),
-                "item_id": phrases.item_ids.take(starts >> _POSITION_BITS),
-                "start": (starts & _POSITION) - origins[slot],
-                "end": (ends & _POSITION) - origins[slot],
-            }
-        )
+        terms = binary_array(bytes_of(segment["terms"])[0], from_varints(segment["term_sizes"])[0])
+        frequencies = np.append(from_varints(segment["frequencies"])[0], 0)
+        steps = from_varints(segment["postings"])[0]
+        for phrases in map(files.load, range(files.n_files)):
+            yield _matches(segment, _Postings(terms, frequencies, steps, phrases.terms), phrases, slop)
+
+
+def _matches(segment: pa.RecordBatch, postings: _Postings, phrases: _Phrases, slop: int) -> pa.RecordBatch:
+    bounds = offsets_of(segment["n_words"].flatten().to_numpy())
+    # Spans are merged on one line, on which every item has a stretch and every document is followed by a gap.
+    origins = bounds + np.arange(len(bounds))
+    starts, ends = np.zeros((2, 0), np.int64)
+    for phrase, start, end in _occurrences(postings, phrases, slop):
+        slot = np.searchsorted(bounds, start, "right") - 1
+        shift, inside = (phrases.items[phrase] << _POSITION_BITS) + slot, end <= bounds[slot + 1]
+        start, end = (start + shift)[inside], (end + shift)[inside]
+        starts, ends = merge_spans(np.append(starts, start), np.append(ends, end))
+    slot = np.searchsorted(origins, starts & _POSITION, "right") - 1
+    return pa.record_batch(
+        {
+            "segment": pa.repeat(segment["segment"][0], len(slot)),
+            "slot": slot.astype(np.int32),
+            "doc_id": segment["doc_id"].flatten().take(slot),
+            "item_id": phrases.item_ids.take(starts >> _POSITION_BITS),
+            "start": (starts & _POSITION) - origins[slot],
+            "end": (ends & _POSITION) - origins[slot],
+        }
+    )
 
 
 def _occurrences(postings: _Postings, phrases: _Phrases, slop: int) -> Iterator[tuple[np.ndarray, ...]]:
