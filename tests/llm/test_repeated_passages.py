@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.brute_force import repeated_runs
 from tests.llm.corpus import assert_rows, documents, frame, prose
+from tillroll.llm import repeated_passages
 from tillroll.llm.queries import repeated_passage_removal
 from tillroll.llm.repeated_passages import remove_repeated_passages
 from tillroll.llm.suffix_sort import Strings
@@ -52,6 +53,23 @@ def test_hot_passages_are_compared_across_bucket_boundaries(spark, length, bucke
     assert removed_runs(spark, texts, length, bucket_suffixes=bucket_suffixes) == repeated_runs(texts, length)
 
 
+@pytest.mark.parametrize("hot_texts, sorts", [(0, 2), (200, 4)])
+def test_suffixes_are_sorted_again_only_for_a_lead_that_overfills_a_bucket(spark, monkeypatch, hot_texts, sorts):
+    steps, map_batches = [], repeated_passages.map_batches
+
+    def recorded(rows, work, *arguments):
+        steps.append(work.__name__)
+        return map_batches(rows, work, *arguments)
+
+    monkeypatch.setattr(repeated_passages, "map_batches", recorded)
+    digests = [sha256(bytes([number])).hexdigest() for number in range(250)]
+    texts = [digests[n] + digests[n + 1] + digests[n % 3][:50] for n in range(0, 40, 2)] + [digests[45]] * 3
+    texts += [digests[50 + n][:20] + digests[49][:39] + digests[50 + n][20:] for n in range(hot_texts)]
+    texts += [digests[48]] * hot_texts
+    assert removed_runs(spark, texts, 40, bucket_suffixes=50) == repeated_runs(texts, 40)
+    assert steps.count("_search_bucket") == sorts
+
+
 def test_periodic_runs_are_removed_to_the_byte(spark):
     chance = random.Random(0)
     units = ["-", "ab", "word ", "é ", "0123456789abcdefghij", prose("unit", 9)]
