@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.functions.times import time_literal
+from tillroll.functions.times import month_start, time_literal
 from tillroll.jobs.deliveries import seen_deliveries
 from tillroll.jobs.dimensions import dimension_loads
 from tillroll.model.raw import DEFAULT_RUN_TIME
 from tillroll.model.staging import STG_ORDER_DETAIL, STG_ORDER_HEADER
-from tillroll.model.star import FACT_COLUMNS, FACT_ORDER_LINE, ORDER_HEADER_REJECTS, ORDER_LINE_REJECTS
+from tillroll.model.star import DIM_DATE, FACT_COLUMNS, FACT_ORDER_LINE, ORDER_HEADER_REJECTS, ORDER_LINE_REJECTS
+from tillroll.operators.joins import link
+from tillroll.operators.key_sets import key_set, rows_in_set, rows_outside_set
 from tillroll.operators.merge import partitions_changed_by, upsert
 from tillroll.operators.screening import Screening
+from tillroll.operators.sizes import fits_broadcast
 from tillroll.plans.fact import (
     HAS_HEADER,
     LINE_KEY,
@@ -29,7 +33,7 @@ from tillroll.plans.fact import (
 from tillroll.plans.staging import staged_rows
 from tillroll.session import Save, in_parallel, scratch
 from tillroll.sources.extract import Tables, open_tables
-from tillroll.sources.warehouse import Warehouse, within_partitions
+from tillroll.sources.warehouse import Partitions, Warehouse, within_partitions
 
 # What a stored line keeps when it is overwritten, and what it keeps as well if its cost is frozen.
 LASTING_COLUMNS = ("order_id", "_dw_load_ts", "_inserted_by_delivery")
@@ -50,6 +54,16 @@ class ScreenedOrders:
         """Join lines to headers once and save the result, from which both the fact and the rejects are read."""
         return save(match_orders(warehouse, self.lines.usable, self.headers.usable), split_by=HAS_HEADER)
 
+    def missing_orders(self, save: Save) -> DataFrame:
+        """Return the set of the order ids that usable lines name and no usable header has."""
+        return save(key_set(self.lines.usable, ORDER_KEY, unless_in=self.headers.usable))
+
+    def unmatched(self, missing_orders: DataFrame) -> DataFrame:
+        """Return the lines that `match` finds no header for, without joining the others."""
+        lines = self.lines.usable
+        orphans = rows_in_set(lines, missing_orders, ORDER_KEY).union(lines.where(f"{ORDER_KEY} IS NULL"))
+        return orphans.withColumn(HAS_HEADER, F.lit(0))
+
     def rejected_lines(self, matched: DataFrame) -> DataFrame:
         """Return the lines that stay out of the fact, for their own sake or for want of a header."""
         rejected = self.lines.rejected()
@@ -67,8 +81,10 @@ def screen_staged_orders(tables: Tables, save: Save) -> ScreenedOrders:
 
 def merge_orders(
     warehouse: Warehouse,
-    matched: DataFrame,
+    orders: ScreenedOrders,
+    missing_orders: DataFrame,
     run_time: datetime,
+    save: Save,
     *,
     freeze_cost: bool = False,
     delete_missing: bool = False,
@@ -80,38 +96,77 @@ def merge_orders(
     and cost as first loaded. Stored lines that staging no longer yields stay, unless `delete_missing`.
     A corrected line is newer than its staged original and is left alone. A month in which nothing but
     the update times would change is not rewritten, unless every line is to be `restamp`ed.
+
+    Fact rows are several times as wide as lines, so those of a large load are written where they are joined.
     """
-    rows, months = fact_rows(warehouse, matched, time_literal(run_time)), None
+    lines, headers, now, months = orders.lines.usable, orders.headers.usable, time_literal(run_time), None
+    is_small = fits_broadcast(lines)
+    rows = fact_rows(warehouse, match_orders(warehouse, lines, headers), now)
     if warehouse.has_rows(FACT_ORDER_LINE):
         stored, kept = warehouse.read(FACT_ORDER_LINE), LASTING_COLUMNS + (COST_COLUMNS if freeze_cost else ())
         if seen_deliveries(warehouse, FACT_ORDER_LINE):
-            rows = rows.join(stored.where(IS_CORRECTED).select(LINE_KEY), LINE_KEY, "left_anti")
+            corrected = save(key_set(stored.where(IS_CORRECTED), LINE_KEY))
+            lines = rows_outside_set(lines, corrected, LINE_KEY)
+            rows = fact_rows(warehouse, match_orders(warehouse, lines, headers), now)
+        yielded = rows_outside_set(lines.where(f"{ORDER_KEY} IS NOT NULL"), missing_orders, ORDER_KEY)
+        staying = save(key_set(stored.where(IS_CORRECTED) if delete_missing else stored, LINE_KEY, unless_in=yielded))
         if not restamp:
             uncorrected, ignored = stored.where(f"NOT {IS_CORRECTED}"), (*kept, "_dw_update_ts")
             months = partitions_changed_by(uncorrected, rows, LINE_KEY, "order_month", ignored, delete_missing)
             if not months:
                 warehouse.bookmark(FACT_ORDER_LINE, NO_INCREMENTS)
                 return 0
-            stored, rows = warehouse.read(FACT_ORDER_LINE, months), within_partitions(rows, FACT_ORDER_LINE, months)
-        corrected = f"stored.{IS_CORRECTED}"
-        rows = upsert(stored, rows, LINE_KEY, keep=kept, protected=corrected, delete_missing=delete_missing)
+            lines, headers = _orders_of(warehouse, months, lines, headers, save)
+            stored = warehouse.read(FACT_ORDER_LINE, months)
+        if is_small and fits_broadcast(stored):
+            rows = rows if months is None else within_partitions(rows, FACT_ORDER_LINE, months)
+            protected = f"stored.{IS_CORRECTED}"
+            rows = upsert(stored, rows, LINE_KEY, keep=kept, protected=protected, delete_missing=delete_missing)
+        else:
+            rows = _overwriting(warehouse, stored, kept, lines, headers, now)
+            if not staying.isEmpty():
+                rows = rows.unionByName(rows_in_set(stored, staying, LINE_KEY))
     notes = {"progress": NO_INCREMENTS, "details": touched_months(months, run_time)}
-    return warehouse.replace(FACT_ORDER_LINE, rows, partitions=months, **notes).rows_written
+    return warehouse.replace(FACT_ORDER_LINE, rows, partitions=months, regroup=is_small, **notes).rows_written
+
+
+def _orders_of(
+    warehouse: Warehouse, months: Partitions, lines: DataFrame, headers: DataFrame, save: Save
+) -> tuple[DataFrame, DataFrame]:
+    """Return the headers of some months, and at least their lines. A day outside the calendar has no month."""
+    days = warehouse.read(DIM_DATE).selectExpr("date AS order_date")
+    dated = link(headers.withColumn("order_date", F.expr("CAST(order_ts AS DATE)")), days, "order_date")
+    dated = dated.withColumn("order_month", month_start("order_date"))
+    headers = within_partitions(dated, FACT_ORDER_LINE, months).select(headers.columns)
+    if not fits_broadcast(lines) and fits_broadcast(wanted := save(key_set(headers, ORDER_KEY))):
+        lines = rows_in_set(lines, wanted, ORDER_KEY)
+    return lines, headers
+
+
+def _overwriting(
+    warehouse: Warehouse, stored: DataFrame, kept: Sequence[str], lines: DataFrame, headers: DataFrame, now: Column
+) -> DataFrame:
+    """Return the lines' rows as `upsert` leaves them. Of the stored rows, only the `kept` columns are shuffled."""
+    known = stored.selectExpr(LINE_KEY, "true AS _known", *(f"{name} AS _stored_{name}" for name in kept))
+    rows = fact_rows(warehouse, match_orders(warehouse, lines, headers, known), now, carry=known.columns[1:])
+    values = {name: F.expr(f"IF(_known, _stored_{name}, {name})") for name in kept}
+    return rows.withColumns(values).select(stored.columns)
 
 
 def store_orders(
     warehouse: Warehouse, orders: ScreenedOrders, run_time: datetime, save: Save, **merge_options: bool
 ) -> int:
     """Merge the usable orders and set the others aside. The rejects tables describe the latest load."""
-    matched, _ = in_parallel(
+    missing, _ = in_parallel(
         warehouse.spark,
-        partial(orders.match, warehouse, save),
+        lambda: orders.missing_orders(save),
         lambda: warehouse.replace(ORDER_HEADER_REJECTS, stamp_rejects(orders.headers.rejected(), run_time)),
     )
+    rejected = orders.rejected_lines(orders.unmatched(missing))
     return in_parallel(
         warehouse.spark,
-        lambda: merge_orders(warehouse, matched, run_time, **merge_options),
-        lambda: warehouse.replace(ORDER_LINE_REJECTS, stamp_rejects(orders.rejected_lines(matched), run_time)),
+        lambda: merge_orders(warehouse, orders, missing, run_time, save, **merge_options),
+        lambda: warehouse.replace(ORDER_LINE_REJECTS, stamp_rejects(rejected, run_time)),
     )[0]
 
 

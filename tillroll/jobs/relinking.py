@@ -45,7 +45,7 @@ def reload_fact_after_dim_changes(
     updates = [partial(catch_up, warehouse, tables, dimension, run_time) for dimension in (MENU, MEMBERS)]
     with scratch(spark) as save:
         orders, *_ = in_parallel(spark, lambda: screen_staged_orders(tables, save), *updates)
-        merge_orders(warehouse, orders.match(warehouse, save), run_time, restamp=True)
+        merge_orders(warehouse, orders, orders.missing_orders(save), run_time, save, restamp=True)
     after = _with_menu_valid_from(warehouse.read(FACT_ORDER_LINE), warehouse)
     return after.join(before, LINE_KEY, "left").selectExpr(
         LINE_KEY,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -63,11 +64,13 @@ def live_keys(warehouse: Warehouse, dimension: Dimension, *columns: str) -> Data
     return rows.select(dimension.key, dimension.surrogate_key, *columns)
 
 
-def match_orders(warehouse: Warehouse, lines: DataFrame, headers: DataFrame) -> DataFrame:
+def match_orders(
+    warehouse: Warehouse, lines: DataFrame, headers: DataFrame, known: DataFrame | None = None
+) -> DataFrame:
     """Give every usable line its order, linked to the stored dimensions as they are now, and `has_header`, 0 or 1.
 
-    This is a load's only join of lines to headers. Member, place and day are looked up on the headers,
-    which are several times fewer than the lines.
+    Member, place and day are looked up on the headers, which are several times fewer than the lines.
+    What is `known` of some lines, by their key, is added while they are still narrow.
     """
     hot_orders, (hot_members, hot_places) = in_parallel(
         warehouse.spark,
@@ -79,11 +82,18 @@ def match_orders(warehouse: Warehouse, lines: DataFrame, headers: DataFrame) ->
     orders = link(orders, live_keys(warehouse, MEMBERS), "customer_id", hot_members)
     orders = link(orders, live_keys(warehouse, PLACES), "location_id", hot_places)
     orders = link(orders, days, "order_date").drop("source_location_id", "source_order_date")
+    if known is not None:
+        lines = lines.join(known, LINE_KEY, "left")
     return lookup(lines, orders, ORDER_KEY, salt=hot_orders).fillna({HAS_HEADER: 0})
 
 
-def fact_rows(warehouse: Warehouse, matched: DataFrame, written_at: Column, is_correction: bool = False) -> DataFrame:
-    """Return a fact row for each matched line that has a header, costed by the menu as it is now."""
+def fact_rows(
+    warehouse: Warehouse, matched: DataFrame, written_at: Column, is_correction: bool = False, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Return a fact row for each matched line that has a header, costed by the menu as it is now.
+
+    The lines' `carry` columns follow those of the fact.
+    """
     sold = line_measures(matched.where(f"{HAS_HEADER} = 1"))
     delivery = written_at if is_correction else time_literal(None)
     added = {
@@ -94,7 +104,7 @@ def fact_rows(warehouse: Warehouse, matched: DataFrame, written_at: Column, is_c
         "_updated_by_delivery": delivery,
     }
     costed = with_items(sold, live_keys(warehouse, MENU, "cost_of_goods_usd"))
-    return costed.withColumns(added).selectExpr(*FACT_ORDER_LINE.columns)
+    return costed.withColumns(added).selectExpr(*FACT_ORDER_LINE.columns, *carry)
 
 
 def lines_without_header(matched: DataFrame) -> DataFrame:

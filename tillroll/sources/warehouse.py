@@ -52,6 +52,9 @@ FILE_BYTES = 128 << 20
 # A partition is written in blocks of this many consecutive keys.
 KEYS_PER_FILE = 1 << 21
 
+# At its fastest level, Zstandard still packs ids, times and amounts much tighter than Spark's default.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 class MissingTableError(LookupError):
     """A table was read before anything had been written to it."""
@@ -142,10 +145,15 @@ class Warehouse:
         partitions: Partitions | None = None,
         progress: Notes | None = None,
         details: Notes | None = None,
+        regroup: bool = True,
     ) -> Version:
-        """Replace the whole table, or only the named partitions, with `rows`."""
+        """Replace the whole table, or only the named partitions, with `rows`.
+
+        Rows that are evenly spread already need not `regroup` by partition. That saves a shuffle, and each task
+        writes a file for each partition that it holds.
+        """
         before = self.latest(table)
-        folders, count = self._write(table, rows, before)
+        folders, count = self._write(table, rows, before, regroup)
         if partitions is not None:
             if table.partition_by and (strays := {_partition_of(name) for name in folders} - set(partitions)):
                 raise ValueError(f"{table.name}: rows fall outside the partitions being replaced: {strays}")
@@ -259,22 +267,23 @@ class Warehouse:
             return reader.option("basePath", base).parquet(*paths).drop(WRITE_COLUMN)
         return reader.parquet(*paths)
 
-    def _write(self, table: Table, rows: DataFrame, before: Version) -> tuple[list[str], int]:
+    def _write(self, table: Table, rows: DataFrame, before: Version, regroup: bool = True) -> tuple[list[str], int]:
         """Write rows to a new folder; return the data folders made and the row count."""
         if missing := set(table.columns) - set(rows.columns):
             raise ValueError(f"rows for {table.name} lack the columns {sorted(missing)}")
         name = f"{WRITE_COLUMN}=v{before.number + 1:06d}-{uuid.uuid4().hex[:8]}"
         rows = rows.to(table.schema)
-        if table.partition_by:
+        if table.partition_by and regroup:
             # Each file gets a range of one partition's keys, in order, so that a large partition is spread over
             # many tasks and a later search for some keys skips most files and pages.
             block = F.shiftright(table.key, KEYS_PER_FILE.bit_length() - 1) if table.key else F.lit(0)
-            spread = rows.withColumn("_block", block).hint("rebalance", table.partition_by, "_block").drop("_block")
-            rows = spread.sortWithinPartitions(*filter(None, (table.partition_by, table.key)))
+            rows = rows.withColumn("_block", block).hint("rebalance", table.partition_by, "_block").drop("_block")
+        if table.partition_by:
+            rows = rows.sortWithinPartitions(*filter(None, (table.partition_by, table.key)))
         counter, folder = Observation(), Folder(self.spark, self.folder.path(f"{table.name}/{name}"))
         folder.create()
         self._own_folders[folder.root] = folder
-        writer = rows.observe(counter, F.expr("count(*) AS written")).write
+        writer = rows.observe(counter, F.expr("count(*) AS written")).write.options(**PARQUET_OPTIONS)
         writer.parquet(folder.root, mode="append", partitionBy=table.partition_by)
         count = counter.get["written"]
         logger.info("%s: %d rows loaded", table.name, count)
