@@ -14,7 +14,10 @@ from tillroll.jobs.corrections import upsert_fact_corrections
 from tillroll.jobs.dimensions import merge_staged
 from tillroll.jobs.fact import load_fact, open_star
 from tillroll.model.star import FACT_ORDER_LINE, ORDER_LINE_REJECTS
+from tillroll.operators.key_sets import key_set
+from tillroll.operators.merge import partitions_changed_by
 from tillroll.plans.dimensions import MENU
+from tillroll.session import local_rows
 from tillroll.sources.extract import Extract
 from tillroll.sources.warehouse import Warehouse
 
@@ -82,3 +85,17 @@ def test_a_large_merge_stores_what_a_small_one_does(spark, tmp_path):
     assert [(written, len(rows)) for written, rows in small] == [(9, 12), (4, 10)]
     with settings(spark, NO_BROADCAST):
         assert states("large") == small
+
+
+def test_changed_partitions_are_found_without_joining_the_rows(spark, monkeypatch):
+    schema = "id long, part string, value string"
+    stored = [(1, "same", "a"), (2, "same", "stays"), (3, "swapped", "a"), (4, "swapped", "b"), (5, "left", "a")]
+    stored = local_rows(spark, [*stored, (6, None, "a"), (7, "deleted", "a")], schema)
+    incoming = [(1, "same", "a"), (3, "swapped", "b"), (4, "swapped", "a"), (5, "entered", "a"), (6, None, None)]
+    plans, collect = [], type(stored).collect
+    monkeypatch.setattr(type(stored), "collect", lambda rows: plans.append(rows) or collect(rows))
+    staying = key_set(stored.where("id = 2"), "id")
+    changed = partitions_changed_by(stored, local_rows(spark, incoming, schema), "id", "part", [], staying)
+    assert changed == {"swapped", "left", "entered", "deleted", None}
+    (comparison,) = (plan_of(rows) for rows in plans if rows.columns == ["part"])
+    assert not re.search(r"Join\S* \[id#", comparison)

@@ -111,8 +111,7 @@ def merge_orders(
         yielded = rows_outside_set(lines.where(f"{ORDER_KEY} IS NOT NULL"), missing_orders, ORDER_KEY)
         staying = save(key_set(stored.where(IS_CORRECTED) if delete_missing else stored, LINE_KEY, unless_in=yielded))
         if not restamp:
-            uncorrected, ignored = stored.where(f"NOT {IS_CORRECTED}"), (*kept, "_dw_update_ts")
-            months = partitions_changed_by(uncorrected, rows, LINE_KEY, "order_month", ignored, delete_missing)
+            months = partitions_changed_by(stored, rows, LINE_KEY, "order_month", (*kept, "_dw_update_ts"), staying)
             if not months:
                 warehouse.bookmark(FACT_ORDER_LINE, NO_INCREMENTS)
                 return 0

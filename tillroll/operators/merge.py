@@ -7,6 +7,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.key_sets import rows_outside_set
+
 
 def upsert(
     stored: DataFrame,
@@ -35,23 +37,21 @@ def upsert(
 
 
 def partitions_changed_by(
-    stored: DataFrame, incoming: DataFrame, key: str, partition: str, ignore: Collection[str], delete_missing: bool
+    stored: DataFrame, incoming: DataFrame, key: str, partition: str, ignore: Collection[str], staying: DataFrame
 ) -> set[str | None]:
     """Name the partitions in which an upsert would add, remove or alter a row in other than the `ignore` columns.
 
-    Only keys, partitions and 64-bit hashes of the rows are shuffled.
+    `staying` is the key set of the stored rows that are not among the incoming ones and are not to be deleted.
+    Only each partition's row count and the sums of the two halves of its rows' 64-bit hashes are compared.
     """
     compared = [name for name in stored.columns if name not in ignore]
     # The hash skips nulls, so it is also told where they are.
-    digest = F.xxhash64(*compared, *map(F.isnull, compared))
-    old, new = (
-        rows.select(key, F.col(partition).alias(f"{side}_partition"), digest.alias(side))
-        for side, rows in (("old", stored), ("new", incoming))
-    )
-    differing = old.join(new, key, "full" if delete_missing else "right").where("old IS DISTINCT FROM new")
-    sides = differing.selectExpr("stack(2, old, old_partition, new, new_partition) AS (digest, value)")
-    named = sides.where("digest IS NOT NULL").selectExpr("CAST(value AS STRING)").distinct()
-    return {value for (value,) in named.collect()}
+    digest = F.xxhash64(*compared, *map(F.isnull, compared)).alias("digest")
+    old = rows_outside_set(stored.select(key, partition, digest, F.lit(-1).alias("sign")), staying, key)
+    both = old.union(incoming.select(key, partition, digest, F.lit(1)))
+    terms = ("sign", "sign * shiftright(digest, 32)", "sign * shiftright(shiftleft(digest, 32), 32)")
+    balances = both.groupBy(partition).agg(F.expr(" OR ".join(f"sum({term}) != 0" for term in terms)).alias("differs"))
+    return {value for (value,) in balances.where("differs").selectExpr(f"CAST({partition} AS STRING)").collect()}
 
 
 def replace_rows(stored: DataFrame, replacements: DataFrame, key: str) -> DataFrame:
