@@ -7,12 +7,15 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.rows import delivery, header, item, line, write_shop
 from tests.support import settings, values
 from tillroll.jobs.corrections import upsert_fact_corrections
 from tillroll.jobs.dimensions import merge_staged
 from tillroll.jobs.fact import load_fact, open_star
+from tillroll.jobs.periods import delete_orders
+from tillroll.model.raw import RAW_ORDER_DETAIL, RAW_ORDER_HEADER
 from tillroll.model.star import FACT_ORDER_LINE, ORDER_LINE_REJECTS
 from tillroll.operators.key_sets import key_set
 from tillroll.operators.merge import partitions_changed_by
@@ -99,3 +102,14 @@ def test_changed_partitions_are_found_without_joining_the_rows(spark, monkeypatc
     assert changed == {"swapped", "left", "entered", "deleted", None}
     (comparison,) = (plan_of(rows) for rows in plans if rows.columns == ["part"])
     assert not re.search(r"Join\S* \[id#", comparison)
+
+
+def test_deleting_more_orders_than_a_broadcast_could_list_shuffles_no_lines(spark, source, warehouse, write_plans):
+    lines = [line(1, 7), line(2, 19_999), line(3, 20_000), line(4, None)]
+    tables = Extract(spark, write_shop(source, headers=[header(key) for key in range(20_001)], lines=lines))
+    for table in (RAW_ORDER_HEADER, RAW_ORDER_DETAIL):
+        warehouse.replace(table, tables.read(table))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        delete_orders(warehouse, F.expr("order_id < 20000"))
+    assert "hashpartitioning" not in write_plans[RAW_ORDER_DETAIL.name]
+    assert values(warehouse.read(RAW_ORDER_DETAIL), "order_detail_id") == [3, 4]

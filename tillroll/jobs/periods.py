@@ -18,9 +18,8 @@ from tillroll.model.reporting import RPT_MONTHLY_MENU_SALES
 from tillroll.model.staging import STG_ORDER_DETAIL, STG_ORDER_HEADER
 from tillroll.model.star import FACT_ORDER_LINE, SALE_COLUMNS
 from tillroll.model.table import Table
-from tillroll.operators.joins import lookup
-from tillroll.plans.fact import order_salt
-from tillroll.session import in_parallel, union_all
+from tillroll.operators.key_sets import key_set, rows_outside_set
+from tillroll.session import in_parallel, scratch, union_all
 from tillroll.sources.extract import open_tables
 from tillroll.sources.warehouse import Warehouse
 
@@ -42,8 +41,9 @@ def delete_orders(warehouse: Warehouse, condition: Column) -> None:
     The lines go first: a restart needs the headers to find them.
     """
     headers, lines = warehouse.read(RAW_ORDER_HEADER), warehouse.read(RAW_ORDER_DETAIL)
-    order_ids = headers.where(condition).select("order_id").distinct()
-    warehouse.replace(RAW_ORDER_DETAIL, lookup(lines, order_ids, "order_id", "left_anti", order_salt(lines)))
+    with scratch(warehouse.spark) as save:
+        order_ids = save(key_set(headers.where(condition), "order_id"))
+        warehouse.replace(RAW_ORDER_DETAIL, rows_outside_set(lines, order_ids, "order_id"))
     warehouse.replace(RAW_ORDER_HEADER, headers.where(~condition.eqNullSafe(True)))
 
 
