@@ -113,3 +113,11 @@ def test_deleting_more_orders_than_a_broadcast_could_list_shuffles_no_lines(spar
         delete_orders(warehouse, F.expr("order_id < 20000"))
     assert "hashpartitioning" not in write_plans[RAW_ORDER_DETAIL.name]
     assert values(warehouse.read(RAW_ORDER_DETAIL), "order_detail_id") == [3, 4]
+
+
+def test_corrections_do_not_regroup_the_months_that_they_rewrite(spark, source, warehouse, write_plans):
+    extract = write_shop(source, lines=[line(1), line(2)], corrections=delivery(SECOND_DAY, line(2, quantity=3)))
+    with settings(spark, NO_BROADCAST):
+        fact = upsert_fact_corrections(spark, extract, warehouse.root)
+    assert "REBALANCE" not in write_plans[FACT_ORDER_LINE.name]
+    assert values(fact, "order_detail_id", "quantity") == [(1, 1), (2, 3)]

@@ -22,6 +22,7 @@ from tillroll.model.star import CORRECTION_REJECTS, FACT_COLUMNS, FACT_ORDER_LIN
 from tillroll.operators.joins import rows_with_keys
 from tillroll.operators.merge import replace_rows
 from tillroll.operators.screening import Screening
+from tillroll.operators.sizes import fits_broadcast
 from tillroll.plans.fact import LINE_KEY, ORDER_KEY, fact_rows
 from tillroll.plans.staging import clean, staged_rows
 from tillroll.session import in_parallel, local_rows, scratch
@@ -117,9 +118,12 @@ def _merge(warehouse: Warehouse, all_headers: DataFrame, lines: DataFrame, pendi
             lambda: set_aside(warehouse, CORRECTION_REJECTS, lambda: orders.rejected_lines(matched), pending.times),
         )
         outcomes, touched = _summarise(writes, pending)
-        rows = replace_rows(warehouse.read(FACT_ORDER_LINE, touched), writes.where("is_result"), LINE_KEY)
+        months = warehouse.read(FACT_ORDER_LINE, touched)
+        rows = replace_rows(months, writes.where("is_result"), LINE_KEY)
         details = {"outcomes": outcomes, "touched": {month: moment for month, moment in touched.items() if month}}
-        warehouse.replace(FACT_ORDER_LINE, rows, partitions=touched, progress=pending.progress, details=details)
+        notes = {"progress": pending.progress, "details": details}
+        # The stored lines lie by month already, so large months are rewritten by the tasks that read them.
+        warehouse.replace(FACT_ORDER_LINE, rows, partitions=touched, regroup=fits_broadcast(months), **notes)
     for delivery, counts in sorted(outcomes.items()):
         logger.info("corrections of %s: %s", delivery, counts)
 
