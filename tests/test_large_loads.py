@@ -19,6 +19,7 @@ from tillroll.model.raw import RAW_ORDER_DETAIL, RAW_ORDER_HEADER
 from tillroll.model.star import FACT_ORDER_LINE, ORDER_LINE_REJECTS
 from tillroll.operators.key_sets import key_set
 from tillroll.operators.merge import partitions_changed_by
+from tillroll.operators.repeats import split_off_repeats
 from tillroll.plans.dimensions import MENU
 from tillroll.session import local_rows
 from tillroll.sources.extract import Extract
@@ -121,3 +122,10 @@ def test_corrections_do_not_regroup_the_months_that_they_rewrite(spark, source,
         fact = upsert_fact_corrections(spark, extract, warehouse.root)
     assert "REBALANCE" not in write_plans[FACT_ORDER_LINE.name]
     assert values(fact, "order_detail_id", "quantity") == [(1, 1), (2, 3)]
+
+
+def test_a_broadcast_search_for_repeats_looks_only_at_the_keys(spark):
+    rows = spark.range(2_000_000).selectExpr("nullif(greatest(id, 1), 9) AS key", "string(id) AS value")
+    _, doubtful = split_off_repeats(rows, "key")
+    assert "xxhash64" not in plan_of(doubtful)
+    assert values(doubtful) == [(1, "0"), (1, "1"), (None, "9")]

@@ -24,8 +24,9 @@ def split_off_repeats(
     if fits_broadcast(rows):
         return rows.limit(0), rows
     suspects = save(suspect_keys(rows, key, within))
-    marked = _marked(rows, suspects, key, within)
-    if reused and not fits_broadcast(suspects):
+    shuffled = not fits_broadcast(suspects)
+    marked = _marked(rows, suspects, key, within, shuffled)
+    if reused and shuffled:
         marked = save(marked, split_by=DOUBTFUL)
         return marked.where(f"{DOUBTFUL} = 0").drop(DOUBTFUL), marked.where(f"{DOUBTFUL} = 1").drop(DOUBTFUL)
     unique = rows.dropna(subset=[key, *within]).join(suspects, [key, *within], "left_anti").select(rows.columns)
@@ -33,10 +34,14 @@ def split_off_repeats(
     return unique, save(doubtful) if reused else doubtful
 
 
-def _marked(rows: DataFrame, suspects: DataFrame, key: str, within: Sequence[str]) -> DataFrame:
-    """Flag the rows of suspect keys. Rows without a key are flagged anyway, so their content may spread them out."""
+def _marked(rows: DataFrame, suspects: DataFrame, key: str, within: Sequence[str], shuffled: bool) -> DataFrame:
+    """Flag the rows of suspect keys. Rows without a key are flagged anyway, so their content may spread them out.
+
+    That makes Spark work out every column of every row, and so is done only if the rows are `shuffled`.
+    """
     listed = suspects.toDF(*(f"suspect_{name}" for name in suspects.columns))
-    matches = [F.coalesce(key, F.xxhash64(*rows.columns)) == F.col(f"suspect_{key}")]
+    probe = F.coalesce(key, F.xxhash64(*rows.columns)) if shuffled else F.col(key)
+    matches = [probe == F.col(f"suspect_{key}")]
     matches += [F.col(name) == F.col(f"suspect_{name}") for name in within]
     doubts = [f"suspect_{key} IS NOT NULL", *(f"{name} IS NULL" for name in (key, *within))]
     return rows.join(listed, matches, "left").selectExpr(*rows.columns, f"INT({' OR '.join(doubts)}) AS {DOUBTFUL}")
