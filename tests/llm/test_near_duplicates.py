@@ -9,6 +9,7 @@ import pytest
 from tests.llm.brute_force import linked_groups, windows, words
 from tests.llm.corpus import assert_rows, documents, edited, frame, prose
 from tillroll.llm import near_duplicates
+from tillroll.llm.crowded_buckets import thin_buckets
 from tillroll.llm.hamming_join import mixed_buckets, pairs_across_groups, shared_buckets
 from tillroll.llm.near_duplicates import Settings, drop_near_duplicates, find_near_duplicates
 from tillroll.llm.queries import near_duplicate_components
@@ -79,6 +80,22 @@ def test_thinning_alone_keeps_links_at_exactly_the_threshold(spark, monkeypatch)
     assert components(spark, texts, Settings(crowded_nodes=0)) == [0, 0, 2, 3, 4, 4, 6, 7, 7, 9]
 
 
+def test_thinning_looks_the_crowded_buckets_up_once(spark):
+    buckets = local_rows(spark, [(key, node) for key in (1, 2) for node in range(3)], "key long, node long")
+    crowded = keep(local_rows(spark, [(1,)], "key long"))
+    nodes = local_rows(spark, [(0, 0, 21), (1, 1, 21), (2, 2, 80)], "node long, group long, n_shingles long")
+    texts = local_rows(spark, enumerate(map(str.encode, with_tails("a", 24, [1, 1, 60]))), "node long, text binary")
+    readers = []
+
+    def save(rows):
+        readers.append(set(crowded.inputFiles()) <= set(rows.inputFiles()))
+        return keep(rows)
+
+    thinned, _ = thin_buckets(buckets, crowded, nodes, texts, 5, 75, save)
+    assert_rows(thinned, [(1, 0), (1, 1), (2, 0), (2, 1), (2, 2)])
+    assert sum(readers) == 1
+
+
 @pytest.mark.parametrize("scheme", [Scheme(2, 3, 4, 0), Scheme(1, 2, 8, 1), Scheme(2, 2, 6, 2)])
 def test_the_join_returns_each_pair_within_the_radius_once(spark, scheme):
     chance, shape = np.random.default_rng(0), (150, scheme.symbols)
