@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -13,15 +14,17 @@ from tests.rows import delivery, header, item, line, write_shop
 from tests.support import settings, values
 from tillroll.jobs.corrections import upsert_fact_corrections
 from tillroll.jobs.dimensions import merge_staged
-from tillroll.jobs.fact import load_fact, open_star
+from tillroll.jobs.fact import load_fact, open_star, screen_staged_orders
 from tillroll.jobs.periods import delete_orders
 from tillroll.model.raw import RAW_ORDER_DETAIL, RAW_ORDER_HEADER
+from tillroll.model.reporting import RPT_MONTHLY_MENU_SALES
 from tillroll.model.star import FACT_ORDER_LINE, ORDER_LINE_REJECTS
-from tillroll.operators.key_sets import key_set
+from tillroll.operators.key_sets import key_set, rows_in_set_or_keyless, rows_outside_set
 from tillroll.operators.merge import partitions_changed_by
 from tillroll.operators.repeats import split_off_repeats
 from tillroll.plans.dimensions import MENU
-from tillroll.session import local_rows
+from tillroll.plans.fact import fact_digests
+from tillroll.session import keep, local_rows, union_all
 from tillroll.sources.extract import Extract
 from tillroll.sources.warehouse import Warehouse
 
@@ -129,3 +132,62 @@ def test_a_broadcast_search_for_repeats_looks_only_at_the_keys(spark):
     _, doubtful = split_off_repeats(rows, "key")
     assert "xxhash64" not in plan_of(doubtful)
     assert values(doubtful) == [(1, "0"), (1, "1"), (None, "9")]
+
+
+@pytest.mark.parametrize(("limit", "scans"), [("10m", 1), ("-1", 2)])
+def test_a_broadcast_set_filters_rows_with_and_without_a_key_in_one_scan(spark, limit, scans):
+    rows = keep(local_rows(spark, zip([-1, 1, 1, 2, 65, None, None]), "id long"))
+    keys = keep(key_set(rows.where("id < 2"), "id"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        for select, expected in ((rows_outside_set, [2, 65]), (rows_in_set_or_keyless, [-1, 1, 1])):
+            found = select(rows, keys, "id")
+            assert plan_of(found).count("FileScan parquet [id#") == scans
+            assert values(found, "id") == [*expected, None, None]
+
+
+def test_a_large_load_sorts_neither_orders_by_member_or_place_nor_lines_by_key(spark, source, warehouse, write_plans):
+    with settings(spark, NO_BROADCAST):
+        open_star(Extract(spark, write_shop(source)), warehouse.root)
+    sorts = " ".join(re.findall(r"Sort \[.*", write_plans[FACT_ORDER_LINE.name]))
+    assert "order_month" in sorts and not re.search("customer_id|location_id|order_detail_id", sorts)
+
+
+def test_a_merge_looks_for_changes_without_building_whole_fact_rows(spark, source, warehouse, monkeypatch):
+    tables, plans = Extract(spark, write_shop(source)), []
+
+    def recorded(stored, incoming, *arguments):
+        plans.append(plan_of(incoming))
+        return partitions_changed_by(stored, incoming, *arguments)
+
+    open_star(tables, warehouse.root)
+    monkeypatch.setattr("tillroll.jobs.fact.partitions_changed_by", recorded)
+    with settings(spark, NO_BROADCAST):
+        assert load_fact(warehouse, tables, SECOND_DAY) == 0
+    after_the_join, _ = re.split(r"Join\S* \[order_id#", plans[0])
+    assert not re.search("unit_price|order_total", after_the_join)
+
+
+def test_the_digests_notice_a_change_in_every_column_that_is_not_ignored(spark, source, warehouse):
+    tables = Extract(spark, write_shop(source))
+    stored, orders = open_star(tables, warehouse.root).read(FACT_ORDER_LINE), screen_staged_orders(tables, keep)
+    ignored = ["order_id", "cogs_amount", "_dw_load_ts", "_dw_update_ts", "_inserted_by_delivery"]
+    altered = union_all(
+        stored.withColumn(name, F.expr(f"IF({name} IS NULL, CAST('2020' AS {kind}), NULL)"))
+        for name, kind in stored.dtypes
+    )
+    old, (new,) = map(values, fact_digests(warehouse, altered, orders.lines.usable, orders.headers.usable, ignored))
+    assert (len(old), old.count(new)) == (len(stored.columns), len(ignored))
+
+
+def test_the_report_sums_lines_as_whole_cents_without_labels_and_stays_exact(spark, source, warehouse):
+    prices = ["99999999.99", "99999999.99", "0.07", "-0.29", None]
+    lines = [*(line(key, 1, price) for key, price in enumerate(prices)), line(9, 2, None)]
+    extract = write_shop(source, headers=[header(1), header(2, datetime(2022, 4, 1))], lines=lines)
+    open_star(Extract(spark, extract), warehouse.root).create(RPT_MONTHLY_MENU_SALES)
+    report = warehouse.read(RPT_MONTHLY_MENU_SALES)
+    (first_sum,) = re.findall(r"keys=.*dim_location_sk#.*partial_sum.*", plan_of(report))
+    assert not re.search(r"quarter|month_name|sum\(line_price", first_sum)
+    assert values(report, "quarter", "month_name", "total_revenue") == [
+        ("Q1", "March", Decimal("199999999.76")),
+        ("Q2", "April", None),
+    ]

@@ -43,12 +43,20 @@ def seconds_between(start: str, end: str) -> Column:
     return F.expr(f"CAST(CAST({end} - {start} AS DECIMAL(18, 6)) AS DOUBLE)")
 
 
+def quarter_sql(day: str) -> str:
+    return f"concat('Q', quarter({day}))"
+
+
+def month_name_sql(day: str) -> str:
+    return f"date_format({day}, 'MMMM')"
+
+
 def month_attributes(day: str) -> dict[str, Column]:
     """The calendar columns that all days of a month share."""
     return {
         "year": F.expr(f"year({day})"),
-        "quarter": F.expr(f"concat('Q', quarter({day}))"),
-        "month_name": F.expr(f"date_format({day}, 'MMMM')"),
+        "quarter": F.expr(quarter_sql(day)),
+        "month_name": F.expr(month_name_sql(day)),
         "month_start_date": month_start(day),
     }
 

@@ -16,7 +16,7 @@ from tillroll.model.raw import DEFAULT_RUN_TIME
 from tillroll.model.staging import STG_ORDER_DETAIL, STG_ORDER_HEADER
 from tillroll.model.star import DIM_DATE, FACT_COLUMNS, FACT_ORDER_LINE, ORDER_HEADER_REJECTS, ORDER_LINE_REJECTS
 from tillroll.operators.joins import link
-from tillroll.operators.key_sets import key_set, rows_in_set, rows_outside_set
+from tillroll.operators.key_sets import key_set, rows_in_set, rows_in_set_or_keyless, rows_outside_set
 from tillroll.operators.merge import partitions_changed_by, upsert
 from tillroll.operators.screening import Screening
 from tillroll.operators.sizes import fits_broadcast
@@ -24,6 +24,7 @@ from tillroll.plans.fact import (
     HAS_HEADER,
     LINE_KEY,
     ORDER_KEY,
+    fact_digests,
     fact_rows,
     lines_without_header,
     match_orders,
@@ -60,9 +61,7 @@ class ScreenedOrders:
 
     def unmatched(self, missing_orders: DataFrame) -> DataFrame:
         """Return the lines that `match` finds no header for, without joining the others."""
-        lines = self.lines.usable
-        orphans = rows_in_set(lines, missing_orders, ORDER_KEY).union(lines.where(f"{ORDER_KEY} IS NULL"))
-        return orphans.withColumn(HAS_HEADER, F.lit(0))
+        return rows_in_set_or_keyless(self.lines.usable, missing_orders, ORDER_KEY).withColumn(HAS_HEADER, F.lit(0))
 
     def rejected_lines(self, matched: DataFrame) -> DataFrame:
         """Return the lines that stay out of the fact, for their own sake or for want of a header."""
@@ -101,30 +100,31 @@ def merge_orders(
     """
     lines, headers, now, months = orders.lines.usable, orders.headers.usable, time_literal(run_time), None
     is_small = fits_broadcast(lines)
-    rows = fact_rows(warehouse, match_orders(warehouse, lines, headers), now)
     if warehouse.has_rows(FACT_ORDER_LINE):
         stored, kept = warehouse.read(FACT_ORDER_LINE), LASTING_COLUMNS + (COST_COLUMNS if freeze_cost else ())
         if seen_deliveries(warehouse, FACT_ORDER_LINE):
             corrected = save(key_set(stored.where(IS_CORRECTED), LINE_KEY))
             lines = rows_outside_set(lines, corrected, LINE_KEY)
-            rows = fact_rows(warehouse, match_orders(warehouse, lines, headers), now)
         yielded = rows_outside_set(lines.where(f"{ORDER_KEY} IS NOT NULL"), missing_orders, ORDER_KEY)
         staying = save(key_set(stored.where(IS_CORRECTED) if delete_missing else stored, LINE_KEY, unless_in=yielded))
         if not restamp:
-            months = partitions_changed_by(stored, rows, LINE_KEY, "order_month", (*kept, "_dw_update_ts"), staying)
+            digests = fact_digests(warehouse, stored, lines, headers, ignore=(*kept, "_dw_update_ts"))
+            months = partitions_changed_by(*digests, LINE_KEY, "order_month", (), staying)
             if not months:
                 warehouse.bookmark(FACT_ORDER_LINE, NO_INCREMENTS)
                 return 0
             lines, headers = _orders_of(warehouse, months, lines, headers, save)
             stored = warehouse.read(FACT_ORDER_LINE, months)
         if is_small and fits_broadcast(stored):
-            rows = rows if months is None else within_partitions(rows, FACT_ORDER_LINE, months)
+            rows = fact_rows(warehouse, match_orders(warehouse, lines, headers), now)
             protected = f"stored.{IS_CORRECTED}"
             rows = upsert(stored, rows, LINE_KEY, keep=kept, protected=protected, delete_missing=delete_missing)
         else:
             rows = _overwriting(warehouse, stored, kept, lines, headers, now)
             if not staying.isEmpty():
                 rows = rows.unionByName(rows_in_set(stored, staying, LINE_KEY))
+    else:
+        rows = fact_rows(warehouse, match_orders(warehouse, lines, headers), now)
     notes = {"progress": NO_INCREMENTS, "details": touched_months(months, run_time)}
     return warehouse.replace(FACT_ORDER_LINE, rows, partitions=months, regroup=is_small, **notes).rows_written
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tillroll.functions.money import ratio_sql
+from tillroll.functions.times import month_name_sql, quarter_sql
 from tillroll.model.star import DIM_DATE, DIM_LOCATION, DIM_MENU
 from tillroll.model.table import BIGINT, BOOLEAN, DOUBLE, TEXT, TIMESTAMP, TOTAL, Table, View, column
 from tillroll.model.tags import SALES_TAGS
@@ -14,24 +15,32 @@ ITEM_LABELS = ("menu_item_name", "item_category", "item_subcategory", "truck_bra
 
 # Lines are summed by their keys before they meet the places, so the fact is never shuffled by place.
 # Matching the month as well as the day lets a filter on the calendar skip months of the fact.
+# Until the rows are few they carry no labels, and amounts as whole cents: Spark is slow to sum over 18 digits.
 MONTHLY_MENU_SALES_SQL = f"""
 SELECT *,
        CAST(total_revenue - total_cogs AS DECIMAL(20, 2)) AS total_margin,
        {ratio_sql("total_revenue - total_cogs", "total_revenue", per=100)} AS margin_pct
 FROM (
-    SELECT sold.year, sold.quarter, sold.month_name, sold.month_start_date, place.city, place.country,
+    SELECT sold.year, {quarter_sql("sold.month_start_date")} AS quarter,
+           {month_name_sql("sold.month_start_date")} AS month_name, sold.month_start_date, sold.city, sold.country,
            item.menu_item_name, item.item_category, item.item_subcategory, item.truck_brand_name,
            sum(sold.quantity) AS total_quantity_sold,
-           CAST(sum(sold.revenue) AS DECIMAL(20, 2)) AS total_revenue,
-           CAST(sum(sold.cogs) AS DECIMAL(20, 2)) AS total_cogs
+           CAST(sum(sold.revenue_cents * 0.01) AS DECIMAL(20, 2)) AS total_revenue,
+           CAST(sum(sold.cogs_cents * 0.01) AS DECIMAL(20, 2)) AS total_cogs
     FROM (
-        SELECT day.year, day.quarter, day.month_name, day.month_start_date, line.dim_location_sk, line.dim_menu_sk,
-               sum(line.quantity) AS quantity, sum(line.line_price) AS revenue, sum(line.cogs_amount) AS cogs
-        FROM {{fact_order_line}} line
-        JOIN {{dim_date}} day ON day.dim_date_sk = line.dim_date_sk AND day.month_start_date = line.order_month
+        SELECT year, month_start_date, place.city, place.country, dim_menu_sk,
+               sum(quantity) AS quantity, sum(revenue_cents) AS revenue_cents, sum(cogs_cents) AS cogs_cents
+        FROM (
+            SELECT day.year, day.month_start_date, line.dim_location_sk, line.dim_menu_sk,
+                   sum(line.quantity) AS quantity, sum(BIGINT(line.line_price * 100)) AS revenue_cents,
+                   sum(BIGINT(line.cogs_amount * 100)) AS cogs_cents
+            FROM {{fact_order_line}} line
+            JOIN {{dim_date}} day ON day.dim_date_sk = line.dim_date_sk AND day.month_start_date = line.order_month
+            GROUP BY ALL
+        )
+        JOIN {{dim_location}} place USING (dim_location_sk)
         GROUP BY ALL
     ) sold
-    JOIN {{dim_location}} place USING (dim_location_sk)
     JOIN {{dim_menu}} item USING (dim_menu_sk)
     GROUP BY ALL
 )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import splittable
+from tillroll.operators.sizes import fits_broadcast
 
 
 def key_set(rows: DataFrame, key: str, unless_in: DataFrame | None = None) -> DataFrame:
@@ -23,14 +24,23 @@ def key_set(rows: DataFrame, key: str, unless_in: DataFrame | None = None) -> Da
 
 
 def rows_in_set(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    return _filtered(rows, keys, key, "left_semi")
+    return _filtered(rows.where(f"{key} IS NOT NULL"), keys, key, "left_semi")
+
+
+def rows_in_set_or_keyless(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Return the rows whose key is in the set or null, in one scan if the set can be broadcast."""
+    if fits_broadcast(keys):
+        return _filtered(rows, keys, key, "left").where(f"_block IS NOT NULL OR {key} IS NULL").select(rows.columns)
+    return rows_in_set(rows, keys, key).union(rows.where(f"{key} IS NULL"))
 
 
 def rows_outside_set(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Return the rows whose key is not in the set. Those without a key go around the join, which they would skew."""
-    return _filtered(rows, keys, key, "left_anti").union(rows.where(f"{key} IS NULL"))
+    """Return the rows whose key is not in the set. Those without a key go around a shuffle, which they would skew."""
+    if fits_broadcast(keys):
+        return _filtered(rows, keys, key, "left_anti")
+    return _filtered(rows.where(f"{key} IS NOT NULL"), keys, key, "left_anti").union(rows.where(f"{key} IS NULL"))
 
 
 def _filtered(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
     is_member = F.expr(f"shiftright({key}, 6) = _block AND getbit(_bits, INT({key} & 63)) = 1")
-    return rows.where(f"{key} IS NOT NULL").join(splittable(keys, "_block"), is_member, how)
+    return rows.join(splittable(keys, "_block"), is_member, how)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.key_sets import rows_outside_set
@@ -36,6 +36,11 @@ def upsert(
     return both.selectExpr(*map(value, stored.columns))
 
 
+def digest_of(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of the columns' values. The hash skips nulls, so it is also told where they are."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def partitions_changed_by(
     stored: DataFrame, incoming: DataFrame, key: str, partition: str, ignore: Collection[str], staying: DataFrame
 ) -> set[str | None]:
@@ -44,9 +49,7 @@ def partitions_changed_by(
     `staying` is the key set of the stored rows that are not among the incoming ones and are not to be deleted.
     Only each partition's row count and the sums of the two halves of its rows' 64-bit hashes are compared.
     """
-    compared = [name for name in stored.columns if name not in ignore]
-    # The hash skips nulls, so it is also told where they are.
-    digest = F.xxhash64(*compared, *map(F.isnull, compared)).alias("digest")
+    digest = digest_of([name for name in stored.columns if name not in ignore]).alias("digest")
     old = rows_outside_set(stored.select(key, partition, digest, F.lit(-1).alias("sign")), staying, key)
     both = old.union(incoming.select(key, partition, digest, F.lit(1)))
     terms = ("sign", "sign * shiftright(digest, 32)", "sign * shiftright(shiftleft(digest, 32), 32)")

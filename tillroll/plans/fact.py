@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +12,10 @@ from tillroll.functions.money import cost_of_goods
 from tillroll.functions.times import month_start, time_literal
 from tillroll.model.star import DIM_DATE, FACT_ORDER_LINE
 from tillroll.operators.joins import link, lookup
+from tillroll.operators.merge import digest_of
 from tillroll.operators.salting import Salt, salt_for, salts_for
 from tillroll.operators.screening import REASON
+from tillroll.operators.sizes import fits_broadcast
 from tillroll.plans.dimensions import MEMBERS, MENU, PLACES, Dimension
 from tillroll.session import in_parallel
 from tillroll.sources.warehouse import Notes, Partitions, Warehouse
@@ -37,6 +39,18 @@ ORDER_COLUMNS = (
     "order_total",
 )
 
+# The fact's columns that are copied from the order, and those that link the order to its member, place and day.
+ORDER_VALUES = tuple(name for name in ORDER_COLUMNS if name not in (ORDER_KEY, "location_id", "customer_id"))
+ORDER_LINKS = (
+    "source_customer_id",
+    "customer_id",
+    "dim_customer_sk",
+    "location_id",
+    "dim_location_sk",
+    "order_date",
+    "dim_date_sk",
+)
+
 
 def line_measures(lines: DataFrame) -> DataFrame:
     """Give staged lines' amounts the names that they have in the fact."""
@@ -72,19 +86,25 @@ def match_orders(
     Member, place and day are looked up on the headers, which are several times fewer than the lines.
     What is `known` of some lines, by their key, is added while they are still narrow.
     """
-    hot_orders, (hot_members, hot_places) = in_parallel(
-        warehouse.spark,
-        lambda: order_salt(lines),
-        lambda: salts_for(headers, ["customer_id", "location_id"], ORDER_KEY),
+    hot_orders, orders = in_parallel(
+        warehouse.spark, lambda: order_salt(lines), lambda: _linked_orders(warehouse, headers, *ORDER_VALUES)
     )
-    days = warehouse.read(DIM_DATE).selectExpr("date AS order_date", "dim_date_sk")
-    orders = headers.selectExpr(*ORDER_COLUMNS, "CAST(order_ts AS DATE) AS order_date", f"1 AS {HAS_HEADER}")
-    orders = link(orders, live_keys(warehouse, MEMBERS), "customer_id", hot_members)
-    orders = link(orders, live_keys(warehouse, PLACES), "location_id", hot_places)
-    orders = link(orders, days, "order_date").drop("source_location_id", "source_order_date")
     if known is not None:
         lines = lines.join(known, LINE_KEY, "left")
-    return lookup(lines, orders, ORDER_KEY, salt=hot_orders).fillna({HAS_HEADER: 0})
+    return lookup(lines, orders.withColumn(HAS_HEADER, F.lit(1)), ORDER_KEY, salt=hot_orders).fillna({HAS_HEADER: 0})
+
+
+def _linked_orders(warehouse: Warehouse, headers: DataFrame, *values: Column | str) -> DataFrame:
+    """Return each order's key, the given `values` of its header and its `ORDER_LINKS`."""
+    hot_members, hot_places = salts_for(headers, ["customer_id", "location_id"], ORDER_KEY)
+    day = F.expr("CAST(order_ts AS DATE) AS order_date")
+    orders = headers.select(ORDER_KEY, "location_id", "customer_id", day, *values)
+    for dimension, salt in ((MEMBERS, hot_members), (PLACES, hot_places)):
+        keys = live_keys(warehouse, dimension)
+        # A task's share of these pairs of numbers is small, so it is hashed and the orders need no sorting.
+        orders = link(orders, keys if fits_broadcast(keys) else keys.hint("shuffle_hash"), dimension.key, salt)
+    days = warehouse.read(DIM_DATE).selectExpr("date AS order_date", "dim_date_sk")
+    return link(orders, days, "order_date").drop("source_location_id", "source_order_date")
 
 
 def fact_rows(
@@ -107,6 +127,29 @@ def fact_rows(
     return costed.withColumns(added).selectExpr(*FACT_ORDER_LINE.columns, *carry)
 
 
+def fact_digests(
+    warehouse: Warehouse, stored: DataFrame, lines: DataFrame, headers: DataFrame, ignore: Collection[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Return the `stored` rows and those that `fact_rows` would give, each cut down to its key, month and two hashes.
+
+    The hashes cover all other columns but those to `ignore`. Lines and orders are hashed before they are
+    shuffled, so a comparison with what is stored never builds a whole fact row.
+    """
+    elsewhere = {*ignore, *ORDER_VALUES, *ORDER_LINKS, LINE_KEY, "order_month"}
+    of_line = digest_of([name for name in stored.columns if name not in elsewhere]).alias("line_digest")
+    of_header = digest_of(ORDER_VALUES).alias("header_digest")
+    of_order = digest_of(["header_digest", *ORDER_LINKS]).alias("order_digest")
+    old = stored.select("*", of_header).select(LINE_KEY, "order_month", of_line, of_order)
+
+    hot_orders, orders = in_parallel(
+        warehouse.spark, lambda: order_salt(lines), lambda: _linked_orders(warehouse, headers, of_header)
+    )
+    orders = orders.select(ORDER_KEY, month_start("order_date").alias("order_month"), of_order)
+    costed = with_items(line_measures(lines), live_keys(warehouse, MENU, "cost_of_goods_usd"))
+    sold = costed.withColumn("_updated_by_delivery", time_literal(None)).select(LINE_KEY, ORDER_KEY, of_line)
+    return old, lookup(sold, orders, ORDER_KEY, "inner", hot_orders).select(old.columns)
+
+
 def lines_without_header(matched: DataFrame) -> DataFrame:
     """Return the matched lines that cannot enter the fact because their order is missing or rejected."""
     return matched.where(f"{HAS_HEADER} = 0").withColumn(REASON, F.lit(NO_HEADER))

@@ -149,8 +149,8 @@ class Warehouse:
     ) -> Version:
         """Replace the whole table, or only the named partitions, with `rows`.
 
-        Rows that are evenly spread already need not `regroup` by partition. That saves a shuffle, and each task
-        writes a file for each partition that it holds.
+        Rows that are evenly spread already need not `regroup` by partition. That saves a shuffle and the sort by
+        key, and each task writes a file for each partition that it holds.
         """
         before = self.latest(table)
         folders, count = self._write(table, rows, before, regroup)
@@ -279,7 +279,8 @@ class Warehouse:
             block = F.shiftright(table.key, KEYS_PER_FILE.bit_length() - 1) if table.key else F.lit(0)
             rows = rows.withColumn("_block", block).hint("rebalance", table.partition_by, "_block").drop("_block")
         if table.partition_by:
-            rows = rows.sortWithinPartitions(*filter(None, (table.partition_by, table.key)))
+            # Spark sorts by a single date without comparing rows, which a second column would force.
+            rows = rows.sortWithinPartitions(*filter(None, (table.partition_by, regroup and table.key)))
         counter, folder = Observation(), Folder(self.spark, self.folder.path(f"{table.name}/{name}"))
         folder.create()
         self._own_folders[folder.root] = folder
